@@ -131,9 +131,8 @@ def source_checks(rows: DataFrame) -> DataFrame:
         )
         for name, offends in offences.items()
     )
-    # Rows without a device or a time have no duplicates, so each is a key of its own.
-    incomplete = F.col("device_id").isNull() | F.col("event_timestamp").isNull()
-    keyed = rows.withColumn("reporter", F.struct("device_id", F.when(incomplete, F.col("id")).alias("alone")))
+    # A timeline's keys can't be null, so rows without a device get a key that no device has.
+    keyed = rows.withColumn("reporter", F.concat_ws(":", F.lit("device"), "device_id"))
     compared = Timeline.of(keyed, ["reporter"], ["event_timestamp", "id"]).with_previous().rows
     report = compared.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     return report.withColumn("passed", F.col("failures") == 0)

@@ -6,6 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
+METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
+
+_CURVE_BITS = 31
+
+
+def position(latitude: Column, longitude: Column) -> Column:
+    return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
 
 
 def here() -> Column:
@@ -13,9 +20,9 @@ def here() -> Column:
     return F.struct("latitude", "longitude")
 
 
-def is_plausible(position: Column) -> Column:
+def is_plausible(point: Column) -> Column:
     """Within range and not (0, 0), which receivers report when they have no fix."""
-    latitude, longitude = position["latitude"], position["longitude"]
+    latitude, longitude = point["latitude"], point["longitude"]
     return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
 
 
@@ -28,9 +35,9 @@ def distance_m(start: Column, end: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
-def cartesian_m(position: Column) -> tuple[Column, Column, Column]:
+def cartesian_m(point: Column) -> tuple[Column, Column, Column]:
     """Metres from the Earth's centre. A grid in these has no seam at the antimeridian or the poles."""
-    latitude, longitude = F.radians(position["latitude"]), F.radians(position["longitude"])
+    latitude, longitude = F.radians(point["latitude"]), F.radians(point["longitude"])
     from_axis = EARTH_RADIUS_M * F.cos(latitude)
     return from_axis * F.cos(longitude), from_axis * F.sin(longitude), EARTH_RADIUS_M * F.sin(latitude)
 
@@ -44,9 +51,18 @@ def cell(degrees: Column, cells_per_degree: int) -> Column:
     return F.floor(degrees * cells_per_degree).cast("int")
 
 
-def map_tile(position: Column, zoom: int) -> tuple[Column, Column]:
+def map_tile(point: Column, zoom: int) -> tuple[Column, Column]:
     """The x and y of the Web Mercator tile."""
     tiles = 2**zoom
-    x = F.least(F.floor(tiles * (position["longitude"] + 180) / 360), F.lit(tiles - 1))
-    y = F.floor(tiles * (1 - F.asinh(F.tan(F.radians(position["latitude"]))) / math.pi) / 2)
+    x = F.least(F.floor(tiles * (point["longitude"] + 180) / 360), F.lit(tiles - 1))
+    y = F.floor(tiles * (1 - F.asinh(F.tan(F.radians(point["latitude"]))) / math.pi) / 2)
     return x.cast("int"), y.cast("int")
+
+
+def z_order(point: Column) -> Column:
+    """The place along a space-filling curve. Reading binary digits in base 4 spaces them out for interleaving."""
+
+    def spaced(degrees: Column) -> Column:
+        return F.conv(F.bin(F.floor((degrees + 180) / 360 * (2**_CURVE_BITS - 1))), 4, 10).cast("bigint")
+
+    return 2 * spaced(point["latitude"]) + spaced(point["longitude"])

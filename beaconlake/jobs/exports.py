@@ -10,6 +10,7 @@ from beaconlake.operators.timeline import number_rows
 from beaconlake.sources import csv_files
 from beaconlake.sources.csv_files import ROW_INDEX, Layout
 from beaconlake.sources.scratch import materialize
+from beaconlake.sources.warehouse import Warehouse
 
 EVENTS = Layout(
     {
@@ -37,23 +38,28 @@ SUMMARY = Layout(
 GOLD = Layout(gold.COLUMNS, time_separator=" ", required=(*gold.KEYS, "reading_count"))
 
 
-def _export(rows: DataFrame, layout: Layout, folder: str) -> DataFrame:
-    csv_files.write(rows, layout, folder)
-    return csv_files.read(rows.sparkSession, layout, folder)
+def folder(warehouse: Warehouse, name: str) -> str:
+    """Where the export called ``name`` lies. It holds nothing else, so replacing an export harms nothing."""
+    return f"{warehouse.root}/exports/{name}"
 
 
-def export_gold(days: DataFrame, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
+def _export(warehouse: Warehouse, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
+    csv_files.write(rows, layout, folder(warehouse, name))
+    return csv_files.read(warehouse.spark, layout, folder(warehouse, name))
+
+
+def export_gold(warehouse: Warehouse, days: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """Gold, ordered by device and date."""
-    return _export(gold.published(selection.of(days)).orderBy(*gold.KEYS), GOLD, folder)
+    return _export(warehouse, "gold", gold.published(selection.of(days)).orderBy(*gold.KEYS), GOLD)
 
 
-def export_events(readings: DataFrame, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
+def export_events(warehouse: Warehouse, readings: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """Silver's readings in the event explorer's layout, unsorted and so without a shuffle."""
-    return _export(selection.of(readings).select(*dashboard.event_columns()), EVENTS, folder)
+    return _export(warehouse, "events", selection.of(readings).select(*dashboard.event_columns()), EVENTS)
 
 
-def export_device_summary(days: DataFrame, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
+def export_device_summary(warehouse: Warehouse, days: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """The dashboard's device table, busiest first, with a row index from 0."""
     summary = materialize(dashboard.device_summary(days, selection), "summary")
     indexed = number_rows(summary.withColumn("idleness", -F.col("readings")), ["idleness", "device_id"], ROW_INDEX, 0)
-    return _export(indexed.orderBy(ROW_INDEX), SUMMARY, folder)
+    return _export(warehouse, "device_summary", indexed.orderBy(ROW_INDEX), SUMMARY)

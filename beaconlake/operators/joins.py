@@ -1,16 +1,21 @@
 """Equi-joins that stay balanced when some keys are crowded."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake import settings
+from beaconlake.sources.scratch import materialize_measured
 
 # The list of crowded keys is broadcast as 64-bit hashes with a count, so this bounds it to some megabytes.
 _MAX_CROWDED_KEYS = 200_000
 _PROBES_PER_BLOCK = 16
 
+_ROW_OVERHEAD_BYTES = 32
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
+
 
 def salted_join(
     crowded: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", block_rows: int | None = None
@@ -41,10 +46,37 @@ def salted_join(
     known_sizes = F.broadcast(crowded.sparkSession.createDataFrame(sizes))
     blocks = F.coalesce("_blocks", F.lit(1))
 
-    def salted(rows: DataFrame, salt) -> DataFrame:
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
         sized = rows.select("*", key_hash).join(known_sizes, "_key_hash", "left")
         return sized.select(*rows.columns, salt.alias("_salt"))
 
     dealt = salted(crowded, F.pmod(F.hash(*crowded.columns), blocks))
     copied = salted(other, F.explode(F.sequence(F.lit(0), blocks - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, stored and measured. It is broadcast if it fits, and salted otherwise."""
+
+    rows: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str) -> "Lookup":
+        variable = [name for name, kind in rows.dtypes if kind.startswith(_VARIABLE_WIDTH)]
+        lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable)
+        row_bytes = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
+        stored, measured = materialize_measured(rows, label, size=F.sum(row_bytes))
+        return cls(stored, measured["size"] or 0)
+
+    def attach_to(self, crowded: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or left join of ``crowded`` with these rows."""
+        if self.size_bytes <= settings.BROADCAST_BYTES.of(crowded):
+            return crowded.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(crowded, self.rows.hint("merge"), keys, how)
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, without gathering the group in one task as a window would."""
+    return Lookup.of(rows.groupBy(*keys).agg(*aggregates), "totals").attach_to(rows, keys)

@@ -36,6 +36,11 @@ def greatest(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
+def only(value: Column, condition: Column) -> Measure:
+    """The value of the one row that meets ``condition``."""
+    return greatest(F.when(condition, value))
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     return rows.groupBy(*keys).agg(*(m.fold(m.value).alias(name) for name, m in measures.items()))
 

@@ -12,9 +12,10 @@ from dataclasses import dataclass, replace
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beaconlake import settings
-from beaconlake.operators import measures
+from beaconlake.operators import groups, measures
 from beaconlake.operators.fence import fence
 from beaconlake.operators.measures import Measure, Measures
 
@@ -66,6 +67,9 @@ class Timeline:
     def where(self, condition: Column) -> "Timeline":
         return replace(self, sliced=self.sliced.where(condition))
 
+    def with_columns(self, **columns: Column) -> "Timeline":
+        return replace(self, sliced=self.sliced.withColumns(columns))
+
     def with_previous(self) -> "Timeline":
         """Add ``previous``, a struct of the key's row before this one. Call it before ``where``.
 
@@ -121,10 +125,9 @@ class Timeline:
         joined = laned.withColumn("_whole_run", F.count_if(run > 0).over(lane))
         return measures.merge(joined, [*self.keys, "_lane", "_whole_run"], named).select(*self.keys, *named)
 
-    def in_slice_order(self, position: str) -> DataFrame:
-        """The sliced rows, each slice contiguous and sorted in its task, numbered from 0 as ``position``."""
-        numbered = self.sliced.withColumn(position, F.row_number().over(self.window) - 1)
-        return numbered.sortWithinPartitions(*self.keys, SLICE, *self.order)
+    def map_slices(self, kernel: groups.Kernel, schema: StructType | str) -> DataFrame:
+        """Run array code on whole, ordered slices; see ``groups.map_groups``."""
+        return groups.map_groups(self.sliced, [*self.keys, SLICE], self.order, kernel, schema)
 
 
 def _pick_cuts(

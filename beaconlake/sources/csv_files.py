@@ -49,10 +49,11 @@ def write(rows: DataFrame, layout: Layout, folder: str) -> None:
 
 def read(spark: SparkSession, layout: Layout, folder: str) -> DataFrame:
     """Read files that are known to be sound, such as those from ``write``; a bad line or header fails."""
-    reader = spark.read.schema(schemas.ddl(dict(zip(layout.titles, layout.columns.values(), strict=True))))
-    # Unless null has some other spelling as well, Spark reads "" as null too.
-    options = {"nullValue": uuid.uuid4().hex, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-    return reader.options(**_DIALECT, **options).csv(folder).toDF(*layout.columns)
+    # Unless null has some other spelling as well, Spark reads "" as null too. An unnamed column takes that name.
+    null = uuid.uuid4().hex
+    header = {title or null: kind for title, kind in zip(layout.titles, layout.columns.values(), strict=True)}
+    reader = spark.read.options(**_DIALECT, nullValue=null, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schemas.ddl(header)).csv(folder).toDF(*layout.columns)
 
 
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,7 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     Blank lines and repeats of the header aren't data, but count in the numbering.
     """
     header, line, fields = ",".join(layout.titles), F.col("line"), F.col("_fields")
-    matching = files.where(F.col("file_text").rlike(rf"\A﻿?\Q{header}\E(?:\r?\n|\z)"))
+    matching = files.where(F.col("file_text").rlike(rf"\A\uFEFF?\Q{header}\E(?:\r?\n|\z)"))
     lines = matching.select("file_name", F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "line"))
     data = lines.where((F.col("index") > 0) & ~line.isin("", header)).select(
         "file_name",

@@ -75,8 +75,10 @@ class Warehouse:
     period_seconds: int = clock.DAY
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder."""
+    def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
+        """The warehouse under ``root`` or, without one, a new and empty one in the shared scratch folder."""
+        if root is not None:
+            return cls(spark, str(root).rstrip("/"))
         return cls(spark, scratch.new_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:8]}_")
 
     def path(self, table: Table) -> str:
