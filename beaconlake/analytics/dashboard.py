@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beaconlake import schemas
 from beaconlake.functions import clock, quality
 from beaconlake.functions.numbers import percentage, rounded_ratio
 from beaconlake.operators.ranking import top
@@ -18,6 +19,9 @@ LIVE_SECONDS = 5 * clock.MINUTE
 TOP_DEVICES = 10
 LATEST_EVENTS = 300
 
+# What makes one reading newer than another. The topic position only makes ties repeatable.
+RECENCY = ("event_timestamp", "event_id", "cdc_processed_at", *schemas.TOPIC_POSITION)
+
 # The health chart's slices, and the Gold column that each adds up.
 _HEALTH_SLICES = {
     "On-Time": "on_time_readings",
@@ -51,9 +55,9 @@ class Selection:
     def of(self, rows: DataFrame) -> DataFrame:
         """The selected rows of Silver or Gold; the dates prune partitions of the stored tables."""
         if self.start is not None:
-            rows = rows.where(F.col("event_date").between(self.start, self.end or self.start))
+            rows = rows.where(F.col("event_date").between(clock.on(self.start), clock.on(self.end or self.start)))
         elif self.end is not None:
-            rows = rows.where(F.col("event_date") <= self.end)
+            rows = rows.where(F.col("event_date") <= clock.on(self.end))
         return self.of_devices(rows)
 
 
@@ -61,7 +65,7 @@ EVERYTHING = Selection()
 
 
 def newest_first() -> list[Column]:
-    return [F.desc_nulls_last(name) for name in ("event_timestamp", "event_id", "cdc_processed_at")]
+    return [F.desc_nulls_last(name) for name in RECENCY]
 
 
 def most_first(measure: str) -> list[Column]:

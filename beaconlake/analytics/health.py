@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from beaconlake import schemas
 from beaconlake.functions import clock, json_values, quality
 from beaconlake.functions.numbers import percentage
-from beaconlake.layers import bronze, envelopes, silver
+from beaconlake.layers import bronze, changes, envelopes, silver
+from beaconlake.operators import measures
 from beaconlake.operators.fence import fence
 from beaconlake.operators.ranking import percentiles
+from beaconlake.operators.spans import merge_spans
 from beaconlake.operators.timeline import Timeline
 from beaconlake.sources.scratch import materialize_measured
 
+STALL_SECONDS = clock.MINUTE
+# A lone long wait is the redelivery of a change whose first delivery was lost.
+STALL_MIN_CHANGES = 3
+
 _OPERATION_NAMES = {
     envelopes.SNAPSHOT: "snapshot",
     envelopes.INSERT: "insert",
@@ -180,3 +186,25 @@ def late_arrivals(readings: DataFrame) -> DataFrame:
     day = Window.partitionBy("event_date")
     so_far, in_all = F.sum("reading_count").over(day.orderBy("days_late")), F.sum("reading_count").over(day)
     return arrivals.withColumn("complete_pct", percentage(so_far, in_all))
+
+
+def capture_stalls(change_log: DataFrame, longer_than_seconds: int = STALL_SECONDS) -> DataFrame:
+    """The periods in which changes waited long to be captured. Snapshots and redeliveries aren't waits."""
+    made, captured = F.col("changed_at"), F.col("captured_at")
+    waits = (
+        change_log.where(F.col("cdc_operation") != envelopes.SNAPSHOT)
+        .groupBy(*changes.IDENTITY)
+        .agg(F.min("cdc_processed_at").alias("captured_at"))
+        .where(captured - made > clock.seconds(longer_than_seconds))
+    )
+    # Long waits that start in the same slot overlap, so at most one row per slot is left to sort.
+    slots = waits.groupBy(F.floor(clock.epoch_seconds(made) / longer_than_seconds)).agg(
+        F.min(made).alias("started_at"),
+        F.max(captured).alias("ended_at"),
+        F.count("*").alias("changes"),
+        F.max(clock.millis_between(made, captured)).alias("wait_ms"),
+    )
+    totals = {
+        "delayed_changes": measures.total(F.col("changes")), "longest_wait_ms": measures.greatest(F.col("wait_ms"))
+    }
+    return merge_spans(slots, [], 0, **totals).where(F.col("delayed_changes") >= STALL_MIN_CHANGES)

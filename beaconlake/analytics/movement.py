@@ -114,18 +114,15 @@ def trips(fixes: DataFrame) -> DataFrame:
         first,
         first_id=measures.only(F.col("id"), first),
         started_at=measures.least(time),
-        origin_latitude=measures.only(F.col("latitude"), first),
-        origin_longitude=measures.only(F.col("longitude"), first),
+        ended_at=measures.greatest(time),
         fix_count=measures.count(),
         distance_m=measures.total(F.when(travelled, metres).otherwise(0.0)),
+        origin_latitude=measures.only(F.col("latitude"), first),
+        origin_longitude=measures.only(F.col("longitude"), first),
         last=measures.greatest(F.struct(time, "id", "latitude", "longitude")),
     )
-    ends = {
-        "ended_at": F.col("last.event_timestamp"),
-        "destination_latitude": F.col("last.latitude"),
-        "destination_longitude": F.col("last.longitude"),
-    }
-    return runs.withColumns(ends).drop("last")
+    destination = {f"destination_{name}": F.col("last")[name] for name in ("latitude", "longitude")}
+    return runs.withColumns(destination).drop("last")
 
 
 def trip_flows(fixes: DataFrame, cells_per_degree: int = TRIP_CELLS_PER_DEGREE) -> DataFrame:

@@ -5,66 +5,59 @@ becomes one rule per day of its range. Every row is offered under its device and
 only the rules that name one of them.
 """
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake import settings
 from beaconlake.analytics import dashboard
 from beaconlake.functions import clock
-from beaconlake.operators.joins import salted_join
+from beaconlake.operators.joins import Lookup
 from beaconlake.operators.ranking import top_per_group
 
-_RULE_KEY = ("_device", "_day")
-_RULE_OVERHEAD_BYTES = 96
-
 
 def _rule_key(device: Column | None = None, day: Column | None = None) -> Column:
-    """Either a device or a day. The unused half is a filler, and ``_day`` tells which that is."""
+    """Either a device or the number of a day. The unused half is a filler, and ``_day`` tells which that is."""
     return F.struct(
         (F.lit("") if device is None else device).alias("_device"),
-        (F.lit(-(2**31)) if day is None else F.unix_date(day)).alias("_day"),
+        (F.lit(-(2**31)) if day is None else day).alias("_day"),
     )
 
 
-def _match(rows: DataFrame, day: str, selections: DataFrame) -> DataFrame:
+def _match(rows: DataFrame, day: Column, selections: DataFrame) -> DataFrame:
     """Each row once for every selection that has its device and has ``day`` in ``first_day..last_day``."""
-    earliest, latest = rows.agg(F.min(day), F.max(day)).first()
-    if earliest is None:
-        selections = selections.limit(0)
-    clipped = selections.withColumns(
-        {"first_day": F.greatest("first_day", F.lit(earliest)), "last_day": F.least("last_day", F.lit(latest))}
-    ).where(F.col("first_day") <= F.col("last_day"))
-    listed = F.transform(F.array_distinct(F.array_compact("device_ids")), lambda device: _rule_key(device=device))
-    days = F.transform(F.sequence("first_day", "last_day"), lambda each: _rule_key(day=each))
-    rules = clipped.select("*", F.inline(F.coalesce(listed, days))).drop("device_ids")
-    offered = rows.select("*", F.inline(F.array(_rule_key(device=F.col("device_id")), _rule_key(day=F.col(day)))))
 
-    rule_bytes = rules.agg(F.sum(F.octet_length("_device") + _RULE_OVERHEAD_BYTES)).first()[0] or 0
-    if rule_bytes <= settings.BROADCAST_BYTES.of(rules):
-        joined = offered.join(F.broadcast(rules), list(_RULE_KEY))
-    else:
-        joined = salted_join(offered, rules, _RULE_KEY)
-    return joined.where(F.col(day).between(F.col("first_day"), F.col("last_day")))
+    def is_in_range(number: Column) -> Column:
+        return number.between(F.unix_date("first_day"), F.unix_date("last_day"))
+
+    # A range may span centuries, so it gets rules only for the days that occur. The calendar bounds their number.
+    number = F.unix_date(day)
+    occurring = F.from_json(F.lit(rows.agg(F.to_json(F.collect_set(number))).first()[0]), "array<int>")
+    days = F.transform(F.filter(occurring, is_in_range), lambda each: _rule_key(day=each))
+    listed = F.transform(F.array_distinct(F.array_compact("device_ids")), lambda device: _rule_key(device=device))
+    rules = selections.select("*", F.inline(F.coalesce(listed, days))).drop("device_ids")
+    offered = rows.select("*", F.inline(F.array(_rule_key(device=F.col("device_id")), _rule_key(day=number))))
+    return Lookup.of(rules, "rules").attach_to(offered, ["_device", "_day"]).where(is_in_range(number))
 
 
 def _selected(rows: DataFrame, selections: DataFrame) -> DataFrame:
     last_day = F.coalesce("end_date", "start_date").alias("last_day")
     ranges = selections.select("selection_id", "device_ids", F.col("start_date").alias("first_day"), last_day)
-    return _match(rows, "event_date", ranges)
+    return _match(rows, F.col("event_date"), ranges)
 
 
 def _live_counts(silver: DataFrame, selections: DataFrame) -> DataFrame:
-    since = F.col("as_of") - clock.seconds(dashboard.LIVE_SECONDS)
+    ingested, since = F.col("ingested_at"), F.col("as_of") - clock.seconds(dashboard.LIVE_SECONDS)
     open_ended = selections.select(
         "selection_id",
         "device_ids",
         since.alias("since"),
         since.cast("date").alias("first_day"),
-        F.lit(None).cast("date").alias("last_day"),
+        clock.on(date.max).alias("last_day"),
     )
-    recent = silver.where(F.col("ingested_at") >= open_ended.agg(F.min("since")).scalar())
-    arrivals = recent.select("device_id", "ingested_at", F.col("ingested_at").cast("date").alias("ingest_date"))
-    live = _match(arrivals, "ingest_date", open_ended).where(F.col("ingested_at") >= F.col("since"))
+    earliest = clock.at(selections.agg(F.min("as_of")).first()[0] or datetime.max)
+    recent = silver.where(ingested >= earliest - clock.seconds(dashboard.LIVE_SECONDS)).select("device_id", ingested)
+    live = _match(recent, ingested.cast("date"), open_ended).where(ingested >= F.col("since"))
     return live.groupBy("selection_id").agg(F.count("*").alias("live_count"))
 
 
@@ -91,6 +84,6 @@ def top_devices(gold: DataFrame, selections: DataFrame, limit: int = dashboard.T
 def latest_events(silver: DataFrame, selections: DataFrame, limit: int = dashboard.LATEST_EVENTS) -> DataFrame:
     """The newest readings within each selection."""
     shown = ["event_id", "device_id", "event_timestamp", "latitude", "longitude", "cdc_operation"]
-    kept = _selected(silver.select(*shown, "cdc_processed_at", "event_date"), selections)
+    kept = _selected(silver.select(*dict.fromkeys([*shown, *dashboard.RECENCY, "event_date"])), selections)
     newest = top_per_group(kept, ["selection_id"], dashboard.newest_first(), limit, "list_position")
     return newest.select("selection_id", "list_position", *shown)

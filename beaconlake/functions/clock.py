@@ -4,7 +4,7 @@
 its clock changes. Interval arithmetic doesn't, so everything here is built on that.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def at(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
 
 
+def on(day: date) -> Column:
+    """A literal date. ``lit`` would pass through ``java.sql.Date``, which fails on early years."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def now() -> Column:
     return at(datetime.now(timezone.utc))
 

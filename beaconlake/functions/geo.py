@@ -51,6 +51,11 @@ def cell(degrees: Column, cells_per_degree: int) -> Column:
     return F.floor(degrees * cells_per_degree).cast("int")
 
 
+def cell_hash(point: Column, cells_per_degree: int) -> Column:
+    """One number for a cell of such a grid. It also takes coordinates that are null or far out of range."""
+    return F.xxhash64(*(F.rint(point[name] * cells_per_degree) for name in ("latitude", "longitude")))
+
+
 def map_tile(point: Column, zoom: int) -> tuple[Column, Column]:
     """The x and y of the Web Mercator tile."""
     tiles = 2**zoom

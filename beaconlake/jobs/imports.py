@@ -4,7 +4,6 @@ A file's header tells its layout, so every job can be given the same mixed pile.
 table with their place and the reason.
 """
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -57,8 +56,8 @@ def import_gold_history(warehouse: Warehouse, files: DataFrame, load: str = "all
     """Upsert Gold files by device and day, and return the whole history.
 
     File names start with the time of saving, so the greatest name wins, and within a file the last line.
-    That makes it harmless to load files again or out of order, and every call is merged as a new load.
+    That makes it harmless to load files again or out of order.
     """
     with _good_lines(warehouse, files, GOLD, f"gold-{load}") as lines:
-        warehouse.merge(GOLD_HISTORY, lines, f"{load}-{uuid.uuid4().hex}", _last_saved_wins)
+        warehouse.merge(GOLD_HISTORY, lines, _last_saved_wins)
     return warehouse.read(GOLD_HISTORY).drop("line_number")

@@ -74,14 +74,18 @@ def run_data_tests(warehouse: Warehouse) -> Verdict:
     return Verdict(report, names)
 
 
+def register_layers(warehouse: Warehouse) -> dict[str, str]:
+    """Make Bronze, Silver and Gold queryable in SQL, and return the name of each."""
+    return {layer: warehouse.register(table) for layer, table in LAYERS.items()}
+
+
 def run_all(warehouse: Warehouse, records: DataFrame | None = None) -> Verdict:
     """Load ``records``, if any, into Bronze; rebuild Silver and Gold; name all three in SQL; and test."""
     if records is not None:
         load_bronze(warehouse, records)
     rebuild_silver(warehouse)
     rebuild_gold(warehouse)
-    for table in LAYERS.values():
-        warehouse.register(table)
+    register_layers(warehouse)
     return run_data_tests(warehouse)
 
 
@@ -119,5 +123,5 @@ def backfill_snapshot(warehouse: Warehouse, source: DataFrame) -> DataFrame:
 def add_batch(warehouse: Warehouse, readings: DataFrame, load: str) -> DataFrame:
     """Append readings to Silver and add them to the Gold days they touch. Returns them as stored."""
     stored = warehouse.append(silver.TABLE, readings, load)
-    warehouse.merge(gold.TABLE, gold.from_silver(stored), load, gold.combine)
+    warehouse.merge(gold.TABLE, gold.from_silver(stored), gold.combine, load)
     return stored

@@ -4,8 +4,6 @@ Every row keeps the position of the change that last set it, and deleted rows st
 therefore be merged in any order and any number of times.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +44,7 @@ def seed(warehouse: Warehouse, source: DataFrame) -> None:
 
 def apply_changes(warehouse: Warehouse, new_changes: DataFrame, load: str | None = None) -> None:
     """Merge changes in. Naming the ``load`` only saves the work of merging it a second time."""
-    warehouse.merge(TABLE, _in_blocks(new_changes, was_copied=False), load or uuid.uuid4().hex, _newest_wins)
+    warehouse.merge(TABLE, _in_blocks(new_changes, was_copied=False), _newest_wins, load)
 
 
 def live_rows(warehouse: Warehouse) -> DataFrame:

@@ -42,7 +42,7 @@ HISTORY = Table(
 )
 
 # Records that agree in these are deliveries of one change.
-_IDENTITY = ("id", "cdc_operation", "changed_at")
+IDENTITY = ("id", "cdc_operation", "changed_at")
 
 
 def is_delete() -> Column:
@@ -50,14 +50,14 @@ def is_delete() -> Column:
 
 
 def from_topic(records: DataFrame) -> DataFrame:
-    """The records that say which row changed, how and when, with their ``appended_at``."""
+    """The records that say which row changed, how and when, with the times of their capture and delivery."""
     sets_row = F.col("cdc_operation").isin(envelopes.SNAPSHOT, envelopes.INSERT, envelopes.UPDATE)
     row_id = F.when(sets_row, F.col("event_id")).when(is_delete(), F.col("before_id"))
     return (
         envelopes.from_topic(records)
         .withColumns({"id": row_id, "changed_at": F.col("source_captured_at")})
         .dropna(subset=["id", "changed_at"])
-        .select(*COLUMNS, "appended_at")
+        .select(*COLUMNS, "cdc_processed_at", "appended_at")
     )
 
 
@@ -81,7 +81,7 @@ def state_as_of(changes: DataFrame, moment: datetime) -> DataFrame:
 def history(changes: DataFrame) -> DataFrame:
     """Every version of every row, valid until the row's next change. Redeliveries add no version."""
     first_delivery = F.min(F.struct(*schemas.TOPIC_POSITION, *schemas.ROW_VALUES)).alias("first")
-    distinct = changes.groupBy(*_IDENTITY).agg(first_delivery).select(*_IDENTITY, "first.*")
+    distinct = changes.groupBy(*IDENTITY).agg(first_delivery).select(*IDENTITY, "first.*")
     versions = (
         Timeline.of(materialize(distinct, "changes"), ["id"], ORDER)
         .with_preceding(earlier_versions=measures.count(~is_delete()))
@@ -99,7 +99,7 @@ def history(changes: DataFrame) -> DataFrame:
 def redeliveries(changes: DataFrame) -> DataFrame:
     """The changes that were delivered more than once, and so count more than once in Silver and Gold."""
     first = F.min(F.struct(*schemas.TOPIC_POSITION))
-    deliveries = changes.groupBy(*_IDENTITY).agg(
+    deliveries = changes.groupBy(*IDENTITY).agg(
         F.count("*").alias("deliveries"),
         F.min("appended_at").alias("first_appended_at"),
         F.max("appended_at").alias("last_appended_at"),

@@ -1,10 +1,11 @@
 """Which days were unusual for a device?
 
-A day's volume, lag and range of movement are each compared with the device's own median, in units of its median
-deviation, so the odd days themselves don't blur what is normal. The windows see one row per device and day.
+A day's volume, lag and movement are each compared with the device's own median, in units of its median
+deviation, so the odd days themselves don't blur what is normal. Lag is averaged on a logarithmic scale and
+movement is counted in map cells, so that one late reading or one stray fix doesn't make a day unusual.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.functions import geo
@@ -12,33 +13,41 @@ from beaconlake.functions import geo
 MIN_DAYS = 5
 ANOMALOUS_ABOVE = 3.5
 
+_CELLS_PER_DEGREE = 256
 # Turns a median deviation into the standard deviation of a normal distribution.
 _DEVIATION_TO_SIGMA = 1.4826
 # Signals are logarithms. Without a least spread, any change in a perfectly steady device would be alarming.
-_LEAST_SIGMA = 0.35
+_LEAST_SIGMA = 0.5
 
 
-def score(gold: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
+def score(readings: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """Each device-day with a signed score per signal, the largest in size as ``anomaly_score``, and its cause.
 
     Scores are null for a device with fewer than ``min_days`` days, too few to say what is usual for it.
     """
-    corners = (geo.position(F.col(f"{end}_latitude"), F.col(f"{end}_longitude")) for end in ("min", "max"))
-    days = gold.select(
-        "device_id", "event_date", "reading_count", "avg_ingestion_lag_seconds", geo.distance_m(*corners).alias("range_m")
+    days = readings.groupBy("device_id", "event_date").agg(
+        F.count("*").alias("reading_count"),
+        F.sinh(F.avg(F.asinh("ingestion_lag_seconds"))).alias("typical_lag_seconds"),
+        F.countDistinct(geo.cell_hash(geo.here(), _CELLS_PER_DEGREE)).alias("cells_visited"),
     )
-    signals = {"volume": F.log("reading_count"), "lag": F.asinh("avg_ingestion_lag_seconds"), "movement": F.log1p("range_m")}
-    names = {cause: f"{cause}_score" for cause in signals}
+    signals = {
+        "volume_score": F.log("reading_count"),
+        "lag_score": F.asinh("typical_lag_seconds"),
+        "movement_score": F.log("cells_visited"),
+    }
+    # One row per calendar day, however busy the device.
     device = Window.partitionBy("device_id")
 
-    centred = days.withColumns({names[cause]: value - F.median(value).over(device) for cause, value in signals.items()})
-    sigmas = {name: F.median(F.abs(name)).over(device) * _DEVIATION_TO_SIGMA for name in names.values()}
-    has_history = F.count("*").over(device) >= min_days
-    scored = centred.withColumns(
-        {name: F.when(has_history, F.col(name) / F.greatest(sigma, F.lit(_LEAST_SIGMA))) for name, sigma in sigmas.items()}
-    )
+    def in_sigmas(name: str) -> Column:
+        sigma = F.greatest(F.median(F.abs(name)).over(device) * _DEVIATION_TO_SIGMA, F.lit(_LEAST_SIGMA))
+        return F.when(F.count("*").over(device) >= min_days, F.col(name) / sigma)
+
+    def finding(name: str) -> Column:
+        return F.struct(F.abs(name).alias("size"), F.lit(name.removesuffix("_score")).alias("cause"))
 
-    worst = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(cause).alias("cause")) for cause, name in names.items()))
+    centred = days.withColumns({name: value - F.median(value).over(device) for name, value in signals.items()})
+    scored = centred.withColumns({name: in_sigmas(name) for name in signals})
+    worst = F.greatest(*map(finding, signals))
     is_anomalous = F.coalesce(worst["size"] > ANOMALOUS_ABOVE, F.lit(False))
     return scored.withColumns(
         {"anomaly_score": worst["size"], "is_anomalous": is_anomalous, "cause": F.when(is_anomalous, worst["cause"])}

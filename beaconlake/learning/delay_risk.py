@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.analytics.links import with_known_lag
-from beaconlake.functions import clock
+from beaconlake.functions import clock, geo
 from beaconlake.learning import logistic
 from beaconlake.operators.joins import Lookup
 from beaconlake.sources.scratch import materialize_measured
@@ -20,13 +20,14 @@ _PLACE_CELLS_PER_DEGREE = 64
 
 # Each factor's rate is drawn towards the fleet's as if by this many more readings.
 _SMOOTHING = {"device_id": 5, "place": 50, "hour": 200}
-_RIDGE = 0.1
+# Heavy, because the readings of one device and spell are far from independent evidence.
+_PENALTY = 40_000
 
 
 def predict(rows: DataFrame, cutoff: datetime) -> DataFrame:
     """The ``risk`` of each reading from ``cutoff`` on, learned from those before, beside what became of it."""
     time = F.col("event_timestamp")
-    place = F.xxhash64(*(F.rint(F.col(name) * _PLACE_CELLS_PER_DEGREE) for name in ("latitude", "longitude")))
+    place = geo.cell_hash(geo.here(), _PLACE_CELLS_PER_DEGREE)
     readings = with_known_lag(rows).withColumns({"place": place, "hour": F.hour(time)})
     fold = F.pmod(F.unix_date(time.cast("date")), F.lit(2)).alias("fold")
     counted = readings.where(time < clock.at(cutoff)).groupBy(*_SMOOTHING, fold)
@@ -46,7 +47,7 @@ def predict(rows: DataFrame, cutoff: datetime) -> DataFrame:
         return cases.withColumn(logistic.PRIOR, logistic.log_odds(F.lit(fleet_rate)) + F.col("device_id_effect"))
 
     examples = with_effects(history, [1 - F.col("fold")])
-    model = logistic.fit(examples, [f"{factor}_effect" for factor in _SMOOTHING], _RIDGE)
+    model = logistic.fit(examples, [f"{factor}_effect" for factor in _SMOOTHING], _PENALTY)
     cases = readings.where(time >= clock.at(cutoff)).select("id", "is_delayed", *_SMOOTHING)
     return with_effects(cases, [F.lit(0), F.lit(1)]).select("id", "device_id", "is_delayed", model.risk().alias("risk"))
 
@@ -55,7 +56,9 @@ def _record_by_fold(history: DataFrame, factor: str) -> Lookup:
     def in_fold(fold: int) -> Column:
         return F.struct(*(F.sum(F.when(F.col("fold") == fold, F.col(name))).alias(name) for name in ("trials", "hits")))
 
-    return Lookup.of(history.groupBy(factor).agg(F.array(in_fold(0), in_fold(1)).alias("record")), f"delays-by-{factor}")
+    return Lookup.of(
+        history.groupBy(factor).agg(F.array(in_fold(0), in_fold(1)).alias("record")), f"delays-by-{factor}"
+    )
 
 
 def _effect(factor: str, folds: list[Column], fleet_rate: float) -> Column:

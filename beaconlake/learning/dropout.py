@@ -1,7 +1,8 @@
 """Which devices will stay silent all next week?
 
 The question is first asked of the recent past, where the answer is known, and a logistic regression learns
-from that how to correct the rule of thumb that a device is the likelier gone the longer it has been quiet.
+from that how to correct a rule of thumb: a device is the likelier gone the longer it has been quiet, and an id
+that was hardly ever seen won't come back.
 """
 
 from collections.abc import Sequence
@@ -20,8 +21,10 @@ HORIZON_DAYS = 7
 _REHEARSALS = (-HORIZON_DAYS, -HORIZON_DAYS - 3)
 # By the rule of thumb, the odds are even after this many quiet days.
 _EVEN_ODDS_DAYS = 5
-_FEATURES = ("quiet", "volume", "days_seen", "seen_once")
-_RIDGE = 0.01
+# One message, or that and its repeat.
+_HARDLY_SEEN_READINGS = 2
+_FEATURES = ("quiet", "volume", "days_seen", "hardly_seen")
+_PENALTY = 5
 
 
 def predict(rows: DataFrame, cutoff: datetime) -> DataFrame:
@@ -34,7 +37,7 @@ def predict(rows: DataFrame, cutoff: datetime) -> DataFrame:
     )
     days = materialize(activity, "device-days")
     examples = _as_of(days, _REHEARSALS).withColumns({"trials": F.lit(1), "hits": F.col("went_silent").cast("int")})
-    model = logistic.fit(examples, _FEATURES, _RIDGE)
+    model = logistic.fit(examples, _FEATURES, _PENALTY)
     return _as_of(days, [0]).select("device_id", "went_silent", model.risk().alias("risk"))
 
 
@@ -50,9 +53,9 @@ def _as_of(days: DataFrame, origins: Sequence[int]) -> DataFrame:
             F.log1p(origin - F.max(F.when(is_past, F.col("last_heard")))).alias("quiet"),
             F.log(readings).alias("volume"),
             F.log(F.count_if(is_past)).alias("days_seen"),
-            (readings == 1).cast("double").alias("seen_once"),
+            (readings <= _HARDLY_SEEN_READINGS).cast("double").alias("hardly_seen"),
             (~F.bool_or(~is_past & (day < origin + HORIZON_DAYS))).alias("went_silent"),
         )
     )
-    rule_of_thumb = 2 * (F.col("quiet") - F.log1p(F.lit(_EVEN_ODDS_DAYS)))
+    rule_of_thumb = 2 * (F.col("quiet") - F.log1p(F.lit(_EVEN_ODDS_DAYS))) + 5 * F.col("hardly_seen")
     return devices.where(F.col("quiet").isNotNull()).withColumn(logistic.PRIOR, rule_of_thumb)

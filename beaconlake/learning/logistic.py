@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +30,26 @@ def log_odds(probability: Column) -> Column:
     return F.log(probability / (1 - probability))
 
 
-def fit(examples: DataFrame, features: Sequence[str], ridge: float) -> RiskModel:
-    """Learn from rows of ``features``, ``prior``, and how many ``trials`` there were and how many ``hits``."""
+def fit(examples: DataFrame, features: Sequence[str], penalty: float) -> RiskModel:
+    """Learn from rows of ``features``, ``prior``, and how many ``trials`` there were and how many ``hits``.
+
+    ``penalty`` is the ridge on the summed loss. It holds a small fleet to the prior, and a large one outgrows it.
+    """
     stored, totals = materialize_measured(
         examples.select(*features, PRIOR, "trials", "hits"), "examples", trials=F.sum("trials"), hits=F.sum("hits")
     )
     if totals["hits"] in (None, 0, totals["trials"]):
         return RiskModel()
-    labelled = stored.withColumn("label", F.col("hits") / F.col("trials"))
+    # The intercept goes in as a constant feature, so that the penalty applies to it too.
+    vector = array_to_vector(F.array(F.lit(1.0), *features))
+    labelled = stored.withColumns({"features": vector, "label": F.col("hits") / F.col("trials")})
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="trials", offsetCol=PRIOR, regParam=ridge, tol=0.01
+        family="binomial",
+        weightCol="trials",
+        offsetCol=PRIOR,
+        fitIntercept=False,
+        regParam=penalty / totals["trials"],
+        tol=0.01,
     )
-    model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled))
-    return RiskModel(model.intercept, dict(zip(features, model.coefficients.tolist(), strict=True)))
+    intercept, *weights = regression.fit(labelled).coefficients.tolist()
+    return RiskModel(intercept, dict(zip(features, weights, strict=True)))

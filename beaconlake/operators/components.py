@@ -17,7 +17,7 @@ from beaconlake.operators.joins import Lookup
 from beaconlake.sources.scratch import materialize_measured
 
 COMPONENT = "component"
-_NODE = "_node"
+_NODE, _LABEL = "_node", "_label"
 _ENDS = ("source", "target")
 
 
@@ -34,7 +34,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     labels = Lookup.of(_finish(edges), "labels")
     for merge in reversed(merges):
-        labels = Lookup.of(_relabel(merge.rows, "_label", labels), "labels")
+        labels = Lookup.of(_relabel(merge.rows.toDF(*_ENDS), "target", labels).toDF(_NODE, _LABEL), "labels")
     return _relabel(rows.withColumn(COMPONENT, F.col(node)), COMPONENT, labels)
 
 
@@ -49,20 +49,20 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
 def _merge_neighbours(edges: DataFrame, seed: int) -> Lookup:
     luckier_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in _ENDS))
     offers = edges.select(F.explode(F.array(*_ENDS)).alias(_NODE), luckier_end.alias("offer"))
-    return Lookup.of(offers.groupBy(_NODE).agg(F.min("offer")["node"].alias("_label")), "merges")
+    return Lookup.of(offers.groupBy(_NODE).agg(F.min("offer")["node"].alias(_LABEL)), "merges")
 
 
 def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
-    labelled = labels.attach_to(rows.withColumnRenamed(column, _NODE), [_NODE], "left")
-    return labelled.withColumn(column, F.coalesce("_label", _NODE)).select(*rows.columns)
+    labelled = labels.attach_to(rows.withColumn(_NODE, F.col(column)), [_NODE], "left")
+    return labelled.withColumn(column, F.coalesce(_LABEL, column)).select(*rows.columns)
 
 
 def _finish(edges: DataFrame) -> DataFrame:
     """Label what is left once it has been counted and found small; more passes would be mostly overhead."""
     kind = edges.schema["source"].dataType.simpleString()
     block = edges.withColumn("block", F.lit(0))
-    return groups.map_groups(block, ["block"], ["source"], _label_block, f"{_NODE} {kind}, _label {kind}")
+    return groups.map_groups(block, ["block"], ["source"], _label_block, f"{_NODE} {kind}, {_LABEL} {kind}")
 
 
 def _label_block(edges: pa.Table, _starts: np.ndarray) -> pa.Table:
@@ -74,4 +74,4 @@ def _label_block(edges: pa.Table, _starts: np.ndarray) -> pa.Table:
         np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.table({_NODE: nodes, "_label": nodes.take(root)})
+    return pa.table({_NODE: nodes, _LABEL: nodes.take(root)})

@@ -24,7 +24,7 @@ def salted_join(
 
     The rows of a crowded key are dealt into blocks of about ``block_rows``, and its rows in ``other`` are
     copied to every block. Key sizes are estimated by a separate scan of ``crowded``; the estimate affects
-    only the balance, and the result is always that of the plain join.
+    only the balance, and the result is always that of the plain join. Neither side is ever broadcast.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
@@ -41,7 +41,7 @@ def salted_join(
         .toArrow()
     )
     if sizes.num_rows == 0:
-        return crowded.join(other, list(keys), how)
+        return crowded.join(other.hint("merge"), list(keys), how)
 
     known_sizes = F.broadcast(crowded.sparkSession.createDataFrame(sizes))
     blocks = F.coalesce("_blocks", F.lit(1))
@@ -52,7 +52,7 @@ def salted_join(
 
     dealt = salted(crowded, F.pmod(F.hash(*crowded.columns), blocks))
     copied = salted(other, F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class Lookup:
         """An inner or left join of ``crowded`` with these rows."""
         if self.size_bytes <= settings.BROADCAST_BYTES.of(crowded):
             return crowded.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(crowded, self.rows.hint("merge"), keys, how)
+        return salted_join(crowded, self.rows, keys, how)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

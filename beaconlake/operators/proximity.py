@@ -87,8 +87,12 @@ def nearest(points: DataFrame, key: str, count: int, radius_m: float) -> DataFra
 
 def _with_sufficient_reach(points: DataFrame, key: str, count: int, radius_m: float) -> DataFrame:
     """Add a ``_reach`` that holds ``count`` other points, judging by those next along a space-filling curve."""
-    curved = points.withColumn("_curve", geo.z_order(geo.here())).withColumn("_area", F.shiftright("_curve", _AREA_SHIFT))
+    curved = points.withColumn("_curve", geo.z_order(geo.here())).withColumn(
+        "_area", F.shiftright("_curve", _AREA_SHIFT)
+    )
     curve = Timeline.of(curved, ["_area"], ["_curve", key])
-    around = curve.sliced.withColumn("_around", F.collect_list(geo.here()).over(curve.window.rowsBetween(-count, count)))
+    around = curve.sliced.withColumn(
+        "_around", F.collect_list(geo.here()).over(curve.window.rowsBetween(-count, count))
+    )
     distances = F.sort_array(F.transform("_around", lambda other: geo.distance_m(geo.here(), other)))
     return around.withColumn("_reach", F.least(F.get(distances, count) + _MARGIN_M, F.lit(radius_m)))

@@ -1,5 +1,5 @@
 """Ready-made runs of every job and report over a folder of input tables.
 
-Each public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables do so in a
-fresh warehouse in the shared scratch folder; call ``jobs`` or ``streaming`` directly for a lasting one.
+Each plan takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables do so in the warehouse
+under ``root`` or, without one, in a new warehouse in the shared scratch folder.
 """

@@ -42,3 +42,8 @@ def hop_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For how many days each Gold day keeps receiving readings, to choose how far back to refresh."""
     return health.late_arrivals(inputs.readings(spark, data_dir))
+
+
+def capture_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which change capture stood still, with how many changes each held up."""
+    return health.capture_stalls(inputs.change_log(spark, data_dir))

@@ -1,9 +1,9 @@
-"""Reports on the size of the fleet and the quality of its links."""
+"""Reports on the size of the fleet and the quality of its links and devices."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beaconlake.analytics import estimates, links, trends
-from beaconlake.layers import messages, silver
+from beaconlake.analytics import estimates, hardware, links, trends
+from beaconlake.layers import bronze, messages, silver
 from beaconlake.plans import inputs
 from beaconlake.sources import tables
 from beaconlake.sources.warehouse import Warehouse
@@ -63,3 +63,18 @@ def approx_chatty_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of readings from every day and severity, for manual checks."""
     return estimates.spot_check_sample(silver.readings(tables.operational_table(spark, data_dir)))
+
+
+def device_id_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that are misspellings of a busier one, differing only in case or outer spaces."""
+    return hardware.id_twins(tables.operational_table(spark, data_dir))
+
+
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a device's clock was reset or ran ahead, with the correction that it needs."""
+    return hardware.clock_faults(tables.operational_table(spark, data_dir))
+
+
+def firmware_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices, readings and on-time rate per day and firmware version, to see whether an update does harm."""
+    return hardware.firmware_rollout(bronze.from_topic(tables.change_topic(spark, data_dir)))

@@ -60,6 +60,11 @@ def geofence_visits(spark: SparkSession, data_dir: str, area: movement.Geofence
     return movement.visits(inputs.position_fixes(spark, data_dir), area)
 
 
+def device_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with its start, end and length: the fleet's logbook."""
+    return movement.trips(inputs.position_fixes(spark, data_dir))
+
+
 def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between map cells, as an origin and destination matrix."""
     return movement.trip_flows(inputs.position_fixes(spark, data_dir))

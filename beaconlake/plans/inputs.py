@@ -1,10 +1,12 @@
-"""What the reports start from, computed straight from the input tables without storing any layer."""
+"""What the plans start from, derived from the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beaconlake.jobs import rebuild
 from beaconlake.layers import changes, fixes, gold, silver
 from beaconlake.sources import tables
 from beaconlake.sources.topics import FolderTopic
+from beaconlake.sources.warehouse import Warehouse
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,14 @@ def device_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.from_silver(readings(spark, data_dir))
 
 
+def built_warehouse(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
+    """A warehouse with a stored Silver, and the Gold built from it."""
+    warehouse = Warehouse.at(spark, root)
+    warehouse.replace(silver.TABLE, readings(spark, data_dir))
+    rebuild.rebuild_gold(warehouse)
+    return warehouse
+
+
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.from_topic(tables.change_topic(spark, data_dir))
 

@@ -15,19 +15,6 @@ from beaconlake.sources.warehouse import Warehouse
 BATCH_START = datetime(2026, 3, 28)
 
 
-def _with_silver(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
-    warehouse = Warehouse.at(spark, root)
-    warehouse.replace(silver.TABLE, inputs.readings(spark, data_dir))
-    return warehouse
-
-
-def built_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
-    """A warehouse whose Silver and Gold hold the change topic's readings."""
-    warehouse = _with_silver(spark, data_dir, root)
-    rebuild.rebuild_gold(warehouse)
-    return warehouse
-
-
 def silver_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild Silver from Bronze: complete readings, typed and tagged with their lag and severity."""
     warehouse = Warehouse.at(spark, root)
@@ -37,12 +24,12 @@ def silver_build(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def gold_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild Gold from Silver: counts, position ranges, lag and on-time rate per device and day."""
-    return gold.published(rebuild.rebuild_gold(_with_silver(spark, data_dir, root)))
+    return gold.published(inputs.built_warehouse(spark, data_dir, root).read(gold.TABLE))
 
 
 def warehouse_tests(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
     """Run the declared data tests on stored Silver and Gold. With ``strict``, a failure is raised at the end."""
-    verdict = rebuild.run_data_tests(built_warehouse(spark, data_dir, root))
+    verdict = rebuild.run_data_tests(inputs.built_warehouse(spark, data_dir, root))
     if strict:
         verdict.raise_if_failed()
     return verdict.report

@@ -9,7 +9,6 @@ from beaconlake.analytics.dashboard import EVERYTHING, Selection
 from beaconlake.jobs.refresh import refresh_dashboard
 from beaconlake.layers import gold
 from beaconlake.plans import inputs
-from beaconlake.plans.layers import built_warehouse
 from beaconlake.sources import tables
 from beaconlake.sources.scratch import materialize
 
@@ -20,7 +19,7 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, selection: Selection = EVERYTHING, now: datetime = NOW
 ) -> DataFrame:
     """Store all eleven panels from one state of Silver and Gold, and report what each holds."""
-    return refresh_dashboard(built_warehouse(spark, data_dir, root), selection, now)
+    return refresh_dashboard(inputs.built_warehouse(spark, data_dir, root), selection, now)
 
 
 def device_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,4 +38,4 @@ def device_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalous_device_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device-day scored by how unusual its volume, lag or movement is for that device."""
-    return anomalies.score(inputs.device_days(spark, data_dir))
+    return anomalies.score(inputs.readings(spark, data_dir))

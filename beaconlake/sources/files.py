@@ -25,6 +25,10 @@ class StorePath:
         entries = self._store.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def matches(self) -> list[str]:
+        """The locations that this one stands for, read as a pattern with wildcards."""
+        return [entry.getPath().toString() for entry in self._store.globStatus(self._path) or []]
+
     def touch(self) -> None:
         """Create an empty file, and its parent folders."""
         self._store.create(self._path).close()

@@ -54,12 +54,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def touched_partitions(table: Table, rows: DataFrame) -> Column:
-    """A filter that prunes ``table`` to the partitions in which ``rows`` fall, one value per folder."""
-    values = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
-    return F.col(table.partition_by).isin(values)
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The tables and stream checkpoints under ``root``.
@@ -94,12 +88,19 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return StorePath(self.spark, self.path(table)).exists()
 
-    def read(self, table: Table, where: Column | None = None) -> DataFrame:
-        """The table as it is now, empty if it was never written. ``where`` may also use the load id."""
-        if not self.exists(table):
-            return self._empty(table)
-        rows = self.spark.read.schema(schemas.ddl(table.stored_columns)).parquet(self.path(table))
-        return (rows if where is None else rows.where(where)).select(*table.columns)
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now, empty if it was never written."""
+        return self._scan(table, [self.path(table)] if self.exists(table) else [])
+
+    def read_touched(self, table: Table, rows: DataFrame, without_load: str | None = None) -> DataFrame:
+        """The partitions in which ``rows`` fall. Other partitions' files aren't even listed."""
+        values = rows.select(F.col(table.partition_by).cast("string")).distinct().collect()
+        wanted = {f"{table.partition_by}={value}" for (value,) in values}
+        folders = StorePath(
+            self.spark, "/".join([self.path(table), *(f"{name}=*" for name in table.folders)])
+        ).matches()
+        touched = (folder for folder in folders if folder.rpartition("/")[2] in wanted)
+        return self._scan(table, [folder for folder in touched if f"/{LOAD}={without_load or ''}/" not in folder])
 
     def replace(self, table: Table, rows: DataFrame, load: str = _FULL_LOAD) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -118,20 +119,22 @@ class Warehouse:
         _overwriting(_arrange(table, rows), "static").partitionBy(*table.folders[1:]).parquet(folder)
         return self.spark.read.schema(schemas.ddl(table.columns)).parquet(folder).select(*table.columns)
 
-    def merge(self, table: Table, updates: DataFrame, load: str, combine: Combine) -> None:
+    def merge(self, table: Table, updates: DataFrame, combine: Combine, load: str | None = None) -> None:
         """Rewrite the partitions that ``updates`` touch as ``combine(stored rows, updates)``, once per load.
 
         The new partitions are staged in full before any old one is replaced, so a run that dies half-way is
-        completed by the next. ``combine`` must leave at least one row in every partition that had one.
+        completed by the next. ``combine`` must leave at least one row in every partition that had one. If it
+        is harmless to apply twice, the load needs no name.
         """
+        load = load or uuid.uuid4().hex
         if not StorePath(self.spark, f"{self.path(table)}/_loads").exists():
-            self.replace(table, combine(self._empty(table), updates), load)
+            self.replace(table, combine(self._scan(table, []), updates), load)
             return
         self._publish_staged(table)
         if self._applied(table, load).exists():
             return
         with cached(updates):
-            merged = combine(self.read(table, touched_partitions(table, updates)), updates)
+            merged = combine(self.read_touched(table, updates), updates)
             _overwriting(_arrange(table, merged), "static").parquet(self._staging(table))
         StorePath(self.spark, f"{self._staging(table)}/_loads/{load}").touch()
         self._publish_staged(table)
@@ -160,7 +163,10 @@ class Warehouse:
         catalog.refreshTable(name)
         return name
 
-    def _empty(self, table: Table) -> DataFrame:
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if folders:
+            reader = self.spark.read.schema(schemas.ddl(table.stored_columns)).option("basePath", self.path(table))
+            return reader.parquet(*folders).select(*table.columns)
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 

@@ -37,4 +37,4 @@ def accumulate(
     def add(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return measures.merge(stored.unionByName(fresh), keys, named)
 
-    warehouse.merge(table, measures.summarize(rows, keys, named), load, add)
+    warehouse.merge(table, measures.summarize(rows, keys, named), add, load)

@@ -11,7 +11,7 @@ from beaconlake.operators import measures
 from beaconlake.operators.timeline import Timeline
 from beaconlake.sources.tables import spread
 from beaconlake.sources.topics import CONTINUOUS, Batching, Topic
-from beaconlake.sources.warehouse import LOAD, Table, Warehouse, cached, touched_partitions
+from beaconlake.sources.warehouse import Table, Warehouse, cached
 from beaconlake.streaming.batches import consume, loading, start
 
 DELIVERY_SECONDS = clock.HOUR
@@ -44,8 +44,7 @@ def deduplicate(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINU
     def apply(records: DataFrame, load: str) -> None:
         distinct = messages.identified(records).select(*_MESSAGE).distinct()
         with cached(distinct.withColumn("period", warehouse.period(F.col("event_timestamp")))) as batch:
-            nearby = touched_partitions(DISTINCT_MESSAGES, batch) & (F.col(LOAD) != load)
-            seen = warehouse.read(DISTINCT_MESSAGES, nearby)
+            seen = warehouse.read_touched(DISTINCT_MESSAGES, batch, without_load=load)
             unseen = batch.join(seen, [batch[name].eqNullSafe(seen[name]) for name in _MESSAGE], "left_anti")
             warehouse.append(DISTINCT_MESSAGES, unseen, load)
 
@@ -75,7 +74,7 @@ def trace(raw: Topic, changes: Topic, warehouse: Warehouse, batching: Batching =
         columns = [*schemas.TOPIC_POSITION, *_READING, "appended_at", "is_insert"]
         both = sent.select(*columns).unionByName(inserts.select(*columns))
         with cached(both.withColumn("period", warehouse.period(F.col("event_timestamp")))) as arrived:
-            warehouse.merge(TRACE, arrived, load, _match_inserts)
+            warehouse.merge(TRACE, arrived, _match_inserts, load)
 
     sent, captured = (topic.read_stream(warehouse.spark, batching) for topic in (raw, changes))
     stream = sent.withColumn("is_insert", F.lit(False)).unionByName(captured.withColumn("is_insert", F.lit(True)))
@@ -86,6 +85,7 @@ def delivery_trace(warehouse: Warehouse) -> DataFrame:
     """Every raw message, whether its insert appeared within an hour, and how long that took."""
     sent, inserted = F.col("appended_at"), F.col("inserted_at")
     transit = F.when(inserted - sent <= clock.seconds(DELIVERY_SECONDS), clock.millis_between(sent, inserted))
-    return warehouse.read(TRACE, ~F.col("is_insert")).select(
+    raw_messages = warehouse.read(TRACE).where(~F.col("is_insert"))
+    return raw_messages.select(
         *schemas.TOPIC_POSITION, *_READING, transit.isNotNull().alias("delivered"), transit.alias("transit_ms")
     )

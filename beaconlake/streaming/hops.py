@@ -76,7 +76,7 @@ def refresh_gold(topic: Topic, warehouse: Warehouse, batching: Batching = CONTIN
     """Add the change topic's readings to Gold. A late reading corrects its own day, and only that day."""
 
     def apply(records: DataFrame, load: str) -> None:
-        warehouse.merge(gold.TABLE, gold.from_silver(silver.from_topic(records)), load, gold.combine)
+        warehouse.merge(gold.TABLE, gold.from_silver(silver.from_topic(records)), gold.combine, load)
 
     return consume(topic, warehouse, "gold", batching, apply)
 

@@ -12,8 +12,8 @@ from beaconlake.functions import clock, quality
 from beaconlake.layers import gold, silver
 from beaconlake.operators import measures
 from beaconlake.sources.topics import CONTINUOUS, Batching, Topic
-from beaconlake.sources.warehouse import Table, Warehouse, cached, touched_partitions
-from beaconlake.streaming.batches import accumulate, consume, loading, start
+from beaconlake.sources.warehouse import Table, Warehouse, cached
+from beaconlake.streaming.batches import accumulate, consume, start
 
 SERIES_SECONDS = 5 * clock.MINUTE
 ALERT_MIN_READINGS = 5
@@ -148,7 +148,7 @@ def delay_alerts(warehouse: Warehouse, min_readings: int = ALERT_MIN_READINGS) -
     """The device-hours with at least ``min_readings`` readings, more than half of them delayed."""
     count = F.col("reading_count")
     is_alert = (count >= min_readings) & (2 * F.col("delayed_readings") > count)
-    return warehouse.read(DEVICE_HOURS, is_alert).drop("period")
+    return warehouse.read(DEVICE_HOURS).where(is_alert).drop("period")
 
 
 def count_activity(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
@@ -165,7 +165,7 @@ def count_activity(topic: Topic, warehouse: Warehouse, batching: Batching = CONT
             sightings = _as_window_bits(arrivals, warehouse)
             seen = {"windows": measures.Measure(F.col("windows"), F.bit_or, lambda a, b: a.bitwiseOR(b))}
             accumulate(warehouse, PRESENCE, sightings, ["device_id", "block", "period"], seen, load)
-            presence = warehouse.read(PRESENCE, touched_partitions(PRESENCE, sightings))
+            presence = warehouse.read_touched(PRESENCE, sightings)
             counts = _readings_per_window(arrivals).unionByName(_devices_per_window(presence), allowMissingColumns=True)
             ended = counts.withColumn("window_end", clock.from_epoch_seconds(F.col("window") * _STEP_SECONDS))
             placed = ended.withColumn("week", clock.week_start(F.col("window_end").cast("date"))).dropna(subset="week")
@@ -223,7 +223,8 @@ def track_positions(topic: Topic, warehouse: Warehouse, batching: Batching = CON
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, "device_id", "left_anti").unionByName(changed)
 
-    writer = loading(devices, "positions", lambda changed, load: warehouse.merge(LAST_POSITIONS, changed, load, upsert))
+    # A retried batch is merged again and not skipped: Spark commits its state only once the rows are read.
+    writer = devices.writeStream.foreachBatch(lambda changed, _: warehouse.merge(LAST_POSITIONS, changed, upsert))
     return start(writer.outputMode("update"), warehouse, "positions", batching)
 
 

@@ -6,13 +6,14 @@ device-day never holds more than 288 rows however many messages the device sends
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconlake.functions import clock
 from beaconlake.layers import messages
 from beaconlake.operators import measures
+from beaconlake.operators.spans import merge_spans
 from beaconlake.sources.topics import CONTINUOUS, Batching, Topic
 from beaconlake.sources.warehouse import Table, Warehouse
 from beaconlake.streaming.batches import consume
@@ -35,17 +36,7 @@ TABLE = Table(
 
 
 def _join_close(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the spans of each key that overlap or lie within the gap of each other."""
-    in_time = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
-    reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = spans.withColumn("after_pause", F.col("started_at") - reached > clock.seconds(GAP_SECONDS))
-    numbered = flagged.withColumn("session", F.count_if("after_pause").over(in_time))
-    extent = {
-        "started_at": measures.least(F.col("started_at")),
-        "ended_at": measures.greatest(F.col("ended_at")),
-        "message_count": measures.total(F.col("message_count")),
-    }
-    return measures.summarize(numbered, [*keys, "session"], extent).drop("session")
+    return merge_spans(spans, keys, GAP_SECONDS, message_count=measures.total(F.col("message_count")))
 
 
 def track(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
@@ -63,7 +54,7 @@ def track(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -
         spans = slots.agg(
             F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count("*").alias("message_count")
         )
-        warehouse.merge(TABLE, spans.select(*TABLE.columns), load, extend)
+        warehouse.merge(TABLE, spans.select(*TABLE.columns), extend, load)
 
     return consume(topic, warehouse, "sessions", batching, apply)
 

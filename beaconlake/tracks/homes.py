@@ -53,7 +53,9 @@ def _solve_by_cells(fixes: DataFrame) -> DataFrame:
     cells = []
     for refinement in range(_MAX_REFINEMENTS):
         guess = F.col(f"guess_{refinement}")
-        fixes = fixes.join(F.broadcast(guesses.select("device_id", geo.here().alias(f"guess_{refinement}"))), "device_id")
+        fixes = fixes.join(
+            F.broadcast(guesses.select("device_id", geo.here().alias(f"guess_{refinement}"))), "device_id"
+        )
         north, east = F.col("latitude") - guess["latitude"], F.col("longitude") - guess["longitude"]
         cells += _polar_cell(north, east)
         reduced = fixes.groupBy("device_id", *cells).agg(*_centroid(), F.sum(F.hypot(north, east)).alias("guess_cost"))

@@ -35,7 +35,9 @@ def resample(fixes: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFr
         return F.when(minute == end, F.col(name)).otherwise(origin + (F.col(name) - origin) * progress).alias(name)
 
     return minutes.select(
-        "device_id", minute, interpolated("latitude"), interpolated("longitude"), (minute != end).alias("is_interpolated")
+        "device_id", minute, interpolated("latitude"), interpolated("longitude"), (minute != end).alias(
+            "is_interpolated"
+        )
     )
 
 

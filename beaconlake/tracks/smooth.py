@@ -37,8 +37,12 @@ def smooth(fixes: DataFrame) -> DataFrame:
 
 
 def _states_on_entry(steps: Timeline) -> DataFrame:
-    slices = steps.where(F.col(IS_SPLIT)).map_slices(_compose_slices, f"device_id string, {SLICE} int, step array<double>")
-    return groups.map_groups(slices, ["device_id"], [SLICE], _chain_slices, f"device_id string, {SLICE} int, {_STATE_SCHEMA}")
+    slices = steps.where(F.col(IS_SPLIT)).map_slices(
+        _compose_slices, f"device_id string, {SLICE} int, step array<double>"
+    )
+    return groups.map_groups(
+        slices, ["device_id"], [SLICE], _chain_slices, f"device_id string, {SLICE} int, {_STATE_SCHEMA}"
+    )
 
 
 def _compose_slices(fixes: pa.Table, starts: np.ndarray) -> pa.Table:

@@ -22,9 +22,9 @@ BEAT_TOLERANCE_SECONDS = 2
 MAX_BEATS = 3
 MAX_STEP_M = 1_500
 
-# An id is shared if it often jumps to somewhere far away between beats. Stray fixes jump too, but on the beat.
+# An id is shared if it often turns up impossibly far away off the beat. Stray fixes jump too, but on the beat.
 _SHARED_MIN_JUMPS = 5
-_SHARED_MIN_RATE = 0.05
+_SHARED_MIN_RATE = 0.02
 
 # In the cost of a link, a missed beat weighs as much as this distance, or as being a second off the beat.
 _TYPICAL_STEP_M = 300
@@ -52,8 +52,8 @@ def stitch(fixes: DataFrame) -> DataFrame:
 
 
 def _id_kinds(fixes: DataFrame) -> DataFrame:
-    between_beats = leg_seconds() < BEAT_SECONDS - BEAT_TOLERANCE_SECONDS
-    jumps = F.count_if(between_beats & is_impossible(leg_metres(), leg_seconds()))
+    off_beat = F.abs(leg_seconds() - BEAT_SECONDS) > BEAT_TOLERANCE_SECONDS
+    jumps = F.count_if(off_beat & is_impossible(leg_metres(), leg_seconds()))
     kind = (
         F.when(F.min("event_timestamp") == F.max("event_timestamp"), ONE_OFF)
         .when((jumps >= _SHARED_MIN_JUMPS) & (jumps >= _SHARED_MIN_RATE * F.count("*")), SHARED)

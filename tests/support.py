@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -13,8 +14,10 @@ from beaconlake.plans import sql
 
 INPUT_TABLES = ("cdc_topic", "raw_topic", "iot_events", "device_messages", "export_files", "dashboard_selections")
 
-# Thresholds so low that a few hundred rows take every path meant for huge keys and large tables.
-TINY_THRESHOLDS = {
+# A time zone whose clocks change during the data, and thresholds so low that a few hundred rows take every path
+# meant for huge keys and large tables.
+STRAINED = {
+    "spark.sql.session.timeZone": "America/Los_Angeles",
     settings.SLICE_ROWS.key: "7",
     settings.CELL_BLOCK_ROWS.key: "2",
     settings.GRAPH_BLOCK_EDGES.key: "30",
@@ -84,3 +87,20 @@ def configured(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as shown:
+        frame.explain()
+    return shown.getvalue()
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
+def metres_between(start: Sequence[float], end: Sequence[float]) -> float:
+    """The great-circle distance between two pairs of latitude and longitude."""
+    north, east = (math.sin(math.radians(end[axis] - start[axis]) / 2) ** 2 for axis in (0, 1))
+    haversine = north + math.cos(math.radians(start[0])) * math.cos(math.radians(end[0])) * east
+    return 2 * 6_371_000 * math.asin(math.sqrt(min(haversine, 1)))
