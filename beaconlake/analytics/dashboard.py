@@ -139,15 +139,19 @@ def device_positions(gold: DataFrame, selection: Selection = EVERYTHING) -> Data
     return positions.orderBy(*most_first("total_readings"))
 
 
-def device_summary(gold: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
-    """Each device's readings, mean lag, on-time rate and last sighting, busiest first."""
-    summary = selection.of(gold).groupBy("device_id").agg(
+def device_figures(gold: DataFrame) -> DataFrame:
+    """Each device's readings, mean lag, on-time rate and last sighting."""
+    return gold.groupBy("device_id").agg(
         F.sum("reading_count").alias("readings"),
         _mean_of_daily_lags().alias("avg_lag_s"),
         _on_time_pct(1),
         F.max("last_reading_at").alias("last_seen"),
     )
-    return summary.orderBy(*most_first("readings"))
+
+
+def device_summary(gold: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+    """The figures of the selected devices, busiest first."""
+    return device_figures(selection.of(gold)).orderBy(*most_first("readings"))
 
 
 def quality_breakdown(gold: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:

@@ -121,13 +121,23 @@ def binary_coordinates(records: DataFrame) -> DataFrame:
 
 def source_checks(rows: DataFrame) -> DataFrame:
     """Nulls, impossible values and repeated readings in the operational table, one row per check."""
-    offences = {f"{name}_null": F.col(name).isNull() for name in schemas.ROW_VALUES} | {
+    bad_values = {f"{name}_null": F.col(name).isNull() for name in schemas.ROW_VALUES} | {
         "latitude_range": ~F.col("latitude").between(-90, 90),
         "longitude_range": ~F.col("longitude").between(-180, 180),
         "ingested_before_event": F.col("ingested_at") < F.col("event_timestamp"),
-        "duplicate_reading": F.col("device_id").isNotNull()
-        & (F.col("previous.event_timestamp") == F.col("event_timestamp")),
     }
+    # A timeline's key can't be null. Rows without a device lose their time instead, and so repeat nothing.
+    readings = rows.select(
+        "id",
+        F.coalesce("device_id", F.lit("")).alias("device"),
+        F.when(F.col("device_id").isNotNull(), F.col("event_timestamp")).alias("time"),
+    )
+    neighbours = Timeline.of(readings, ["device"], ["time", "id"]).with_previous().rows
+    repeats = {"duplicate_reading": F.col("time") == F.col("previous.time")}
+    return _count_offences(rows, bad_values).unionByName(_count_offences(neighbours, repeats))
+
+
+def _count_offences(rows: DataFrame, offences: Mapping[str, Column]) -> DataFrame:
     outcomes = (
         F.struct(
             F.lit(name).alias("check_name"),
@@ -137,27 +147,35 @@ def source_checks(rows: DataFrame) -> DataFrame:
         )
         for name, offends in offences.items()
     )
-    # A timeline's keys can't be null, so rows without a device get a key that no device has.
-    keyed = rows.withColumn("reporter", F.concat_ws(":", F.lit("device"), "device_id"))
-    compared = Timeline.of(keyed, ["reporter"], ["event_timestamp", "id"]).with_previous().rows
-    report = compared.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    report = rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     return report.withColumn("passed", F.col("failures") == 0)
 
 
 def offset_audit(topics: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named topic and partition, the range of offsets and the gaps in it, which are lost records."""
+    """Per named topic and partition, the range of offsets and the gaps in it, which are lost records.
+
+    Offsets are first folded into words of 64 bits. A gap is a run of zeros between ones, or lies between words.
+    """
     named = (rows.select(F.lit(topic).alias("topic"), *schemas.TOPIC_POSITION) for topic, rows in topics.items())
-    keys = ["topic", "topic_partition"]
-    neighbours = Timeline.of(reduce(DataFrame.unionByName, named), keys, ["topic_offset"]).with_previous().rows
-    gap = F.coalesce(F.col("topic_offset") - F.col("previous.topic_offset") - 1, F.lit(0))
-    return neighbours.groupBy(*keys).agg(
-        F.count("*").alias("record_count"),
-        F.min("topic_offset").alias("first_offset"),
-        F.max("topic_offset").alias("last_offset"),
-        F.count_if(gap > 0).alias("gap_count"),
-        F.sum(gap).alias("missing_offsets"),
-        F.max(gap).alias("largest_gap"),
-    )
+    keys, offset = ["topic", "topic_partition"], F.col("topic_offset")
+    extent = {
+        "record_count": measures.count(),
+        "first_offset": measures.least(offset),
+        "last_offset": measures.greatest(offset),
+    }
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.bitwiseAND(63).cast("int"))
+    positions = reduce(DataFrame.unionByName, named).withColumn("word", F.shiftright(offset, 6))
+    words = measures.summarize(positions, [*keys, "word"], extent | {"bits": measures.any_bits(own_bit)})
+
+    within = F.transform(F.regexp_extract_all(F.bin("bits"), F.lit("(0+)1")), lambda zeros: F.length(zeros))
+    before = F.coalesce(F.col("first_offset") - F.col("previous.last_offset") - 1, F.lit(0))
+    gaps = {
+        "gap_count": measures.total(F.size(within) + (before > 0).cast("int")),
+        "missing_offsets": measures.total(F.aggregate(within, before, lambda total, gap: total + gap)),
+        "largest_gap": measures.greatest(F.greatest(F.array_max(within), before)),
+    }
+    neighbours = Timeline.of(words, keys, ["word"]).with_previous().rows
+    return measures.merge(neighbours.withColumns({name: gap.value for name, gap in gaps.items()}), keys, extent | gaps)
 
 
 def hop_latency(records: DataFrame) -> DataFrame:

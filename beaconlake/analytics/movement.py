@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beaconlake.functions import clock, geo
 from beaconlake.layers.fixes import MAX_SPEED_MPS, is_impossible, leg_metres, leg_seconds, legs
 from beaconlake.operators import measures
+from beaconlake.operators.joins import Lookup
 
 # A longer silence ends a trip, and what the device did meanwhile is unknown.
 MAX_LEG_SECONDS = 5 * clock.MINUTE
@@ -89,7 +90,9 @@ def stops(fixes: DataFrame, min_seconds: int = STOP_MIN_SECONDS) -> DataFrame:
 def visits(fixes: DataFrame, area: Geofence) -> DataFrame:
     """Runs of fixes inside ``area``. ``exited_at`` is null if the device fell silent instead of leaving."""
     time, inside, follows = F.col("event_timestamp"), F.col("inside"), F.col("follows_inside")
-    placed = legs(fixes).with_columns(
+    # Most of a large fleet never comes near, and its fixes needn't be shuffled.
+    visitors = Lookup.of(fixes.where(area.contains(geo.here())).select("device_id").distinct(), "visitors")
+    placed = legs(visitors.attach_to(fixes, ["device_id"])).with_columns(
         inside=area.contains(geo.here()),
         follows_inside=(leg_seconds() <= VISIT_STEP_SECONDS) & area.contains(F.col("previous")),
     )

@@ -44,10 +44,13 @@ def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL '{count}' SECOND")
 
 
+def _tick(per_second: int) -> Column:
+    return F.expr(f"INTERVAL '{1 / per_second:.6f}' SECOND")
+
+
 def _from_epoch(count: Column, per_second: int) -> Column:
-    tick = F.expr(f"INTERVAL '{1 / per_second:.6f}' SECOND")
     in_calendar = count.between(_CALENDAR_START * per_second, _CALENDAR_END * per_second - 1)
-    return F.when(in_calendar, at(datetime(1970, 1, 1)) + count * tick)
+    return F.when(in_calendar, at(datetime(1970, 1, 1)) + count * _tick(per_second))
 
 
 def from_epoch_seconds(count: Column) -> Column:
@@ -72,31 +75,37 @@ def from_iso(text: Column) -> Column:
     return F.when(moment.between(at(datetime.min), at(datetime.max)), moment)
 
 
+def _ticks(start: Column, end: Column, per_second: int) -> Column:
+    """Elapsed whole ticks, truncated towards zero."""
+    return F.call_function("div", end - start, _tick(per_second))
+
+
+def _to_epoch(moment: Column, per_second: int) -> Column:
+    """Counting from year 1 makes the truncation a floor."""
+    return _ticks(at(datetime.min), moment, per_second) + _CALENDAR_START * per_second
+
+
 def epoch_seconds(moment: Column) -> Column:
-    """Whole seconds since 1970, floored. Counting from year 1 makes the cast's truncation a floor."""
-    return (moment - at(datetime.min)).cast("bigint") + _CALENDAR_START
+    """Whole seconds since 1970, floored."""
+    return _to_epoch(moment, 1)
 
 
 def epoch_millis(moment: Column) -> Column:
-    return millis_between(at(datetime(1970, 1, 1)), moment)
+    return _to_epoch(moment, 1_000)
 
 
 def epoch_micros(moment: Column) -> Column:
-    return (_exact_seconds(at(datetime(1970, 1, 1)), moment) * 1_000_000).cast("bigint")
-
-
-def _exact_seconds(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(18,6)")
+    return _to_epoch(moment, 1_000_000)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds, with their fraction."""
-    return _exact_seconds(start, end).cast("double")
+    return _ticks(start, end, 1_000_000) / 1e6
 
 
 def millis_between(start: Column, end: Column) -> Column:
-    """Elapsed whole milliseconds, floored."""
-    return F.floor(_exact_seconds(start, end) * 1_000).cast("bigint")
+    """Elapsed whole milliseconds."""
+    return _ticks(start, end, 1_000)
 
 
 def floor_to(moment: Column, span_seconds: int) -> Column:

@@ -1,5 +1,7 @@
 """How late a reading was, and what that is called."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ STATUS_LABELS = {ON_TIME: "🟢 On-time", DELAYED: "🟡 Delayed", INVALID_LOCAT
 UNKNOWN_STATUS = "⚪ Unknown"
 
 
+@cache
 def lag_seconds() -> Column:
     """Second boundaries crossed from ``event_timestamp`` to ``ingested_at``: 0.9 s to 31.1 s gives 31."""
     return clock.epoch_seconds(F.col("ingested_at")) - clock.epoch_seconds(F.col("event_timestamp"))

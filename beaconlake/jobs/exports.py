@@ -1,4 +1,4 @@
-"""CSV exports for use outside the warehouse. Each returns its rows as read back from the files."""
+"""CSV exports, under ``<root>/exports``. Each replaces the last, and returns its rows as read back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from beaconlake.sources.csv_files import ROW_INDEX, Layout
 from beaconlake.sources.scratch import materialize
 from beaconlake.sources.warehouse import Warehouse
 
+LAYER = "exports"
+
 EVENTS = Layout(
     {
         "device_id": "string",
@@ -38,14 +40,10 @@ SUMMARY = Layout(
 GOLD = Layout(gold.COLUMNS, time_separator=" ", required=(*gold.KEYS, "reading_count"))
 
 
-def folder(warehouse: Warehouse, name: str) -> str:
-    """Where the export called ``name`` lies. It holds nothing else, so replacing an export harms nothing."""
-    return f"{warehouse.root}/exports/{name}"
-
-
 def _export(warehouse: Warehouse, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
-    csv_files.write(rows, layout, folder(warehouse, name))
-    return csv_files.read(warehouse.spark, layout, folder(warehouse, name))
+    folder = warehouse.claim(LAYER, name)
+    csv_files.write(rows, layout, folder)
+    return csv_files.read(warehouse.spark, layout, folder)
 
 
 def export_gold(warehouse: Warehouse, days: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
@@ -60,6 +58,6 @@ def export_events(warehouse: Warehouse, readings: DataFrame, selection: Selectio
 
 def export_device_summary(warehouse: Warehouse, days: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """The dashboard's device table, busiest first, with a row index from 0."""
-    summary = materialize(dashboard.device_summary(days, selection), "summary")
+    summary = materialize(dashboard.device_figures(selection.of(days)), "summary")
     indexed = number_rows(summary.withColumn("idleness", -F.col("readings")), ["idleness", "device_id"], ROW_INDEX, 0)
     return _export(warehouse, "device_summary", indexed.orderBy(ROW_INDEX), SUMMARY)

@@ -15,6 +15,7 @@ from beaconlake.sources.warehouse import Table, Warehouse
 _log = logging.getLogger(__name__)
 
 LAYERS = {"bronze": bronze.TABLE, "silver": silver.TABLE, "gold": gold.TABLE}
+VIEWS = {"bronze": "bronze_iot_events", "silver": silver.TABLE.name, "gold": gold.TABLE.name}
 
 DATA_TESTS = {
     "silver": (
@@ -74,9 +75,12 @@ def run_data_tests(warehouse: Warehouse) -> Verdict:
     return Verdict(report, names)
 
 
-def register_layers(warehouse: Warehouse) -> dict[str, str]:
-    """Make Bronze, Silver and Gold queryable in SQL, and return the name of each."""
-    return {layer: warehouse.register(table) for layer, table in LAYERS.items()}
+def register_layers(warehouse: Warehouse) -> None:
+    """Make the layers queryable in SQL: as views of this session and, for a lasting warehouse, in the catalog."""
+    for layer, table in LAYERS.items():
+        warehouse.read(table).createOrReplaceTempView(VIEWS[layer])
+        if warehouse.catalog_prefix is not None:
+            warehouse.register(table)
 
 
 def run_all(warehouse: Warehouse, records: DataFrame | None = None) -> Verdict:

@@ -120,8 +120,8 @@ def from_bronze(bronze: DataFrame) -> DataFrame:
 def from_topic(records: DataFrame) -> DataFrame:
     """Add the same columns as ``from_bronze`` to topic records, readable or not.
 
-    Nearly all records have the usual layout, and one pattern match reads those three times as fast as
-    parsing does. The JSON parser gets all the others.
+    Nearly all records have the usual layout, and one pattern match reads those twice as fast as parsing
+    does. The JSON parser gets all the others.
     """
     groups = '"'.join(f"${number}" for number in range(2, len(_FIELDS) + 2))
     unusual_text = F.when(_group("cdc_operation") == "", F.col("msg_value"))

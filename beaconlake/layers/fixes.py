@@ -1,5 +1,7 @@
 """Fixes: the operational rows that say believably where a device was at some time."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,12 @@ def legs(fixes: DataFrame) -> Timeline:
     return Timeline.of(fixes.select(*COLUMNS), ["device_id"], ORDER).with_previous()
 
 
+@cache
 def leg_seconds() -> Column:
     return clock.seconds_between(F.col("previous.event_timestamp"), F.col("event_timestamp"))
 
 
+@cache
 def leg_metres() -> Column:
     return geo.distance_m(F.col("previous"), geo.here())
 

@@ -89,14 +89,18 @@ def _coordinate_mean(name: str) -> Column:
     return F.when(rest == 0, F.round(micros / count) / 1e6).otherwise(F.round((micros / 1e6 + rest) / count, 6))
 
 
-def _with_means(sums: DataFrame) -> DataFrame:
-    means = {
+@cache
+def _means() -> dict[str, Column]:
+    return {
         "avg_latitude": _coordinate_mean("latitude"),
         "avg_longitude": _coordinate_mean("longitude"),
         "avg_ingestion_lag_seconds": rounded_ratio(F.col("lag_sum"), F.col("lag_count"), 2),
         "on_time_pct": percentage(F.col("on_time_readings"), F.col("reading_count"), 2),
     }
-    return sums.withColumns(means).select(*TABLE.columns)
+
+
+def _with_means(sums: DataFrame) -> DataFrame:
+    return sums.withColumns(_means()).select(*TABLE.columns)
 
 
 def from_silver(silver: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Device messages: the JSON that travels on the raw topic, and the operational rows it lands as."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,22 +45,31 @@ def decode(records: DataFrame) -> DataFrame:
     Firmware differs: the device is ``deviceId`` or ``device_id``, and the time ISO text or epoch milliseconds.
     A field that can't be read is null, and no row is dropped.
     """
-    content, time = F.col("_content"), F.col("event_timestamp")
+    parsed = records.withColumn("_content", json_values.parse_object(F.col("msg_value")))
+    return fence(parsed.withColumns(_spellings()).withColumns(_typed_values()).drop("_content"))
+
+
+@cache
+def _spellings() -> dict[str, Column]:
+    content = F.col("_content")
     device = F.coalesce(json_values.text_at(content, "$.deviceId"), json_values.text_at(content, "$.device_id"))
-    spelled = {
+    return {
         "is_readable": content.isNotNull(),
         "device_id": device,
         "latitude": json_values.spelling(content, "$.latitude"),
         "longitude": json_values.spelling(content, "$.longitude"),
         "event_timestamp": json_values.spelling(content, "$.timestamp"),
     }
-    typed = {
+
+
+@cache
+def _typed_values() -> dict[str, Column]:
+    time = F.col("event_timestamp")
+    return {
         "latitude": json_values.to_double(F.col("latitude")),
         "longitude": json_values.to_double(F.col("longitude")),
         "event_timestamp": F.coalesce(clock.from_iso(time), clock.from_epoch_millis(json_values.to_long(time))),
     }
-    parsed = records.withColumn("_content", json_values.parse_object(F.col("msg_value")))
-    return fence(parsed.withColumns(spelled).withColumns(typed).drop("_content"))
 
 
 def identified(records: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Silver is a log and not current state: updates and redeliveries add rows, and de
 function here works row by row on decoded envelopes, so it needs no shuffle and runs on streams unchanged.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ def flatten(decoded: DataFrame) -> DataFrame:
     return decoded.where("has_after").select(*schemas.TOPIC_POSITION, *_FLATTENED)
 
 
+@cache
 def is_reading(keep_invalid_locations: bool = False) -> Column:
     identified = F.col("device_id").isNotNull() & F.col("event_timestamp").isNotNull()
     return identified if keep_invalid_locations else identified & ~quality.lacks_location()
@@ -50,16 +53,16 @@ def readings(rows: DataFrame, keep_invalid_locations: bool = False) -> DataFrame
     Rows without coordinates are dropped by default, so the ``invalid_location`` severity occurs only with
     ``keep_invalid_locations``.
     """
-    return (
-        rows.where(is_reading(keep_invalid_locations))
-        .withColumn("ingestion_lag_seconds", quality.lag_seconds())
-        .withColumns(
-            {
-                "data_quality_severity": quality.severity(F.col("ingestion_lag_seconds")),
-                "event_date": F.col("event_timestamp").cast("date"),
-            }
-        )
-    )
+    kept = rows.where(is_reading(keep_invalid_locations))
+    return kept.withColumn("ingestion_lag_seconds", quality.lag_seconds()).withColumns(_tags())
+
+
+@cache
+def _tags() -> dict[str, Column]:
+    return {
+        "data_quality_severity": quality.severity(F.col("ingestion_lag_seconds")),
+        "event_date": F.col("event_timestamp").cast("date"),
+    }
 
 
 def from_bronze(bronze: DataFrame) -> DataFrame:

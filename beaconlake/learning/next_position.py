@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import clock, geo
 from beaconlake.functions.numbers import clamp
-from beaconlake.layers.fixes import ORDER, legs
+from beaconlake.layers.fixes import COLUMNS, ORDER, legs
 from beaconlake.operators import measures
 from beaconlake.sources.scratch import materialize
 
@@ -25,14 +25,15 @@ _SPEED_CLASSES = 32
 
 def predict(fixes: DataFrame, cutoff: datetime) -> DataFrame:
     """A predicted position for each fix from ``cutoff`` on that has two recent predecessors."""
-    cases = materialize(_cases(fixes), "cases")
-    is_past = F.col("event_timestamp") < clock.at(cutoff)
+    is_past = F.col("is_past")
+    dated = _cases(fixes).withColumn("is_past", F.col("event_timestamp") < clock.at(cutoff))
+    cases = materialize(dated.drop("event_timestamp"), "cases")
     gain = F.lit(_best_gains(cases.where(is_past)))[F.col("speed_class")]
     return cases.where(~is_past).select(
         "id",
         "device_id",
-        clamp(F.col("previous.latitude") + gain * F.col("north"), -90, 90).alias("predicted_latitude"),
-        geo.wrap_longitude(F.col("previous.longitude") + gain * F.col("east")).alias("predicted_longitude"),
+        clamp(F.col("last_latitude") + gain * F.col("north"), -90, 90).alias("predicted_latitude"),
+        geo.wrap_longitude(F.col("last_longitude") + gain * F.col("east")).alias("predicted_longitude"),
     )
 
 
@@ -46,21 +47,22 @@ def _cases(fixes: DataFrame) -> DataFrame:
     took = clock.seconds_between(earlier_time, last_time)
     stretch = clock.seconds_between(last_time, now) / took
     speed_class = F.floor(2 * F.log2(1 + 4 * geo.distance_m(earlier, last) / took))
-    return chained.where(is_case).withColumns(
-        {
-            "speed_class": F.least(speed_class, F.lit(_SPEED_CLASSES - 1)),
-            "north": (last["latitude"] - earlier["latitude"]) * stretch,
-            "east": geo.wrap_longitude(last["longitude"] - earlier["longitude"]) * stretch,
-        }
-    ).drop("last_leg")
+    return chained.where(is_case).select(
+        *COLUMNS,
+        last["latitude"].alias("last_latitude"),
+        last["longitude"].alias("last_longitude"),
+        F.least(speed_class, F.lit(_SPEED_CLASSES - 1)).alias("speed_class"),
+        ((last["latitude"] - earlier["latitude"]) * stretch).alias("north"),
+        (geo.wrap_longitude(last["longitude"] - earlier["longitude"]) * stretch).alias("east"),
+    )
 
 
 def _best_gains(cases: DataFrame) -> list[float]:
     """The gain for each class of speed; 0 for one never seen. Within the cap on errors the Earth is flat enough."""
     moved = cases.withColumns(
         {
-            "went_north": F.col("latitude") - F.col("previous.latitude"),
-            "went_east": geo.wrap_longitude(F.col("longitude") - F.col("previous.longitude")),
+            "went_north": F.col("latitude") - F.col("last_latitude"),
+            "went_east": geo.wrap_longitude(F.col("longitude") - F.col("last_longitude")),
             "narrowing": F.cos(F.radians("latitude")),
         }
     )

@@ -1,10 +1,14 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by contracting the graph until nothing is left to join.
 
-In each pass every node merges into whichever of itself and its neighbours has the smallest hash. That removes
-a quarter of the nodes or more in expectation, so the number of passes is logarithmic even for one long chain.
-The choice is an aggregate, which reduces a hub's edges before the shuffle.
+Edges are first cut into blocks of neighbouring nodes, and each task contracts its own block. That does nearly
+everything if close nodes have close names, as map cells and serial ids do. Randomised contraction does the rest
+(Bögeholz, Brand and Todor, ICDE 2020): every node merges into whichever of itself and its neighbours has the
+smallest hash. A pass removes a quarter of the nodes or more in expectation, so even one long chain takes a
+logarithmic number. The choice is an aggregate, which reduces a hub's edges before the shuffle.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,23 +31,31 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of the node's type, without nulls. Direction, repeats and loops don't matter.
     """
     merges = []
-    edges, count = _simplified(edges.toDF(*_ENDS))
-    while count > settings.GRAPH_BLOCK_EDGES.of(rows):
-        merges.append(_merge_neighbours(edges, seed=len(merges)))
-        edges, count = _simplified(_relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1]))
+    edges, blocks = _simplified(edges.toDF(*_ENDS))
+    while blocks > 1:
+        merge = _merge_neighbours(edges, seed=len(merges)) if merges else _merge_within_blocks(edges, blocks)
+        merges.append(merge)
+        edges, blocks = _simplified(_relabel(_relabel(edges, "source", merge), "target", merge))
 
-    labels = Lookup.of(_finish(edges), "labels")
+    labels = _merge_within_blocks(edges, blocks=1)
     for merge in reversed(merges):
         labels = Lookup.of(_relabel(merge.rows.toDF(*_ENDS), "target", labels).toDF(_NODE, _LABEL), "labels")
     return _relabel(rows.withColumn(COMPONENT, F.col(node)), COMPONENT, labels)
 
 
 def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct edges between different nodes, stored to cut the lineage, and their number."""
+    """The distinct edges between different nodes, stored to cut the lineage, and how many blocks they fill."""
     proper = edges.where(F.col("source") != F.col("target"))
     distinct = proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
     stored, measured = materialize_measured(distinct, "edges", edges=F.count("*"))
-    return stored, measured["edges"] or 0
+    return stored, math.ceil((measured["edges"] or 0) / settings.GRAPH_BLOCK_EDGES.of(edges))
+
+
+def _merge_within_blocks(edges: DataFrame, blocks: int) -> Lookup:
+    kind = edges.schema["source"].dataType.simpleString()
+    in_blocks = edges.repartitionByRange(blocks, *_ENDS)
+    labels = groups.map_partitions(in_blocks, _label_block, f"{_NODE} {kind}, {_LABEL} {kind}")
+    return Lookup.of(labels.groupBy(_NODE).agg(F.min(_LABEL).alias(_LABEL)), "merges")
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> Lookup:
@@ -58,14 +70,7 @@ def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     return labelled.withColumn(column, F.coalesce(_LABEL, column)).select(*rows.columns)
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label what is left once it has been counted and found small; more passes would be mostly overhead."""
-    kind = edges.schema["source"].dataType.simpleString()
-    block = edges.withColumn("block", F.lit(0))
-    return groups.map_groups(block, ["block"], ["source"], _label_block, f"{_NODE} {kind}, {_LABEL} {kind}")
-
-
-def _label_block(edges: pa.Table, _starts: np.ndarray) -> pa.Table:
+def _label_block(edges: pa.Table) -> pa.Table:
     """Hook each tree under its smallest neighbour and flatten, until no edge joins two trees."""
     nodes = pc.unique(pa.chunked_array(edges["source"].chunks + edges["target"].chunks))
     source, target = (pc.index_in(edges[end], nodes).to_numpy() for end in _ENDS)

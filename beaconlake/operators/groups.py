@@ -38,6 +38,16 @@ def map_groups(
     return rows.withColumn(_OPENS, opens).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
+def map_partitions(rows: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    """Call ``kernel`` on each partition that has rows. The caller bounds the size of a partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if whole := list(batches):
+            yield from kernel(pa.Table.from_batches(whole)).to_batches()
+
+    return rows.mapInArrow(run, schema)
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Recut Arrow batches so that no group straddles two."""
     unfinished = []

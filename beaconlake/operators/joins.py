@@ -72,7 +72,7 @@ class Lookup:
 
     def attach_to(self, crowded: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join of ``crowded`` with these rows."""
-        if self.size_bytes <= settings.BROADCAST_BYTES.of(crowded):
+        if self.size_bytes <= settings.broadcast_bytes(crowded):
             return crowded.join(F.broadcast(self.rows), list(keys), how)
         return salted_join(crowded, self.rows, keys, how)
 

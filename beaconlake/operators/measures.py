@@ -36,6 +36,11 @@ def greatest(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
+def any_bits(value: Column) -> Measure:
+    """The bits that are set in any row."""
+    return Measure(value, F.bit_or, lambda left, right: F.coalesce(left.bitwiseOR(right), left, right))
+
+
 def only(value: Column, condition: Column) -> Measure:
     """The value of the one row that meets ``condition``."""
     return greatest(F.when(condition, value))

@@ -28,12 +28,15 @@ _GRID_STEP = 4
 _AREA_SHIFT = 46
 
 
-def close_pairs(seekers: DataFrame, targets: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> DataFrame:
+def close_pairs(
+    seekers: DataFrame, targets: DataFrame, radius_m: float, keys: Sequence[str] = (), radii_per_cell: int = 4
+) -> DataFrame:
     """Every ``seeker`` and ``target`` with equal ``keys`` whose ``distance_m`` is at most ``radius_m``.
 
-    Both inputs have ``latitude`` and ``longitude`` and come back as structs. ``targets`` is scanned twice.
+    Both inputs have ``latitude`` and ``longitude`` and come back as structs. ``targets`` is scanned twice. Wider
+    cells mean fewer copies of each seeker but more distances to check, which pays if the keys are selective.
     """
-    side = F.lit(float(_GRID_STEP * radius_m))
+    side = F.lit(float(radii_per_cell * radius_m))
     reaching = seekers.withColumns({"_reach": F.lit(radius_m), "_side": side})
     return _grid_join(reaching, targets.withColumn("_side", side), keys)
 
@@ -47,14 +50,20 @@ def _grid_join(seekers: DataFrame, targets: DataFrame, keys: Sequence[str]) -> D
     def cell(metres: Column) -> Column:
         return F.floor(metres / F.col("_side"))
 
+    # One number sorts faster than four. Cells that collide only offer more targets, whose distance is checked.
+    cell_key = F.xxhash64(*keys, "_side", *_AXES).alias("_cell")
     place = dict(zip(_AXES, geo.cartesian_m(geo.here()), strict=True))
-    homes = targets.select(*keys, "_side", packed(targets, "target"), *(cell(place[a]).alias(a) for a in _AXES))
-    probes = seekers.select(*keys, "_side", "_reach", packed(seekers, "seeker"), *(place[a].alias(a) for a in _AXES))
-    reach = F.col("_reach") + _MARGIN_M
+    homes = targets.withColumns({axis: cell(place[axis]) for axis in _AXES})
+    probes, reach = seekers.withColumns(place), F.col("_reach") + _MARGIN_M
     for axis in _AXES:
         probes = probes.withColumn(axis, F.explode(F.sequence(cell(F.col(axis) - reach), cell(F.col(axis) + reach))))
 
-    met = salted_join(homes, probes, [*keys, "_side", *_AXES], block_rows=settings.CELL_BLOCK_ROWS.of(homes))
+    met = salted_join(
+        homes.select(cell_key, *keys, packed(targets, "target")),
+        probes.select(cell_key, *keys, packed(seekers, "seeker"), "_reach"),
+        ["_cell", *keys],
+        block_rows=settings.CELL_BLOCK_ROWS.of(homes),
+    )
     measured = met.withColumn("distance_m", geo.distance_m(F.col("seeker"), F.col("target")))
     return measured.where(F.col("distance_m") <= F.col("_reach")).select(*keys, "seeker", "target", "distance_m")
 
@@ -87,12 +96,9 @@ def nearest(points: DataFrame, key: str, count: int, radius_m: float) -> DataFra
 
 def _with_sufficient_reach(points: DataFrame, key: str, count: int, radius_m: float) -> DataFrame:
     """Add a ``_reach`` that holds ``count`` other points, judging by those next along a space-filling curve."""
-    curved = points.withColumn("_curve", geo.z_order(geo.here())).withColumn(
-        "_area", F.shiftright("_curve", _AREA_SHIFT)
-    )
-    curve = Timeline.of(curved, ["_area"], ["_curve", key])
-    around = curve.sliced.withColumn(
-        "_around", F.collect_list(geo.here()).over(curve.window.rowsBetween(-count, count))
-    )
+    curved = points.withColumn("_curve", geo.z_order(geo.here()))
+    curve = Timeline.of(curved.withColumn("_area", F.shiftright("_curve", _AREA_SHIFT)), ["_area"], ["_curve", key])
+    next_along = F.collect_list(geo.here()).over(curve.window.rowsBetween(-count, count))
+    around = curve.sliced.withColumn("_around", next_along)
     distances = F.sort_array(F.transform("_around", lambda other: geo.distance_m(geo.here(), other)))
     return around.withColumn("_reach", F.least(F.get(distances, count) + _MARGIN_M, F.lit(radius_m)))

@@ -136,7 +136,7 @@ def _pick_cuts(
     """The sorted cut rows of each large key, or None if there is no such key, and the most any key has."""
     draw = F.xxhash64(*keys, *order)
     picked = rows.where(draw % settings.SLICE_ROWS.of(rows) == 0).orderBy(draw).limit(_MAX_CUTS).toArrow()
-    budget = settings.BROADCAST_BYTES.of(rows)
+    budget = settings.BOUNDARY_BYTES.of(rows)
     if picked.nbytes > budget:
         picked = picked.slice(0, picked.num_rows * budget // picked.nbytes)
     most_cuts = pc.max(picked.group_by(list(keys)).aggregate([([], "count_all")])["count_all"]).as_py() or 0

@@ -1,5 +1,6 @@
 """Size thresholds, read from the Spark session. They decide how work is split, not what it returns."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,5 +25,12 @@ CELL_BLOCK_ROWS = Setting("spark.beaconlake.cellBlockRows", 512)
 # Edges that one task holds in memory while it contracts a graph.
 GRAPH_BLOCK_EDGES = Setting("spark.beaconlake.graphBlockEdges", 200_000)
 
-# The most bytes that are ever broadcast on purpose.
-BROADCAST_BYTES = Setting("spark.beaconlake.broadcastBytes", 64 << 20)
+# The most bytes of slice boundaries that are broadcast. Beyond this, slices grow instead.
+BOUNDARY_BYTES = Setting("spark.beaconlake.boundaryBytes", 64 << 20)
+
+
+def broadcast_bytes(frame: DataFrame) -> int:
+    """Spark's own limit on the size of a broadcast table; negative if broadcasting is turned off."""
+    limit = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -73,7 +73,9 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     header, line, fields = ",".join(layout.titles), F.col("line"), F.col("_fields")
     matching = files.where(F.col("file_text").rlike(rf"\A\uFEFF?\Q{header}\E(?:\r?\n|\z)"))
     lines = matching.select("file_name", F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "line"))
-    data = lines.where((F.col("index") > 0) & ~line.isin("", header)).select(
+    # Parsing a line costs far more than moving it, and one file may hold much of the data.
+    dealt = lines.where((F.col("index") > 0) & ~line.isin("", header)).repartition("file_name", "index")
+    data = dealt.select(
         "file_name",
         (F.col("index") + 1).alias("line_number"),
         line,

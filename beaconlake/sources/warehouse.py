@@ -58,14 +58,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class Warehouse:
     """The tables and stream checkpoints under ``root``.
 
-    ``catalog_prefix`` goes before each layer's name in SQL, so that warehouses can share a catalog.
-    ``period_seconds`` is the span of a partition in the fine-grained tables that streams rewrite. Shorten it
-    for a large fleet, and keep it fixed for the life of the warehouse.
+    ``catalog_prefix`` goes before each layer's name in SQL, so that warehouses can share a catalog; None keeps
+    the warehouse out of it. ``period_seconds`` is the span of a partition in the fine-grained tables that streams
+    rewrite. Shorten it for a large fleet, and keep it fixed for the life of the warehouse.
     """
 
     spark: SparkSession
     root: str
-    catalog_prefix: str = ""
+    catalog_prefix: str | None = ""
     period_seconds: int = clock.DAY
 
     @classmethod
@@ -73,11 +73,21 @@ class Warehouse:
         """The warehouse under ``root`` or, without one, a new and empty one in the shared scratch folder."""
         if root is not None:
             return cls(spark, str(root).rstrip("/"))
-        return cls(spark, scratch.new_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:8]}_")
+        return cls(spark, scratch.new_folder(spark, "warehouse"), catalog_prefix=None)
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def claim(self, layer: str, name: str) -> str:
+        """A folder to write to and to replace later. One that someone else made is refused, and never touched."""
+        folder = f"{self.root}/{layer}/{name}"
+        deed = StorePath(self.spark, f"{self.root}/{layer}/_owned.{name}")
+        if not deed.exists():
+            if StorePath(self.spark, folder).exists():
+                raise FileExistsError(f"{folder} wasn't made by this warehouse")
+            deed.touch()
+        return folder
+
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
 
@@ -107,7 +117,7 @@ class Warehouse:
         arranged = _arrange(table, rows)
         if table.appendable:
             arranged = arranged.withColumn(LOAD, F.lit(load))
-        _overwriting(arranged, "static").partitionBy(*table.folders).parquet(self.path(table))
+        _overwriting(arranged, "static").partitionBy(*table.folders).parquet(self.claim(table.layer, table.name))
         self._applied(table, load).touch()
         return self.read(table)
 
@@ -115,7 +125,7 @@ class Warehouse:
         """Add ``rows`` as one load, in place of any earlier attempt at it, and return them as stored."""
         if not table.appendable:
             raise ValueError(f"{table.name} isn't stored by load")
-        folder = f"{self.path(table)}/{LOAD}={_checked(load)}"
+        folder = f"{self.claim(table.layer, table.name)}/{LOAD}={_checked(load)}"
         _overwriting(_arrange(table, rows), "static").partitionBy(*table.folders[1:]).parquet(folder)
         return self.spark.read.schema(schemas.ddl(table.columns)).parquet(folder).select(*table.columns)
 
@@ -141,7 +151,7 @@ class Warehouse:
 
     def register(self, table: Table) -> str:
         """Make the table queryable in SQL as ``layer.name``, and return that name."""
-        database = f"{self.catalog_prefix}{table.layer}"
+        database = f"{self.catalog_prefix or ''}{table.layer}"
         name = f"{database}.{table.name}"
         location = StorePath(self.spark, self.path(table)).uri()
         catalog = self.spark.catalog

@@ -35,8 +35,10 @@ def archive(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS)
 
 
 def _land_batch(warehouse: Warehouse, records: DataFrame, ingested_at: Column, load: str) -> DataFrame:
-    with cached(messages.decode(records)) as decoded:
-        warehouse.append(messages.QUARANTINE, decoded.where(~F.col("is_readable")), load)
+    is_unreadable = ~F.col("is_readable")
+    # Only the quarantine needs the text, so the rest of it isn't cached.
+    with cached(messages.decode(records).withColumn("msg_value", F.when(is_unreadable, F.col("msg_value")))) as decoded:
+        warehouse.append(messages.QUARANTINE, decoded.where(is_unreadable), load)
         return warehouse.append(messages.LANDED, messages.to_rows(decoded, ingested_at), load)
 
 

@@ -163,7 +163,7 @@ def count_activity(topic: Topic, warehouse: Warehouse, batching: Batching = CONT
         first_window = F.floor(clock.epoch_seconds(F.col("ingested_at")) / _STEP_SECONDS) + 1
         with cached(_ingested_readings(records).select("device_id", first_window.alias("first_window"))) as arrivals:
             sightings = _as_window_bits(arrivals, warehouse)
-            seen = {"windows": measures.Measure(F.col("windows"), F.bit_or, lambda a, b: a.bitwiseOR(b))}
+            seen = {"windows": measures.any_bits(F.col("windows"))}
             accumulate(warehouse, PRESENCE, sightings, ["device_id", "block", "period"], seen, load)
             presence = warehouse.read_touched(PRESENCE, sightings)
             counts = _readings_per_window(arrivals).unionByName(_devices_per_window(presence), allowMissingColumns=True)

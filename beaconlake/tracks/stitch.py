@@ -29,7 +29,7 @@ _SHARED_MIN_RATE = 0.02
 # In the cost of a link, a missed beat weighs as much as this distance, or as being a second off the beat.
 _TYPICAL_STEP_M = 300
 
-_SIGHTING = ("pool", "event_timestamp", "latitude", "longitude")
+_SIGHTING = ("event_timestamp", "latitude", "longitude", "pool")
 
 
 def stitch(fixes: DataFrame) -> DataFrame:
@@ -44,9 +44,10 @@ def stitch(fixes: DataFrame) -> DataFrame:
     pool = F.when(F.col("id_kind") == SHARED, F.concat(F.lit(f"{SHARED} "), "device_id")).otherwise(ONE_OFF)
     doubtful = materialize(kinds.where(~is_own).select(*COLUMNS, "id_kind", pool.alias("pool")), "doubtful")
 
+    # Copies of a message are one sighting, which goes by the smallest of their ids.
     sightings = Lookup.of(doubtful.groupBy(*_SIGHTING).agg(F.min("id").alias("sighting")), "sightings")
     chained = with_component(sightings.attach_to(doubtful, _SIGHTING), "sighting", _links(sightings.rows))
-    recovered = with_group_totals(chained, [COMPONENT], F.min("id").alias("track_id"))
+    recovered = with_group_totals(materialize(chained, "chained"), [COMPONENT], F.min("id").alias("track_id"))
     shown = [*COLUMNS, "id_kind", "track_id"]
     return kinds.where(is_own).select(*shown).unionByName(recovered.select(*shown))
 
@@ -64,7 +65,7 @@ def _id_kinds(fixes: DataFrame) -> DataFrame:
 
 def _links(sightings: DataFrame) -> DataFrame:
     """Pairs of consecutive sightings. Only those near each other and a whole number of beats apart ever meet."""
-    slot_seconds = 2 * BEAT_TOLERANCE_SECONDS
+    slot_seconds = 4 * BEAT_TOLERANCE_SECONDS
     second = clock.epoch_seconds(F.col("event_timestamp"))
     due = second - F.col("beats") * BEAT_SECONDS
     slots = F.sequence(*(F.floor((due + sign * BEAT_TOLERANCE_SECONDS) / slot_seconds) for sign in (-1, 1)))
@@ -75,7 +76,7 @@ def _links(sightings: DataFrame) -> DataFrame:
     elapsed = clock.seconds_between(F.col("target.event_timestamp"), F.col("seeker.event_timestamp"))
     off_beat = F.abs(elapsed - F.col("seeker.beats") * BEAT_SECONDS)
     cost = (F.col("seeker.beats") + off_beat + F.col("distance_m") / _TYPICAL_STEP_M).alias("cost")
-    pairs = proximity.close_pairs(seekers, targets, MAX_STEP_M, ["pool", "slot"])
+    pairs = proximity.close_pairs(seekers, targets, MAX_STEP_M, ["pool", "slot"], radii_per_cell=16)
     choices = pairs.where(off_beat <= BEAT_TOLERANCE_SECONDS).groupBy(F.col("seeker.sighting").alias("later"))
     chosen = choices.agg(F.min(F.struct(cost, F.col("target.sighting").alias("earlier"))).alias("best"))
     return chosen.groupBy("best.earlier").agg(F.min(F.struct("best.cost", "later"))["later"].alias("later"))

@@ -21,7 +21,8 @@ STRAINED = {
     settings.SLICE_ROWS.key: "7",
     settings.CELL_BLOCK_ROWS.key: "2",
     settings.GRAPH_BLOCK_EDGES.key: "30",
-    settings.BROADCAST_BYTES.key: "6000",
+    settings.BOUNDARY_BYTES.key: "6000",
+    "spark.sql.autoBroadcastJoinThreshold": "6kb",
 }
 
 

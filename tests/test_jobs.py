@@ -1,6 +1,7 @@
 """What the batch jobs leave in the warehouse, and that they can be run again."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ def test_a_run_names_its_tables_in_sql_and_can_be_repeated(spark, odd_tables, wa
     rebuild.run_all(warehouse, topic.where("topic_partition = 1"))
     verdict = rebuild.run_all(warehouse, topic)
 
-    names = rebuild.register_layers(warehouse)
-    assert names["gold"] == f"{warehouse.catalog_prefix}analytics.gold_daily_device_metrics"
-    assert_matches_sql(spark.table(names["silver"]), "silver_build", odd_tables)
-    assert_matches_sql(spark.table(names["gold"]), "gold_build", odd_tables)
+    prefix = warehouse.catalog_prefix
+    assert_matches_sql(spark.table(f"{prefix}clean.silver_iot_events"), "silver_build", odd_tables)
+    assert_matches_sql(spark.table(f"{prefix}analytics.gold_daily_device_metrics"), "gold_build", odd_tables)
+    assert_matches_sql(spark.table("gold_daily_device_metrics"), "gold_build", odd_tables)
     by_path = spark.sql(
-        f"SELECT count(*) FROM {names['bronze']} WHERE record_content:payload.op::string = :op", {"op": "u"}
+        f"SELECT count(*) FROM {prefix}raw.iot_events WHERE record_content:payload.op::string = :op", {"op": "u"}
     )
     assert tuples(by_path) == ask(odd_tables, "SELECT count(*) FROM envelopes WHERE (content ->> '$.payload.op') = 'u'")
     assert verdict.failed == ("not_null(silver.event_id)",)
@@ -34,6 +35,15 @@ def test_a_run_names_its_tables_in_sql_and_can_be_repeated(spark, odd_tables, wa
         Warehouse(spark, f"{warehouse.root}-2", warehouse.catalog_prefix).register(gold.TABLE)
 
 
+def test_a_folder_that_someone_else_made_is_not_replaced(spark, small_tables, warehouse):
+    foreign = Path(warehouse.path(silver.TABLE), "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    with pytest.raises(FileExistsError):
+        layers.gold_build(spark, small_tables, warehouse.root)
+    assert foreign.exists()
+
+
 def test_a_strict_run_raises_only_after_storing_everything(spark, odd_tables, warehouse):
     with pytest.raises(rebuild.DataQualityError, match="silver.event_id"):
         layers.warehouse_tests(spark, odd_tables, warehouse.root, strict=True)
