@@ -112,10 +112,19 @@ def kpi_row(gold: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     return selection.of(gold).agg(*kpi_aggregates())
 
 
+def _live_since(now: datetime | None) -> Column:
+    return (clock.now() if now is None else clock.at(now)) - clock.seconds(LIVE_SECONDS)
+
+
 def live_count(silver: DataFrame, now: datetime | None = None, selection: Selection = EVERYTHING) -> DataFrame:
     """Readings of the selected devices stored since five minutes before ``now``, whatever their event date."""
-    since = (clock.now() if now is None else clock.at(now)) - clock.seconds(LIVE_SECONDS)
-    return selection.of_devices(silver).where(F.col("ingested_at") >= since).agg(F.count("*").alias("live_count"))
+    live = selection.of_devices(silver).where(F.col("ingested_at") >= _live_since(now))
+    return live.agg(F.count("*").alias("live_count"))
+
+
+def live_days(gold: DataFrame, now: datetime | None = None, selection: Selection = EVERYTHING) -> DataFrame:
+    """The only event dates of Silver that ``live_count`` needs."""
+    return selection.of_devices(gold).where(F.col("last_ingested_at") >= _live_since(now)).select("event_date")
 
 
 def reading_trend(gold: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
@@ -184,3 +193,9 @@ def latest_events(silver: DataFrame, selection: Selection = EVERYTHING, limit: i
     """The newest readings, labelled for the event explorer."""
     newest = top(selection.of(silver), newest_first(), limit, "list_position")
     return newest.select("list_position", *event_columns())
+
+
+def latest_days(gold: DataFrame, selection: Selection = EVERYTHING, limit: int = LATEST_EVENTS) -> DataFrame:
+    """The only event dates of Silver that ``latest_events`` needs."""
+    newer = F.sum("total_readings").over(Window.orderBy(F.desc("event_date"))) - F.col("total_readings")
+    return reading_trend(gold, selection).withColumn("newer", newer).where(F.col("newer") < limit).select("event_date")

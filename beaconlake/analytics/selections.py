@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beaconlake import schemas
 from beaconlake.analytics import dashboard
 from beaconlake.functions import clock
 from beaconlake.operators.joins import Lookup
@@ -56,7 +57,8 @@ def _live_counts(silver: DataFrame, selections: DataFrame) -> DataFrame:
         clock.on(date.max).alias("last_day"),
     )
     earliest = clock.at(selections.agg(F.min("as_of")).first()[0] or datetime.max)
-    recent = silver.where(ingested >= earliest - clock.seconds(dashboard.LIVE_SECONDS)).select("device_id", ingested)
+    arrivals = silver.select("device_id", ingested, *schemas.TOPIC_POSITION)
+    recent = arrivals.where(ingested >= earliest - clock.seconds(dashboard.LIVE_SECONDS))
     live = _match(recent, ingested.cast("date"), open_ended).where(ingested >= F.col("since"))
     return live.groupBy("selection_id").agg(F.count("*").alias("live_count"))
 

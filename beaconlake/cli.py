@@ -24,6 +24,7 @@ _STREAMS = {
     "silver": hops.append_silver,
     "gold": hops.refresh_gold,
     "replica": hops.replicate,
+    "changes_to_gold": hops.changes_to_gold,
     "messages_to_gold": hops.messages_to_gold,
     "series": monitors.feed_series,
     "delays": monitors.watch_delays,
@@ -67,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--servers", help="Kafka bootstrap servers")
     follow.add_argument("--min-records", type=int, default=Batching.min_records)
     follow.add_argument("--flush-seconds", type=int, default=Batching.flush_seconds)
+    follow.add_argument("--period-seconds", type=int, default=Warehouse.period_seconds, help="span of a partition")
     follow.add_argument("--drain", action="store_true", help="stop once the waiting records are done")
     on_warehouse("rebuild", _rebuild)
     refresh = on_warehouse("refresh", _refresh)
@@ -117,7 +119,8 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a stream from a topic into the warehouse, resuming where it last stopped."""
     topic = KafkaTopic(options.servers, options.topic) if options.servers else FolderTopic(options.topic)
     batching = Batching(options.min_records, options.flush_seconds, drain=options.drain)
-    _STREAMS[options.stream](topic, Warehouse.at(spark, options.root), batching).awaitTermination()
+    warehouse = Warehouse(spark, options.root, period_seconds=options.period_seconds)
+    _STREAMS[options.stream](topic, warehouse, batching).awaitTermination()
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

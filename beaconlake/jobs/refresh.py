@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.analytics import dashboard
 from beaconlake.layers import gold, silver
-from beaconlake.sources.warehouse import Table, Warehouse
+from beaconlake.sources.warehouse import Table, Warehouse, partition_values
 
 LAYER = "dashboard"
 
@@ -31,22 +31,33 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Replace each panel's table, and report how many rows it has and how many readings they cover.
 
-    The files of Silver and Gold are listed once, so every panel shows the same state. The panels are small
-    independent jobs and are submitted together.
+    The files of Silver and Gold are listed once, so every panel shows the same state. Of Silver, only the few
+    days that Gold points to are opened. The panels are small independent jobs and are submitted together.
     """
     readings, days = warehouse.read(silver.TABLE), warehouse.read(gold.TABLE)
+    now = now or datetime.now(timezone.utc)
+
+    def readings_on(dates: DataFrame) -> DataFrame:
+        return readings.where(F.col("event_date").cast("string").isin(partition_values(silver.TABLE, dates)))
+
+    def live_count() -> DataFrame:
+        return dashboard.live_count(readings_on(dashboard.live_days(days, now, selection)), now, selection)
+
+    def latest_events() -> DataFrame:
+        return dashboard.latest_events(readings_on(dashboard.latest_days(days, selection)), selection)
+
     panels = [
         _Panel("device_options", partial(dashboard.device_options, days)),
         _Panel("date_bounds", partial(dashboard.date_bounds, days)),
         _Panel("kpi_row", partial(dashboard.kpi_row, days, selection), "total_readings"),
-        _Panel("live_count", partial(dashboard.live_count, readings, now, selection), "live_count"),
+        _Panel("live_count", live_count, "live_count"),
         _Panel("reading_trend", partial(dashboard.reading_trend, days, selection), "total_readings"),
         _Panel("top_devices", partial(dashboard.top_devices, days, selection), "total_readings"),
         _Panel("device_positions", partial(dashboard.device_positions, days, selection), "total_readings"),
         _Panel("device_summary", partial(dashboard.device_summary, days, selection), "readings"),
         _Panel("quality_breakdown", partial(dashboard.quality_breakdown, days, selection), "reading_count"),
         _Panel("worst_offenders", partial(dashboard.worst_offenders, days, selection), "delayed"),
-        _Panel("latest_events", partial(dashboard.latest_events, readings, selection), "1"),
+        _Panel("latest_events", latest_events, "1"),
     ]
     with ThreadPoolExecutor(len(panels)) as pool:
         running = [pool.submit(inheritable_thread_target(warehouse.spark)(_store), warehouse, p) for p in panels]

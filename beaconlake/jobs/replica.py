@@ -21,8 +21,8 @@ TABLE = Table(
 
 # Ids are serial, so a batch of changes falls in few blocks of consecutive ids. Folders are reused in a cycle
 # to keep their number bounded.
-_BLOCK_BITS = 22
-_FOLDERS = 16_384
+_BLOCK_BITS = 20
+_FOLDERS = 65_536
 
 
 def _in_blocks(rows: DataFrame, was_copied: bool) -> DataFrame:

@@ -1,7 +1,7 @@
 """Gold: counts, position ranges, lag and on-time rate per device and UTC day.
 
 The stored table also keeps the sums behind its rounded means, so new readings can be added to a day without
-going back to Silver.
+going back to Silver, and when each day last received a reading, so readers know which days of Silver to open.
 """
 
 from functools import cache
@@ -36,17 +36,18 @@ COLUMNS = {
     "on_time_pct": "double",
 }
 
-_SUMS = {
+_BOOKKEEPING = {
     "latitude_micros": "double",
     "latitude_rest": "double",
     "longitude_micros": "double",
     "longitude_rest": "double",
     "lag_sum": "decimal(28,0)",
     "lag_count": "bigint",
+    "last_ingested_at": "timestamp_ntz",
 }
 
 TABLE = Table(
-    "analytics", "gold_daily_device_metrics", COLUMNS | _SUMS, partition_by="event_date", sort_by=("device_id",)
+    "analytics", "gold_daily_device_metrics", COLUMNS | _BOOKKEEPING, partition_by="event_date", sort_by=("device_id",)
 )
 
 
@@ -78,6 +79,7 @@ def _measures() -> measures.Measures:
         **_coordinate_measures("longitude"),
         "first_reading_at": measures.least(F.col("event_timestamp")),
         "last_reading_at": measures.greatest(F.col("event_timestamp")),
+        "last_ingested_at": measures.greatest(F.col("ingested_at")),
         **lag_measures(),
         "max_ingestion_lag_seconds": measures.greatest(F.col("ingestion_lag_seconds")),
         **{f"{name}_readings": measures.count(severity == name) for name in quality.SEVERITIES},
@@ -104,7 +106,7 @@ def _with_means(sums: DataFrame) -> DataFrame:
 
 
 def from_silver(silver: DataFrame) -> DataFrame:
-    """Gold with its sums. One shuffle, of rows already reduced to one per device, day and task."""
+    """Gold as it is stored. One shuffle, of rows already reduced to one per device, day and task."""
     return _with_means(measures.summarize(silver, KEYS, _measures()))
 
 
@@ -114,7 +116,7 @@ def combine(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def published(gold: DataFrame) -> DataFrame:
-    """Gold as its users see it, without the sums."""
+    """Gold as its users see it, without the bookkeeping."""
     return gold.select(*COLUMNS)
 
 

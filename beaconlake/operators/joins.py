@@ -22,9 +22,9 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join of ``crowded`` with ``other`` in which no key brings too many rows to one task.
 
-    The rows of a crowded key are dealt into blocks of about ``block_rows``, and its rows in ``other`` are
-    copied to every block. Key sizes are estimated by a separate scan of ``crowded``; the estimate affects
-    only the balance, and the result is always that of the plain join. Neither side is ever broadcast.
+    The rows of a crowded key are dealt by their hash, so they should differ, into blocks of about ``block_rows``.
+    Its rows in ``other`` are copied to every block. Key sizes are estimated by a separate scan of ``crowded``;
+    that affects only the balance, and the result is always that of the plain join. Neither side is broadcast.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")

@@ -54,13 +54,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def partition_values(table: Table, rows: DataFrame) -> list[str]:
+    """The partitions of ``table`` in which ``rows`` fall, as its folders spell them: one value per folder."""
+    return [value for (value,) in rows.select(F.col(table.partition_by).cast("string")).distinct().collect()]
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables and stream checkpoints under ``root``.
 
     ``catalog_prefix`` goes before each layer's name in SQL, so that warehouses can share a catalog; None keeps
     the warehouse out of it. ``period_seconds`` is the span of a partition in the fine-grained tables that streams
-    rewrite. Shorten it for a large fleet, and keep it fixed for the life of the warehouse.
+    rewrite. Shorten it for a large fleet.
     """
 
     spark: SparkSession
@@ -89,7 +94,14 @@ class Warehouse:
         return folder
 
     def checkpoint(self, job: str) -> str:
-        return f"{self.root}/checkpoints/{job}"
+        """Where a stream keeps its progress. The first stream also fixes the warehouse's period for good."""
+        folder, period = f"{self.root}/checkpoints", f"_period.{self.period_seconds}"
+        fixed = [name for name in StorePath(self.spark, folder).names() if name.startswith("_period.")]
+        if not fixed:
+            StorePath(self.spark, f"{folder}/{period}").touch()
+        elif fixed != [period]:
+            raise ValueError(f"this warehouse is partitioned in periods of {fixed[0].removeprefix('_period.')} seconds")
+        return f"{folder}/{job}"
 
     def period(self, moment: Column) -> Column:
         """The number of the time partition in which ``moment`` falls."""
@@ -104,13 +116,12 @@ class Warehouse:
 
     def read_touched(self, table: Table, rows: DataFrame, without_load: str | None = None) -> DataFrame:
         """The partitions in which ``rows`` fall. Other partitions' files aren't even listed."""
-        values = rows.select(F.col(table.partition_by).cast("string")).distinct().collect()
-        wanted = {f"{table.partition_by}={value}" for (value,) in values}
-        folders = StorePath(
-            self.spark, "/".join([self.path(table), *(f"{name}=*" for name in table.folders)])
-        ).matches()
-        touched = (folder for folder in folders if folder.rpartition("/")[2] in wanted)
-        return self._scan(table, [folder for folder in touched if f"/{LOAD}={without_load or ''}/" not in folder])
+        wanted = {f"{table.partition_by}={value}" for value in partition_values(table, rows)}
+        pattern = "/".join([self.path(table), *(f"{name}=*" for name in table.folders)])
+        folders = [folder for folder in StorePath(self.spark, pattern).matches() if folder.rpartition("/")[2] in wanted]
+        if without_load is not None:
+            folders = [folder for folder in folders if f"/{LOAD}={without_load}/" not in folder]
+        return self._scan(table, folders)
 
     def replace(self, table: Table, rows: DataFrame, load: str = _FULL_LOAD) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""

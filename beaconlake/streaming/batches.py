@@ -10,7 +10,7 @@ from beaconlake.sources.tables import spread
 from beaconlake.sources.topics import Batching, Topic
 from beaconlake.sources.warehouse import Table, Warehouse
 
-Apply = Callable[[DataFrame, str], None]
+Apply = Callable[[DataFrame, str], object]
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, batching: Batching) -> StreamingQuery:

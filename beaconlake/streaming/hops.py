@@ -1,5 +1,7 @@
 """The hops from a device to Gold. Each function starts a stream that resumes where it last stopped."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,14 +57,23 @@ def land(
     return consume(topic, warehouse, "land", batching, apply)
 
 
+def _ingest_batch(warehouse: Warehouse, records: DataFrame, load: str) -> DataFrame:
+    warehouse.append(bronze.QUARANTINE, bronze.unreadable(records), load)
+    return rebuild.load_bronze(warehouse, records, load)
+
+
 def ingest_bronze(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
     """Append readable change records to Bronze, and quarantine the unreadable."""
+    return consume(topic, warehouse, "bronze", batching, partial(_ingest_batch, warehouse))
+
+
+def changes_to_gold(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
+    """Keep Bronze, Silver and Gold current together, reading the change topic once and rebuilding nothing."""
 
     def apply(records: DataFrame, load: str) -> None:
-        warehouse.append(bronze.QUARANTINE, bronze.unreadable(records), load)
-        rebuild.load_bronze(warehouse, records, load)
+        rebuild.add_batch(warehouse, silver.from_bronze(_ingest_batch(warehouse, records, load)), load)
 
-    return consume(topic, warehouse, "bronze", batching, apply)
+    return consume(topic, warehouse, "changes_to_gold", batching, apply)
 
 
 def append_silver(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:

@@ -165,7 +165,8 @@ def count_activity(topic: Topic, warehouse: Warehouse, batching: Batching = CONT
             sightings = _as_window_bits(arrivals, warehouse)
             seen = {"windows": measures.any_bits(F.col("windows"))}
             accumulate(warehouse, PRESENCE, sightings, ["device_id", "block", "period"], seen, load)
-            presence = warehouse.read_touched(PRESENCE, sightings)
+            blocks = sightings.select("block", "period").distinct()
+            presence = warehouse.read_touched(PRESENCE, blocks).join(blocks, "block", "left_semi")
             counts = _readings_per_window(arrivals).unionByName(_devices_per_window(presence), allowMissingColumns=True)
             ended = counts.withColumn("window_end", clock.from_epoch_seconds(F.col("window") * _STEP_SECONDS))
             placed = ended.withColumn("week", clock.week_start(F.col("window_end").cast("date"))).dropna(subset="week")

@@ -13,7 +13,7 @@ from beaconlake.jobs import exports
 
 SHARED_ID = "shared-by-many"
 ODD_IDS = ["", " ", "twin", "Twin", "twin ", "a,b", 'say "hi"', "back\\slash", "two\r\nlines", "#note", "null", "12"]
-UNICODE_IDS = ["\u00e9", "e\u0301", "\uffee", "🚚", "\ufeffmarked", "long" * 100]
+UNICODE_IDS = ["\u00e9", "e\u0301", "\uffee", "🚚", "\ufeffmarked", "nul\0inside", "\0", "lone\rreturn", "long" * 100]
 
 _COLUMNS = {
     "cdc_topic": schemas.TOPIC_RECORD,

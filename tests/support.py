@@ -1,4 +1,4 @@
-"""Reading results, comparing them, and running the reference SQL."""
+"""Reading results, comparing them, and running the plans' statements in DuckDB."""
 
 import math
 from collections.abc import Iterator, Sequence

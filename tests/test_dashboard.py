@@ -7,7 +7,7 @@ from beaconlake.analytics.dashboard import Selection
 from beaconlake.layers import gold
 from beaconlake.plans import inputs
 from beaconlake.sources.scratch import materialize
-from tests.support import ask, records, tuples
+from tests.support import ask, assert_same_rows, records, tuples
 
 FIRST, LAST = date(2026, 3, 16), date(2026, 3, 28)
 
@@ -58,6 +58,19 @@ def test_the_live_count_follows_the_devices_but_not_the_dates(readings, odd_tabl
     assert tuples(found) == ask(odd_tables, expected) != [(0,)]
 
 
+@pytest.mark.parametrize("selection", [dashboard.EVERYTHING, Selection(["busy"], FIRST, LAST)])
+def test_the_days_that_gold_points_to_are_enough(readings, days, selection):
+    def on(dates):
+        kept = readings.join(dates, "event_date", "left_semi")
+        assert kept.count() < readings.count() * 0.7
+        return kept
+
+    now = datetime(2026, 3, 30, 18)
+    live, latest = on(dashboard.live_days(days, now, selection)), on(dashboard.latest_days(days, selection, 20))
+    assert tuples(dashboard.live_count(live, now, selection)) == tuples(dashboard.live_count(readings, now, selection))
+    assert_same_rows(*(tuples(dashboard.latest_events(rows, selection, 20)) for rows in (latest, readings)))
+
+
 def test_device_tables_come_busiest_first(days):
     for panel, column in ((dashboard.device_positions, "total_readings"), (dashboard.device_summary, "readings")):
         order = [(-each[column], each["device_id"]) for each in records(panel(days))]

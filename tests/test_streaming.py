@@ -1,16 +1,17 @@
 """Streams end with the tables of a full rebuild, whatever the order of arrival, the stops and the retries."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from beaconlake.layers import bronze, messages
+from beaconlake.layers import bronze, gold, messages, silver
 from beaconlake.plans import catalogue, inputs
 from beaconlake.sources.files import StorePath
-from beaconlake.sources.topics import DRAIN, FolderTopic
-from beaconlake.streaming import hops
+from beaconlake.sources.topics import DRAIN, Batching, FolderTopic
+from beaconlake.streaming import hops, monitors
 from tests import made_up
 from tests.support import assert_matches_sql, records, tuples
 
@@ -29,8 +30,11 @@ class Feed:
             random.Random(0).shuffle(rows)
 
     def deliver(self, half: int) -> None:
+        """Files are hidden while they are written, so that a running stream never sees half of one."""
         for table, rows in self._tables.items():
-            made_up.write_table(Path(self.data_dir, f"{table}.parquet", f"{half}.parquet"), table, rows[half::2])
+            hidden = Path(self.data_dir, f"{table}.parquet", "_incoming")
+            made_up.write_table(hidden, table, rows[half::2])
+            hidden.rename(hidden.with_name(f"{half}.parquet"))
 
 
 @pytest.fixture
@@ -75,6 +79,41 @@ def test_survives_dying_between_any_two_steps_of_a_batch(spark, feed, warehouse,
     assert_matches_sql(plan(spark, feed.data_dir, warehouse.root), "stream_live_activity", feed.data_dir)
 
 
+def test_one_stream_keeps_all_three_layers(feed, warehouse):
+    for half in (0, 1):
+        feed.deliver(half)
+        hops.changes_to_gold(inputs.change_stream(feed.data_dir), warehouse, DRAIN).awaitTermination()
+        forget_batch(warehouse.root, half)
+        hops.changes_to_gold(inputs.change_stream(feed.data_dir), warehouse, DRAIN).awaitTermination()
+    assert_matches_sql(bronze.listing(warehouse.read(bronze.TABLE)), "bronze_ingest", feed.data_dir)
+    assert_matches_sql(warehouse.read(silver.TABLE), "stream_silver", feed.data_dir)
+    assert_matches_sql(warehouse.read(gold.TABLE), "gold_build", feed.data_dir)
+
+
+def test_short_periods_give_the_same_result_but_cannot_be_changed(feed, warehouse):
+    fine = replace(warehouse, period_seconds=7_000)
+    for half in (0, 1):
+        feed.deliver(half)
+        monitors.count_activity(inputs.change_stream(feed.data_dir), fine, DRAIN).awaitTermination()
+    assert_matches_sql(monitors.live_activity(fine), "stream_live_activity", feed.data_dir)
+    with pytest.raises(ValueError, match="periods of 7000 seconds"):
+        monitors.count_activity(inputs.change_stream(feed.data_dir), warehouse, DRAIN)
+
+
+def test_a_running_stream_takes_up_new_files(feed, warehouse):
+    feed.deliver(0)
+    stream = hops.refresh_gold(inputs.change_stream(feed.data_dir), warehouse, Batching(flush_seconds=1))
+    try:
+        stream.processAllAvailable()
+        feed.deliver(1)
+        # The first wait may end on a look at the folder that was under way before the file came.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_matches_sql(warehouse.read(gold.TABLE), "gold_build", feed.data_dir)
+
+
 def test_landing_gives_unique_ids_and_quarantines_the_rest(odd_tables, warehouse):
     hops.land(inputs.raw_stream(odd_tables), warehouse, DRAIN).awaitTermination()
     landed = records(warehouse.read(messages.LANDED))
