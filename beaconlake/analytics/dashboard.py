@@ -137,7 +137,8 @@ def top_devices(gold: DataFrame, selection: Selection = EVERYTHING, limit: int =
     """The busiest devices by ``device_rank``; ``chart_position`` counts from the other end, as bars are drawn."""
     totals = selection.of(gold).groupBy("device_id").agg(_total_readings())
     ranked = top(totals, most_first("total_readings"), limit, "device_rank")
-    return ranked.withColumn("chart_position", F.row_number().over(Window.orderBy(F.desc("device_rank"))))
+    last_rank = F.max("device_rank").over(Window.partitionBy())
+    return ranked.withColumn("chart_position", last_rank + 1 - F.col("device_rank"))
 
 
 def device_positions(gold: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:

@@ -31,15 +31,15 @@ def delay_streaks(rows: DataFrame, min_readings: int = MIN_STREAK) -> DataFrame:
     timed = with_known_lag(rows).select(*_TIMED, "is_delayed")
     delayed = Timeline.of(timed, ["device_id"], ["event_timestamp", "id"]).with_previous().where(is_delayed)
     starts = ~F.coalesce("previous.is_delayed", F.lit(False))
-    streaks = delayed.runs(
+    return delayed.runs(
         starts,
+        having=F.col("reading_count") >= min_readings,
         first_id=measures.only(F.col("id"), starts),
         started_at=measures.least(time),
         ended_at=measures.greatest(time),
         reading_count=measures.count(),
         max_lag_seconds=measures.greatest(quality.lag_seconds()),
     )
-    return streaks.where(F.col("reading_count") >= min_readings)
 
 
 def out_of_order(rows: DataFrame) -> DataFrame:

@@ -72,11 +72,12 @@ def impossible_jumps(fixes: DataFrame) -> DataFrame:
 
 def stops(fixes: DataFrame, min_seconds: int = STOP_MIN_SECONDS) -> DataFrame:
     """Runs of fixes that barely move and last at least ``min_seconds``, each at its first position."""
-    time = F.col("event_timestamp")
-    starts = _unless((leg_seconds() <= STOP_STEP_SECONDS) & (leg_metres() <= STOP_STEP_M))
-    first = F.col("starts")
-    runs = legs(fixes).with_columns(starts=starts).runs(
+    time, first = F.col("event_timestamp"), F.col("starts")
+    stays = (leg_seconds() <= STOP_STEP_SECONDS) & (leg_metres() <= STOP_STEP_M)
+    marked = legs(fixes).with_columns(starts=_unless(stays))
+    return marked.runs(
         first,
+        having=F.col("ended_at") - F.col("started_at") >= clock.seconds(min_seconds),
         first_id=measures.only(F.col("id"), first),
         latitude=measures.only(F.col("latitude"), first),
         longitude=measures.only(F.col("longitude"), first),
@@ -84,7 +85,6 @@ def stops(fixes: DataFrame, min_seconds: int = STOP_MIN_SECONDS) -> DataFrame:
         ended_at=measures.greatest(time),
         fix_count=measures.count(),
     )
-    return runs.where(F.col("ended_at") - F.col("started_at") >= clock.seconds(min_seconds))
 
 
 def visits(fixes: DataFrame, area: Geofence) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import clock
 from beaconlake.functions.numbers import percentage
+from beaconlake.layers.gold import mean_lag
 from beaconlake.operators import measures
 
 _WEEK_DAYS = 7
@@ -27,7 +28,7 @@ def weekly_rollup(gold: DataFrame) -> DataFrame:
         "reading_count",
         "device_days",
         "delayed_readings",
-        F.try_divide(F.col("lag_sum").cast("double"), "lag_count").alias("avg_lag_seconds"),
+        mean_lag().alias("avg_lag_seconds"),
         percentage(F.col("on_time_readings"), F.col("reading_count")).alias("on_time_pct"),
     )
 

@@ -36,11 +36,11 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if data tests failed."""
+    """Run one command. The exit status is 1 if data tests failed or the warehouse isn't fit for the command."""
     options = _parser().parse_args(argv)
     try:
         result = options.command(spark or build_session(), options)
-    except rebuild.DataQualityError as error:
+    except (rebuild.DataQualityError, FileNotFoundError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     if result is not None and options.output:

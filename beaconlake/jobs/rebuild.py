@@ -57,11 +57,13 @@ def load_bronze(warehouse: Warehouse, records: DataFrame, load: str = "topic") -
 
 
 def rebuild_silver(warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(silver.TABLE, silver.from_bronze(warehouse.read(bronze.TABLE)))
+    """Replace Silver with the readings in the stored Bronze."""
+    return warehouse.replace(silver.TABLE, silver.from_bronze(warehouse.read_existing(bronze.TABLE)))
 
 
 def rebuild_gold(warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(gold.TABLE, gold.from_silver(warehouse.read(silver.TABLE)))
+    """Replace Gold with the device-days of the stored Silver."""
+    return warehouse.replace(gold.TABLE, gold.from_silver(warehouse.read_existing(silver.TABLE)))
 
 
 def run_data_tests(warehouse: Warehouse) -> Verdict:
@@ -78,6 +80,8 @@ def run_data_tests(warehouse: Warehouse) -> Verdict:
 def register_layers(warehouse: Warehouse) -> None:
     """Make the layers queryable in SQL: as views of this session and, for a lasting warehouse, in the catalog."""
     for layer, table in LAYERS.items():
+        if not warehouse.exists(table):
+            continue
         warehouse.read(table).createOrReplaceTempView(VIEWS[layer])
         if warehouse.catalog_prefix is not None:
             warehouse.register(table)

@@ -34,7 +34,7 @@ def refresh_dashboard(
     The files of Silver and Gold are listed once, so every panel shows the same state. Of Silver, only the few
     days that Gold points to are opened. The panels are small independent jobs and are submitted together.
     """
-    readings, days = warehouse.read(silver.TABLE), warehouse.read(gold.TABLE)
+    readings, days = warehouse.read_existing(silver.TABLE), warehouse.read_existing(gold.TABLE)
     now = now or datetime.now(timezone.utc)
 
     def readings_on(dates: DataFrame) -> DataFrame:

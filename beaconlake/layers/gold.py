@@ -57,6 +57,11 @@ def lag_measures() -> measures.Measures:
     return {"lag_sum": measures.total(lag.cast("decimal(18,0)")), "lag_count": measures.count(lag.isNotNull())}
 
 
+def mean_lag() -> Column:
+    """The unrounded mean from those two measures; null without a known lag."""
+    return F.try_divide(F.col("lag_sum").cast("double"), "lag_count")
+
+
 def _coordinate_measures(name: str) -> measures.Measures:
     """Devices report whole microdegrees, which add up exactly in any order; finer values are summed apart."""
     degrees = F.col(name)

@@ -6,7 +6,7 @@ slices are even however the rows are spread in time. Windows run per slice, and
 is handed over separately. Results are exact, and the same as those of the plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
@@ -42,7 +42,7 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Slice ``rows``. This scans them once, so materialize an expensive input first."""
+        """Slice ``rows``. This scans them once, so materialize an input that is expensive or may change."""
         if not keys:
             # Always 0, but not a literal, which would turn the joins below into nested loops.
             rows, keys = rows.withColumn(_ONLY_KEY, F.hash(*order) % 1), [_ONLY_KEY]
@@ -64,18 +64,24 @@ class Timeline:
         """The ordered rows of one slice."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        """Apply a row-wise change that leaves the keys, the slice and the order as they are."""
+        return replace(self, sliced=change(self.sliced))
+
     def where(self, condition: Column) -> "Timeline":
-        return replace(self, sliced=self.sliced.where(condition))
+        return self.transform(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> "Timeline":
-        return replace(self, sliced=self.sliced.withColumns(columns))
+        return self.transform(lambda rows: rows.withColumns(columns))
 
     def with_previous(self) -> "Timeline":
         """Add ``previous``, a struct of the key's row before this one. Call it before ``where``.
 
         A cut is the last row of its slice, so it is the predecessor that the next slice lacks.
         """
-        rows = self.sliced.withColumn("previous", F.lag(F.struct(*self.row_fields)).over(self.window))
+        # Field by field: the lag of a struct would build it before the shuffle, and send every value twice.
+        lagged = F.struct(*(F.lag(name).over(self.window).alias(name) for name in self.row_fields))
+        rows = self.sliced.withColumn("previous", F.when(F.lag(SLICE).over(self.window).isNotNull(), lagged))
         if self.cuts is not None:
             previous = F.coalesce("previous", F.get(_CUTS, F.col(SLICE) - 1))
             rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
@@ -90,7 +96,7 @@ class Timeline:
         """Add each measure over all of the key's later rows; null where there are none."""
         return self._with_running(named, F.desc)
 
-    def _with_running(self, named: Measures, direction) -> "Timeline":
+    def _with_running(self, named: Measures, direction: Callable[[str], Column]) -> "Timeline":
         def before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
             ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
             return ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -108,22 +114,28 @@ class Timeline:
         whole = {name: m.fold_pair(F.col("_carry")[name], F.col(name)) for name, m in named.items()}
         return replace(self, sliced=carried.withColumns(whole).drop("_carry"))
 
-    def runs(self, starts: Column, **named: Measure) -> DataFrame:
-        """One row per run of consecutive rows, with its keys and measures. ``starts`` marks a run's first."""
+    def runs(self, starts: Column, having: Column | None = None, **named: Measure) -> DataFrame:
+        """One row per run of consecutive rows, with its keys and measures, if those meet ``having``.
+
+        ``starts`` marks the first row of a run.
+        """
+        having = F.lit(True) if having is None else having
         so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
         numbered = self.sliced.withColumn("_run", F.count_if(starts).over(so_far))
         pieces = measures.summarize(numbered, [*self.keys, SLICE, "_run"], named)
         if self.cuts is None:
-            return pieces.select(*self.keys, *named)
+            return pieces.where(having).select(*self.keys, *named)
 
         # Piece 0 of a slice continues the last piece before it. Only those two per slice meet in a shared
         # lane of their key; all the others are whole runs and stay with their slice.
         run = F.col("_run")
         at_edge = (run == 0) | (run == F.max(run).over(Window.partitionBy(*self.keys, SLICE)))
         laned = pieces.withColumn("_lane", F.when(at_edge, -1).otherwise(F.col(SLICE)))
+        wanted = laned.where((F.col("_lane") == -1) | having)
         lane = Window.partitionBy(*self.keys, "_lane").orderBy(SLICE, run)
-        joined = laned.withColumn("_whole_run", F.count_if(run > 0).over(lane))
-        return measures.merge(joined, [*self.keys, "_lane", "_whole_run"], named).select(*self.keys, *named)
+        joined = wanted.withColumn("_whole_run", F.count_if(run > 0).over(lane))
+        whole = measures.merge(joined, [*self.keys, "_lane", "_whole_run"], named)
+        return whole.where(having).select(*self.keys, *named)
 
     def map_slices(self, kernel: groups.Kernel, schema: StructType | str) -> DataFrame:
         """Run array code on whole, ordered slices; see ``groups.map_groups``."""

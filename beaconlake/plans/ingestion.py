@@ -7,7 +7,7 @@ from beaconlake.jobs import rebuild
 from beaconlake.layers import bronze, gold, messages, silver
 from beaconlake.plans import inputs
 from beaconlake.sources import tables
-from beaconlake.sources.topics import DRAIN, FolderTopic
+from beaconlake.sources.topics import DRAIN, Batching, FolderTopic
 from beaconlake.sources.warehouse import Warehouse
 from beaconlake.streaming import hops
 
@@ -35,10 +35,10 @@ def archive_raw_topic(spark: SparkSession, data_dir: str, root: str | None = Non
     return warehouse.read(hops.ARCHIVE)
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Append the change topic's envelopes, untouched, to Bronze."""
+def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None, batching: Batching = DRAIN) -> DataFrame:
+    """Append the change topic's envelopes, untouched, to Bronze, and quarantine unreadable records."""
     warehouse = Warehouse.at(spark, root)
-    hops.ingest_bronze(inputs.change_stream(data_dir), warehouse, DRAIN).awaitTermination()
+    hops.ingest_bronze(inputs.change_stream(data_dir), warehouse, batching).awaitTermination()
     return bronze.listing(warehouse.read(bronze.TABLE))
 
 

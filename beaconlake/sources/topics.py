@@ -26,8 +26,8 @@ class Batching:
 
     min_records: int = 100
     flush_seconds: int = 10
-    max_records: int = 1_000_000_000
-    max_bytes: int = 64 << 30
+    max_records: int = 10_000_000_000
+    max_bytes: int = 2 << 40
     drain: bool = False
 
     def trigger(self) -> dict[str, object]:

@@ -114,6 +114,12 @@ class Warehouse:
         """The table as it is now, empty if it was never written."""
         return self._scan(table, [self.path(table)] if self.exists(table) else [])
 
+    def read_existing(self, table: Table) -> DataFrame:
+        """Like ``read``, for jobs that would otherwise replace good results with nothing."""
+        if not self.exists(table):
+            raise FileNotFoundError(f"there is no table at {self.path(table)}")
+        return self._scan(table, [self.path(table)])
+
     def read_touched(self, table: Table, rows: DataFrame, without_load: str | None = None) -> DataFrame:
         """The partitions in which ``rows`` fall. Other partitions' files aren't even listed."""
         wanted = {f"{table.partition_by}={value}" for value in partition_values(table, rows)}

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from beaconlake.operators import measures
@@ -30,11 +30,20 @@ def consume(topic: Topic, warehouse: Warehouse, job: str, batching: Batching, ap
 
 
 def accumulate(
-    warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str], named: measures.Measures, load: str
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    named: measures.Measures,
+    load: str,
+    **derived: Column,
 ) -> None:
-    """Add the measures of ``rows`` to the running totals in ``table``. ``keys`` include its partition column."""
+    """Add the measures of ``rows`` to the running totals in ``table``, and recompute the ``derived`` columns.
+
+    ``keys`` include the table's partition column.
+    """
 
     def add(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return measures.merge(stored.unionByName(fresh), keys, named)
+        return measures.merge(stored.drop(*derived).unionByName(fresh), keys, named).withColumns(derived)
 
     warehouse.merge(table, measures.summarize(rows, keys, named), add, load)

@@ -24,20 +24,21 @@ _STEPS_PER_WINDOW = LIVE_SECONDS // _STEP_SECONDS
 _WINDOWS_PER_BLOCK = 40
 _DEVICE_BUCKETS = 8
 
+_SERIES_COLUMNS = {
+    "device_id": "string",
+    "window_start": "timestamp_ntz",
+    "reading_count": "bigint",
+    "avg_latitude": "double",
+    "avg_longitude": "double",
+    "avg_lag_seconds": "double",
+    "delayed_readings": "bigint",
+}
+_SERIES_SUMS = {"latitude_sum": "double", "longitude_sum": "double", "lag_sum": "decimal(28,0)", "lag_count": "bigint"}
+
 SERIES = Table(
     "live",
     "device_series",
-    {
-        "device_id": "string",
-        "window_start": "timestamp_ntz",
-        "reading_count": "bigint",
-        "latitude_sum": "double",
-        "longitude_sum": "double",
-        "lag_sum": "decimal(28,0)",
-        "lag_count": "bigint",
-        "delayed_readings": "bigint",
-        "period": "bigint",
-    },
+    _SERIES_COLUMNS | _SERIES_SUMS | {"period": "bigint"},
     partition_by="period",
     sort_by=("device_id", "window_start"),
 )
@@ -51,9 +52,11 @@ DEVICE_HOURS = Table(
         "reading_count": "bigint",
         "delayed_readings": "bigint",
         "max_lag_seconds": "bigint",
+        "is_alert": "boolean",
         "period": "bigint",
     },
     partition_by="period",
+    sort_by=("is_alert",),
 )
 
 PRESENCE = Table(
@@ -96,7 +99,7 @@ def _ingested_readings(records: DataFrame) -> DataFrame:
 
 
 def feed_series(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
-    """Keep totals per device and five minutes of event time."""
+    """Keep means, and the sums behind them, per device and five minutes of event time."""
 
     def apply(records: DataFrame, load: str) -> None:
         window_start = clock.floor_to(F.col("event_timestamp"), SERIES_SECONDS)
@@ -108,28 +111,29 @@ def feed_series(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINU
             **gold.lag_measures(),
             "delayed_readings": _delayed(),
         }
+        means = {
+            "avg_latitude": F.col("latitude_sum") / F.col("reading_count"),
+            "avg_longitude": F.col("longitude_sum") / F.col("reading_count"),
+            "avg_lag_seconds": gold.mean_lag(),
+        }
         placed = readings.withColumn("period", warehouse.period(F.col("window_start")))
-        accumulate(warehouse, SERIES, placed, ["device_id", "window_start", "period"], totals, load)
+        accumulate(warehouse, SERIES, placed, ["device_id", "window_start", "period"], totals, load, **means)
 
     return consume(topic, warehouse, "series", batching, apply)
 
 
 def device_series(warehouse: Warehouse) -> DataFrame:
     """Mean position and lag per device and five-minute window."""
-    count = F.col("reading_count")
-    return warehouse.read(SERIES).select(
-        "device_id",
-        "window_start",
-        count,
-        (F.col("latitude_sum") / count).alias("avg_latitude"),
-        (F.col("longitude_sum") / count).alias("avg_longitude"),
-        F.try_divide(F.col("lag_sum").cast("double"), "lag_count").alias("avg_lag_seconds"),
-        "delayed_readings",
-    )
+    return warehouse.read(SERIES).select(*_SERIES_COLUMNS)
 
 
 def watch_delays(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
-    """Keep counts per device and hour of ingestion. Quiet hours are kept too, as a late reading may tip one."""
+    """Flag each hour of ingestion in which a device had five readings or more, and over half were delayed.
+
+    Hours without an alert are kept too, since a late reading may raise one, just as it may take one back.
+    """
+    count = F.col("reading_count")
+    is_alert = (count >= ALERT_MIN_READINGS) & (2 * F.col("delayed_readings") > count)
 
     def apply(records: DataFrame, load: str) -> None:
         hourly = _ingested_readings(records).withColumn("hour_start", clock.floor_to(F.col("ingested_at"), clock.HOUR))
@@ -139,16 +143,16 @@ def watch_delays(topic: Topic, warehouse: Warehouse, batching: Batching = CONTIN
             "max_lag_seconds": measures.greatest(F.col("ingestion_lag_seconds")),
         }
         placed = hourly.withColumn("period", warehouse.period(F.col("hour_start")))
-        accumulate(warehouse, DEVICE_HOURS, placed, ["device_id", "hour_start", "period"], totals, load)
+        accumulate(
+            warehouse, DEVICE_HOURS, placed, ["device_id", "hour_start", "period"], totals, load, is_alert=is_alert
+        )
 
     return consume(topic, warehouse, "delays", batching, apply)
 
 
-def delay_alerts(warehouse: Warehouse, min_readings: int = ALERT_MIN_READINGS) -> DataFrame:
-    """The device-hours with at least ``min_readings`` readings, more than half of them delayed."""
-    count = F.col("reading_count")
-    is_alert = (count >= min_readings) & (2 * F.col("delayed_readings") > count)
-    return warehouse.read(DEVICE_HOURS).where(is_alert).drop("period")
+def delay_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts that stand now."""
+    return warehouse.read(DEVICE_HOURS).where("is_alert").drop("is_alert", "period")
 
 
 def count_activity(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:

@@ -4,6 +4,7 @@ Ordinary devices are solved where one shuffle brings their fixes together. The f
 never brought together: they are aggregated into cells, and the answer is proved against all of them.
 """
 
+import logging
 import math
 
 import numpy as np
@@ -16,6 +17,8 @@ from beaconlake.operators import groups
 from beaconlake.operators.timeline import IS_SPLIT, Timeline
 from beaconlake.sources.scratch import materialize, materialize_measured
 
+_log = logging.getLogger(__name__)
+
 # Each cut of the ellipsoid method shrinks the bound on the excess cost by 12%; these leave under 0.01%.
 _CUTS = 80
 
@@ -52,11 +55,9 @@ def _solve_by_cells(fixes: DataFrame) -> DataFrame:
     guesses = fixes.groupBy("device_id").agg(*_centroid())
     cells = []
     for refinement in range(_MAX_REFINEMENTS):
-        guess = F.col(f"guess_{refinement}")
-        fixes = fixes.join(
-            F.broadcast(guesses.select("device_id", geo.here().alias(f"guess_{refinement}"))), "device_id"
-        )
-        north, east = F.col("latitude") - guess["latitude"], F.col("longitude") - guess["longitude"]
+        guess = f"guess_{refinement}"
+        fixes = fixes.join(F.broadcast(guesses.select("device_id", geo.here().alias(guess))), "device_id")
+        north, east = (F.col(name) - F.col(guess)[name] for name in ("latitude", "longitude"))
         cells += _polar_cell(north, east)
         reduced = fixes.groupBy("device_id", *cells).agg(*_centroid(), F.sum(F.hypot(north, east)).alias("guess_cost"))
         allowed = F.col("cost") * (1 + _PROVED_SHARE) + F.col("fix_count") * _PROVED_DEGREES
@@ -64,6 +65,8 @@ def _solve_by_cells(fixes: DataFrame) -> DataFrame:
         if not found["open"]:
             break
         guesses = better
+    else:
+        _log.warning("The home positions of %d large devices aren't proved to be within tolerance", found["open"])
     return guesses.select("device_id", "fix_count", "latitude", "longitude")
 
 

@@ -5,8 +5,6 @@ step is a 4 × 4 matrix. Matrices compose in any grouping. So the slices of a la
 one matrix each, those give the state on entering every slice, and then all slices are filtered independently.
 """
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,23 +24,19 @@ _SCALE = 1
 
 def smooth(fixes: DataFrame) -> DataFrame:
     """The estimated position and its variance after each fix. Later fixes never change earlier estimates."""
-    steps = legs(fixes).with_columns(elapsed=leg_seconds())
-    steps = replace(steps, sliced=steps.sliced.drop("previous"))
+    steps = legs(fixes).transform(lambda rows: rows.withColumn("elapsed", leg_seconds()).drop("previous"))
     if steps.cuts is not None:
         # One small row per cut, and the timeline bounds the cuts.
         entering = F.broadcast(_states_on_entry(steps))
-        steps = replace(steps, sliced=steps.sliced.join(entering, ["device_id", SLICE], "left"))
+        steps = steps.transform(lambda rows: rows.join(entering, ["device_id", SLICE], "left"))
     smoothed = steps.map_slices(_filter_slices, f"id bigint, device_id string, {_STATE_SCHEMA}")
     return smoothed.select("id", "device_id", "smooth_latitude", "smooth_longitude", "estimate_variance")
 
 
 def _states_on_entry(steps: Timeline) -> DataFrame:
-    slices = steps.where(F.col(IS_SPLIT)).map_slices(
-        _compose_slices, f"device_id string, {SLICE} int, step array<double>"
-    )
-    return groups.map_groups(
-        slices, ["device_id"], [SLICE], _chain_slices, f"device_id string, {SLICE} int, {_STATE_SCHEMA}"
-    )
+    slice_key = f"device_id string, {SLICE} int"
+    slices = steps.where(F.col(IS_SPLIT)).map_slices(_compose_slices, f"{slice_key}, step array<double>")
+    return groups.map_groups(slices, ["device_id"], [SLICE], _chain_slices, f"{slice_key}, {_STATE_SCHEMA}")
 
 
 def _compose_slices(fixes: pa.Table, starts: np.ndarray) -> pa.Table:

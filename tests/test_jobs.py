@@ -44,6 +44,13 @@ def test_a_folder_that_someone_else_made_is_not_replaced(spark, small_tables, wa
     assert foreign.exists()
 
 
+def test_a_rebuild_without_bronze_leaves_the_other_layers_alone(spark, small_tables, warehouse):
+    built = inputs.built_warehouse(spark, small_tables, warehouse.root)
+    with pytest.raises(FileNotFoundError):
+        rebuild.run_all(built)
+    assert_matches_sql(built.read(silver.TABLE), "silver_build", small_tables)
+
+
 def test_a_strict_run_raises_only_after_storing_everything(spark, odd_tables, warehouse):
     with pytest.raises(rebuild.DataQualityError, match="silver.event_id"):
         layers.warehouse_tests(spark, odd_tables, warehouse.root, strict=True)

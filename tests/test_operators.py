@@ -54,7 +54,9 @@ def test_runs_continue_across_slices(skewed, one_start_in):
     named = {"rows": measures.count(), "lowest": measures.least(F.col("id"))}
     numbered = skewed.withColumn("run", F.count_if(starts).over(Window.partitionBy("key").orderBy("time", "id")))
     plain = measures.summarize(numbered, ["key", "run"], named).drop("run")
-    assert_same_rows(tuples(Timeline.of(skewed, ["key"], ["time", "id"]).runs(starts, **named)), tuples(plain))
+    timeline, is_even = Timeline.of(skewed, ["key"], ["time", "id"]), F.col("rows") % 2 == 0
+    assert_same_rows(tuples(timeline.runs(starts, **named)), tuples(plain))
+    assert_same_rows(tuples(timeline.runs(starts, is_even, **named)), tuples(plain.where(is_even)))
 
 
 def test_rows_are_numbered_without_a_single_partition(skewed):
