@@ -1,11 +1,13 @@
 """Dashboard panels for a whole table of viewers' selections at once, in place of one query per viewer.
 
-Matching is an equi-join. A selection that lists devices becomes one *rule* per device; one for the whole fleet
-becomes one rule per day of its range. Every row is offered under its device and under its day, and so meets
-only the rules that name one of them.
+Matching is an equi-join. A selection that lists devices becomes one *rule* per device. One for the whole fleet
+becomes one rule per block of days that its range is made of: single days near its ends, and longer blocks
+between them, so that even centuries take few. Every row is offered under its device and under the blocks that
+hold its day, and so meets only the rules that name one of them.
 """
 
 from datetime import date, datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +18,49 @@ from beaconlake.functions import clock
 from beaconlake.operators.joins import Lookup
 from beaconlake.operators.ranking import top_per_group
 
+# Blocks are 1, 256 or 65,536 days long, and the whole calendar is shorter than 256 of the longest.
+_LEVELS = range(3)
+_FAN_OUT = 256
+
+
+def _device_key(device: Column) -> Column:
+    return F.struct(device.alias("_device"), F.lit(-1).alias("_level"), F.lit(0).cast("bigint").alias("_block"))
+
+
+def _block_key(block: Column, level: int) -> Column:
+    return F.struct(F.lit("").alias("_device"), F.lit(level).alias("_level"), block.alias("_block"))
+
+
+def _block_of(day: Column | str, level: int) -> Column:
+    return F.floor(F.unix_date(day) / _FAN_OUT**level)
 
-def _rule_key(device: Column | None = None, day: Column | None = None) -> Column:
-    """Either a device or the number of a day. The unused half is a filler, and ``_day`` tells which that is."""
-    return F.struct(
-        (F.lit("") if device is None else device).alias("_device"),
-        (F.lit(-(2**31)) if day is None else day).alias("_day"),
-    )
+
+def _range_keys(level: int) -> Column:
+    """The blocks of one length that lie within ``first_day..last_day`` while the longer one around them doesn't."""
+
+    def is_within(block: Column, days: int) -> Column:
+        return (block * days >= F.unix_date("first_day")) & ((block + 1) * days - 1 <= F.unix_date("last_day"))
+
+    def is_needed(block: Column) -> Column:
+        return is_within(block, _FAN_OUT**level) & ~is_within(F.floor(block / _FAN_OUT), _FAN_OUT ** (level + 1))
+
+    first, last = _block_of("first_day", level), _block_of("last_day", level)
+    near_ends = F.array_union(F.sequence(first, first + _FAN_OUT), F.sequence(last - _FAN_OUT, last))
+    return F.transform(F.filter(near_ends, is_needed), lambda block: _block_key(block, level))
+
+
+@cache
+def _rule_keys() -> Column:
+    listed = F.transform(F.array_distinct(F.array_compact("device_ids")), _device_key)
+    return F.coalesce(listed, F.concat(*map(_range_keys, _LEVELS)))
 
 
 def _match(rows: DataFrame, day: Column, selections: DataFrame) -> DataFrame:
     """Each row once for every selection that has its device and has ``day`` in ``first_day..last_day``."""
-
-    def is_in_range(number: Column) -> Column:
-        return number.between(F.unix_date("first_day"), F.unix_date("last_day"))
-
-    # A range may span centuries, so it gets rules only for the days that occur. The calendar bounds their number.
-    number = F.unix_date(day)
-    occurring = F.from_json(F.lit(rows.agg(F.to_json(F.collect_set(number))).first()[0]), "array<int>")
-    days = F.transform(F.filter(occurring, is_in_range), lambda each: _rule_key(day=each))
-    listed = F.transform(F.array_distinct(F.array_compact("device_ids")), lambda device: _rule_key(device=device))
-    rules = selections.select("*", F.inline(F.coalesce(listed, days))).drop("device_ids")
-    offered = rows.select("*", F.inline(F.array(_rule_key(device=F.col("device_id")), _rule_key(day=number))))
-    return Lookup.of(rules, "rules").attach_to(offered, ["_device", "_day"]).where(is_in_range(number))
+    rules = Lookup.of(selections.select("*", F.inline(_rule_keys())).drop("device_ids"), "rules")
+    keys = F.array(_device_key(F.col("device_id")), *(_block_key(_block_of(day, level), level) for level in _LEVELS))
+    met = rules.attach_to(rows.select("*", F.inline(keys)), ["_device", "_level", "_block"])
+    return met.where(day.between(F.col("first_day"), F.col("last_day")))
 
 
 def _selected(rows: DataFrame, selections: DataFrame) -> DataFrame:

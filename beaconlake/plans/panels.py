@@ -10,7 +10,6 @@ from beaconlake.jobs.refresh import refresh_dashboard
 from beaconlake.layers import gold
 from beaconlake.plans import inputs
 from beaconlake.sources import tables
-from beaconlake.sources.scratch import materialize
 
 NOW = datetime(2026, 3, 30, 18)
 
@@ -79,17 +78,15 @@ def latest_events(spark: SparkSession, data_dir: str, selection: Selection = EVE
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures and live count of every viewer's selection."""
-    readings = materialize(inputs.readings(spark, data_dir), "readings")
+    readings = inputs.readings(spark, data_dir)
     return selections.kpis(readings, gold.from_silver(readings), tables.selections(spark, data_dir))
 
 
 def selection_top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest devices within every viewer's selection."""
-    days = materialize(inputs.device_days(spark, data_dir).select(*gold.KEYS, "reading_count"), "days")
-    return selections.top_devices(days, tables.selections(spark, data_dir))
+    return selections.top_devices(inputs.device_days(spark, data_dir), tables.selections(spark, data_dir))
 
 
 def selection_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 300 newest readings within every viewer's selection."""
-    readings = materialize(inputs.readings(spark, data_dir), "readings")
-    return selections.latest_events(readings, tables.selections(spark, data_dir))
+    return selections.latest_events(inputs.readings(spark, data_dir), tables.selections(spark, data_dir))

@@ -212,6 +212,7 @@ def _selections() -> list[dict]:
     lists = [None, [], [None], [SHARED_ID, SHARED_ID, "", None], ["TWIN", "twin ", "unknown"], ODD_IDS + UNICODE_IDS]
     march = date(2026, 3, 16), date(2026, 3, 29)
     ranges = [(date.min, date.max), march, march[::-1], (march[0], None), (date(2030, 1, 1), date(2031, 1, 1))]
+    ranges += [(date(1582, 10, 10), date(1969, 12, 31)), (date(1970, 1, 1), march[0])]
     moments = [
         datetime(2026, 3, 30, 18), datetime(2026, 3, 8, 2, 3), datetime(1970, 1, 1), datetime(9999, 12, 31, 23, 59)
     ]
