@@ -56,9 +56,8 @@ def chatty_devices(decoded_messages: DataFrame, one_in: int = CHATTY_ONE_IN) ->
     """
     count = F.col("message_estimate")
     sent = decoded_messages.where(F.col("device_id").isNotNull())
-    leaders = sent.rollup("device_id").agg(F.count("*").alias("message_estimate")).orderBy(
-        count.desc()
-    ).limit(one_in + 1)
+    counted = sent.rollup("device_id").agg(F.count("*").alias("message_estimate"))
+    leaders = counted.orderBy(count.desc()).limit(one_in + 1)
     totalled = leaders.withColumn("total_messages", F.max(count).over(Window.partitionBy()))
     return totalled.where(F.col("device_id").isNotNull() & (count * one_in >= F.col("total_messages")))
 

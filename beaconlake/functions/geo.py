@@ -43,6 +43,7 @@ def cartesian_m(point: Column) -> tuple[Column, Column, Column]:
 
 
 def wrap_longitude(degrees: Column) -> Column:
+    """The same meridian, between -180 and 180."""
     return F.pmod(degrees + 180, F.lit(360.0)) - 180
 
 

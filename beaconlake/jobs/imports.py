@@ -4,9 +4,6 @@ A file's header tells its layout, so every job can be given the same mixed pile.
 table with their place and the reason.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +11,8 @@ from beaconlake.functions import quality
 from beaconlake.jobs.exports import EVENTS, GOLD, SUMMARY
 from beaconlake.layers import gold
 from beaconlake.sources import csv_files
-from beaconlake.sources.warehouse import Table, Warehouse, cached
+from beaconlake.sources.scratch import materialize
+from beaconlake.sources.warehouse import Table, Warehouse
 
 _ORIGIN = {"file_name": "string", "line_number": "int"}
 
@@ -26,24 +24,22 @@ GOLD_HISTORY = Table("imported", "gold_history", gold.COLUMNS | _ORIGIN, "event_
 QUARANTINE = Table("imported", "bad_lines", _ORIGIN | {"line": "string", "problem": "string"}, appendable=True)
 
 
-@contextmanager
-def _good_lines(warehouse: Warehouse, files: DataFrame, layout: csv_files.Layout, load: str) -> Iterator[DataFrame]:
-    with cached(csv_files.parse_lines(files, layout)) as lines:
-        warehouse.append(QUARANTINE, lines.where(F.col("problem").isNotNull()), load)
-        yield lines.where(F.col("problem").isNull()).drop("line", "problem")
+def _good_lines(warehouse: Warehouse, files: DataFrame, layout: csv_files.Layout, load: str) -> DataFrame:
+    lines = materialize(csv_files.parse_lines(files, layout), "lines")
+    warehouse.append(QUARANTINE, lines.where(F.col("problem").isNotNull()), load)
+    return lines.where(F.col("problem").isNull()).drop("line", "problem")
 
 
 def import_events(warehouse: Warehouse, files: DataFrame, load: str = "all") -> DataFrame:
     """Load event-explorer files, turning status labels back into severities."""
-    with _good_lines(warehouse, files, EVENTS, f"events-{load}") as lines:
-        severity = quality.severity_of_label(F.col("status"))
-        return warehouse.append(EVENT_LINES, lines.withColumn("data_quality_severity", severity), load)
+    lines = _good_lines(warehouse, files, EVENTS, f"events-{load}")
+    severity = quality.severity_of_label(F.col("status"))
+    return warehouse.append(EVENT_LINES, lines.withColumn("data_quality_severity", severity), load)
 
 
 def import_summaries(warehouse: Warehouse, files: DataFrame, load: str = "all") -> DataFrame:
     """Load device-summary files as they are."""
-    with _good_lines(warehouse, files, SUMMARY, f"summaries-{load}") as lines:
-        return warehouse.append(SUMMARY_LINES, lines, load)
+    return warehouse.append(SUMMARY_LINES, _good_lines(warehouse, files, SUMMARY, f"summaries-{load}"), load)
 
 
 def _last_saved_wins(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -58,6 +54,5 @@ def import_gold_history(warehouse: Warehouse, files: DataFrame, load: str = "all
     File names start with the time of saving, so the greatest name wins, and within a file the last line.
     That makes it harmless to load files again or out of order.
     """
-    with _good_lines(warehouse, files, GOLD, f"gold-{load}") as lines:
-        warehouse.merge(GOLD_HISTORY, lines, _last_saved_wins)
+    warehouse.merge(GOLD_HISTORY, _good_lines(warehouse, files, GOLD, f"gold-{load}"), _last_saved_wins)
     return warehouse.read(GOLD_HISTORY).drop("line_number")

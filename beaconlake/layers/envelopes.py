@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import clock, json_values
 from beaconlake.functions.numbers import finite
+from beaconlake.layers import usual_layout
 from beaconlake.operators.fence import fence
 
 SNAPSHOT, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
 
-# Each decoded column with its path and its type on the wire, in the order in which capture writes them.
+# Each decoded column with its path and its type on the wire.
 _FIELDS = {
     "before_id": ("$.before.id", "bigint"),
     "event_id": ("$.after.id", "bigint"),
@@ -35,29 +36,6 @@ _MICROSECOND_TIMES = ("event_timestamp", "ingested_at")
 _MILLISECOND_TIMES = ("source_captured_at", "cdc_processed_at")
 
 
-def _usual_layout() -> str:
-    """A pattern for the compact text that capture normally writes, with one group per entry of ``_FIELDS``.
-
-    Whatever it matches is valid JSON without repeated names. Group 1 only records that the ``payload``
-    wrapper was opened and has to be closed. Any other text falls through to ``.*`` and fills no group.
-    """
-    whole = r"-?(?:0|[1-9][0-9]{0,17}+)"
-    number = rf"{whole}(?:\.[0-9]{{1,18}}+)?+"
-    text = r'[^"\\\x00-\x1f]++'
-    numeric = dict.fromkeys(_COORDINATES, number) | dict.fromkeys(_MICROSECOND_TIMES, whole)
-    added_member = rf'(?:,"(?!(?:id|device_id|{"|".join(numeric)})"){text}":"{text}")?+'
-
-    def row(group: str) -> str:
-        numbers = "".join(rf',"{name}":(?:{group}{value})|null)' for name, value in numeric.items())
-        return rf'(?:null|\{{"id":({whole}),"device_id":"{group}{text})"{numbers}{added_member}\}})'
-
-    envelope = (
-        rf'\{{"before":{row("(?:")},"after":{row("(")},"source":\{{"table":"{text}","ts_ms":({whole})\}},'
-        rf'"op":"({text})","ts_ms":({whole})\}}'
-    )
-    return rf'(?s)\A(?:(?:\{{"payload":())?{envelope}(?:\1\}}|(?!\1))\z|.*)'
-
-
 def unwrap(content: Column) -> Column:
     """The envelope in a parsed record: its ``payload`` if that is an object, else the record itself."""
     wrapped = json_values.is_object(content, "$.payload")
@@ -84,14 +62,16 @@ def _parsed_values() -> dict[str, Column]:
 
 @cache
 def _matched_or_parsed_values() -> dict[str, Column]:
-    """Step 2 where the usual layout may have matched; what it captured needs no checking."""
-    values = {
-        name: F.when(_group(name) != "", _group(name).cast(kind)).otherwise(_parsed_values()[name])
-        for name, (_, kind) in _FIELDS.items()
-    }
-    return values | {
-        "has_after": F.when(_group("event_id") != "", True).otherwise(F.col("has_after")),
-        "is_readable": F.when(_group("cdc_operation") != "", True).otherwise(F.col("is_readable")),
+    """Step 2 where the usual layout may have matched instead."""
+    captured = F.col("_captured")
+
+    def value(name: str, kind: str) -> Column:
+        text = usual_layout.field(captured, name)
+        return F.when(text != "", text.cast(kind)).otherwise(_parsed_values()[name])
+
+    return {name: value(name, kind) for name, (_, kind) in _FIELDS.items()} | {
+        "has_after": F.when(usual_layout.field(captured, "event_id") != "", True).otherwise(F.col("has_after")),
+        "is_readable": F.when(usual_layout.matched(captured), True).otherwise(F.col("is_readable")),
     }
 
 
@@ -102,14 +82,9 @@ def _times() -> dict[str, Column]:
     return times | {name: clock.from_epoch_millis(F.col(name)) for name in _MILLISECOND_TIMES}
 
 
-@cache
-def _group(name: str) -> Column:
-    return F.get("_groups", list(_FIELDS).index(name))
-
-
 def _decode(unwrapped: DataFrame, values: dict[str, Column]) -> DataFrame:
     spelled = fence(unwrapped.withColumns(_spellings()))
-    return fence(spelled.withColumns(values)).withColumns(_times()).drop("_envelope", "_groups")
+    return fence(spelled.withColumns(values)).withColumns(_times()).drop("_envelope", "_captured")
 
 
 def from_bronze(bronze: DataFrame) -> DataFrame:
@@ -118,15 +93,10 @@ def from_bronze(bronze: DataFrame) -> DataFrame:
 
 
 def from_topic(records: DataFrame) -> DataFrame:
-    """Add the same columns as ``from_bronze`` to topic records, readable or not.
-
-    Nearly all records have the usual layout, and one pattern match reads those twice as fast as parsing
-    does. The JSON parser gets all the others.
-    """
-    groups = '"'.join(f"${number}" for number in range(2, len(_FIELDS) + 2))
-    unusual_text = F.when(_group("cdc_operation") == "", F.col("msg_value"))
+    """Add the same columns as ``from_bronze`` to topic records, readable or not. Only unusual ones are parsed."""
+    unusual_text = F.when(~usual_layout.matched(F.col("_captured")), F.col("msg_value"))
     unwrapped = (
-        records.withColumn("_groups", F.split(F.regexp_replace("msg_value", _usual_layout(), groups), '"'))
+        records.withColumn("_captured", usual_layout.capture(F.col("msg_value")))
         .withColumn("_envelope", json_values.parse_object(unusual_text))
         .withColumn("_envelope", unwrap(F.col("_envelope")))
     )

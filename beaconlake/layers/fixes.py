@@ -11,12 +11,17 @@ from beaconlake.operators.timeline import Timeline
 COLUMNS = ("id", "device_id", "event_timestamp", "latitude", "longitude")
 ORDER = ("event_timestamp", "id")
 
+# A unit reports on a steady beat of its own.
+BEAT_SECONDS = 30
+BEAT_TOLERANCE_SECONDS = 2
+
 MAX_SPEED_MPS = 70
 # Receivers err by up to this much, so a shorter jump is believable however quick it is.
 MAX_ERROR_M = 100
 
 
 def from_rows(rows: DataFrame) -> DataFrame:
+    """The rows with a device, a time and a plausible position. Repeats stay."""
     return rows.dropna(subset=["device_id", "event_timestamp"]).where(geo.is_plausible(geo.here()))
 
 
@@ -27,6 +32,7 @@ def legs(fixes: DataFrame) -> Timeline:
 
 @cache
 def leg_seconds() -> Column:
+    """How long the current row's leg took; null for a device's first fix."""
     return clock.seconds_between(F.col("previous.event_timestamp"), F.col("event_timestamp"))
 
 
@@ -36,4 +42,5 @@ def leg_metres() -> Column:
 
 
 def is_impossible(metres: Column, seconds: Column) -> Column:
+    """Whether no device could have covered a leg, even allowing for the error of its receiver."""
     return (metres > MAX_ERROR_M) & (metres > MAX_SPEED_MPS * seconds)

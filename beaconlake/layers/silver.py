@@ -66,6 +66,7 @@ def _tags() -> dict[str, Column]:
 
 
 def from_bronze(bronze: DataFrame) -> DataFrame:
+    """The rows of Silver, as it is stored, from the rows of Bronze."""
     return readings(envelopes.from_bronze(bronze)).select(*TABLE.columns)
 
 

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from beaconlake.analytics.links import with_known_lag
 from beaconlake.functions import clock, geo
+from beaconlake.layers.fixes import BEAT_SECONDS
 from beaconlake.learning import logistic
 from beaconlake.operators.joins import Lookup
 from beaconlake.sources.scratch import materialize_measured
 
 _PLACE_CELLS_PER_DEGREE = 64
+# A flood of copies weighs no more than a full hour of one unit's readings.
+_READINGS_PER_HOUR = clock.HOUR // BEAT_SECONDS
 
 # Each factor's rate is drawn towards the fleet's as if by this many more readings.
 _SMOOTHING = {"device_id": 5, "place": 50, "hour": 200}
@@ -29,13 +32,8 @@ def predict(rows: DataFrame, cutoff: datetime) -> DataFrame:
     time = F.col("event_timestamp")
     place = geo.cell_hash(geo.here(), _PLACE_CELLS_PER_DEGREE)
     readings = with_known_lag(rows).withColumns({"place": place, "hour": F.hour(time)})
-    fold = F.pmod(F.unix_date(time.cast("date")), F.lit(2)).alias("fold")
-    counted = readings.where(time < clock.at(cutoff)).groupBy(*_SMOOTHING, fold)
     history, totals = materialize_measured(
-        counted.agg(F.count("*").alias("trials"), F.count_if("is_delayed").alias("hits")),
-        "delay-history",
-        trials=F.sum("trials"),
-        hits=F.sum("hits"),
+        _history(readings.where(time < clock.at(cutoff))), "delay-history", trials=F.sum("trials"), hits=F.sum("hits")
     )
     fleet_rate = ((totals["hits"] or 0) + 1) / ((totals["trials"] or 0) + 2)
     records = {factor: _record_by_fold(history, factor) for factor in _SMOOTHING}
@@ -52,6 +50,17 @@ def predict(rows: DataFrame, cutoff: datetime) -> DataFrame:
     return with_effects(cases, [F.lit(0), F.lit(1)]).select("id", "device_id", "is_delayed", model.risk().alias("risk"))
 
 
+def _history(readings: DataFrame) -> DataFrame:
+    """Readings, as ``trials``, and the delayed among them, as ``hits``, per combination of factors and fold."""
+    day = F.unix_date(F.col("event_timestamp").cast("date")).alias("day")
+    trials = F.least(F.count("*"), F.lit(_READINGS_PER_HOUR))
+    hours = readings.groupBy(*_SMOOTHING, day).agg(
+        trials.alias("trials"), (trials * F.count_if("is_delayed") / F.count("*")).alias("hits")
+    )
+    folds = hours.groupBy(*_SMOOTHING, F.pmod("day", F.lit(2)).alias("fold"))
+    return folds.agg(F.sum("trials").alias("trials"), F.sum("hits").alias("hits"))
+
+
 def _record_by_fold(history: DataFrame, factor: str) -> Lookup:
     def in_fold(fold: int) -> Column:
         return F.struct(*(F.sum(F.when(F.col("fold") == fold, F.col(name))).alias(name) for name in ("trials", "hits")))

@@ -40,16 +40,10 @@ def fit(examples: DataFrame, features: Sequence[str], penalty: float) -> RiskMod
     )
     if totals["hits"] in (None, 0, totals["trials"]):
         return RiskModel()
-    # The intercept goes in as a constant feature, so that the penalty applies to it too.
-    vector = array_to_vector(F.array(F.lit(1.0), *features))
+    vector = array_to_vector(F.array(*features))
     labelled = stored.withColumns({"features": vector, "label": F.col("hits") / F.col("trials")})
     regression = GeneralizedLinearRegression(
-        family="binomial",
-        weightCol="trials",
-        offsetCol=PRIOR,
-        fitIntercept=False,
-        regParam=penalty / totals["trials"],
-        tol=0.01,
+        family="binomial", weightCol="trials", offsetCol=PRIOR, regParam=penalty / totals["trials"], tol=0.01
     )
-    intercept, *weights = regression.fit(labelled).coefficients.tolist()
-    return RiskModel(intercept, dict(zip(features, weights, strict=True)))
+    model = regression.fit(labelled)
+    return RiskModel(model.intercept, dict(zip(features, model.coefficients.tolist(), strict=True)))

@@ -1,8 +1,9 @@
 """Where will a device be at its next reading?
 
-Dead reckoning carries the last leg forward, times a learned gain. A moving device keeps going, so its gain is
-near 1. A parked one's last leg was noise and a leap was a stray fix, and both tend to be undone. The gain is
-therefore chosen per class of speed, as the one with the least error in the past.
+Dead reckoning carries the last leg forward, times a gain. A moving device keeps going, so its gain is near 1.
+A parked one's last leg was noise and a leap was a stray fix, and both tend to be undone. And where units share
+an id, the last fix is another unit's, and the last one on the same beat is the better guess. Which of these
+rules applies is learned per situation, as the one with the least error in the past.
 """
 
 from datetime import datetime
@@ -12,67 +13,87 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import clock, geo
 from beaconlake.functions.numbers import clamp
-from beaconlake.layers.fixes import COLUMNS, ORDER, legs
+from beaconlake.layers.fixes import BEAT_SECONDS, BEAT_TOLERANCE_SECONDS, COLUMNS, ORDER, leg_seconds, legs
 from beaconlake.operators import measures
+from beaconlake.operators.timeline import Timeline
 from beaconlake.sources.scratch import materialize
 
 HISTORY_SECONDS = 2 * clock.MINUTE
 ERROR_CAP_M = 500
 
-_GAINS = (0.0, -1.0, -0.5, -0.25, 0.25, 0.5, 0.75, 1.0)
+# Each rule is a gain on the last leg, and a pull towards the last fix on the same beat. The first stands still.
+_RULES = [*([gain, 0.0] for gain in (0.0, -1.0, -0.5, -0.25, 0.25, 0.5, 0.75, 1.0)), [0.0, 1.0]]
 _SPEED_CLASSES = 32
 
 
 def predict(fixes: DataFrame, cutoff: datetime) -> DataFrame:
     """A predicted position for each fix from ``cutoff`` on that has two recent predecessors."""
-    is_past = F.col("is_past")
-    dated = _cases(fixes).withColumn("is_past", F.col("event_timestamp") < clock.at(cutoff))
-    cases = materialize(dated.drop("event_timestamp"), "cases")
-    gain = F.lit(_best_gains(cases.where(is_past)))[F.col("speed_class")]
-    return cases.where(~is_past).select(
+    cases = materialize(_cases(fixes), "cases")
+    is_past = F.col("event_timestamp") < clock.at(cutoff)
+    chosen = F.lit(_best_rules(_with_same_beat(cases.where(is_past))))
+    rule = F.lit(_RULES)[chosen[F.col("situation")]]
+    north, east = _step(rule[0], rule[1])
+    return _with_same_beat(cases.where(~is_past)).select(
         "id",
         "device_id",
-        clamp(F.col("last_latitude") + gain * F.col("north"), -90, 90).alias("predicted_latitude"),
-        geo.wrap_longitude(F.col("last_longitude") + gain * F.col("east")).alias("predicted_longitude"),
+        clamp(F.col("last.latitude") + north, -90, 90).alias("predicted_latitude"),
+        geo.wrap_longitude(F.col("last.longitude") + east).alias("predicted_longitude"),
     )
 
 
+def _step(gain: Column | float, pull: Column | float) -> list[Column]:
+    """The degrees north and east of the last fix at which a rule expects the next."""
+    return [F.col("onward")[axis] * gain + F.col("same_beat")[axis] * pull for axis in ("north", "east")]
+
+
+def _offset(start: Column, end: Column, times: Column | float = 1.0) -> Column:
+    north, east = end["latitude"] - start["latitude"], geo.wrap_longitude(end["longitude"] - start["longitude"])
+    return F.struct((north * times).alias("north"), (east * times).alias("east"))
+
+
 def _cases(fixes: DataFrame) -> DataFrame:
-    """Fixes with the class of the leg before theirs, and the degrees that going on like that would cover."""
+    """Fixes with the ``last`` position before them, the way ``onward`` from it, and their ``situation``.
+
+    That is the class of speed of the last leg, and whether this fix comes too early to be on the last one's beat.
+    """
     chained = legs(fixes).with_preceding(last_leg=measures.greatest(F.struct(*ORDER, "previous"))).rows
     last, earlier = F.col("previous"), F.col("last_leg.previous")
     now, last_time, earlier_time = F.col("event_timestamp"), last["event_timestamp"], earlier["event_timestamp"]
     is_case = (earlier_time < last_time) & (last_time < now) & (now - earlier_time <= clock.seconds(HISTORY_SECONDS))
 
     took = clock.seconds_between(earlier_time, last_time)
-    stretch = clock.seconds_between(last_time, now) / took
     speed_class = F.floor(2 * F.log2(1 + 4 * geo.distance_m(earlier, last) / took))
+    is_early = leg_seconds() < BEAT_SECONDS - BEAT_TOLERANCE_SECONDS
     return chained.where(is_case).select(
         *COLUMNS,
-        last["latitude"].alias("last_latitude"),
-        last["longitude"].alias("last_longitude"),
-        F.least(speed_class, F.lit(_SPEED_CLASSES - 1)).alias("speed_class"),
-        ((last["latitude"] - earlier["latitude"]) * stretch).alias("north"),
-        (geo.wrap_longitude(last["longitude"] - earlier["longitude"]) * stretch).alias("east"),
+        geo.position(last["latitude"], last["longitude"]).alias("last"),
+        _offset(earlier, last, leg_seconds() / took).alias("onward"),
+        is_early.alias("is_early"),
+        (2 * F.least(speed_class, F.lit(_SPEED_CLASSES - 1)) + is_early.cast("int")).alias("situation"),
     )
 
 
-def _best_gains(cases: DataFrame) -> list[float]:
-    """The gain for each class of speed; 0 for one never seen. Within the cap on errors the Earth is flat enough."""
-    moved = cases.withColumns(
-        {
-            "went_north": F.col("latitude") - F.col("last_latitude"),
-            "went_east": geo.wrap_longitude(F.col("longitude") - F.col("last_longitude")),
-            "narrowing": F.cos(F.radians("latitude")),
-        }
-    )
+def _with_same_beat(cases: DataFrame) -> DataFrame:
+    """Add the way from the last fix to the last one on the ``same_beat``. They differ only for early fixes."""
+    phase = F.floor(F.second("event_timestamp") % BEAT_SECONDS / BEAT_TOLERANCE_SECONDS)
+    beats = Timeline.of(cases.where("is_early").withColumn("phase", phase), ["device_id", "phase"], ORDER)
+    last, previous = F.col("last"), F.col("previous")
+    way = F.when(previous.isNotNull(), _offset(last, previous)).otherwise(_offset(last, last))
+    early = beats.with_previous().rows.select(*cases.columns, way.alias("same_beat"))
+    return early.unionByName(cases.where(~F.col("is_early")).withColumn("same_beat", _offset(last, last)))
+
+
+def _best_rules(cases: DataFrame) -> list[int]:
+    """The number of each situation's rule; 0 for one never seen. Within the cap on errors the Earth is flat."""
+    went = F.col("went")
+    moved = cases.withColumns({"went": _offset(F.col("last"), geo.here()), "narrowing": F.cos(F.radians("latitude"))})
 
-    def error(gain: float) -> Column:
-        north = F.col("went_north") - gain * F.col("north")
-        east = (F.col("went_east") - gain * F.col("east")) * F.col("narrowing")
-        return F.sum(F.least(F.sqrt(north * north + east * east) * geo.METRES_PER_DEGREE, F.lit(ERROR_CAP_M)))
+    def error(rule: list[float]) -> Column:
+        north, east = _step(*rule)
+        degrees = F.sqrt(F.pow(went["north"] - north, 2) + F.pow((went["east"] - east) * F.col("narrowing"), 2))
+        return F.sum(F.least(degrees * geo.METRES_PER_DEGREE, F.lit(ERROR_CAP_M)))
 
-    gains = [0.0] * _SPEED_CLASSES
-    for speed_class, errors in moved.groupBy("speed_class").agg(F.array(*map(error, _GAINS))).collect():
-        gains[speed_class] = _GAINS[errors.index(min(errors))]
-    return gains
+    rules = [0] * 2 * _SPEED_CLASSES
+    for situation, errors in moved.groupBy("situation").agg(F.array(*map(error, _RULES))).collect():
+        rules[situation] = errors.index(min(errors))
+    return rules

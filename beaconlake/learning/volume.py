@@ -18,6 +18,8 @@ _SHAPE_MEMORY = 0.8
 _LEVEL_MEMORY = 0.25
 # The weight of an hour's own share against the pooled one.
 _OWN_WEIGHT = 0.3
+# A one-off flood counts as this many times a busy hour, one that only a twentieth of all hours exceed.
+_FLOOD_FACTOR = 3
 
 
 def forecast(rows: DataFrame, cutoff: datetime) -> DataFrame:
@@ -27,11 +29,15 @@ def forecast(rows: DataFrame, cutoff: datetime) -> DataFrame:
     counted = rows.dropna(subset=["device_id", "event_timestamp"]).groupBy(hour.alias("hour")).count()
     every_hour = rows.sparkSession.range(WEEK_HOURS).select(F.col("id").alias("hour"), F.lit(0).alias("count"))
 
+    # This window sees one row per hour of history.
+    busy_hour = F.percentile(F.when(week < 0, count), 0.95).over(Window.partitionBy())
+    hours = counted.withColumn("usual", F.least(count, _FLOOD_FACTOR * busy_hour))
+
     def remembered(memory: float) -> Column:
-        return F.sum(F.when(week < 0, count * F.pow(F.lit(memory), -1 - week)).otherwise(0.0))
+        return F.sum(F.when(week < 0, F.col("usual") * F.pow(F.lit(memory), -1 - week)).otherwise(0.0))
 
     slots = (
-        counted.unionByName(every_hour)
+        hours.unionByName(every_hour, allowMissingColumns=True)
         .groupBy(F.pmod("hour", F.lit(WEEK_HOURS)).alias("slot"))
         .agg(
             F.sum(F.when(week == 0, count).otherwise(0)).alias("actual_readings"),

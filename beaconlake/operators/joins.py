@@ -64,6 +64,7 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, label: str) -> "Lookup":
+        """Store ``rows``, adding up in the same pass what they would take in memory."""
         variable = [name for name, kind in rows.dtypes if kind.startswith(_VARIABLE_WIDTH)]
         lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable)
         row_bytes = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))

@@ -47,6 +47,7 @@ def only(value: Column, condition: Column) -> Measure:
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """One row per group, with a column per measure."""
     return rows.groupBy(*keys).agg(*(m.fold(m.value).alias(name) for name, m in measures.items()))
 
 

@@ -24,4 +24,5 @@ def with_definitions(query: str) -> str:
 
 
 def statement(name: str) -> str:
+    """The SQL for the plan called ``name``."""
     return with_definitions(_text(name))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Setting:
+    """A whole number that can be set like any Spark property."""
+
     key: str
     default: int
 

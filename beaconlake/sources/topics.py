@@ -58,6 +58,7 @@ class KafkaTopic:
         }
 
     def read_stream(self, spark: SparkSession, batching: Batching = CONTINUOUS) -> DataFrame:
+        """The topic's records, from its start or from where the stream's checkpoint left off."""
         return from_kafka_columns(spark.readStream.format("kafka").options(**self.read_options(batching)).load())
 
     def writer(self, values: DataFrame) -> DataStreamWriter:
@@ -87,6 +88,7 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read_stream(self, spark: SparkSession, batching: Batching = CONTINUOUS) -> DataFrame:
+        """The records of each file, once, with the declared ``columns``."""
         reader = spark.readStream.schema(schemas.ddl(self.columns))
         if self.files_per_batch is None:
             reader = reader.option("maxBytesPerTrigger", batching.max_bytes)

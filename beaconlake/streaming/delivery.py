@@ -52,6 +52,7 @@ def deduplicate(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINU
 
 
 def distinct_messages(warehouse: Warehouse) -> DataFrame:
+    """One row per distinct message so far."""
     return warehouse.read(DISTINCT_MESSAGES).drop("period")
 
 

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.functions import clock
-from beaconlake.layers.fixes import COLUMNS, is_impossible, leg_metres, leg_seconds, legs
+from beaconlake.layers.fixes import (
+    BEAT_SECONDS,
+    BEAT_TOLERANCE_SECONDS,
+    COLUMNS,
+    is_impossible,
+    leg_metres,
+    leg_seconds,
+    legs,
+)
 from beaconlake.operators import proximity
 from beaconlake.operators.components import COMPONENT, with_component
 from beaconlake.operators.joins import Lookup, with_group_totals
@@ -17,8 +25,6 @@ from beaconlake.sources.scratch import materialize
 
 OWN, ONE_OFF, SHARED = "own", "one_off", "shared"
 
-BEAT_SECONDS = 30
-BEAT_TOLERANCE_SECONDS = 2
 MAX_BEATS = 3
 MAX_STEP_M = 1_500
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from beaconlake.cli import main
@@ -12,11 +15,15 @@ def test_help_lists_every_plan(capsys):
     assert set(catalogue.plans()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_plan():
+    page = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(catalogue.plans())
+
+
 def test_a_plan_takes_its_options_and_writes_its_result(spark, odd_tables, tmp_path):
     output = str(tmp_path / "result")
-    assert main(
-        ["--output", output, "run", "live_count", odd_tables, "--devices", "busy", "--now", "2026-03-16"], spark
-    ) == 0
+    arguments = ["--output", output, "run", "live_count", odd_tables, "--devices", "busy", "--now", "2026-03-16"]
+    assert main(arguments, spark) == 0
     [(expected,)] = ask(
         odd_tables, "SELECT count(*) FROM readings WHERE device_id = 'busy' AND ingested_at >= '2026-03-15 23:55'"
     )

@@ -57,10 +57,18 @@ def rewritten(medium_tables, tmp_path):
     return make
 
 
-def test_delay_risk_rivals_each_devices_own_rate(spark, medium_tables):
-    delayed, risk, baseline = beside_baseline(
-        predictions.delay_risk_model(spark, medium_tables), medium_tables, LATER_READINGS
-    )
+@pytest.fixture(scope="module", params=["plain", "flooded"])
+def history(request, medium_tables, tmp_path_factory) -> str:
+    """The operational table as it is, or with a third of its rows copies of one delayed message."""
+    if request.param == "plain":
+        return medium_tables
+    rows = pq.read_table(tables.location(medium_tables, "iot_events")).to_pylist()
+    copies = [row(number, "stuck", 47.25, 19.75, datetime(2026, 3, 10, 10), 300) for number in range(len(rows) // 2)]
+    return made_up.write_tables(tmp_path_factory.mktemp("flooded"), iot_events=rows + copies)
+
+
+def test_delay_risk_rivals_each_devices_own_rate(spark, history):
+    delayed, risk, baseline = beside_baseline(predictions.delay_risk_model(spark, history), history, LATER_READINGS)
     assert area_under_roc(delayed, risk) >= area_under_roc(delayed, baseline) - 0.08
     assert np.mean((risk - delayed) ** 2) <= 1.15 * np.mean((baseline - delayed) ** 2)
 
@@ -91,8 +99,8 @@ def hourly_counts(data_dir: str) -> dict:
     )
 
 
-def test_the_forecast_beats_repeating_last_week(spark, medium_tables):
-    counts, week = hourly_counts(medium_tables), tuples(predictions.reading_volume_forecast(spark, medium_tables))
+def test_the_forecast_beats_repeating_last_week(spark, history):
+    counts, week = hourly_counts(history), tuples(predictions.reading_volume_forecast(spark, history))
     squared_error = sum((forecast - counts[hour]) ** 2 for hour, _, forecast in week)
     assert squared_error < sum((counts[hour - timedelta(days=7)] - counts[hour]) ** 2 for hour, *_ in week)
 
@@ -105,6 +113,15 @@ def test_predicted_positions_beat_standing_still(spark, medium_tables):
     assert error <= 0.9 * sum(min(metres_between(previous, actual), 500) for _, actual, previous in cases)
 
 
+def test_units_that_share_an_id_are_told_apart_by_their_beat(spark, tmp_path):
+    parked = {1: (10.0, 10.0), 9: (-40.0, 179.9), 21: (50.0, -120.0)}
+    seconds = [30 * beat + phase for beat in range(-50, 50) for phase in parked]
+    rows = [row(second, "shared", *parked[second % 30], CUTOFF + timedelta(seconds=second)) for second in seconds]
+    predicted = tuples(predictions.next_position_model(spark, made_up.write_tables(tmp_path, iot_events=rows)))
+    assert len(predicted) == 150
+    assert all(metres_between(place, parked[second % 30]) < 1 for second, _, *place in predicted if second >= 30)
+
+
 def test_a_predicted_position_ignores_the_true_one(spark, medium_tables, rewritten):
     [(case_id, moment)] = ask(
         medium_tables, f"SELECT id, event_timestamp FROM fixes SEMI JOIN ({CASES}) USING (id) LIMIT 1"

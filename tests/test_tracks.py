@@ -157,9 +157,8 @@ def test_stitching_gives_every_fix_one_track(case):
 
 @pytest.mark.parametrize("disguise", [lambda fix: "same", lambda fix: f"id-{fix['id']}"], ids=["shared", "one_off"])
 def test_stitching_recovers_devices_whose_ids_were_hidden(spark, medium_tables, tmp_path, disguise):
-    tracks = sorted(
-        (track for track in tracks_of(medium_tables, "device_id").values() if len(track) > 20), key=len
-    )[:-1]
+    # The busiest id is already a shared one, and so has no known unit.
+    *tracks, _ = (track for track in sorted(tracks_of(medium_tables, "device_id").values(), key=len) if len(track) > 20)
     rows = [row(fix["id"], disguise(fix), fix["y"], fix["x"], fix["time"]) for track in tracks for fix in track]
     stitched = geography.stitch_device_tracks(spark, made_up.write_tables(tmp_path, iot_events=rows))
     found = sorted(tuples(stitched.select("track_id", "event_timestamp", "id")))
