@@ -52,5 +52,5 @@ def messages_to_gold(spark: SparkSession, data_dir: str, root: str | None = None
 
 def snapshot_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Migrate the operational table into Bronze as snapshot envelopes, and return the Silver built from them."""
-    source = tables.operational_table(spark, data_dir)
+    source = tables.spread(tables.operational_table(spark, data_dir), ["id"])
     return rebuild.backfill_snapshot(Warehouse.at(spark, root), source).select(*silver.COLUMNS)

@@ -1,5 +1,7 @@
 """The input tables, each a Parquet file or folder called ``<name>.parquet`` in one data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake import schemas
@@ -13,15 +15,15 @@ def _read(spark: SparkSession, data_dir: str, name: str, columns: schemas.Column
     return spark.read.schema(schemas.ddl(columns)).parquet(location(data_dir, name))
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Share topic records among all cores if they come in fewer splits than that.
+def spread(records: DataFrame, identity: Sequence[str] = tuple(schemas.TOPIC_POSITION)) -> DataFrame:
+    """Share records among all cores, by the columns that tell them apart, if they come in fewer splits than that.
 
-    Decoding JSON costs far more than reading it. Large inputs have enough splits and aren't shuffled.
+    Working with JSON costs far more than reading it. Large inputs have enough splits and aren't shuffled.
     """
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= cores:
         return records
-    return records.repartition(cores, *schemas.TOPIC_POSITION)
+    return records.repartition(cores, *identity)
 
 
 def change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
