@@ -178,6 +178,22 @@ def offset_audit(topics: Mapping[str, DataFrame]) -> DataFrame:
     return measures.merge(neighbours.withColumns({name: gap.value for name, gap in gaps.items()}), keys, extent | gaps)
 
 
+def partition_load(records: DataFrame) -> DataFrame:
+    """Records, bytes and keys per topic partition, and the share of its busiest key, which no rebalancing splits."""
+    key, count = F.col("msg_key"), F.col("records")
+    per_key = records.groupBy("topic_partition", key).agg(
+        F.count("*").alias("records"), F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("bytes")
+    )
+    busiest = F.min(F.when(key.isNotNull(), F.struct((-count).alias("rank"), key, count)))
+    return per_key.groupBy("topic_partition").agg(
+        F.sum(count).alias("record_count"),
+        F.sum("bytes").alias("value_bytes"),
+        F.count(key).alias("key_count"),
+        busiest["msg_key"].alias("busiest_key"),
+        percentage(busiest["records"], F.sum(count)).alias("busiest_key_pct"),
+    )
+
+
 def hop_latency(records: DataFrame) -> DataFrame:
     """Exact daily percentiles, in milliseconds, of each hop of an insert: landing, capture and publishing."""
     hops = {

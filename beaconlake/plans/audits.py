@@ -30,10 +30,15 @@ def source_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records missing from either topic by the gaps in their offsets."""
-    topics = {name: tables.topic_positions(spark, data_dir, name) for name in ("cdc_topic", "raw_topic")}
+    topics = {name: tables.topic(spark, data_dir, name) for name in ("cdc_topic", "raw_topic")}
     return health.offset_audit(topics)
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, bytes and the busiest key of each partition of the change topic, to explain an uneven load."""
+    return health.partition_load(tables.topic(spark, data_dir, "cdc_topic"))
+
+
 def hop_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily latency percentiles of each hop from the device to the change topic."""
     return health.hop_latency(tables.change_topic(spark, data_dir))

@@ -20,6 +20,11 @@ def fill_missing_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.fill_missing(tables.operational_table(spark, data_dir))
 
 
+def swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings whose latitude and longitude changed places, with the position that was meant."""
+    return repair.unswap(tables.operational_table(spark, data_dir))
+
+
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's daily track thinned for drawing, with its shape kept."""
     return simplify.simplify(inputs.position_fixes(spark, data_dir))

@@ -26,19 +26,19 @@ def spread(records: DataFrame, identity: Sequence[str] = tuple(schemas.TOPIC_POS
     return records.repartition(cores, *identity)
 
 
-def change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change envelopes of the operational table, as topic records."""
-    return spread(_read(spark, data_dir, "cdc_topic", schemas.TOPIC_RECORD))
+def topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The records in a topic's dump. Keys are null if it has none."""
+    return _read(spark, data_dir, name, schemas.TOPIC_RECORD)
 
 
-def raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device messages, as topic records without a key."""
-    return spread(_read(spark, data_dir, "raw_topic", schemas.TOPIC_RECORD))
+def change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change envelopes of the operational table, ready for decoding."""
+    return spread(topic(spark, data_dir, "cdc_topic"))
 
 
-def topic_positions(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """Only the partition and offset of a topic's records."""
-    return _read(spark, data_dir, topic, schemas.TOPIC_POSITION)
+def raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device messages, ready for decoding."""
+    return spread(topic(spark, data_dir, "raw_topic"))
 
 
 def operational_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Positions for the moments at which a device gave none."""
+"""Positions for the moments at which a device gave none, or a garbled one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.functions import clock, geo, quality
 from beaconlake.layers.fixes import COLUMNS, ORDER, leg_seconds
 from beaconlake.operators import measures
+from beaconlake.operators.joins import Lookup
 from beaconlake.operators.timeline import Timeline
 
 # A fix says nothing about where its device was more than this much later.
 MAX_GAP_SECONDS = 5 * clock.MINUTE
 
+# How many times busier the mirror image of a place has to be for coordinates there to count as swapped.
+SWAP_ODDS = 10
+
 
 def resample(fixes: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """Positions at whole minutes, interpolated along short legs. Of simultaneous fixes the greatest id counts."""
@@ -67,3 +71,20 @@ def fill_missing(rows: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> Dat
         recent["latitude"].alias("latitude"),
         recent["longitude"].alias("longitude"),
     )
+
+
+def unswap(rows: DataFrame, odds: int = SWAP_ODDS) -> DataFrame:
+    """The operational rows whose coordinates seem to have changed places, with them put back.
+
+    Nobody works where a swapped position points, so its square degree is far quieter than its mirror image.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    on_map = rows.where(latitude.between(-180, 180) & longitude.between(-180, 180))
+    placed = on_map.withColumns({"y": geo.cell(latitude, 1), "x": geo.cell(longitude, 1)})
+    both_ways = F.sum("count").over(Window.partitionBy(F.least("y", "x"), F.greatest("y", "x")))
+    squares = placed.groupBy("y", "x").count().withColumn("mirrored", both_ways - F.col("count"))
+    suspect = Lookup.of(squares.where(F.col("mirrored") >= odds * F.col("count")).select("y", "x"), "squares")
+    swapped = suspect.attach_to(placed.where(longitude.between(-90, 90)), ["y", "x"])
+    return swapped.select(
+        "id", "device_id", "event_timestamp", longitude.alias("repaired_latitude"), latitude.alias("repaired_longitude")
+    )

@@ -136,6 +136,8 @@ def _operational_rows(draw: random.Random) -> list[dict]:
         (None, 1.0, 2.0, _SHIFTS[0], 1),
         (None, 1.0, 2.0, _SHIFTS[0], 1),
         ("busy", 1.0, 2.0, None, None),
+        ("swapper", 19.75, 47.2535, _SHIFTS[1], 1),
+        ("swapper", 179.9999, -16.5, _SHIFTS[1], 1),
         ("busy", -90.0, 180.0, datetime(1969, 12, 31, 23, 59, 59, 999_999), 31),
         ("busy", 85.0, 180.0, datetime(1970, 1, 1, 0, 0, 3), 1_773_000_000),
         ("ancient", 1e-7, 0.1234567891234, datetime(1, 1, 1, 0, 7), 2),
