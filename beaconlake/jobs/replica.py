@@ -4,11 +4,11 @@ Every row keeps the position of the change that last set it, and deleted rows st
 therefore be merged in any order and any number of times.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake import schemas
-from beaconlake.layers import changes, envelopes
+from beaconlake.layers import changes, envelopes, messages
 from beaconlake.sources.warehouse import Table, Warehouse
 
 TABLE = Table(
@@ -17,17 +17,26 @@ TABLE = Table(
     changes.COLUMNS | {"was_copied": "boolean", "id_block": "bigint"},
     partition_by="id_block",
     sort_by=("id",),
+    stripes=16,
 )
 
-# Ids are serial, so a batch of changes falls in few blocks of consecutive ids. Folders are reused in a cycle
-# to keep their number bounded.
-_BLOCK_BITS = 20
-_FOLDERS = 65_536
+_SMALLEST_BLOCK_BITS = 20
+_LEADING_BITS = 10
+
+
+def id_block(row_id: Column) -> Column:
+    """The first of the consecutive ids that share a folder with ``row_id``.
+
+    Ids count up, on their own or within a topic partition, so a batch of changes falls in few blocks. A block
+    keeps an id's leading bits. It thus grows with the table, and no ids can make more than some thousand folders.
+    """
+    serial = row_id.bitwiseAND(2**messages.OFFSET_BITS - 1)
+    dropped = F.greatest(F.lit(_SMALLEST_BLOCK_BITS), F.length(F.bin(serial)) - _LEADING_BITS)
+    return F.call_function("shiftleft", F.call_function("shiftright", serial, dropped), dropped)
 
 
 def _in_blocks(rows: DataFrame, was_copied: bool) -> DataFrame:
-    block = F.pmod(F.shiftright("id", _BLOCK_BITS), F.lit(_FOLDERS))
-    return rows.withColumns({"was_copied": F.lit(was_copied), "id_block": block}).select(*TABLE.columns)
+    return rows.withColumns({"was_copied": F.lit(was_copied), "id_block": id_block(F.col("id"))}).select(*TABLE.columns)
 
 
 def _newest_wins(stored: DataFrame, updates: DataFrame) -> DataFrame:

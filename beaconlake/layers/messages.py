@@ -17,8 +17,8 @@ LANDED = Table("operational", "iot_events", schemas.TOPIC_POSITION | schemas.OPE
 
 QUARANTINE = Table("operational", "unreadable_messages", schemas.TOPIC_RECORD, appendable=True)
 
-_OFFSET_BITS = 43
-_PARTITION_BITS = 63 - _OFFSET_BITS
+OFFSET_BITS = 43
+_PARTITION_BITS = 63 - OFFSET_BITS
 
 
 def encode(messages: DataFrame) -> DataFrame:
@@ -83,9 +83,9 @@ def _row_id() -> Column:
     Partition and offset are packed side by side. A position too large for that gets a negative hash instead.
     """
     partition, offset = F.col("topic_partition"), F.col("topic_offset")
-    fits = partition.between(0, 2**_PARTITION_BITS - 1) & offset.between(0, 2**_OFFSET_BITS - 1)
+    fits = partition.between(0, 2**_PARTITION_BITS - 1) & offset.between(0, 2**OFFSET_BITS - 1)
     hashed = F.xxhash64(partition, offset).bitwiseOR(-(2**63))
-    return F.when(fits, F.shiftleft(partition, _OFFSET_BITS) + offset).otherwise(hashed)
+    return F.when(fits, F.shiftleft(partition, OFFSET_BITS) + offset).otherwise(hashed)
 
 
 def to_rows(decoded: DataFrame, ingested_at: Column) -> DataFrame:

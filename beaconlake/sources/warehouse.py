@@ -25,7 +25,11 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and layout. An ``appendable`` table has a folder per load above its partitions."""
+    """A table's name and layout.
+
+    An ``appendable`` table has a folder per load above its partitions. Where a write may fall in a single
+    partition, ``stripes`` shares it among that many tasks however small it is.
+    """
 
     layer: str
     name: str
@@ -33,6 +37,7 @@ class Table:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     appendable: bool = False
+    stripes: int = 1
 
     @property
     def stored_columns(self) -> schemas.Columns:
@@ -224,7 +229,9 @@ def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items()))
     if table.partition_by is None:
         return rows
-    return rows.hint("rebalance", table.partition_by).sortWithinPartitions(table.partition_by, *table.sort_by)
+    stripe = F.pmod(F.xxhash64(*table.sort_by), F.lit(table.stripes)) if table.stripes > 1 else F.lit(0)
+    gathered = rows.withColumn("_stripe", stripe).hint("rebalance", table.partition_by, "_stripe").drop("_stripe")
+    return gathered.sortWithinPartitions(table.partition_by, *table.sort_by)
 
 
 def _overwriting(rows: DataFrame, partition_mode: str) -> DataFrameWriter:

@@ -1,3 +1,5 @@
+"""Column functions on edge values. The malformed texts are made up for these tests."""
+
 from datetime import date, datetime, timedelta, timezone
 
 import pytest

@@ -95,6 +95,13 @@ def test_merging_the_same_changes_again_leaves_the_replica_as_it_is(spark, odd_t
     assert_matches_sql(replica.live_rows(warehouse), "cdc_merge_into_table", odd_tables)
 
 
+def test_replica_blocks_are_contiguous_and_few_for_any_ids(spark):
+    scattered = spark.range(200_000).select(replica.id_block(F.xxhash64("id")))
+    assert scattered.distinct().count() < 7_000
+    newest_percent = spark.range(99 * 10**10, 10**12, 10**6).select(replica.id_block(F.col("id")))
+    assert newest_percent.distinct().count() < 12
+
+
 def test_rejects_are_stored_with_their_text(spark, odd_tables, warehouse):
     layers.silver_rejects(spark, odd_tables, warehouse.root)
     expected = ask(
