@@ -28,6 +28,9 @@ _PIECE = re.compile(r".{1,500000}\S*", re.DOTALL)
 _STRIP_WORDS = 1 << 13
 # The last embedding, which stays zero, pads texts and stands for unknown words.
 _BLANK = -1
+# The loss lets a text have label 1 by this chance without any sign of it, as when the label is wrong or dropout has
+# hidden the telling words. Otherwise innocent words would take the blame.
+UNEXPLAINED = 0.05
 
 
 @dataclass(frozen=True)
@@ -40,9 +43,10 @@ class Training:
     steps: int = 600
     batch_texts: int = 32
     learning_rate: float = 0.01
-    embedding_rate: float = 0.5
-    embedding_decay: float = 0.006
+    embedding_rate: float = 0.2
+    embedding_decay: float = 0.003
     word_dropout: float = 0.1
+    word_swaps: float = 0.015
     seed: int = 0
 
 
@@ -124,11 +128,15 @@ def train(texts: Sequence[str], labels: Sequence[int], training: Training) -> Te
         return model
 
     examples = [model.look_up([text])[0] for text in texts]
+    vocabulary = np.unique(np.concatenate(examples).view(np.int64)).view(np.int32).reshape(-1, 2)
     optimizer = _Adam([model.filters, model.filter_bias, model.weights, model.bias])
     for step in range(training.steps):
         batch = random.integers(len(texts), size=training.batch_texts)
         words = np.concatenate([examples[index] for index in batch])
         words[random.random(len(words)) < training.word_dropout] = _BLANK
+        # Every word also turns up under label 0 now and then, so one that met only label 1 by chance loses its weight.
+        swapped = random.random(len(words)) < training.word_swaps
+        words[swapped] = random.choice(vocabulary, swapped.sum())
         counts = np.array([len(examples[index]) for index in batch])
         winners, by_vector, by_filter, *others = gradients(model, words, counts, labels[batch])
 
@@ -150,7 +158,8 @@ def gradients(model: TextCnn, words: np.ndarray, counts: np.ndarray, labels: np.
     best = np.array([part.argmax(axis=1) for part in np.split(responses, starts[1:-1], axis=1)]) + starts[:-1, None]
     features, scores = model.classify(responses[np.arange(len(responses)), best])
 
-    by_logit = ((scores - labels) / len(labels)).astype(features.dtype)
+    explained = 1 - labels * UNEXPLAINED / (UNEXPLAINED + (1 - UNEXPLAINED) * scores)
+    by_logit = (explained * (scores - labels) / len(labels)).astype(features.dtype)
     by_peak = by_logit[:, None] * model.weights * (features > 0)
     winners = line[best + np.arange(len(model.filters))[:, None, None]]
     by_vector = np.einsum("tf,pfd->ptfd", by_peak, model.filters)
