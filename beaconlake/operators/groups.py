@@ -32,7 +32,7 @@ def map_groups(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
-            yield from kernel(table, np.flatnonzero(table[_OPENS])).to_batches()
+            yield from kernel(table.drop_columns(_OPENS), np.flatnonzero(table[_OPENS])).to_batches()
 
     opens = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
     return rows.withColumn(_OPENS, opens).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

@@ -55,6 +55,13 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes."""
+    variable = [name for name, kind in rows.dtypes if kind.startswith(_VARIABLE_WIDTH)]
+    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable)
+    return sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join, stored and measured. It is broadcast if it fits, and salted otherwise."""
@@ -65,10 +72,7 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, label: str) -> "Lookup":
         """Store ``rows``, adding up in the same pass what they would take in memory."""
-        variable = [name for name, kind in rows.dtypes if kind.startswith(_VARIABLE_WIDTH)]
-        lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable)
-        row_bytes = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
-        stored, measured = materialize_measured(rows, label, size=F.sum(row_bytes))
+        stored, measured = materialize_measured(rows, label, size=F.sum(row_bytes(rows)))
         return cls(stored, measured["size"] or 0)
 
     def attach_to(self, crowded: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

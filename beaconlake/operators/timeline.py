@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from beaconlake import settings
 from beaconlake.operators import groups, measures
-from beaconlake.operators.fence import fence
+from beaconlake.operators.fence import fence, pin
+from beaconlake.operators.joins import row_bytes
 from beaconlake.operators.measures import Measure, Measures
 
 SLICE = "_slice"
@@ -51,7 +52,9 @@ class Timeline:
         if cuts is None:
             sliced = rows.withColumns({SLICE: F.lit(0), IS_SPLIT: F.lit(False)})
         else:
-            sliced = _locate(rows.join(F.broadcast(cuts), list(keys), "left"), F.struct(*fields), most_cuts)
+            places = F.transform(_CUTS, lambda cut: F.struct(*(cut[name].alias(name) for name in order)))
+            searchable = rows.join(F.broadcast(cuts.withColumn(_CUTS, places)), list(keys), "left")
+            sliced = _locate(searchable, F.struct(*order), most_cuts)
         return cls(sliced, tuple(keys), tuple(order), fields, cuts)
 
     @property
@@ -83,9 +86,9 @@ class Timeline:
         lagged = F.struct(*(F.lag(name).over(self.window).alias(name) for name in self.row_fields))
         rows = self.sliced.withColumn("previous", F.when(F.lag(SLICE).over(self.window).isNotNull(), lagged))
         if self.cuts is not None:
-            previous = F.coalesce("previous", F.get(_CUTS, F.col(SLICE) - 1))
-            rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
-            rows = fence(rows.withColumn("previous", previous).drop(_CUTS))
+            each = self.cuts.select(*self.keys, F.posexplode(_CUTS).alias(SLICE, "_cut"))
+            rows = rows.join(F.broadcast(each.withColumn(SLICE, F.col(SLICE) + 1)), [*self.keys, SLICE], "left")
+            rows = fence(rows.withColumn("previous", F.coalesce("previous", "_cut")).drop("_cut"))
         return replace(self, sliced=rows)
 
     def with_preceding(self, **named: Measure) -> "Timeline":
@@ -147,10 +150,9 @@ def _pick_cuts(
 ) -> tuple[DataFrame | None, int]:
     """The sorted cut rows of each large key, or None if there is no such key, and the most any key has."""
     draw = F.xxhash64(*keys, *order)
-    picked = rows.where(draw % settings.SLICE_ROWS.of(rows) == 0).orderBy(draw).limit(_MAX_CUTS).toArrow()
-    budget = settings.BOUNDARY_BYTES.of(rows)
-    if picked.nbytes > budget:
-        picked = picked.slice(0, picked.num_rows * budget // picked.nbytes)
+    drawn = rows.where(draw % settings.SLICE_ROWS.of(rows) == 0).orderBy(draw).limit(_MAX_CUTS)
+    sized = drawn.withColumn("_bytes", F.sum(row_bytes(rows)).over(Window.orderBy(draw)))
+    picked = sized.where(F.col("_bytes") <= settings.BOUNDARY_BYTES.of(rows)).drop("_bytes").toArrow()
     most_cuts = pc.max(picked.group_by(list(keys)).aggregate([([], "count_all")])["count_all"]).as_py() or 0
     if most_cuts < _MIN_CUTS:
         return None, 0
@@ -160,12 +162,15 @@ def _pick_cuts(
 
 
 def _locate(rows: DataFrame, row: Column, most_cuts: int) -> DataFrame:
-    """Count the cuts before each row by binary search, unrolled so that it stays in generated code."""
+    """Count the cuts before each row by binary search, unrolled so that it stays in generated code.
+
+    There a row only points to its key's cuts. Outside the join's own stage, each row would hold a copy of them all.
+    """
     rows = rows.withColumns({SLICE: F.lit(0), IS_SPLIT: F.col(_CUTS).isNotNull()})
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(SLICE) + (1 << bit)
         rows = rows.withColumn(SLICE, F.when(F.get(_CUTS, further - 1) < row, further).otherwise(F.col(SLICE)))
-    return fence(rows.drop(_CUTS))
+    return pin(rows.drop(_CUTS))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int) -> DataFrame:

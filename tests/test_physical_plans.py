@@ -7,7 +7,7 @@ import pytest
 from beaconlake.layers import gold, silver
 from beaconlake.plans import catalogue, fleet, geography, panels
 from beaconlake.sources import tables
-from tests.support import physical_plan
+from tests.support import configured, physical_plan
 
 PLANS = catalogue.plans()
 
@@ -33,6 +33,18 @@ def test_filters_on_the_topic_reach_the_scan(topic):
     assert "EqualTo(topic_partition,3)" in physical_plan(silver.from_topic(topic.where("topic_partition = 3")))
 
 
+def test_selection_figures_decode_the_topic_only_to_store_it(spark, small_tables):
+    assert "regexp_replace" not in physical_plan(panels.selection_kpis(spark, small_tables))
+
+
+def test_no_array_of_cuts_leaves_generated_code(strained, small_tables):
+    with configured(strained, {"spark.sql.adaptive.enabled": "false"}):
+        lines = physical_plan(geography.daily_distance(strained, small_tables)).splitlines()
+    searches = [line for line in lines if "_cuts" in line and "latitude#" in line and "_slice" in line]
+    assert searches and all(re.search(r"\*\(\d+\) Project", line) for line in searches)
+    assert not re.search(r"_cuts#\d+[,\]]", searches[0])
+
+
 def test_the_fix_filter_reaches_the_scan(spark, small_tables):
     assert re.search(r"PushedFilters: \[[^\]]*latitude", physical_plan(geography.daily_distance(spark, small_tables)))
 
