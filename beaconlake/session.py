@@ -1,6 +1,9 @@
 """A Spark session with the defaults that suit these jobs."""
 
+import re
+import tempfile
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +23,18 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start or reuse a session. The library also works in any session made elsewhere."""
     builder = SparkSession.builder.appName("beaconlake").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``. Only a session in one process may do without, and gets a temporary one."""
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='beaconlake-')}"

@@ -1,26 +1,16 @@
 """Intermediate results on shared storage, where they outlive the executors that computed them."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="beaconlake-"))
-    return context.getCheckpointDir()
+from beaconlake.session import shared_folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location under ``spark.checkpoint.dir``, grouped by application for easy expiry."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/beaconlake-{application}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/beaconlake-{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
