@@ -35,9 +35,9 @@ def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth.smooth(inputs.position_fixes(spark, data_dir))
 
 
-def stitch_device_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stitch_device_tracks(spark: SparkSession, data_dir: str, max_beats: int = stitch.MAX_BEATS) -> DataFrame:
     """Every fix with the track of its physical unit: one-off ids are linked up and shared ids are split."""
-    return stitch.stitch(inputs.position_fixes(spark, data_dir))
+    return stitch.stitch(inputs.position_fixes(spark, data_dir), max_beats)
 
 
 def device_home_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Ordinary devices are solved where one shuffle brings their fixes together. The f
 never brought together: they are aggregated into cells, and the answer is proved against all of them.
 """
 
-import logging
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +17,12 @@ from beaconlake.operators import groups
 from beaconlake.operators.timeline import IS_SPLIT, Timeline
 from beaconlake.sources.scratch import materialize, materialize_measured
 
-_log = logging.getLogger(__name__)
-
 # Each cut of the ellipsoid method shrinks the bound on the excess cost by 12%; these leave under 0.01%.
 _CUTS = 80
 
 # A large device is done once its cost is proved within this share, plus this much per fix, of the least.
 _PROVED_SHARE = 0.0008
 _PROVED_DEGREES = 5e-7
-_MAX_REFINEMENTS = 12
 _SECTORS = 256
 
 _SOLVED = "device_id string, fix_count bigint, latitude double, longitude double, cost double, guess_cost double"
@@ -48,26 +45,32 @@ def _solve_by_cells(fixes: DataFrame) -> DataFrame:
     """Refine a guess, at first the mean, until it is proved good enough.
 
     Moving a cell's fixes to their centroid can't raise the cost of any point, so the least cost for the cells
-    is a lower bound. Each pass compares that with the true cost of the guess. The cells' best point is the next
-    guess, and cells are cut finer around it. There is one guess per large device, which the timeline bounds.
+    is a lower bound. Each pass compares the best bound so far with the true cost of the newest guess, and the cells'
+    best point is the next guess. A fix falls in the grid around its nearest guess, which bounds the cells per guess.
+    Near any guess the cells cost almost what the fixes do, so a guess that fails is far from all earlier ones, and
+    there can be only so many. There is one row of guesses per large device, which the timeline bounds.
     """
+
+    def offset(guess: Column, number: Column) -> Column:
+        north, east = (F.col(name) - guess[name] for name in ("latitude", "longitude"))
+        return F.struct(F.hypot(north, east).alias("distance"), F.struct(number, *_polar_cell(north, east)).alias("cell"))
+
     fixes = materialize(fixes, "large-devices")
-    guesses = fixes.groupBy("device_id").agg(*_centroid())
-    cells = []
-    for refinement in range(_MAX_REFINEMENTS):
-        guess = f"guess_{refinement}"
-        fixes = fixes.join(F.broadcast(guesses.select("device_id", geo.here().alias(guess))), "device_id")
-        north, east = (F.col(name) - F.col(guess)[name] for name in ("latitude", "longitude"))
-        cells += _polar_cell(north, east)
-        reduced = fixes.groupBy("device_id", *cells).agg(*_centroid(), F.sum(F.hypot(north, east)).alias("guess_cost"))
-        allowed = F.col("cost") * (1 + _PROVED_SHARE) + F.col("fix_count") * _PROVED_DEGREES
-        better, found = materialize_measured(_solve(reduced), "homes", open=F.count_if(F.col("guess_cost") > allowed))
+    means = materialize(fixes.groupBy("device_id").agg(*_centroid()), "means")
+    searches = means.select("device_id", F.array(geo.here()).alias("guesses"), F.lit(0.0).alias("bound"))
+    is_proved = F.col("guess_cost") <= F.col("bound") * (1 + _PROVED_SHARE) + F.col("fix_count") * _PROVED_DEGREES
+    homes = []
+    while True:
+        placed = fixes.join(F.broadcast(searches), "device_id").withColumn("offsets", F.transform("guesses", offset))
+        cells = placed.groupBy("device_id", F.array_min("offsets")["cell"])
+        reduced = cells.agg(*_centroid(), F.sum(F.col("offsets")[0]["distance"]).alias("guess_cost"))
+        solved = _solve(reduced).join(searches, "device_id").withColumn("bound", F.greatest("bound", "cost"))
+        solved, found = materialize_measured(solved, "homes", open=F.count_if(~is_proved))
+        homes.append(solved.where(is_proved).select("device_id", "fix_count", F.inline(F.slice("guesses", 1, 1))))
         if not found["open"]:
-            break
-        guesses = better
-    else:
-        _log.warning("The home positions of %d large devices aren't proved to be within tolerance", found["open"])
-    return guesses.select("device_id", "fix_count", "latitude", "longitude")
+            return reduce(DataFrame.unionByName, homes)
+        guesses = F.array_prepend("guesses", geo.here()).alias("guesses")
+        searches = solved.where(~is_proved).select("device_id", guesses, "bound")
 
 
 def _centroid() -> list[Column]:

@@ -1,7 +1,12 @@
-"""Thinning each device's daily track with the Douglas–Peucker algorithm, in the plane of degrees."""
+"""Thinning each device's daily track with the Douglas–Peucker algorithm, in the plane of degrees.
 
-import itertools
-from functools import partial
+A track that is too long for one task keeps the very same fixes, and is only ever cut at one of them. Its recursion
+runs in passes. In each, a task gets the fixes near both ends of an open stretch, and of the blocks in between only
+their *outlines*: the convex hull, beyond which nothing can lie, and the fix farthest from the stretch's chord. The
+task recurses for as long as that decides every step, and leaves the stretches where it doesn't to the next pass.
+"""
+
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,58 +14,133 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.layers.fixes import COLUMNS, ORDER
-from beaconlake.operators import groups
-from beaconlake.operators.timeline import Timeline
+from beaconlake.operators import groups, measures
+from beaconlake.operators.timeline import IS_SPLIT, Timeline
+from beaconlake.sources.scratch import materialize, materialize_measured
 
 TOLERANCE_DEGREES = 0.0002
 
-# A zigzag, as from units that share an id, can lose one point per level and take quadratic time. Below this
-# depth, stretches longer than this are halved as well.
-_PATIENCE = 64
+_TRACK = ["device_id", "event_date"]
+_PLACE = ["position", "longitude", "latitude"]
+# Rounding may let a fix inside a hull seem this much farther away than its corners.
+_ROUNDING_DEGREES = 1e-11
 
 
-def simplify(fixes: DataFrame, tolerance: float = TOLERANCE_DEGREES) -> DataFrame:
+def simplify(fixes: DataFrame, tolerance: float = TOLERANCE_DEGREES, block_rows: int = 25_000) -> DataFrame:
     """The fixes to keep so that every other lies within ``tolerance`` of the line through them.
 
-    A huge track is thinned slice by slice. Each slice keeps its ends, so the tolerance holds across the cuts.
+    Of a huge track, a task holds at most four blocks of ``block_rows`` in full. The result doesn't depend on that.
     """
     points = fixes.select(*COLUMNS)
-    dated = points.withColumn("event_date", F.col("event_timestamp").cast("date"))
-    tracks = Timeline.of(dated, ["device_id", "event_date"], ORDER)
-    return tracks.map_slices(partial(_thin, tolerance=tolerance), points.schema)
+    tracks = Timeline.of(points.withColumn("event_date", F.col("event_timestamp").cast("date")), _TRACK, ORDER)
+    thinned = tracks.where(~F.col(IS_SPLIT)).map_slices(partial(_thin_tracks, tolerance=tolerance), points.schema)
+    if tracks.cuts is None:
+        return thinned
+    numbered = tracks.where(F.col(IS_SPLIT)).with_preceding(position=measures.count()).rows.fillna({"position": 0})
+    return thinned.unionByName(_thin_in_passes(materialize(numbered, "long-tracks"), tolerance, block_rows))
+
+
+def _thin_in_passes(fixes: DataFrame, tolerance: float, block_rows: int) -> DataFrame:
+    position, first, last = F.col("position"), F.col("first.position"), F.col("last.position")
+    block, first_block, last_block = (F.floor(place / block_rows) for place in (position, first, last))
+    place = F.struct(*_PLACE)
+    stretches, kept = fixes.groupBy(*_TRACK).agg(F.min(place).alias("first"), F.max(place).alias("last")), []
+    while True:
+        covered = stretches.withColumn("block", F.explode(F.sequence(first_block, last_block)))
+        pieces = fixes.withColumn("block", block).join(covered, [*_TRACK, "block"]).where(position.between(first, last))
+        pieces = pieces.withColumns({"stretch": first, "is_outline": block.between(first_block + 2, last_block - 2)})
+        sparse = groups.map_groups(pieces, [*_TRACK, "block", "stretch"], ["position"], _outline, pieces.schema)
+        thin = partial(_thin_stretches, tolerance=tolerance)
+        thinned = groups.map_groups(sparse, [*_TRACK, "stretch"], ["position"], thin, pieces.schema)
+        thinned, found = materialize_measured(thinned, "thinned", open=F.count("last"))
+        kept.append(thinned.select(*COLUMNS))
+        if not found["open"]:
+            return reduce(DataFrame.union, kept).distinct()
+        stretches = thinned.where(F.col("last").isNotNull()).select(*_TRACK, place.alias("first"), "last")
+
+
+def _plane(fixes: pa.Table) -> np.ndarray:
+    return fixes["longitude"].to_numpy() + 1j * fixes["latitude"].to_numpy()
+
+
+def _thin_tracks(tracks: pa.Table, starts: np.ndarray, tolerance: float) -> pa.Table:
+    kept, _ = _recurse(_plane(tracks), starts, np.zeros(len(tracks), bool), tolerance)
+    return tracks.select(COLUMNS).filter(kept)
+
+
+def _thin_stretches(sparse: pa.Table, starts: np.ndarray, tolerance: float) -> pa.Table:
+    """The kept fixes. One that begins an open stretch has that stretch's end in ``last``, and the others null."""
+    kept, open_until = _recurse(_plane(sparse), starts, sparse["is_outline"].to_numpy(), tolerance)
+    ends = sparse.select(_PLACE).to_struct_array().take(pa.array(open_until, mask=open_until < 0))
+    return sparse.set_column(sparse.column_names.index("last"), "last", ends).filter(kept)
 
 
-def _thin(tracks: pa.Table, starts: np.ndarray, tolerance: float) -> pa.Table:
-    """Each pass takes one level of the recursion for all stretches, from ``first`` to ``last``, at once."""
-    points = tracks["longitude"].to_numpy() + 1j * tracks["latitude"].to_numpy()
+def _outline(pieces: pa.Table, starts: np.ndarray) -> pa.Table:
+    points, wanted = _plane(pieces), ~pieces["is_outline"].to_numpy()
+    for start, size in zip(starts, groups.sizes(starts, len(points)), strict=True):
+        if not wanted[start]:
+            own = points[start : start + size]
+            ends = (pieces[name][start].as_py() for name in ("first", "last"))
+            farthest = _distances(own, *(np.array([complex(end["longitude"], end["latitude"])]) for end in ends)).argmax()
+            wanted[start + np.array([farthest, *_hull(own)])] = True
+    return pieces.filter(wanted)
+
+
+def _hull(points: np.ndarray) -> list[int]:
+    """The corners of the convex hull, by pushing each edge out to the farthest point beyond it."""
+    corners, everything = [points.argmin(), points.argmax()], np.arange(len(points))
+    edges = [(*corners, everything), (*corners[::-1], everything)]
+    while edges:
+        start, end, among = edges.pop()
+        height = ((points[among] - points[start]) * (points[end] - points[start]).conjugate()).imag
+        if (height > 0).any():
+            corners.append(among[height.argmax()])
+            beyond = among[(height > 0) & (among != corners[-1])]
+            edges += [(start, corners[-1], beyond), (corners[-1], end, beyond)]
+    return corners
+
+
+def _recurse(
+    points: np.ndarray, starts: np.ndarray, is_outline: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which points are kept and, for those that begin a stretch which is left open, where it ends; else -1.
+
+    Each turn takes one level of the recursion for all stretches, from ``first`` to ``last``, at once. An outline
+    has its block's farthest point only for the first level. Below, it merely bounds the points that it stands for.
+    """
     first, last = starts, starts + groups.sizes(starts, len(points)) - 1
-    kept = np.zeros(len(points), bool)
-    for depth in itertools.count():
-        if depth > _PATIENCE:
-            first, last = _split(first, last, np.where(last - first > _PATIENCE, (first + last) // 2, last))
+    kept, open_until = np.zeros(len(points), bool), np.full(len(points), -1)
+    allowance, later_allowance = np.zeros(len(points)), is_outline * _ROUNDING_DEGREES
+    while len(first):
         kept[first] = kept[last] = True
-        has_inner = last - first > 1
-        first, last = first[has_inner], last[has_inner]
-        if not len(first):
-            return tracks.select(COLUMNS).filter(kept)
-        farthest, distance = _farthest(points, first, last)
-        strays = distance > tolerance
-        first, last = _split(first[strays], last[strays], farthest[strays])
-
+        is_blind = is_outline[first] | is_outline[last]
+        open_until[first[is_blind]] = last[is_blind]
+        searched = ~is_blind & (last - first > 1)
+        first, last = first[searched], last[searched]
 
-def _split(first: np.ndarray, last: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate([first, at]), np.concatenate([at, last])
+        farthest, distance = _farthest(points, allowance, first, last)
+        is_unsure = (distance > tolerance) & (allowance[farthest] > 0)
+        open_until[first[is_unsure]] = last[is_unsure]
+        splits = (distance > tolerance) & ~is_unsure
+        first, last = np.append(first[splits], farthest[splits]), np.append(farthest[splits], last[splits])
+        allowance = later_allowance
+    return kept, open_until
 
 
-def _farthest(points: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each stretch, the inner point farthest from the segment between its ends, and how far that is."""
+def _farthest(
+    points: np.ndarray, allowance: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch, the first inner point farthest from the segment between its ends, and how far that is."""
     counts = last - first - 1
     offsets = np.cumsum(counts) - counts
     inner = np.arange(counts.sum()) + np.repeat(first + 1 - offsets, counts)
-    relative = points[inner] - np.repeat(points[first], counts)
-    chord = np.repeat(points[last] - points[first], counts)
-    along = np.divide(relative, chord, out=np.zeros_like(chord), where=chord != 0).real
-    distance = np.abs(relative - along.clip(0, 1) * chord)
+    distance = _distances(points[inner], *(np.repeat(points[end], counts) for end in (first, last))) + allowance[inner]
     greatest = np.maximum.reduceat(distance, offsets)
     contenders = np.where(distance == np.repeat(greatest, counts), inner, len(points))
     return np.minimum.reduceat(contenders, offsets), greatest
+
+
+def _distances(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    relative, chord = points - start, end - start
+    along = np.divide(relative, chord, out=np.zeros_like(relative), where=chord != 0).real
+    return np.abs(relative - along.clip(0, 1) * chord)

@@ -13,6 +13,8 @@ from beaconlake.layers.fixes import (
     BEAT_SECONDS,
     BEAT_TOLERANCE_SECONDS,
     COLUMNS,
+    MAX_ERROR_M,
+    MAX_SPEED_MPS,
     is_impossible,
     leg_metres,
     leg_seconds,
@@ -26,11 +28,14 @@ from beaconlake.sources.scratch import materialize
 OWN, ONE_OFF, SHARED = "own", "one_off", "shared"
 
 MAX_BEATS = 3
-MAX_STEP_M = 1_500
 
-# An id is shared if it often turns up impossibly far away off the beat. Stray fixes jump too, but on the beat.
-_SHARED_MIN_JUMPS = 5
-_SHARED_MIN_RATE = 0.02
+# Units that share an id are in separate places at once, so the id keeps jumping off the beat; stray fixes jump on it.
+# A sound device can seem to do so on a day or two, as when its clock is set back. A shared id does so on several days
+# and a fair share of all, or else for most of its fixes.
+_SPELL_SECONDS = 5 * clock.MINUTE
+_JUMPS_PER_SPELL = 6
+_SHARED_MIN_DAYS = 3
+_SHARED_MIN_DAY_SHARE = 0.15
 
 # In the cost of a link, a missed beat weighs as much as this distance, or as being a second off the beat.
 _TYPICAL_STEP_M = 300
@@ -38,11 +43,12 @@ _TYPICAL_STEP_M = 300
 _SIGHTING = ("event_timestamp", "latitude", "longitude", "pool")
 
 
-def stitch(fixes: DataFrame) -> DataFrame:
+def stitch(fixes: DataFrame, max_beats: int = MAX_BEATS) -> DataFrame:
     """Every fix with its ``id_kind`` and ``track_id``, the smallest fix id of its track.
 
-    A device with an id of its own is one track. A recovered track ends where its unit is switched off, as
-    nothing then tells which unit starts next.
+    A device with an id of its own is one track. A recovered track reaches as far from fix to fix as a device can
+    travel in the time. It ends where its unit is silent for over ``max_beats``, as nothing then tells which unit
+    starts next.
     """
     kinds = Lookup.of(_id_kinds(fixes), "id-kinds").attach_to(fixes.select(*COLUMNS), ["device_id"])
     is_own = F.col("id_kind") == OWN
@@ -52,7 +58,7 @@ def stitch(fixes: DataFrame) -> DataFrame:
 
     # Copies of a message are one sighting, which goes by the smallest of their ids.
     sightings = Lookup.of(doubtful.groupBy(*_SIGHTING).agg(F.min("id").alias("sighting")), "sightings")
-    chained = with_component(sightings.attach_to(doubtful, _SIGHTING), "sighting", _links(sightings.rows))
+    chained = with_component(sightings.attach_to(doubtful, _SIGHTING), "sighting", _links(sightings.rows, max_beats))
     recovered = with_group_totals(materialize(chained, "chained"), [COMPONENT], F.min("id").alias("track_id"))
     shown = [*COLUMNS, "id_kind", "track_id"]
     return kinds.where(is_own).select(*shown).unionByName(recovered.select(*shown))
@@ -60,29 +66,48 @@ def stitch(fixes: DataFrame) -> DataFrame:
 
 def _id_kinds(fixes: DataFrame) -> DataFrame:
     off_beat = F.abs(leg_seconds() - BEAT_SECONDS) > BEAT_TOLERANCE_SECONDS
-    jumps = F.count_if(off_beat & is_impossible(leg_metres(), leg_seconds()))
-    kind = (
-        F.when(F.min("event_timestamp") == F.max("event_timestamp"), ONE_OFF)
-        .when((jumps >= _SHARED_MIN_JUMPS) & (jumps >= _SHARED_MIN_RATE * F.count("*")), SHARED)
-        .otherwise(OWN)
+    time, is_split = F.col("event_timestamp"), F.col("jumps") >= _JUMPS_PER_SPELL
+    spells = legs(fixes).rows.groupBy("device_id", F.floor(clock.epoch_seconds(time) / _SPELL_SECONDS)).agg(
+        F.count_if(off_beat & is_impossible(leg_metres(), leg_seconds())).alias("jumps"),
+        F.count("*").alias("fixes"),
+        *(F.min(time).alias("since"), F.max(time).alias("until"), F.min("id").alias("id")),
     )
-    return legs(fixes).rows.groupBy("device_id").agg(kind.alias("id_kind"), F.min("id").alias("track_id"))
+    days = spells.groupBy("device_id", F.col("since").cast("date")).agg(
+        F.sum(F.when(is_split, F.col("fixes"))).alias("split_fixes"),
+        F.sum("fixes").alias("fixes"),
+        *(F.min("since").alias("since"), F.max("until").alias("until"), F.min("id").alias("id")),
+    )
+    recurs = F.count("split_fixes") >= F.greatest(F.lit(_SHARED_MIN_DAYS), _SHARED_MIN_DAY_SHARE * F.count("*"))
+    prevails = 2 * F.sum("split_fixes") > F.sum("fixes")
+    kind = F.when(F.min("since") == F.max("until"), ONE_OFF).when(recurs | prevails, SHARED).otherwise(OWN)
+    return days.groupBy("device_id").agg(kind.alias("id_kind"), F.min("id").alias("track_id"))
+
+
+def _links(sightings: DataFrame, max_beats: int) -> DataFrame:
+    """Pairs of consecutive sightings. Most are a beat apart, and only the loose ends search the wider range."""
+    steady = materialize(_best_pairs(sightings, sightings, 1), "steady-links")
+    if max_beats == 1:
+        return steady
+    heads, tails = (sightings.join(steady.select(end).toDF("sighting"), "sighting", "anti") for end in ("later", "earlier"))
+    return steady.unionByName(_best_pairs(heads, tails, max_beats))
 
 
-def _links(sightings: DataFrame) -> DataFrame:
-    """Pairs of consecutive sightings. Only those near each other and a whole number of beats apart ever meet."""
-    slot_seconds = 4 * BEAT_TOLERANCE_SECONDS
+def _best_pairs(later: DataFrame, earlier: DataFrame, max_beats: int) -> DataFrame:
+    """One link at most to and from a sighting. Only those in reach and a whole number of beats apart ever meet."""
+    slot_seconds = 2 * BEAT_TOLERANCE_SECONDS
     second = clock.epoch_seconds(F.col("event_timestamp"))
     due = second - F.col("beats") * BEAT_SECONDS
     slots = F.sequence(*(F.floor((due + sign * BEAT_TOLERANCE_SECONDS) / slot_seconds) for sign in (-1, 1)))
-    looking_back = sightings.withColumn("beats", F.explode(F.sequence(F.lit(1), F.lit(MAX_BEATS))))
+    looking_back = later.withColumn("beats", F.explode(F.sequence(F.lit(1), F.lit(max_beats))))
     seekers = looking_back.withColumn("slot", F.explode(slots))
-    targets = sightings.withColumn("slot", F.floor(second / slot_seconds))
+    targets = earlier.withColumn("slot", F.floor(second / slot_seconds))
 
     elapsed = clock.seconds_between(F.col("target.event_timestamp"), F.col("seeker.event_timestamp"))
     off_beat = F.abs(elapsed - F.col("seeker.beats") * BEAT_SECONDS)
     cost = (F.col("seeker.beats") + off_beat + F.col("distance_m") / _TYPICAL_STEP_M).alias("cost")
-    pairs = proximity.close_pairs(seekers, targets, MAX_STEP_M, ["pool", "slot"], radii_per_cell=16)
-    choices = pairs.where(off_beat <= BEAT_TOLERANCE_SECONDS).groupBy(F.col("seeker.sighting").alias("later"))
+    reach_m = max(MAX_SPEED_MPS * (max_beats * BEAT_SECONDS + BEAT_TOLERANCE_SECONDS), MAX_ERROR_M)
+    pairs = proximity.close_pairs(seekers, targets, reach_m, ["pool", "slot"])
+    fitting = pairs.where((off_beat <= BEAT_TOLERANCE_SECONDS) & ~is_impossible(F.col("distance_m"), elapsed))
+    choices = fitting.groupBy(F.col("seeker.sighting").alias("later"))
     chosen = choices.agg(F.min(F.struct(cost, F.col("target.sighting").alias("earlier"))).alias("best"))
     return chosen.groupBy("best.earlier").agg(F.min(F.struct("best.cost", "later"))["later"].alias("later"))

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from beaconlake import settings
-from beaconlake.plans import geography
+from beaconlake.plans import geography, inputs
+from beaconlake.tracks import simplify
 from tests import made_up
 from tests.made_up import row
 from tests.support import ask, assert_same_rows, configured, records, tuples
@@ -58,12 +59,15 @@ def distances_from_chord(points: np.ndarray) -> np.ndarray:
     return abs(relative - np.clip(along, 0, 1) * chord)
 
 
-def douglas_peucker_count(points: np.ndarray) -> int:
-    distances = distances_from_chord(points)
-    if distances.max() <= TOLERANCE:
-        return min(len(points), 2)
-    split = distances.argmax()
-    return douglas_peucker_count(points[: split + 1]) + douglas_peucker_count(points[split:]) - 1
+def douglas_peucker(points: np.ndarray) -> list[int]:
+    kept, stretches = set(), [(0, len(points) - 1)]
+    while stretches:
+        first, last = stretches.pop()
+        kept |= {first, last}
+        distances = distances_from_chord(points[first : last + 1])
+        if distances.max() > TOLERANCE:
+            stretches += itertools.pairwise([first, first + distances.argmax(), last])
+    return sorted(kept)
 
 
 def assert_shape_is_kept(spark, data_dir: str) -> int:
@@ -80,15 +84,29 @@ def assert_shape_is_kept(spark, data_dir: str) -> int:
     return len(kept)
 
 
-def test_simplified_tracks_stay_within_the_tolerance(case):
-    assert_shape_is_kept(*case)
+def test_simplifying_keeps_the_shape_with_as_few_fixes_as_the_recursion(case):
+    tracks = tracks_of(case[1], "(device_id, event_date)").values()
+    assert assert_shape_is_kept(*case) <= 1.01 * sum(len(douglas_peucker(plane(each))) for each in tracks)
 
 
-def test_simplifying_keeps_about_as_few_fixes_as_the_recursion(spark, medium_tables):
-    tracks = tracks_of(medium_tables, "(device_id, event_date)").values()
-    assert assert_shape_is_kept(spark, medium_tables) <= 1.01 * sum(
-        douglas_peucker_count(plane(each)) for each in tracks
-    )
+def test_long_tracks_keep_the_same_fixes_however_they_are_split(spark, tmp_path):
+    noise, steps = np.random.default_rng(0).normal(size=(300_000, 2)) @ [1, 1j], np.arange(45_000)
+    corners = [(-1) ** number * (number + 9) * 1e-3 for number in range(301)]
+    tracks = {
+        "parked": noise * 1e-5,
+        "zigzag": steps * 1e-6 + 1j * np.interp(steps / 150, range(301), corners),
+        "wandering": np.cumsum(noise[:60_000]) * 1e-5,
+    }
+    rows = [
+        row(number, device, 10 + point.imag, 10 + point.real, START + timedelta(milliseconds=number))
+        for device, points in tracks.items()
+        for number, point in enumerate(points)
+    ]
+    fixes = inputs.position_fixes(spark, made_up.write_tables(tmp_path, iot_events=rows))
+    expected = [(device, number) for device, points in tracks.items() for number in douglas_peucker(10 + 10j + points)]
+    assert_same_rows(tuples(simplify.simplify(fixes).select("device_id", "id")), expected)
+    with configured(spark, {settings.SLICE_ROWS.key: "500"}):
+        assert_same_rows(tuples(simplify.simplify(fixes, block_rows=5_000).select("device_id", "id")), expected)
 
 
 def test_simplifying_copes_with_a_widening_zigzag(spark, tmp_path):
@@ -155,6 +173,28 @@ def test_stitching_gives_every_fix_one_track(case):
         assert len({fix["id_kind"] if fix["id_kind"] == "one_off" else fix["device_id"] for fix in fixes}) == 1
 
 
+def test_stitching_splits_the_shared_id_of_a_mixed_fleet_and_no_other(spark, tmp_path):
+    def shift(device: str, day: int, second: int, latitude: float, degrees_per_beat: float = 0.001) -> list[tuple]:
+        start = START + timedelta(days=day, seconds=second)
+        beats = [beat for beat in range(30) if beat not in (11, 12)]
+        return [(device, latitude + beat * degrees_per_beat, 20.0, start + timedelta(seconds=30 * beat)) for beat in beats]
+
+    fixes = shift("clock jump", 1, 13, 10.5)
+    for day in range(4):
+        fixes += shift("clock jump", day, 0, 10.0) + shift("repeats", day, 0, 11.0) * 2
+        fixes += [fix[:1] + (fix[1] + (n % 5 == 0),) + fix[2:] for n, fix in enumerate(shift("strays", day, 0, 12.0))]
+        # The second unit does 65 m/s.
+        fixes += shift("shared", day, 0, 13.0) + shift("shared", day, 13, 15.0, 0.0175)
+    data_dir = made_up.write_tables(tmp_path, iot_events=[row(number, *fix) for number, fix in enumerate(fixes)])
+    tracks = geography.stitch_device_tracks(spark, data_dir).select("device_id", "id_kind", "track_id").distinct()
+    assert sorted(tuples(tracks.groupBy("device_id", "id_kind").count())) == [
+        ("clock jump", "own", 1),
+        ("repeats", "own", 1),
+        ("shared", "shared", 8),
+        ("strays", "own", 1),
+    ]
+
+
 @pytest.mark.parametrize("disguise", [lambda fix: "same", lambda fix: f"id-{fix['id']}"], ids=["shared", "one_off"])
 def test_stitching_recovers_devices_whose_ids_were_hidden(spark, medium_tables, tmp_path, disguise):
     # The busiest id is already a shared one, and so has no known unit.
