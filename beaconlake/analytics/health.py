@@ -18,8 +18,6 @@ from beaconlake.operators.timeline import Timeline
 from beaconlake.sources.scratch import materialize_measured
 
 STALL_SECONDS = clock.MINUTE
-# A lone long wait is the redelivery of a change whose first delivery was lost.
-STALL_MIN_CHANGES = 3
 
 _OPERATION_NAMES = {
     envelopes.SNAPSHOT: "snapshot",
@@ -223,7 +221,10 @@ def late_arrivals(readings: DataFrame) -> DataFrame:
 
 
 def capture_stalls(change_log: DataFrame, longer_than_seconds: int = STALL_SECONDS) -> DataFrame:
-    """The periods in which changes waited long to be captured. Snapshots and redeliveries aren't waits."""
+    """The periods in which changes waited long to be captured. Snapshots and redeliveries aren't waits.
+
+    A stall with a single delayed change may also be the redelivery of one whose first delivery was lost.
+    """
     made, captured = F.col("changed_at"), F.col("captured_at")
     waits = (
         change_log.where(F.col("cdc_operation") != envelopes.SNAPSHOT)
@@ -241,4 +242,4 @@ def capture_stalls(change_log: DataFrame, longer_than_seconds: int = STALL_SECON
     totals = {
         "delayed_changes": measures.total(F.col("changes")), "longest_wait_ms": measures.greatest(F.col("wait_ms"))
     }
-    return merge_spans(slots, [], 0, **totals).where(F.col("delayed_changes") >= STALL_MIN_CHANGES)
+    return merge_spans(slots, [], 0, **totals)

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.functions import geo
+from beaconlake.sources.scratch import materialize_measured
 
-MIN_DAYS = 5
+OWN_NORM_DAYS = 5
 ANOMALOUS_ABOVE = 3.5
 
 _CELLS_PER_DEGREE = 256
@@ -20,10 +21,11 @@ _DEVIATION_TO_SIGMA = 1.4826
 _LEAST_SIGMA = 0.5
 
 
-def score(readings: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
+def score(readings: DataFrame, own_norm_days: int = OWN_NORM_DAYS) -> DataFrame:
     """Each device-day with a signed score per signal, the largest in size as ``anomaly_score``, and its cause.
 
-    Scores are null for a device with fewer than ``min_days`` days, too few to say what is usual for it.
+    A device with one day is judged by the fleet's mean and spread. Its own take over as days accrue, and wholly so
+    at ``own_norm_days``. Only a day without any known lag lacks a score, and only that for its lag.
     """
     days = readings.groupBy("device_id", "event_date").agg(
         F.count("*").alias("reading_count"),
@@ -35,18 +37,24 @@ def score(readings: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
         "lag_score": F.asinh("typical_lag_seconds"),
         "movement_score": F.log("cells_visited"),
     }
+    fleet_norms = {f"{name}_{norm.__name__}": norm(name) for name in signals for norm in (F.avg, F.stddev_pop)}
+    days, fleet = materialize_measured(days.withColumns(signals), "device-days", **fleet_norms)
     # One row per calendar day, however busy the device.
     device = Window.partitionBy("device_id")
 
     def in_sigmas(name: str) -> Column:
-        sigma = F.greatest(F.median(F.abs(name)).over(device) * _DEVIATION_TO_SIGMA, F.lit(_LEAST_SIGMA))
-        return F.when(F.count("*").over(device) >= min_days, F.col(name) / sigma)
+        own_weight = F.least((F.count(name).over(device) - 1) / max(own_norm_days - 1, 1), F.lit(1))
+        own_centre = F.col(f"{name}_median")
+        own_sigma = F.median(F.abs(F.col(name) - own_centre)).over(device) * _DEVIATION_TO_SIGMA
+        centre = own_weight * own_centre + (1 - own_weight) * F.lit(fleet[f"{name}_avg"])
+        sigma = own_weight * own_sigma + (1 - own_weight) * F.lit(fleet[f"{name}_stddev_pop"])
+        return (F.col(name) - centre) / F.greatest(sigma, F.lit(_LEAST_SIGMA))
 
     def finding(name: str) -> Column:
         return F.struct(F.abs(name).alias("size"), F.lit(name.removesuffix("_score")).alias("cause"))
 
-    centred = days.withColumns({name: value - F.median(value).over(device) for name, value in signals.items()})
-    scored = centred.withColumns({name: in_sigmas(name) for name in signals})
+    medians = {f"{name}_median": F.median(name).over(device) for name in signals}
+    scored = days.withColumns(medians).withColumns({name: in_sigmas(name) for name in signals}).drop(*medians)
     worst = F.greatest(*map(finding, signals))
     is_anomalous = F.coalesce(worst["size"] > ANOMALOUS_ABOVE, F.lit(False))
     return scored.withColumns(

@@ -18,8 +18,8 @@ from beaconlake.operators.joins import Lookup
 from beaconlake.sources.scratch import materialize_measured
 
 _PLACE_CELLS_PER_DEGREE = 64
-# A flood of copies weighs no more than a full hour of one unit's readings.
-_READINGS_PER_HOUR = clock.HOUR // BEAT_SECONDS
+# As many readings as one unit can send in an hour.
+HOUR_WEIGHT = clock.HOUR // BEAT_SECONDS
 
 # Each factor's rate is drawn towards the fleet's as if by this many more readings.
 _SMOOTHING = {"device_id": 5, "place": 50, "hour": 200}
@@ -27,14 +27,17 @@ _SMOOTHING = {"device_id": 5, "place": 50, "hour": 200}
 _PENALTY = 40_000
 
 
-def predict(rows: DataFrame, cutoff: datetime) -> DataFrame:
-    """The ``risk`` of each reading from ``cutoff`` on, learned from those before, beside what became of it."""
+def predict(rows: DataFrame, cutoff: datetime, hour_weight: int | None = HOUR_WEIGHT) -> DataFrame:
+    """The ``risk`` of each reading from ``cutoff`` on, learned from those before, beside what became of it.
+
+    All readings of a device, place and hour go into its delayed share, but in training they weigh as ``hour_weight``
+    readings at most, so that a flood of copies can't outvote the fleet. With None, every reading weighs the same.
+    """
     time = F.col("event_timestamp")
     place = geo.cell_hash(geo.here(), _PLACE_CELLS_PER_DEGREE)
     readings = with_known_lag(rows).withColumns({"place": place, "hour": F.hour(time)})
-    history, totals = materialize_measured(
-        _history(readings.where(time < clock.at(cutoff))), "delay-history", trials=F.sum("trials"), hits=F.sum("hits")
-    )
+    past = _history(readings.where(time < clock.at(cutoff)), hour_weight)
+    history, totals = materialize_measured(past, "delay-history", trials=F.sum("trials"), hits=F.sum("hits"))
     fleet_rate = ((totals["hits"] or 0) + 1) / ((totals["trials"] or 0) + 2)
     records = {factor: _record_by_fold(history, factor) for factor in _SMOOTHING}
 
@@ -50,10 +53,10 @@ def predict(rows: DataFrame, cutoff: datetime) -> DataFrame:
     return with_effects(cases, [F.lit(0), F.lit(1)]).select("id", "device_id", "is_delayed", model.risk().alias("risk"))
 
 
-def _history(readings: DataFrame) -> DataFrame:
+def _history(readings: DataFrame, hour_weight: int | None) -> DataFrame:
     """Readings, as ``trials``, and the delayed among them, as ``hits``, per combination of factors and fold."""
     day = F.unix_date(F.col("event_timestamp").cast("date")).alias("day")
-    trials = F.least(F.count("*"), F.lit(_READINGS_PER_HOUR))
+    trials = F.least(F.count("*"), F.lit(hour_weight))
     hours = readings.groupBy(*_SMOOTHING, day).agg(
         trials.alias("trials"), (trials * F.count_if("is_delayed") / F.count("*")).alias("hits")
     )

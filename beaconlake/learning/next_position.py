@@ -2,8 +2,10 @@
 
 Dead reckoning carries the last leg forward, times a gain. A moving device keeps going, so its gain is near 1.
 A parked one's last leg was noise and a leap was a stray fix, and both tend to be undone. And where units share
-an id, the last fix is another unit's, and the last one on the same beat is the better guess. Which of these
-rules applies is learned per situation, as the one with the least error in the past.
+an id, the last fix is another unit's, and the last one on the same beat is the better guess. After strays,
+the way leads on from the last *believable* fix: one that either of the two before it could have led to, without being
+its exact copy, as a receiver's fallback position is. Which of these rules applies is learned per situation, as the
+one with the least error in the past.
 """
 
 from datetime import datetime
@@ -13,17 +15,32 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import clock, geo
 from beaconlake.functions.numbers import clamp
-from beaconlake.layers.fixes import BEAT_SECONDS, BEAT_TOLERANCE_SECONDS, COLUMNS, ORDER, leg_seconds, legs
+from beaconlake.layers.fixes import (
+    BEAT_SECONDS,
+    BEAT_TOLERANCE_SECONDS,
+    COLUMNS,
+    ORDER,
+    is_impossible,
+    leg_seconds,
+    legs,
+)
 from beaconlake.operators import measures
+from beaconlake.operators.fence import fence
 from beaconlake.operators.timeline import Timeline
 from beaconlake.sources.scratch import materialize
 
 HISTORY_SECONDS = 2 * clock.MINUTE
 ERROR_CAP_M = 500
 
-# Each rule is a gain on the last leg, and a pull towards the last fix on the same beat. The first stands still.
-_RULES = [*([gain, 0.0] for gain in (0.0, -1.0, -0.5, -0.25, 0.25, 0.5, 0.75, 1.0)), [0.0, 1.0]]
+# Each rule is a gain on the last leg, a pull towards the last fix on the same beat, and one back to the last
+# believable fix. The first stands still.
+_RULES = [
+    *([gain, 0.0, 0.0] for gain in (0.0, -1.0, -0.5, -0.25, 0.25, 0.5, 0.75, 1.0)),
+    [0.0, 1.0, 0.0],
+    *([gain, 0.0, 1.0] for gain in (0.0, 0.5, 1.0)),
+]
 _SPEED_CLASSES = 32
+_SITUATIONS = 4 * _SPEED_CLASSES
 
 
 def predict(fixes: DataFrame, cutoff: datetime) -> DataFrame:
@@ -32,7 +49,7 @@ def predict(fixes: DataFrame, cutoff: datetime) -> DataFrame:
     is_past = F.col("event_timestamp") < clock.at(cutoff)
     chosen = F.lit(_best_rules(_with_same_beat(cases.where(is_past))))
     rule = F.lit(_RULES)[chosen[F.col("situation")]]
-    north, east = _step(rule[0], rule[1])
+    north, east = _step(rule[0], rule[1], rule[2])
     return _with_same_beat(cases.where(~is_past)).select(
         "id",
         "device_id",
@@ -41,9 +58,10 @@ def predict(fixes: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def _step(gain: Column | float, pull: Column | float) -> list[Column]:
+def _step(gain: Column | float, pull: Column | float, back: Column | float) -> list[Column]:
     """The degrees north and east of the last fix at which a rule expects the next."""
-    return [F.col("onward")[axis] * gain + F.col("same_beat")[axis] * pull for axis in ("north", "east")]
+    ways = {"onward": gain, "same_beat": pull, "back": back}
+    return [sum(F.col(way)[axis] * weight for way, weight in ways.items()) for axis in ("north", "east")]
 
 
 def _offset(start: Column, end: Column, times: Column | float = 1.0) -> Column:
@@ -51,25 +69,57 @@ def _offset(start: Column, end: Column, times: Column | float = 1.0) -> Column:
     return F.struct((north * times).alias("north"), (east * times).alias("east"))
 
 
+def _span(start: Column, end: Column) -> tuple[Column, Column]:
+    """The metres and seconds from one fix to another."""
+    return geo.distance_m(start, end), clock.seconds_between(start["event_timestamp"], end["event_timestamp"])
+
+
+def _with_history(fixes: DataFrame) -> DataFrame:
+    """Each fix with the ``previous`` and ``earlier`` ones, and the last ``believable`` one with its ``witness``."""
+
+    def if_witness(other: Column) -> Column:
+        metres, seconds = _span(other, F.struct(*COLUMNS))
+        return F.when((metres > 0) & (seconds > 0) & (seconds <= HISTORY_SECONDS) & ~is_impossible(metres, seconds), other)
+
+    believable = F.when(F.col("witness").isNotNull(), F.struct(*ORDER, "latitude", "longitude", "witness"))
+    return (
+        legs(fixes)
+        .with_preceding(last_leg=measures.greatest(F.struct(*ORDER, "previous")))
+        .with_columns(earlier=F.col("last_leg.previous"))
+        .with_columns(witness=F.coalesce(if_witness(F.col("previous")), if_witness(F.col("earlier"))))
+        .with_preceding(believable=measures.greatest(believable))
+        .rows
+    )
+
+
 def _cases(fixes: DataFrame) -> DataFrame:
-    """Fixes with the ``last`` position before them, the way ``onward`` from it, and their ``situation``.
+    """Fixes with the ``last`` position before them, the ways ``onward`` and ``back`` from it, and their ``situation``.
 
-    That is the class of speed of the last leg, and whether this fix comes too early to be on the last one's beat.
+    That is the class of speed of the leg to go on from, whether the last fix has strayed from the believable one, and
+    whether this fix comes too early to be on the last one's beat.
     """
-    chained = legs(fixes).with_preceding(last_leg=measures.greatest(F.struct(*ORDER, "previous"))).rows
-    last, earlier = F.col("previous"), F.col("last_leg.previous")
+    last, earlier, believable = F.col("previous"), F.col("earlier"), F.col("believable")
     now, last_time, earlier_time = F.col("event_timestamp"), last["event_timestamp"], earlier["event_timestamp"]
     is_case = (earlier_time < last_time) & (last_time < now) & (now - earlier_time <= clock.seconds(HISTORY_SECONDS))
-
-    took = clock.seconds_between(earlier_time, last_time)
-    speed_class = F.floor(2 * F.log2(1 + 4 * geo.distance_m(earlier, last) / took))
+    has_strayed = F.coalesce(is_impossible(*_span(believable, last)), F.lit(False))
+    cases = _with_history(fixes).where(is_case).withColumn("has_strayed", has_strayed)
+
+    from_believable = F.col("has_strayed") | (believable["id"] == last["id"])
+    leg = {
+        "leg_start": F.when(from_believable, believable["witness"]).otherwise(earlier),
+        "leg_end": F.when(from_believable, believable.dropFields("witness")).otherwise(last),
+    }
+    start, end = map(F.col, leg)
+    metres, took = _span(start, end)
+    speed_class = F.least(F.floor(2 * F.log2(1 + 4 * metres / took)), F.lit(_SPEED_CLASSES - 1))
     is_early = leg_seconds() < BEAT_SECONDS - BEAT_TOLERANCE_SECONDS
-    return chained.where(is_case).select(
+    return fence(cases.withColumns(leg)).select(
         *COLUMNS,
         geo.position(last["latitude"], last["longitude"]).alias("last"),
-        _offset(earlier, last, leg_seconds() / took).alias("onward"),
+        _offset(start, end, clock.seconds_between(end["event_timestamp"], now) / took).alias("onward"),
+        _offset(last, end).alias("back"),
         is_early.alias("is_early"),
-        (2 * F.least(speed_class, F.lit(_SPEED_CLASSES - 1)) + is_early.cast("int")).alias("situation"),
+        (4 * speed_class + 2 * F.col("has_strayed").cast("int") + is_early.cast("int")).alias("situation"),
     )
 
 
@@ -93,7 +143,7 @@ def _best_rules(cases: DataFrame) -> list[int]:
         degrees = F.sqrt(F.pow(went["north"] - north, 2) + F.pow((went["east"] - east) * F.col("narrowing"), 2))
         return F.sum(F.least(degrees * geo.METRES_PER_DEGREE, F.lit(ERROR_CAP_M)))
 
-    rules = [0] * 2 * _SPEED_CLASSES
+    rules = [0] * _SITUATIONS
     for situation, errors in moved.groupBy("situation").agg(F.array(*map(error, _RULES))).collect():
         rules[situation] = errors.index(min(errors))
     return rules

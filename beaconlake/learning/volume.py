@@ -2,6 +2,10 @@
 
 The forecast is a weekly level times each hour's share of a week. An hour's own past share is noisy, so it is
 blended with the share that its day of the week and its hour of the day would give it together.
+
+Weeks vouch for each other. What an hour reached in two recent weeks *recurs*, and a recurring peak is forecast at its
+full height, apart from the blend. A flood that no other week comes near says nothing about the next one, and its
+hour counts as what recurs there.
 """
 
 from datetime import datetime
@@ -18,7 +22,8 @@ _SHAPE_MEMORY = 0.8
 _LEVEL_MEMORY = 0.25
 # The weight of an hour's own share against the pooled one.
 _OWN_WEIGHT = 0.3
-# A one-off flood counts as this many times a busy hour, one that only a twentieth of all hours exceed.
+_RECENT_WEEKS = 4
+# A flood is this many times both what recurs in its hour and a busy hour, one that a twentieth of all hours exceed.
 _FLOOD_FACTOR = 3
 
 
@@ -29,9 +34,16 @@ def forecast(rows: DataFrame, cutoff: datetime) -> DataFrame:
     counted = rows.dropna(subset=["device_id", "event_timestamp"]).groupBy(hour.alias("hour")).count()
     every_hour = rows.sparkSession.range(WEEK_HOURS).select(F.col("id").alias("hour"), F.lit(0).alias("count"))
 
-    # This window sees one row per hour of history.
-    busy_hour = F.percentile(F.when(week < 0, count), 0.95).over(Window.partitionBy())
-    hours = counted.withColumn("usual", F.least(count, _FLOOD_FACTOR * busy_hour))
+    # These windows see one row per hour of history.
+    same_hour = Window.partitionBy(F.pmod("hour", F.lit(WEEK_HOURS)))
+    recent = F.collect_list(F.when(week.between(-_RECENT_WEEKS, -1), count)).over(same_hour)
+    norms = {
+        "busy": F.percentile(F.when(week < 0, count), 0.95).over(Window.partitionBy()),
+        "recurring": F.coalesce(F.get(F.sort_array(recent, asc=False), 1), F.lit(0)),
+    }
+    peak = F.greatest(F.col("recurring") - F.col("busy"), F.lit(0))
+    credible = F.when(count > _FLOOD_FACTOR * F.greatest("recurring", "busy"), F.col("recurring")).otherwise(count)
+    hours = counted.withColumns(norms).withColumns({"peak": peak, "usual": F.greatest(credible - peak, F.lit(0))})
 
     def remembered(memory: float) -> Column:
         return F.sum(F.when(week < 0, F.col("usual") * F.pow(F.lit(memory), -1 - week)).otherwise(0.0))
@@ -44,6 +56,7 @@ def forecast(rows: DataFrame, cutoff: datetime) -> DataFrame:
             remembered(_SHAPE_MEMORY).alias("shape"),
             remembered(_LEVEL_MEMORY).alias("level"),
             F.max(F.when(week < 0, -week)).alias("weeks_known"),
+            F.max(F.coalesce("peak", F.lit(0))).alias("peak"),
         )
     )
 
@@ -59,5 +72,5 @@ def forecast(rows: DataFrame, cutoff: datetime) -> DataFrame:
     return slots.select(
         (clock.at(cutoff) + slot * clock.seconds(clock.HOUR)).alias("hour_start"),
         "actual_readings",
-        F.coalesce(level * blended, F.lit(0.0)).alias("forecast_readings"),
+        (F.coalesce(level * blended, F.lit(0.0)) + F.col("peak")).alias("forecast_readings"),
     )

@@ -11,9 +11,11 @@ from beaconlake.sources import tables
 CUTOFF = datetime(2026, 3, 22)
 
 
-def delay_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def delay_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, hour_weight: int = delay_risk.HOUR_WEIGHT
+) -> DataFrame:
     """The risk that each reading arrives delayed, from its device, place and hour."""
-    return delay_risk.predict(tables.operational_table(spark, data_dir), cutoff)
+    return delay_risk.predict(tables.operational_table(spark, data_dir), cutoff, hour_weight)
 
 
 def reading_volume_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

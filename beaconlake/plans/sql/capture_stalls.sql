@@ -15,4 +15,3 @@ SELECT started_at, max(captured_at) AS ended_at, count(*) AS delayed_changes,
 FROM waits
 ASOF JOIN openings ON changed_at >= started_at
 GROUP BY started_at
-HAVING delayed_changes >= 3

@@ -105,9 +105,20 @@ def test_the_forecast_beats_repeating_last_week(spark, history):
     assert squared_error < sum((counts[hour - timedelta(days=7)] - counts[hour]) ** 2 for hour, *_ in week)
 
 
-def test_predicted_positions_beat_standing_still(spark, medium_tables):
-    predicted = {case_id: place for case_id, _, *place in tuples(predictions.next_position_model(spark, medium_tables))}
-    cases = ask(medium_tables, CASES)
+def test_a_weekly_peak_is_forecast_in_full_and_a_single_flood_not_at_all(spark, tmp_path):
+    peak_hour, flood_hour = 30, 100 - 168
+    counts = {hour: 200 if hour % 168 == peak_hour else 900 if hour == flood_hour else 5 for hour in range(-3 * 168, 0)}
+    rows = [row(0, "a", 1.0, 1.0, CUTOFF + timedelta(hours=hour)) for hour, count in counts.items() for _ in range(count)]
+    week = sorted(tuples(predictions.reading_volume_forecast(spark, made_up.write_tables(tmp_path, iot_events=rows))))
+    assert [forecast for *_, forecast in week] == pytest.approx([200 if hour == peak_hour else 5 for hour in range(168)])
+
+
+@pytest.mark.parametrize("stray_share", [0, 1 / 3])
+def test_predicted_positions_beat_standing_still(spark, rewritten, stray_share):
+    draw, stray = random.Random(0), {"latitude": 47.25, "longitude": 19.75}
+    data_dir = rewritten(lambda each: each | stray if draw.random() < stray_share else each, since=datetime.min)
+    predicted = {case_id: place for case_id, _, *place in tuples(predictions.next_position_model(spark, data_dir))}
+    cases = ask(data_dir, CASES)
     error = sum(min(metres_between(predicted[case_id], actual), 500) for case_id, actual, _ in cases)
     assert len(predicted) == len(cases)
     assert error <= 0.9 * sum(min(metres_between(previous, actual), 500) for _, actual, previous in cases)
@@ -169,6 +180,15 @@ def test_models_cover_the_right_rows_of_odd_tables(strained, odd_tables):
     assert_same_rows(tuples(scored), ask(odd_tables, "SELECT device_id, event_date, reading_count FROM device_days"))
 
 
+def test_a_new_device_is_judged_by_the_fleet(spark, tmp_path):
+    counts = {"flooding": 900} | {f"usual {number}": 4 + number % 3 for number in range(60)}
+    rows = [row(0, device, 47.0, 19.0, CUTOFF) for device, count in counts.items() for _ in range(count)]
+    topic = made_up.as_topic([(CUTOFF, compact(envelope("c", None, each, CUTOFF))) for each in rows])
+    scored = records(predictions.anomalous_device_days(spark, made_up.write_tables(tmp_path, cdc_topic=topic)))
+    assert all(day["anomaly_score"] is not None for day in scored)
+    assert [(day["device_id"], day["cause"]) for day in scored if day["is_anomalous"]] == [("flooding", "volume")]
+
+
 def test_planted_anomalies_are_found_with_their_cause(spark, tmp_path):
     draw = random.Random(0)
     rows = [row(0, "newcomer", 1.0, 1.0, CUTOFF, 9_999)]
