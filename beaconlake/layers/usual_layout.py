@@ -2,8 +2,9 @@
 
     {"payload":{"before":ROW,"after":ROW,"source":{"table":"…","ts_ms":1},"op":"c","ts_ms":2}}
 
-One pattern match reads it twice as fast as the JSON parser does. The pattern accepts only valid JSON without
-repeated names, escapes or exponents, so what it captures needs no more checking. It decides speed alone: whatever
+The further members that capture from PostgreSQL writes may be there too, in their usual order. One pattern match
+reads it twice as fast as the JSON parser does. The pattern accepts only valid JSON without repeated names, and
+captures nothing with an escape or exponent, so its values need no more checking. It decides speed alone: whatever
 it doesn't accept goes to the parser.
 """
 
@@ -28,6 +29,12 @@ _WHOLE = r"-?(?:0|[1-9][0-9]{0,17}+)"
 _DECIMAL = rf"{_WHOLE}(?:\.[0-9]{{1,18}}+)?+"
 _TEXT = r'[^"\\\x00-\x1f]++'
 _NUMBERS = {"latitude": _DECIMAL, "longitude": _DECIMAL, "event_timestamp": _WHOLE, "ingested_at": _WHOLE}
+_PLAIN_VALUE = rf'(?:"(?:{_TEXT}|\\")*+"|{_WHOLE}|null|true|false)'
+
+# The members of ``source`` before and after its ``ts_ms``, and those that end an envelope.
+_SOURCE_HEAD = ("version", "connector", "name")
+_SOURCE_TAIL = ("snapshot", "db", "sequence", "ts_us", "ts_ns", "schema", "table", "txId", "lsn", "xmin")
+_ENVELOPE_TAIL = ("ts_us", "ts_ns", "transaction")
 
 
 def _row(capture_values: bool) -> str:
@@ -39,9 +46,18 @@ def _row(capture_values: bool) -> str:
     return rf'(?:null|\{{"id":({_WHOLE}),"device_id":"{group}{_TEXT})"{numbers}{added_member}\}})'
 
 
+def _closing(names: tuple[str, ...]) -> str:
+    """The end of an object, after any of these members."""
+    members = "".join(f'(?:,"{name}":{_PLAIN_VALUE})?+' for name in names)
+    return rf"(?:\}}|{members}\}})"
+
+
+_SHORT_SOURCE = rf'"table":"{_TEXT}",(?="ts_ms":{_WHOLE}\}})'
+_FULL_SOURCE = "".join(f'(?:"{name}":{_PLAIN_VALUE},)?+' for name in _SOURCE_HEAD)
 _ENVELOPE = (
     rf'\{{"before":{_row(capture_values=False)},"after":{_row(capture_values=True)},'
-    rf'"source":\{{"table":"{_TEXT}","ts_ms":({_WHOLE})\}},"op":"({_TEXT})","ts_ms":({_WHOLE})\}}'
+    rf'"source":\{{(?:{_SHORT_SOURCE}|{_FULL_SOURCE})"ts_ms":({_WHOLE}){_closing(_SOURCE_TAIL)},'
+    rf'"op":"({_TEXT})","ts_ms":({_WHOLE}){_closing(_ENVELOPE_TAIL)}'
 )
 # The empty group 1 records that the wrapper was opened, and so has to be closed.
 _MAYBE_WRAPPED = rf'(?:\{{"payload":())?{_ENVELOPE}(?:\1\}}|(?!\1))'
