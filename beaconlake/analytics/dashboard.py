@@ -141,17 +141,20 @@ def top_devices(gold: DataFrame, selection: Selection = EVERYTHING, limit: int =
     return ranked.withColumn("chart_position", last_rank + 1 - F.col("device_rank"))
 
 
+def mean_positions(gold: DataFrame, *keys: str) -> DataFrame:
+    """Each device's readings and the mean of its daily mean positions, within ``keys``."""
+    means = F.avg("avg_latitude").alias("lat"), F.avg("avg_longitude").alias("lon")
+    return gold.groupBy(*keys, "device_id").agg(*means, _total_readings())
+
+
 def device_positions(gold: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
-    """Each device at the mean of its daily mean positions, busiest first."""
-    positions = selection.of(gold).groupBy("device_id").agg(
-        F.avg("avg_latitude").alias("lat"), F.avg("avg_longitude").alias("lon"), _total_readings()
-    )
-    return positions.orderBy(*most_first("total_readings"))
+    """The mean positions of the selected devices, busiest first."""
+    return mean_positions(selection.of(gold)).orderBy(*most_first("total_readings"))
 
 
-def device_figures(gold: DataFrame) -> DataFrame:
-    """Each device's readings, mean lag, on-time rate and last sighting."""
-    return gold.groupBy("device_id").agg(
+def device_figures(gold: DataFrame, *keys: str) -> DataFrame:
+    """Each device's readings, mean lag, on-time rate and last sighting, within ``keys``."""
+    return gold.groupBy(*keys, "device_id").agg(
         F.sum("reading_count").alias("readings"),
         _mean_of_daily_lags().alias("avg_lag_s"),
         _on_time_pct(1),
@@ -164,24 +167,33 @@ def device_summary(gold: DataFrame, selection: Selection = EVERYTHING) -> DataFr
     return device_figures(selection.of(gold)).orderBy(*most_first("readings"))
 
 
-def quality_breakdown(gold: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
-    """A count and a share per severity; no rows if nothing is selected."""
+def severity_shares(gold: DataFrame, *keys: str) -> DataFrame:
+    """A count and a share per severity, within ``keys``; no rows without readings."""
     slices = (F.sum(column).alias(status) for status, column in _HEALTH_SLICES.items())
-    totals = selection.of(gold).agg(_total_readings(), *slices).where(F.col("total_readings") > 0)
+    totals = gold.groupBy(*keys).agg(_total_readings(), *slices).where(F.col("total_readings") > 0)
     share = percentage(F.col("reading_count"), F.col("total_readings")).alias("share_pct")
-    long_form = totals.unpivot("total_readings", list(_HEALTH_SLICES), "status", "reading_count")
-    return long_form.select("status", "reading_count", share)
+    long_form = totals.unpivot([*keys, "total_readings"], list(_HEALTH_SLICES), "status", "reading_count")
+    return long_form.select(*keys, "status", "reading_count", share)
 
 
-def worst_offenders(gold: DataFrame, selection: Selection = EVERYTHING, limit: int = TOP_DEVICES) -> DataFrame:
-    """Of the devices with any delayed or invalid reading, those with the most delayed ones."""
-    devices = selection.of(gold).groupBy("device_id").agg(
+def quality_breakdown(gold: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+    """The severities of the selected readings."""
+    return severity_shares(selection.of(gold))
+
+
+def offenders(gold: DataFrame, *keys: str) -> DataFrame:
+    """The devices with any delayed or invalid reading, within ``keys``."""
+    devices = gold.groupBy(*keys, "device_id").agg(
         F.sum("delayed_readings").alias("delayed"),
         F.sum("invalid_location_readings").alias("invalid_location"),
         _on_time_pct(1),
     )
-    offenders = devices.where(F.col("delayed") + F.col("invalid_location") > 0)
-    return top(offenders, most_first("delayed"), limit, "device_rank")
+    return devices.where(F.col("delayed") + F.col("invalid_location") > 0)
+
+
+def worst_offenders(gold: DataFrame, selection: Selection = EVERYTHING, limit: int = TOP_DEVICES) -> DataFrame:
+    """The selected offenders with the most delayed readings."""
+    return top(offenders(selection.of(gold)), most_first("delayed"), limit, "device_rank")
 
 
 def event_columns() -> list[Column | str]:

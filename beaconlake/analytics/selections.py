@@ -7,7 +7,7 @@ hold its day, and so meets only the rules that name one of them.
 """
 
 from datetime import date, datetime
-from functools import cache
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from beaconlake.analytics import dashboard
 from beaconlake.functions import clock
 from beaconlake.operators.joins import Lookup
 from beaconlake.operators.ranking import top_per_group
+from beaconlake.sources.scratch import materialize
 
 # Blocks are 1, 256 or 65,536 days long, and the whole calendar is shorter than 256 of the longest.
 _LEVELS = range(3)
@@ -97,6 +98,35 @@ def kpis(silver: DataFrame, gold: DataFrame, selections: DataFrame) -> DataFrame
     )
 
 
+def gold_panels(gold: DataFrame, selections: DataFrame) -> DataFrame:
+    """The rows of five panels for each selection, as one table: ``item`` is a panel's date, severity or device.
+
+    Gold is read once, and only from the first to the last date that any selection asks for.
+    """
+    last_day = F.coalesce("end_date", "start_date")
+    span = selections.agg(F.unix_date(F.min("start_date")), F.unix_date(F.max(last_day))).first()
+    asked_for = F.col("event_date").between(*(F.date_from_unix_date(F.lit(day).cast("int")) for day in span))
+    days, key = materialize(_selected(gold.where(asked_for), selections), "selected-days"), "selection_id"
+
+    trend = days.groupBy(key, "event_date").agg(F.sum("reading_count").alias("readings"))
+    worst = top_per_group(
+        dashboard.offenders(days, key), [key], dashboard.most_first("delayed"), dashboard.TOP_DEVICES, "device_rank"
+    )
+    figures = ("avg_lag_s", "on_time_pct", "last_seen")
+    panels = {
+        "reading_trend": (trend, "event_date", "readings"),
+        "quality_breakdown": (dashboard.severity_shares(days, key), "status", "reading_count"),
+        "device_positions": (dashboard.mean_positions(days, key), "device_id", "total_readings", "lat", "lon"),
+        "device_summary": (dashboard.device_figures(days, key), "device_id", "readings", *figures),
+        "worst_offenders": (worst, "device_id", "delayed", "on_time_pct"),
+    }
+    shaped = (
+        rows.select(key, F.lit(name), F.col(item).cast("string"), count, *more).toDF(key, "panel", "item", "readings", *more)
+        for name, (rows, item, count, *more) in panels.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), shaped)
+
+
 def top_devices(gold: DataFrame, selections: DataFrame, limit: int = dashboard.TOP_DEVICES) -> DataFrame:
     """The busiest devices within each selection."""
     kept = _selected(gold.select("device_id", "event_date", "reading_count"), selections)

@@ -4,6 +4,8 @@ A file's header tells its layout, so every job can be given the same mixed pile.
 table with their place and the reason.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,36 +18,51 @@ from beaconlake.sources.warehouse import Table, Warehouse
 
 _ORIGIN = {"file_name": "string", "line_number": "int"}
 
-EVENT_LINES = Table(
-    "imported", "events", _ORIGIN | EVENTS.columns | {"data_quality_severity": "string"}, appendable=True
+
+def _last_saved_wins(lines: DataFrame) -> DataFrame:
+    values = (name for name in gold.COLUMNS if name not in gold.KEYS)
+    winner = F.max(F.struct(*_ORIGIN, *values)).alias("winner")
+    return lines.groupBy(*gold.KEYS).agg(winner).select(*gold.KEYS, "winner.*")
+
+
+EVENT_LINES = Table("imported", "events", _ORIGIN | EVENTS.columns | {"data_quality_severity": "string"})
+SUMMARY_LINES = Table("imported", "device_summaries", _ORIGIN | SUMMARY.columns)
+GOLD_HISTORY = Table(
+    "imported", "gold_history", gold.COLUMNS | _ORIGIN, "event_date", sort_by=("device_id",), fold=_last_saved_wins
 )
-SUMMARY_LINES = Table("imported", "device_summaries", _ORIGIN | SUMMARY.columns, appendable=True)
-GOLD_HISTORY = Table("imported", "gold_history", gold.COLUMNS | _ORIGIN, "event_date", sort_by=("device_id",))
-QUARANTINE = Table("imported", "bad_lines", _ORIGIN | {"line": "string", "problem": "string"}, appendable=True)
+QUARANTINE = Table("imported", "bad_lines", _ORIGIN | {"line": "string", "problem": "string"})
+
+
+def _with_severity(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("data_quality_severity", quality.severity_of_label(F.col("status")))
+
 
+# For each kind of file: its layout, its table, and what turns its good lines into that table's rows.
+_KINDS = {
+    "event": (EVENTS, EVENT_LINES, _with_severity),
+    "summary": (SUMMARY, SUMMARY_LINES, lambda lines: lines),
+    "gold": (GOLD, GOLD_HISTORY, _last_saved_wins),
+}
 
-def _good_lines(warehouse: Warehouse, files: DataFrame, layout: csv_files.Layout, load: str) -> DataFrame:
+
+def _load(warehouse: Warehouse, files: DataFrame, kind: str, load: str) -> tuple[DataFrame, DataFrame]:
+    """Load the files of one kind. Returns all their data lines, and the good ones as they were stored."""
+    layout, table, prepare = _KINDS[kind]
     lines = materialize(csv_files.parse_lines(files, layout), "lines")
-    warehouse.append(QUARANTINE, lines.where(F.col("problem").isNotNull()), load)
-    return lines.where(F.col("problem").isNull()).drop("line", "problem")
+    warehouse.append(QUARANTINE, lines.where(F.col("problem").isNotNull()), f"{kind}-{load}")
+    # History is added to, whereas lines take the place of an earlier load of the same name.
+    stored = warehouse.append(table, prepare(lines.where(F.col("problem").isNull())), None if table.fold else load)
+    return lines, stored
 
 
 def import_events(warehouse: Warehouse, files: DataFrame, load: str = "all") -> DataFrame:
     """Load event-explorer files, turning status labels back into severities."""
-    lines = _good_lines(warehouse, files, EVENTS, f"events-{load}")
-    severity = quality.severity_of_label(F.col("status"))
-    return warehouse.append(EVENT_LINES, lines.withColumn("data_quality_severity", severity), load)
+    return _load(warehouse, files, "event", load)[1]
 
 
 def import_summaries(warehouse: Warehouse, files: DataFrame, load: str = "all") -> DataFrame:
     """Load device-summary files as they are."""
-    return warehouse.append(SUMMARY_LINES, _good_lines(warehouse, files, SUMMARY, f"summaries-{load}"), load)
-
-
-def _last_saved_wins(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    values = (name for name in gold.COLUMNS if name not in gold.KEYS)
-    winner = F.max(F.struct(*_ORIGIN, *values)).alias("winner")
-    return stored.unionByName(lines).groupBy(*gold.KEYS).agg(winner).select(*gold.KEYS, "winner.*")
+    return _load(warehouse, files, "summary", load)[1]
 
 
 def import_gold_history(warehouse: Warehouse, files: DataFrame, load: str = "all") -> DataFrame:
@@ -54,5 +71,25 @@ def import_gold_history(warehouse: Warehouse, files: DataFrame, load: str = "all
     File names start with the time of saving, so the greatest name wins, and within a file the last line.
     That makes it harmless to load files again or out of order.
     """
-    warehouse.merge(GOLD_HISTORY, _good_lines(warehouse, files, GOLD, f"gold-{load}"), _last_saved_wins)
+    _load(warehouse, files, "gold", load)
     return warehouse.read(GOLD_HISTORY).drop("line_number")
+
+
+def import_folder(warehouse: Warehouse, folder: str, load: str = "all") -> DataFrame:
+    """Load a folder of mixed downloads, each file into the table of its layout, and report on every file.
+
+    Loading it again under the same name changes nothing. Give another folder another ``load`` to keep both.
+    """
+    files, text = materialize(csv_files.read_texts(warehouse.spark, folder), "downloads"), F.col("file_text")
+    loaded = (_load(warehouse, files, kind, load)[0].select(*_ORIGIN, "device_id", "problem") for kind in _KINDS)
+    is_good = F.col("problem").isNull()
+    outcomes = reduce(DataFrame.union, loaded).groupBy("file_name").agg(
+        F.count_if(is_good).alias("good_lines"),
+        F.count_if(~is_good).alias("quarantined_lines"),
+        F.countDistinct(F.when(is_good, F.col("device_id"))).alias("device_count"),
+        F.min(F.when(~is_good, F.col("line_number"))).alias("first_bad_line"),
+    )
+    recognised = (F.when(layout.heads(text), kind) for kind, (layout, _, _) in _KINDS.items())
+    kind = F.coalesce(*recognised, F.when(text.isin("", "\ufeff"), "empty").otherwise("unknown"))
+    report = files.select("file_name", kind.alias("layout")).join(outcomes, "file_name", "left")
+    return report.fillna(0, ["good_lines", "quarantined_lines", "device_count"])

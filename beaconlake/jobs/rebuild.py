@@ -78,12 +78,15 @@ def run_data_tests(warehouse: Warehouse) -> Verdict:
 
 
 def register_layers(warehouse: Warehouse) -> None:
-    """Make the layers queryable in SQL: as views of this session and, for a lasting warehouse, in the catalog."""
+    """Make the layers queryable in SQL: as views of this session and, for a lasting warehouse, in the catalog.
+
+    The catalog can't fold deltas, so while Gold has some, its name there keeps the state that it had.
+    """
     for layer, table in LAYERS.items():
         if not warehouse.exists(table):
             continue
         warehouse.read(table).createOrReplaceTempView(VIEWS[layer])
-        if warehouse.catalog_prefix is not None:
+        if warehouse.catalog_prefix is not None and warehouse.is_settled(table):
             warehouse.register(table)
 
 
@@ -129,7 +132,7 @@ def backfill_snapshot(warehouse: Warehouse, source: DataFrame) -> DataFrame:
 
 
 def add_batch(warehouse: Warehouse, readings: DataFrame, load: str) -> DataFrame:
-    """Append readings to Silver and add them to the Gold days they touch. Returns them as stored."""
+    """Append readings to Silver and write a Gold row for each device-day they touch. Returns them as stored."""
     stored = warehouse.append(silver.TABLE, readings, load)
-    warehouse.merge(gold.TABLE, gold.from_silver(stored), gold.combine, load)
+    warehouse.append(gold.TABLE, gold.from_silver(stored), load)
     return stored

@@ -1,73 +1,46 @@
 """Storing the result of every dashboard panel, so that viewers read small tables."""
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from datetime import datetime, timezone
-from functools import partial, reduce
+from datetime import datetime
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.analytics import dashboard
-from beaconlake.layers import gold, silver
-from beaconlake.sources.warehouse import Table, Warehouse, partition_values
+from beaconlake.analytics.dashboard import EVERYTHING, Selection
+from beaconlake.jobs.serving import PANELS, Request
+from beaconlake.sources.warehouse import Table, Warehouse
 
-LAYER = "dashboard"
+# Each version has a folder per panel.
+_DASHBOARD = Table("dashboard", "panels", {})
 
 
-@dataclass(frozen=True)
-class _Panel:
-    """``readings`` is SQL for the number of readings behind one of the panel's rows, where that makes sense."""
+def refresh_dashboard(warehouse: Warehouse, selection: Selection = EVERYTHING, now: datetime | None = None) -> DataFrame:
+    """Replace the stored panels, and report how many rows each has and how many readings they cover.
 
-    name: str
-    compute: Callable[[], DataFrame]
-    readings: str | None = None
-
-
-def refresh_dashboard(
-    warehouse: Warehouse, selection: dashboard.Selection = dashboard.EVERYTHING, now: datetime | None = None
-) -> DataFrame:
-    """Replace each panel's table, and report how many rows it has and how many readings they cover.
-
-    The files of Silver and Gold are listed once, so every panel shows the same state. Of Silver, only the few
-    days that Gold points to are opened. The panels are small independent jobs and are submitted together.
+    Every panel shows the same state of Silver and Gold, and viewers get either all the new panels or all the old.
+    The panels are small independent jobs and are submitted together.
     """
-    readings, days = warehouse.read_existing(silver.TABLE), warehouse.read_existing(gold.TABLE)
-    now = now or datetime.now(timezone.utc)
-
-    def readings_on(dates: DataFrame) -> DataFrame:
-        return readings.where(F.col("event_date").cast("string").isin(partition_values(silver.TABLE, dates)))
-
-    def live_count() -> DataFrame:
-        return dashboard.live_count(readings_on(dashboard.live_days(days, now, selection)), now, selection)
+    request = Request.of(warehouse, selection, now)
+    store = inheritable_thread_target(warehouse.spark)
+    with warehouse.replacing(_DASHBOARD) as folder, ThreadPoolExecutor(len(PANELS)) as pool:
+        running = [pool.submit(store(_store), request, name, f"{folder}/{name}") for name in PANELS]
+        return reduce(DataFrame.unionByName, [panel.result() for panel in running])
 
-    def latest_events() -> DataFrame:
-        return dashboard.latest_events(readings_on(dashboard.latest_days(days, selection)), selection)
 
-    panels = [
-        _Panel("device_options", partial(dashboard.device_options, days)),
-        _Panel("date_bounds", partial(dashboard.date_bounds, days)),
-        _Panel("kpi_row", partial(dashboard.kpi_row, days, selection), "total_readings"),
-        _Panel("live_count", live_count, "live_count"),
-        _Panel("reading_trend", partial(dashboard.reading_trend, days, selection), "total_readings"),
-        _Panel("top_devices", partial(dashboard.top_devices, days, selection), "total_readings"),
-        _Panel("device_positions", partial(dashboard.device_positions, days, selection), "total_readings"),
-        _Panel("device_summary", partial(dashboard.device_summary, days, selection), "readings"),
-        _Panel("quality_breakdown", partial(dashboard.quality_breakdown, days, selection), "reading_count"),
-        _Panel("worst_offenders", partial(dashboard.worst_offenders, days, selection), "delayed"),
-        _Panel("latest_events", latest_events, "1"),
-    ]
-    with ThreadPoolExecutor(len(panels)) as pool:
-        running = [pool.submit(inheritable_thread_target(warehouse.spark)(_store), warehouse, p) for p in panels]
-    return reduce(DataFrame.unionByName, (panel.result() for panel in running))
+def stored_panels(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The panels of the last refresh that succeeded, by name; none before the first."""
+    folders = warehouse.folders(_DASHBOARD)
+    return {name: warehouse.spark.read.parquet(f"{folder}/{name}") for folder in folders for name in PANELS}
 
 
-def _store(warehouse: Warehouse, panel: _Panel) -> DataFrame:
-    rows = panel.compute()
-    stored = warehouse.replace(Table(LAYER, panel.name, dict(rows.dtypes)), rows)
+def _store(request: Request, name: str, folder: str) -> DataFrame:
+    panel = PANELS[name]
+    rows = panel.compute(request)
+    rows.write.parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     covered = F.lit(None) if panel.readings is None else F.coalesce(F.sum(F.expr(panel.readings)), F.lit(0))
     return stored.agg(
-        F.lit(panel.name).alias("panel"), F.count("*").alias("row_count"), covered.cast("bigint").alias("readings")
+        F.lit(name).alias("panel"), F.count("*").alias("row_count"), covered.cast("bigint").alias("readings")
     )

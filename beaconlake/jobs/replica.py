@@ -4,56 +4,32 @@ Every row keeps the position of the change that last set it, and deleted rows st
 therefore be merged in any order and any number of times.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake import schemas
-from beaconlake.layers import changes, envelopes, messages
+from beaconlake.layers import changes, envelopes
 from beaconlake.sources.warehouse import Table, Warehouse
 
-TABLE = Table(
-    "operational",
-    "iot_events_replica",
-    changes.COLUMNS | {"was_copied": "boolean", "id_block": "bigint"},
-    partition_by="id_block",
-    sort_by=("id",),
-    stripes=16,
-)
 
-_SMALLEST_BLOCK_BITS = 20
-_LEADING_BITS = 10
+def _newest_wins(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("id").agg(changes.last_change(), F.max("was_copied").alias("was_copied"))
+    return newest.select("id", "change.*", "was_copied")
 
 
-def id_block(row_id: Column) -> Column:
-    """The first of the consecutive ids that share a folder with ``row_id``.
-
-    Ids count up, on their own or within a topic partition, so a batch of changes falls in few blocks. A block
-    keeps an id's leading bits. It thus grows with the table, and no ids can make more than some thousand folders.
-    """
-    serial = row_id.bitwiseAND(2**messages.OFFSET_BITS - 1)
-    dropped = F.greatest(F.lit(_SMALLEST_BLOCK_BITS), F.length(F.bin(serial)) - _LEADING_BITS)
-    return F.call_function("shiftleft", F.call_function("shiftright", serial, dropped), dropped)
-
-
-def _in_blocks(rows: DataFrame, was_copied: bool) -> DataFrame:
-    return rows.withColumns({"was_copied": F.lit(was_copied), "id_block": id_block(F.col("id"))}).select(*TABLE.columns)
-
-
-def _newest_wins(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    per_id = stored.unionByName(updates).groupBy("id", "id_block")
-    newest = per_id.agg(changes.last_change(), F.max("was_copied").alias("was_copied"))
-    return newest.select("id", "change.*", "was_copied", "id_block")
+TABLE = Table("operational", "iot_events_replica", changes.COLUMNS | {"was_copied": "boolean"}, fold=_newest_wins)
 
 
 def seed(warehouse: Warehouse, source: DataFrame) -> None:
     """Start the replica from a copy of the table. Its rows have no position, so any change beats them."""
-    unpositioned = {name: F.lit(None) for name in changes.ORDER} | {"cdc_operation": F.lit(envelopes.SNAPSHOT)}
-    warehouse.replace(TABLE, _in_blocks(source.withColumns(unpositioned), was_copied=True))
+    unpositioned = {name: F.lit(None) for name in changes.ORDER}
+    marks = {"cdc_operation": F.lit(envelopes.SNAPSHOT), "was_copied": F.lit(True)}
+    warehouse.replace(TABLE, source.withColumns(unpositioned | marks))
 
 
 def apply_changes(warehouse: Warehouse, new_changes: DataFrame, load: str | None = None) -> None:
-    """Merge changes in. Naming the ``load`` only saves the work of merging it a second time."""
-    warehouse.merge(TABLE, _in_blocks(new_changes, was_copied=False), _newest_wins, load)
+    """Merge changes in, writing one row per changed id. Naming the ``load`` only saves storing it twice."""
+    warehouse.append(TABLE, _newest_wins(new_changes.withColumn("was_copied", F.lit(False))), load)
 
 
 def live_rows(warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Bronze: every readable change record, whole, in a variant column that can be queried by path."""
+"""Bronze: every readable change record, whole, in a variant column that can be queried by path.
+
+A variant rounds numbers of over 38 digits or with an exponent, and can't hold half of a surrogate pair. Records that
+may have any of these also keep their ``original_text``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +16,21 @@ from beaconlake.sources.warehouse import Table
 TABLE = Table(
     "raw",
     "iot_events",
-    schemas.TOPIC_POSITION | {"appended_at": "timestamp_ntz", "msg_key": "string", "record_content": "variant"},
-    appendable=True,
+    {
+        **schemas.TOPIC_POSITION,
+        "appended_at": "timestamp_ntz",
+        "msg_key": "string",
+        "record_content": "variant",
+        "original_text": "string",
+        "append_date": "date",
+    },
+    partition_by="append_date",
+    in_order=True,
 )
 
-QUARANTINE = Table("raw", "unreadable_changes", schemas.TOPIC_RECORD, appendable=True)
+QUARANTINE = Table("raw", "unreadable_changes", schemas.TOPIC_RECORD)
+
+_MAY_BE_ALTERED = r"[:,\[\\](?:\s*+-?+(?:[0-9.]{38}|[0-9.]++[eE])|u[dD][89a-fA-F])"
 
 
 def parse(records: DataFrame) -> DataFrame:
@@ -24,15 +38,28 @@ def parse(records: DataFrame) -> DataFrame:
     return fence(records.withColumn("record_content", json_values.parse_object(F.col("msg_value"))))
 
 
-def from_topic(records: DataFrame) -> DataFrame:
-    """The readable records. Deletes, heartbeats, redeliveries and unknown members all stay."""
-    return parse(records).where(F.col("record_content").isNotNull()).select(*TABLE.columns)
+def readable(parsed: DataFrame) -> DataFrame:
+    """The rows of Bronze among parsed records. Deletes, heartbeats, redeliveries and unknown members all stay."""
+    kept = parsed.where(F.col("record_content").isNotNull())
+    added = {"original_text": F.col("msg_value"), "append_date": F.col("appended_at").cast("date")}
+    return kept.withColumns(added).select(*TABLE.columns)
 
 
-def unreadable(records: DataFrame) -> DataFrame:
+def unreadable(parsed: DataFrame) -> DataFrame:
     """The records that have a value which isn't one JSON object. Tombstones are normal and not among them."""
-    decoded = envelopes.from_topic(records.where(F.col("msg_value").isNotNull()))
-    return decoded.where(~F.col("is_readable")).select(*QUARANTINE.columns)
+    return parsed.where(F.col("record_content").isNull() & F.col("msg_value").isNotNull()).select(*QUARANTINE.columns)
+
+
+def parse_and_trim(records: DataFrame) -> DataFrame:
+    """Like ``parse``, but ``msg_value`` stays only where the variant doesn't say all that it does."""
+    text = F.col("msg_value")
+    is_needed = F.col("record_content").isNull() | text.rlike(_MAY_BE_ALTERED)
+    return parse(records).withColumn("msg_value", F.when(is_needed, text))
+
+
+def from_topic(records: DataFrame) -> DataFrame:
+    """The rows of Bronze for the records of a change topic."""
+    return readable(parse_and_trim(records))
 
 
 def from_rows(rows: DataFrame, operation: str, captured_at: Column) -> DataFrame:
@@ -46,6 +73,8 @@ def from_rows(rows: DataFrame, operation: str, captured_at: Column) -> DataFrame
         captured_at.alias("appended_at"),
         F.col("device_id").alias("msg_key"),
         envelopes.encode(operation, captured_at).alias("record_content"),
+        F.lit(None).cast("string").alias("original_text"),
+        captured_at.cast("date").alias("append_date"),
     )
 
 
@@ -54,7 +83,7 @@ def listing(bronze: DataFrame) -> DataFrame:
     return envelopes.from_bronze(bronze).select(
         *schemas.TOPIC_POSITION,
         "msg_key",
-        F.to_json("record_content").alias("record_content"),
+        F.coalesce("original_text", F.to_json("record_content")).alias("record_content"),
         "cdc_operation",
         "event_id",
         "has_after",

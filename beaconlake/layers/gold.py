@@ -46,10 +46,6 @@ _BOOKKEEPING = {
     "last_ingested_at": "timestamp_ntz",
 }
 
-TABLE = Table(
-    "analytics", "gold_daily_device_metrics", COLUMNS | _BOOKKEEPING, partition_by="event_date", sort_by=("device_id",)
-)
-
 
 def lag_measures() -> measures.Measures:
     """The sum and number of known lags. Clocks reset to 1970 would overflow a 64-bit sum in a large fleet."""
@@ -115,9 +111,19 @@ def from_silver(silver: DataFrame) -> DataFrame:
     return _with_means(measures.summarize(silver, KEYS, _measures()))
 
 
-def combine(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Gold over the readings behind two Gold tables together."""
-    return _with_means(measures.merge(earlier.unionByName(later), KEYS, _measures()))
+def _add_up(days: DataFrame) -> DataFrame:
+    """Gold over the readings behind any number of Gold rows together."""
+    return _with_means(measures.merge(days, KEYS, _measures()))
+
+
+TABLE = Table(
+    "analytics",
+    "gold_daily_device_metrics",
+    COLUMNS | _BOOKKEEPING,
+    partition_by="event_date",
+    sort_by=("device_id",),
+    fold=_add_up,
+)
 
 
 def published(gold: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from beaconlake.sources.warehouse import Table
 
 TOPIC = "iot-events"
 
-LANDED = Table("operational", "iot_events", schemas.TOPIC_POSITION | schemas.OPERATIONAL_ROW, appendable=True)
+LANDED = Table("operational", "iot_events", schemas.TOPIC_POSITION | schemas.OPERATIONAL_ROW)
 
-QUARANTINE = Table("operational", "unreadable_messages", schemas.TOPIC_RECORD, appendable=True)
+QUARANTINE = Table("operational", "unreadable_messages", schemas.TOPIC_RECORD)
 
 OFFSET_BITS = 43
 _PARTITION_BITS = 63 - OFFSET_BITS

@@ -30,7 +30,6 @@ TABLE = Table(
     COLUMNS | schemas.TOPIC_POSITION | {"appended_at": "timestamp_ntz", "event_date": "date"},
     partition_by="event_date",
     sort_by=("device_id",),
-    appendable=True,
 )
 
 REJECTS = Table("clean", "silver_rejects", schemas.TOPIC_RECORD | {"reason": "string", "event_id": "bigint"})

@@ -1,24 +1,24 @@
 """Getting data in: from the forwarder to the raw topic, the operational table and Bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beaconlake import schemas
-from beaconlake.jobs import rebuild
+from beaconlake.jobs import compaction, intake, rebuild, restore
 from beaconlake.layers import bronze, gold, messages, silver
 from beaconlake.plans import inputs
 from beaconlake.sources import tables
-from beaconlake.sources.topics import DRAIN, Batching, FolderTopic
+from beaconlake.sources.topics import DRAIN, Batching
 from beaconlake.sources.warehouse import Warehouse
-from beaconlake.streaming import hops
+from beaconlake.streaming import buffer, hops
 
 
 def forward_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the waiting device messages as JSON, and return the records with what they read back as."""
     warehouse = Warehouse.at(spark, root)
-    waiting = FolderTopic(tables.location(data_dir, "device_messages"), columns=schemas.DEVICE_MESSAGE)
-    topic = FolderTopic(f"{warehouse.root}/topics/{messages.TOPIC}", messages.TOPIC)
-    hops.forward(waiting.read_stream(spark), topic, warehouse, DRAIN).awaitTermination()
-    return messages.with_members(topic.published(spark))
+    topic = intake.local_topic(warehouse)
+    intake.run(warehouse, tables.location(data_dir, "device_messages"), topic, steps=[intake.FORWARD])
+    return messages.with_members(topic.read(spark).select(F.lit(topic.name).alias("topic"), "msg_value"))
 
 
 def land_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -28,11 +28,25 @@ def land_messages(spark: SparkSession, data_dir: str, root: str | None = None) -
     return warehouse.read(messages.LANDED)
 
 
+def ingestion_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Forward the waiting messages, land them from the topic, check that none was lost, and return the table."""
+    warehouse = Warehouse.at(spark, root)
+    return intake.run(warehouse, tables.location(data_dir, "device_messages"), intake.local_topic(warehouse))
+
+
 def archive_raw_topic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Back up every raw record to a folder per day, so that the topic can be replayed."""
     warehouse = Warehouse.at(spark, root)
     hops.archive(inputs.raw_stream(data_dir), warehouse, DRAIN).awaitTermination()
-    return warehouse.read(hops.ARCHIVE)
+    return hops.archived(warehouse)
+
+
+def replay_raw_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Restore from the backup the messages that the database never stored, but not those deleted or corrected."""
+    warehouse = Warehouse.at(spark, root)
+    archived = archive_raw_topic(spark, data_dir, warehouse.root)
+    table, change_records = tables.operational_table(spark, data_dir), tables.change_topic(spark, data_dir)
+    return restore.replay(warehouse, archived, table, change_records)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None, batching: Batching = DRAIN) -> DataFrame:
@@ -42,11 +56,34 @@ def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None, b
     return bronze.listing(warehouse.read(bronze.TABLE))
 
 
-def messages_to_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Carry raw messages through landing, Bronze and Silver to Gold, test the tables and return Gold."""
+def buffered_sink_loads(
+    spark: SparkSession, data_dir: str, root: str | None = None, limits: buffer.FlushLimits = buffer.USUAL_LIMITS
+) -> DataFrame:
+    """Buffer the change topic for Bronze, flushing by record count, size or time, and list the loads."""
+    warehouse = Warehouse.at(spark, root)
+    buffer.buffer_bronze(inputs.change_stream(data_dir), warehouse, DRAIN, limits).awaitTermination()
+    return warehouse.read(buffer.LOADS)
+
+
+def compact_bronze(
+    spark: SparkSession, data_dir: str, root: str | None = None, target_bytes: int = compaction.TARGET_BYTES
+) -> DataFrame:
+    """Merge Bronze's small files into few large ones and report on each date. A missing Bronze is loaded first."""
+    warehouse = Warehouse.at(spark, root)
+    if not warehouse.exists(bronze.TABLE):
+        records = tables.topic(spark, data_dir, "cdc_topic")
+        writers = max(2, spark.sparkContext.defaultParallelism, records.rdd.getNumPartitions())
+        rebuild.load_bronze(warehouse, records.repartition(writers, *schemas.TOPIC_POSITION))
+    return compaction.compact_bronze(warehouse, target_bytes)
+
+
+def messages_to_gold(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Carry raw messages through every layer, test the tables and return Gold. ``strict`` raises a failed test."""
     warehouse = Warehouse.at(spark, root)
     hops.messages_to_gold(inputs.raw_stream(data_dir), warehouse, DRAIN).awaitTermination()
-    rebuild.run_data_tests(warehouse)
+    verdict = rebuild.run_data_tests(warehouse)
+    if strict:
+        verdict.raise_if_failed()
     return gold.published(warehouse.read(gold.TABLE))
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from beaconlake.analytics import dashboard, selections
 from beaconlake.analytics.dashboard import EVERYTHING, Selection
 from beaconlake.jobs.refresh import refresh_dashboard
-from beaconlake.layers import gold
+from beaconlake.layers import gold, silver
 from beaconlake.plans import inputs
 from beaconlake.sources import tables
+from beaconlake.sources.scratch import materialize
+from beaconlake.sources.warehouse import Warehouse
 
 NOW = datetime(2026, 3, 30, 18)
 
@@ -78,7 +80,8 @@ def latest_events(spark: SparkSession, data_dir: str, selection: Selection = EVE
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures and live count of every viewer's selection."""
-    readings = inputs.readings(spark, data_dir)
+    unused = ("event_id", "cdc_operation", "source_captured_at", "cdc_processed_at", "appended_at")
+    readings = materialize(inputs.readings(spark, data_dir).drop(*unused), "readings")
     return selections.kpis(readings, gold.from_silver(readings), tables.selections(spark, data_dir))
 
 
@@ -90,3 +93,12 @@ def selection_top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 300 newest readings within every viewer's selection."""
     return selections.latest_events(inputs.readings(spark, data_dir), tables.selections(spark, data_dir))
+
+
+def serve_stored_panels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Five panels for every viewer's selection from the stored Gold, which is built only if there is none."""
+    warehouse = Warehouse.at(spark, root)
+    if not warehouse.exists(gold.TABLE) and not warehouse.exists(silver.TABLE):
+        warehouse = inputs.built_warehouse(spark, data_dir, root)
+    days = gold.published(warehouse.read_existing(gold.TABLE))
+    return selections.gold_panels(days, tables.selections(spark, data_dir))

@@ -2,8 +2,10 @@
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake import schemas
@@ -34,6 +36,10 @@ class Layout:
     def titles(self) -> list[str]:
         return ["" if name == ROW_INDEX else name.upper() for name in self.columns]
 
+    def heads(self, file_text: Column) -> Column:
+        """Whether a file's first line, after any byte-order mark, is exactly this header."""
+        return file_text.rlike(rf"\A\uFEFF?\Q{','.join(self.titles)}\E(?:\r?\n|\z)")
+
 
 def write(rows: DataFrame, layout: Layout, folder: str) -> None:
     """Write one file per partition, in place of an earlier export. Files in name order keep the row order.
@@ -57,11 +63,15 @@ def read(spark: SparkSession, layout: Layout, folder: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The downloads in a folder as ``file_name`` and ``file_text``, for ``parse_lines``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    return files.select(
+    """The files in a folder, apart from hidden ones, as ``file_name`` and ``file_text``, for ``parse_lines``."""
+    files = spark.read.format("binaryFile").load(folder)
+    texts = files.select(
         F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string").alias("file_text")
     )
+    # Spark lists an empty file, but reads no row from it.
+    listed = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_name": listed})).subtract(texts.select("file_name"))
+    return texts.unionByName(empty.withColumn("file_text", F.lit("")))
 
 
 def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
@@ -71,7 +81,7 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     Blank lines and repeats of the header aren't data, but count in the numbering.
     """
     header, line, fields = ",".join(layout.titles), F.col("line"), F.col("_fields")
-    matching = files.where(F.col("file_text").rlike(rf"\A\uFEFF?\Q{header}\E(?:\r?\n|\z)"))
+    matching = files.where(layout.heads(F.col("file_text")))
     lines = matching.select("file_name", F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "line"))
     # Parsing a line costs far more than moving it, and one file may hold much of the data.
     dealt = lines.where((F.col("index") > 0) & ~line.isin("", header)).repartition("file_name", "index")

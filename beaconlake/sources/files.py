@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers don't offer, on any Hadoop-compatible store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class StorePath:
     """A file or folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._spark, self._location = spark, location
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -25,10 +28,35 @@ class StorePath:
         entries = self._store.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def matches(self) -> list[str]:
-        """The locations that this one stands for, read as a pattern with wildcards."""
-        return [entry.getPath().toString() for entry in self._store.globStatus(self._path) or []]
+    def size_bytes(self) -> int:
+        """The size of this file, or of all files under this folder."""
+        return self._store.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        stream = self._store.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def make_folder(self) -> None:
+        self._store.mkdirs(self._path)
 
     def touch(self) -> None:
         """Create an empty file, and its parent folders."""
         self._store.create(self._path).close()
+
+    def write_once(self, text: str) -> None:
+        """Create a file that appears whole or not at all. It must not exist yet."""
+        draft = StorePath(self._spark, f"{self._location}.{uuid.uuid4().hex}")
+        stream = self._store.create(draft._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def move_to(self, target: "StorePath") -> None:
+        """Give this file or folder a name that is still free."""
+        if target.exists() or not self._store.rename(self._path, target._path):
+            raise FileExistsError(f"someone else has written {target.uri()}")

@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -14,19 +15,23 @@ from beaconlake.functions import clock
 from beaconlake.sources import scratch
 from beaconlake.sources.files import StorePath
 
+# The stride of Spark's increasing ids from one task to the next.
+_ROWS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class Batching:
     """When a stream takes its next batch.
 
     A broker is read once ``min_records`` wait or ``flush_seconds`` have passed, up to ``max_records`` at a
-    time. A folder is looked at every ``flush_seconds`` and read in whole files, up to ``max_bytes`` at a time.
-    With ``drain``, the stream works through what is there and stops.
+    time. A folder is looked at every ``flush_seconds`` and read in whole files, up to ``max_bytes`` and, going by
+    the mean size of its records, ``max_records`` at a time. With ``drain``, the stream works through what is there
+    and stops. ``streaming.buffer`` cuts either kind of topic into loads by exact limits.
     """
 
     min_records: int = 100
     flush_seconds: int = 10
-    max_records: int = 10_000_000_000
+    max_records: int | None = None
     max_bytes: int = 2 << 40
     drain: bool = False
 
@@ -52,8 +57,8 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "minOffsetsPerTrigger": str(batching.min_records),
-            "maxOffsetsPerTrigger": str(batching.max_records),
             "maxTriggerDelay": f"{batching.flush_seconds}s",
+            **({"maxOffsetsPerTrigger": str(batching.max_records)} if batching.max_records else {}),
             **self.options,
         }
 
@@ -61,6 +66,11 @@ class KafkaTopic:
         """The topic's records, from its start or from where the stream's checkpoint left off."""
         return from_kafka_columns(spark.readStream.format("kafka").options(**self.read_options(batching)).load())
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All the records that the topic holds now."""
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **self.options}
+        return from_kafka_columns(spark.read.format("kafka").options(**options).load())
+
     def writer(self, values: DataFrame) -> DataStreamWriter:
         """Publishes ``msg_value`` at least once."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
@@ -89,30 +99,57 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession, batching: Batching = CONTINUOUS) -> DataFrame:
         """The records of each file, once, with the declared ``columns``."""
-        reader = spark.readStream.schema(schemas.ddl(self.columns))
+        reader = spark.readStream.schema(schemas.ddl(self.columns)).option("recursiveFileLookup", True)
         if self.files_per_batch is None:
-            reader = reader.option("maxBytesPerTrigger", batching.max_bytes)
+            reader = reader.option("maxBytesPerTrigger", self._bytes_per_batch(spark, batching))
         else:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches only that file.
         is_file = StorePath(spark, self.path).is_file()
         return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", self.path) if is_file else self.path).select(*self.columns)
 
-    def writer(self, values: DataFrame) -> DataStreamWriter:
-        """Publishes ``msg_value`` exactly once."""
-        records = values.select(F.lit(self.name).alias("topic"), "msg_value")
-        return records.writeStream.format("parquet").option("path", self.path)
+    def _bytes_per_batch(self, spark: SparkSession, batching: Batching) -> int:
+        records = batching.max_records and self.read(spark).count()
+        if not records:
+            return batching.max_bytes
+        return min(batching.max_bytes, math.ceil(batching.max_records * StorePath(spark, self.path).size_bytes() / records))
 
-    def published(self, spark: SparkSession) -> DataFrame:
-        """What ``writer`` has published so far."""
-        return spark.read.schema("topic string, msg_value string").parquet(self.path)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All the records that the folder holds now."""
+        reader = spark.read.schema(schemas.ddl(self.columns)).option("recursiveFileLookup", True)
+        return reader.parquet(self.path).select(*self.columns)
+
+    def writer(self, values: DataFrame) -> DataStreamWriter:
+        """Publishes ``msg_value`` exactly once, with a position and a time as a broker would. One stream may write."""
+        StorePath(values.sparkSession, self.path).make_folder()
+        return values.writeStream.foreachBatch(self._publish)
+
+    def _publish(self, values: DataFrame, number: int) -> None:
+        """A batch is written out of sight and then given its name, so that it appears whole and only once."""
+        spark = values.sparkSession
+        segment, earlier = (f"{self.path}/batch-{batch:010d}" for batch in (number, number - 1))
+        if StorePath(spark, segment).exists():
+            return
+        first_offset = int(StorePath(spark, f"{earlier}/_next_offset").read_text()) if number else 0
+        records = values.select(
+            F.spark_partition_id().cast("bigint").alias("topic_partition"),
+            (first_offset + F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("topic_offset"),
+            clock.now().alias("appended_at"),
+            "msg_value",
+        )
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        records.write.parquet(f"{draft}/records")
+        written = FolderTopic(f"{draft}/records").read(spark)
+        next_offset = written.agg(F.max("topic_offset") + 1).first()[0] or first_offset
+        StorePath(spark, f"{draft}/_next_offset").write_once(str(next_offset))
+        StorePath(spark, draft).move_to(StorePath(spark, segment))
 
     def in_batches(self, spark: SparkSession, batches: int) -> "FolderTopic":
         """The same records, to be read in about ``batches`` steps.
 
         A batch is made of whole files, so a dump with too few is first copied into segments of arrival time.
         """
-        records = spark.read.schema(schemas.ddl(self.columns)).parquet(self.path)
+        records = self.read(spark)
         files = len(records.inputFiles())
         if files >= batches:
             return replace(self, files_per_batch=math.ceil(files / batches))

@@ -1,34 +1,45 @@
-"""Parquet tables in layers under one root folder, and three ways to write them that are safe to repeat.
+"""Parquet tables in layers under one root folder, to which a batch adds only its own rows.
 
-Writes are named by a *load*, such as one micro-batch of one stream. Repeating a load changes nothing, which
-turns Spark's at-least-once retries into exactly-once tables. A table has one writer at a time.
+Writes are named by a *load*, such as one micro-batch of one stream. Repeating a load changes nothing, which turns
+Spark's at-least-once retries into exactly-once tables. Where rows update each other, a load is a delta of mergeable
+rows, and readers fold the deltas. Loads of similar size are merged as they pile up, so a table has few parts and a
+row is rewritten only a logarithmic number of times. A table has one writer at a time, and nothing is ever deleted.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake import schemas
 from beaconlake.functions import clock
 from beaconlake.sources import scratch
 from beaconlake.sources.files import StorePath
+from beaconlake.sources.manifest import Manifest, Part
 
-LOAD = "load_id"
+_PART = "part"
 _FULL_LOAD = "full"
+# The load of a part that was made from other parts. No load of a caller's can have this name.
+_MERGED = "(merged)"
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Parts are merged once this many are within this factor of each other in size. All tiny parts count as alike.
+_FAN_IN = 8
+_TINY_BYTES = 1 << 17
+# Larger parts gain nothing from being merged, unless their rows update each other.
+_AMPLE_BYTES = 4 << 30
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and layout.
 
-    An ``appendable`` table has a folder per load above its partitions. Where a write may fall in a single
-    partition, ``stripes`` shares it among that many tasks however small it is.
+    ``fold`` reduces the rows of several loads, in any order and grouping, to what one load of them all would hold.
+    Rows are shuffled to give each partition few files, unless they come ``in_order`` of their partitions anyway.
     """
 
     layer: str
@@ -36,17 +47,8 @@ class Table:
     columns: schemas.Columns
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
-    appendable: bool = False
-    stripes: int = 1
-
-    @property
-    def stored_columns(self) -> schemas.Columns:
-        return {**self.columns, LOAD: "string"} if self.appendable else self.columns
-
-    @property
-    def folders(self) -> list[str]:
-        """The columns that name folders, outermost first."""
-        return ([LOAD] if self.appendable else []) + ([self.partition_by] if self.partition_by else [])
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    in_order: bool = False
 
 
 @contextmanager
@@ -59,18 +61,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def partition_values(table: Table, rows: DataFrame) -> list[str]:
-    """The partitions of ``table`` in which ``rows`` fall, as its folders spell them: one value per folder."""
-    return [value for (value,) in rows.select(F.col(table.partition_by).cast("string")).distinct().collect()]
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The tables and stream checkpoints under ``root``.
 
     ``catalog_prefix`` goes before each layer's name in SQL, so that warehouses can share a catalog; None keeps
     the warehouse out of it. ``period_seconds`` is the span of a partition in the fine-grained tables that streams
-    rewrite. Shorten it for a large fleet.
+    keep. Shorten it for a large fleet.
     """
 
     spark: SparkSession
@@ -89,7 +86,7 @@ class Warehouse:
         return f"{self.root}/{table.layer}/{table.name}"
 
     def claim(self, layer: str, name: str) -> str:
-        """A folder to write to and to replace later. One that someone else made is refused, and never touched."""
+        """A folder to write to. One that someone else made is refused, and never touched."""
         folder = f"{self.root}/{layer}/{name}"
         deed = StorePath(self.spark, f"{self.root}/{layer}/_owned.{name}")
         if not deed.exists():
@@ -113,110 +110,165 @@ class Warehouse:
         return F.floor(clock.epoch_seconds(moment) / self.period_seconds)
 
     def exists(self, table: Table) -> bool:
-        return StorePath(self.spark, self.path(table)).exists()
+        return self._manifest(table).version > 0
+
+    def has_load(self, table: Table, load: str) -> bool:
+        return any(part.load == load for part in self._manifest(table).parts) or self._merged_mark(table, load).exists()
 
     def read(self, table: Table) -> DataFrame:
-        """The table as it is now, empty if it was never written."""
-        return self._scan(table, [self.path(table)] if self.exists(table) else [])
+        """The table as it is now, empty if it was never written. Later writes don't change the result."""
+        return self._rows(table, self._manifest(table).parts)
 
     def read_existing(self, table: Table) -> DataFrame:
         """Like ``read``, for jobs that would otherwise replace good results with nothing."""
         if not self.exists(table):
             raise FileNotFoundError(f"there is no table at {self.path(table)}")
-        return self._scan(table, [self.path(table)])
-
-    def read_touched(self, table: Table, rows: DataFrame, without_load: str | None = None) -> DataFrame:
-        """The partitions in which ``rows`` fall. Other partitions' files aren't even listed."""
-        wanted = {f"{table.partition_by}={value}" for value in partition_values(table, rows)}
-        pattern = "/".join([self.path(table), *(f"{name}=*" for name in table.folders)])
-        folders = [folder for folder in StorePath(self.spark, pattern).matches() if folder.rpartition("/")[2] in wanted]
-        if without_load is not None:
-            folders = [folder for folder in folders if f"/{LOAD}={without_load}/" not in folder]
-        return self._scan(table, folders)
-
-    def replace(self, table: Table, rows: DataFrame, load: str = _FULL_LOAD) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        arranged = _arrange(table, rows)
-        if table.appendable:
-            arranged = arranged.withColumn(LOAD, F.lit(load))
-        _overwriting(arranged, "static").partitionBy(*table.folders).parquet(self.claim(table.layer, table.name))
-        self._applied(table, load).touch()
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame, load: str) -> DataFrame:
-        """Add ``rows`` as one load, in place of any earlier attempt at it, and return them as stored."""
-        if not table.appendable:
-            raise ValueError(f"{table.name} isn't stored by load")
-        folder = f"{self.claim(table.layer, table.name)}/{LOAD}={_checked(load)}"
-        _overwriting(_arrange(table, rows), "static").partitionBy(*table.folders[1:]).parquet(folder)
-        return self.spark.read.schema(schemas.ddl(table.columns)).parquet(folder).select(*table.columns)
+    def folders(self, table: Table) -> list[str]:
+        """The folders that hold the table now."""
+        return [self._folder(table, part.name) for part in self._manifest(table).parts]
 
-    def merge(self, table: Table, updates: DataFrame, combine: Combine, load: str | None = None) -> None:
-        """Rewrite the partitions that ``updates`` touch as ``combine(stored rows, updates)``, once per load.
+    def retired_folders(self, table: Table) -> list[str]:
+        """The folders that the table no longer needs. They may be expired once the readers at work have ended."""
+        version, needed = self._manifest(table).version, set(self.folders(table))
+        prefix = f"{_PART}=v"
+        names = [name for name in StorePath(self.spark, self.path(table)).names() if name.startswith(prefix)]
+        finished = (name for name in names if int(name.removeprefix(prefix).partition("-")[0]) <= version)
+        return sorted({f"{self.path(table)}/{name}" for name in finished} - needed)
 
-        The new partitions are staged in full before any old one is replaced, so a run that dies half-way is
-        completed by the next. ``combine`` must leave at least one row in every partition that had one. If it
-        is harmless to apply twice, the load needs no name.
+    def replace(self, table: Table, rows: DataFrame, load: str = _FULL_LOAD) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored."""
+        with self.replacing(table, load) as folder:
+            _write(table, _arranged(table, rows), folder)
+        return self._scan(table, [folder])
+
+    @contextmanager
+    def replacing(self, table: Table, load: str = _FULL_LOAD) -> Iterator[str]:
+        """A new folder to fill. It becomes the whole table when the block ends, unless that is by an error."""
+        manifest = self._claimed(table)
+        name = manifest.new_part_name()
+        yield self._folder(table, name)
+        manifest.publish([self._measured(table, name, _checked(load))])
+
+    def append(self, table: Table, rows: DataFrame, load: str | None = None) -> DataFrame:
+        """Add ``rows`` as one load, and return them as stored. The rows of a table that folds must come folded.
+
+        They take the place of an earlier load of that name. If that has been merged with others it stays, and these
+        rows count as its repeat. A load that is harmless to add twice needs no name.
+        """
+        manifest = self._claimed(table)
+        part = self._store(table, manifest, _arranged(table, rows), _checked(load or uuid.uuid4().hex))
+        if not self._merged_mark(table, part.load).exists():
+            manifest = manifest.publish([*(other for other in manifest.parts if other.load != part.load), part])
+        while pile := _pile(table, manifest.parts):
+            manifest = self._merge(table, manifest, pile)
+        return self._rows(table, [part])
+
+    def settle(self, table: Table) -> None:
+        """Fold all deltas of a table into one part, which can be read without a shuffle."""
+        manifest = self._manifest(table)
+        if _has_deltas(table, manifest.parts):
+            self._merge(table, manifest, manifest.parts)
+
+    def is_settled(self, table: Table) -> bool:
+        return not _has_deltas(table, self._manifest(table).parts)
+
+    def rewrite(self, table: Table, values: Collection[str], rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Store the partitions with these ``values`` anew, with a file for each task's share of their ``rows``.
+
+        ``check`` is given the new files' rows, and can raise an error to leave the table as it is.
         """
-        load = load or uuid.uuid4().hex
-        if not StorePath(self.spark, f"{self.path(table)}/_loads").exists():
-            self.replace(table, combine(self._scan(table, []), updates), load)
-            return
-        self._publish_staged(table)
-        if self._applied(table, load).exists():
-            return
-        with cached(updates):
-            merged = combine(self.read_touched(table, updates), updates)
-            _overwriting(_arrange(table, merged), "static").parquet(self._staging(table))
-        StorePath(self.spark, f"{self._staging(table)}/_loads/{load}").touch()
-        self._publish_staged(table)
+        manifest = self._claimed(table)
+        fresh = self._store(table, manifest, rows, _MERGED)
+        check(self._rows(table, [fresh]))
+        rewritten, parts = {f"{table.partition_by}={value}" for value in values}, [fresh]
+        for part in manifest.parts:
+            held = self._partitions(table, part)
+            if held & rewritten:
+                self._merged_mark(table, part.load).touch()
+            if held - rewritten:
+                parts.append(replace(part, without=sorted({*part.without, *(held & rewritten)})))
+        manifest.publish(parts)
 
     def register(self, table: Table) -> str:
-        """Make the table queryable in SQL as ``layer.name``, and return that name."""
+        """Make the table, as it is now, queryable in SQL as ``layer.name``, and return that name."""
+        parts = self._manifest(table).parts
+        if _has_deltas(table, parts):
+            raise ValueError(f"SQL can't fold the deltas of {table.name}; settle it first")
         database = f"{self.catalog_prefix or ''}{table.layer}"
-        name = f"{database}.{table.name}"
+        name, files = f"{database}.{table.name}", f"{database}.{table.name}_files"
         location = StorePath(self.spark, self.path(table)).uri()
-        catalog = self.spark.catalog
-        if not catalog.tableExists(name):
-            partitioning = f"PARTITIONED BY ({', '.join(table.folders)})" if table.folders else ""
+        if not self.spark.catalog.tableExists(files):
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder",
                 args={"folder": location.rpartition("/")[0]},
             )
             self.spark.sql(
-                f"CREATE TABLE {name} ({schemas.ddl(table.stored_columns)}) USING parquet {partitioning} "
-                "LOCATION :folder COMMENT :folder",
+                f"CREATE TABLE {files} ({_stored_schema(table)}) USING parquet "
+                f"PARTITIONED BY ({', '.join([_PART, *_partitioning(table)])}) LOCATION :folder COMMENT :folder",
                 args={"folder": location},
             )
-        elif catalog.getTable(name).description != location:
+        elif self.spark.catalog.getTable(files).description != location:
             raise ValueError(f"{name} belongs to another warehouse; choose a different catalog prefix")
-        if table.folders:
-            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-        catalog.refreshTable(name)
+        self.spark.sql(f"REPAIR TABLE {files} SYNC PARTITIONS")
+
+        def holds(part: Part) -> str:
+            gone = (f"{table.partition_by} IS DISTINCT FROM '{folder.partition('=')[2]}'" for folder in part.without)
+            return " AND ".join([f"{_PART} = '{part.name}'", *gone])
+
+        whole = ", ".join(["NULL", *(f"'{part.name}'" for part in parts if not part.without)])
+        current = " OR ".join([f"{_PART} IN ({whole})", *(holds(part) for part in parts if part.without)])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT ({_PART}) FROM {files} WHERE {current}")
         return name
 
+    def _manifest(self, table: Table) -> Manifest:
+        return Manifest.current(self.spark, self.path(table))
+
+    def _claimed(self, table: Table) -> Manifest:
+        return Manifest.current(self.spark, self.claim(table.layer, table.name))
+
+    def _folder(self, table: Table, part_name: str) -> str:
+        return f"{self.path(table)}/{_PART}={part_name}"
+
+    def _merged_mark(self, table: Table, load: str) -> StorePath:
+        """Remembers a load whose rows have moved to another part. It is set before they move."""
+        return StorePath(self.spark, f"{self.path(table)}/_merged/{load}")
+
+    def _partitions(self, table: Table, part: Part) -> set[str]:
+        names = StorePath(self.spark, self._folder(table, part.name)).names()
+        return {name for name in names if name.startswith(f"{table.partition_by}=")} - set(part.without)
+
+    def _measured(self, table: Table, name: str, load: str) -> Part:
+        return Part(name, load, StorePath(self.spark, self._folder(table, name)).size_bytes())
+
+    def _store(self, table: Table, manifest: Manifest, rows: DataFrame, load: str) -> Part:
+        name = manifest.new_part_name()
+        _write(table, rows, self._folder(table, name))
+        return self._measured(table, name, load)
+
+    def _merge(self, table: Table, manifest: Manifest, pile: Sequence[Part]) -> Manifest:
+        rows = self._rows(table, pile)
+        merged = self._store(table, manifest, _arranged(replace(table, in_order=False), rows), _MERGED)
+        for part in pile:
+            self._merged_mark(table, part.load).touch()
+        return manifest.publish([*(part for part in manifest.parts if part not in pile), merged])
+
+    def _rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        folders = []
+        for part in parts:
+            folder = self._folder(table, part.name)
+            folders += [f"{folder}/{name}" for name in self._partitions(table, part)] if part.without else [folder]
+        rows = self._scan(table, folders)
+        return _typed(table, table.fold(rows)) if _has_deltas(table, parts) else rows
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if folders:
-            reader = self.spark.read.schema(schemas.ddl(table.stored_columns)).option("basePath", self.path(table))
+            reader = self.spark.read.schema(_stored_schema(table)).option("basePath", self.path(table))
             return reader.parquet(*folders).select(*table.columns)
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _staging(self, table: Table) -> str:
-        return f"{self.path(table)}/_merge/staged"
-
-    def _applied(self, table: Table, load: str) -> StorePath:
-        return StorePath(self.spark, f"{self.path(table)}/_loads/{_checked(load)}")
-
-    def _publish_staged(self, table: Table) -> None:
-        for load in StorePath(self.spark, f"{self._staging(table)}/_loads").names():
-            applied = self._applied(table, load)
-            if not applied.exists():
-                staged = self.spark.read.schema(schemas.ddl(table.columns)).parquet(self._staging(table))
-                ordered = staged.sortWithinPartitions(*table.folders, *table.sort_by)
-                _overwriting(ordered, "dynamic").partitionBy(*table.folders).parquet(self.path(table))
-                applied.touch()
-
 
 def _checked(load: str) -> str:
     if not load.replace("-", "").replace("_", "").isalnum():
@@ -224,17 +276,40 @@ def _checked(load: str) -> str:
     return load
 
 
-def _arrange(table: Table, rows: DataFrame) -> DataFrame:
+def _has_deltas(table: Table, parts: Sequence[Part]) -> bool:
+    return table.fold is not None and len(parts) > 1
+
+
+def _pile(table: Table, parts: Sequence[Part]) -> list[Part]:
+    """Parts of similar size that are many enough to be merged, if there are any."""
+    by_size = defaultdict(list)
+    for part in parts:
+        if table.fold or part.size_bytes < _AMPLE_BYTES:
+            by_size[math.floor(math.log(max(part.size_bytes / _TINY_BYTES, 1), _FAN_IN))].append(part)
+    return next((pile for pile in by_size.values() if len(pile) >= _FAN_IN), [])
+
+
+def _partitioning(table: Table) -> list[str]:
+    return [table.partition_by] if table.partition_by else []
+
+
+def _stored_schema(table: Table) -> str:
+    return schemas.ddl({**table.columns, _PART: "string"})
+
+
+def _typed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items()))
+
+
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     """Gather each partition's rows into well-sized files; rebalancing splits a large partition."""
-    rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items()))
-    if table.partition_by is None:
+    rows = _typed(table, rows)
+    if table.partition_by is None or table.in_order:
         return rows
-    stripe = F.pmod(F.xxhash64(*table.sort_by), F.lit(table.stripes)) if table.stripes > 1 else F.lit(0)
-    gathered = rows.withColumn("_stripe", stripe).hint("rebalance", table.partition_by, "_stripe").drop("_stripe")
-    return gathered.sortWithinPartitions(table.partition_by, *table.sort_by)
+    return rows.hint("rebalance", table.partition_by).sortWithinPartitions(table.partition_by, *table.sort_by)
 
 
-def _overwriting(rows: DataFrame, partition_mode: str) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
+def _write(table: Table, rows: DataFrame, folder: str) -> None:
     # Envelopes are read whole, and shredding them doubles the time of both the write and the read.
-    return writer.option("spark.sql.variant.inferShreddingSchema", "false")
+    writer = rows.write.option("spark.sql.variant.inferShreddingSchema", "false")
+    writer.partitionBy(*_partitioning(table)).parquet(folder)

@@ -11,7 +11,7 @@ from beaconlake.operators import measures
 from beaconlake.operators.timeline import Timeline
 from beaconlake.sources.tables import spread
 from beaconlake.sources.topics import CONTINUOUS, Batching, Topic
-from beaconlake.sources.warehouse import Table, Warehouse, cached
+from beaconlake.sources.warehouse import Table, Warehouse
 from beaconlake.streaming.batches import consume, loading, start
 
 DELIVERY_SECONDS = clock.HOUR
@@ -20,33 +20,26 @@ _READING = {"device_id": "string", "event_timestamp": "timestamp_ntz"}
 _MESSAGE = _READING | {"latitude": "double", "longitude": "double"}
 
 DISTINCT_MESSAGES = Table(
-    "clean", "distinct_messages", _MESSAGE | {"period": "bigint"}, partition_by="period", appendable=True
+    "clean", "distinct_messages", _MESSAGE | {"period": "bigint"}, partition_by="period", fold=DataFrame.distinct
 )
 
-# A row is a raw message or an insert. A message's ``inserted_at`` is when the first insert after it came.
+# A row is a sighting of a raw message or of an insert.
 TRACE = Table(
     "live",
     "delivery_trace",
-    schemas.TOPIC_POSITION
-    | _READING
-    | {"appended_at": "timestamp_ntz", "is_insert": "boolean", "inserted_at": "timestamp_ntz", "period": "bigint"},
+    schemas.TOPIC_POSITION | _READING | {"appended_at": "timestamp_ntz", "is_insert": "boolean", "period": "bigint"},
     partition_by="period",
     sort_by=("is_insert",),
 )
 
 
 def deduplicate(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
-    """Append each distinct raw message once, however long after the first its copies come.
-
-    Copies have the same event time, so the table's partitions for those times are all the memory needed.
-    """
+    """Keep each distinct raw message once, however long after the first its copies come."""
 
     def apply(records: DataFrame, load: str) -> None:
         distinct = messages.identified(records).select(*_MESSAGE).distinct()
-        with cached(distinct.withColumn("period", warehouse.period(F.col("event_timestamp")))) as batch:
-            seen = warehouse.read_touched(DISTINCT_MESSAGES, batch, without_load=load)
-            unseen = batch.join(seen, [batch[name].eqNullSafe(seen[name]) for name in _MESSAGE], "left_anti")
-            warehouse.append(DISTINCT_MESSAGES, unseen, load)
+        placed = distinct.withColumn("period", warehouse.period(F.col("event_timestamp")))
+        warehouse.append(DISTINCT_MESSAGES, placed, load)
 
     return consume(topic, warehouse, "deduplicate", batching, apply)
 
@@ -56,12 +49,11 @@ def distinct_messages(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DISTINCT_MESSAGES).drop("period")
 
 
-def _match_inserts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _match_inserts(sightings: DataFrame) -> DataFrame:
     """An as-of match in arrival order. A join would pair every copy of a message with every copy's insert."""
-    sightings = stored.drop("inserted_at").unionByName(arrived)
     order = ["appended_at", "is_insert", *schemas.TOPIC_POSITION]
     next_insert = measures.least(F.when(F.col("is_insert"), F.col("appended_at")))
-    return Timeline.of(sightings, list(_READING), order).with_following(inserted_at=next_insert).rows
+    return Timeline.of(sightings, [*_READING, "period"], order).with_following(inserted_at=next_insert).rows
 
 
 def trace(raw: Topic, changes: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
@@ -74,8 +66,7 @@ def trace(raw: Topic, changes: Topic, warehouse: Warehouse, batching: Batching =
         inserts = captured.where(F.col("cdc_operation") == envelopes.INSERT).dropna(subset=list(_READING))
         columns = [*schemas.TOPIC_POSITION, *_READING, "appended_at", "is_insert"]
         both = sent.select(*columns).unionByName(inserts.select(*columns))
-        with cached(both.withColumn("period", warehouse.period(F.col("event_timestamp")))) as arrived:
-            warehouse.merge(TRACE, arrived, _match_inserts, load)
+        warehouse.append(TRACE, both.withColumn("period", warehouse.period(F.col("event_timestamp"))), load)
 
     sent, captured = (topic.read_stream(warehouse.spark, batching) for topic in (raw, changes))
     stream = sent.withColumn("is_insert", F.lit(False)).unionByName(captured.withColumn("is_insert", F.lit(True)))
@@ -86,7 +77,7 @@ def delivery_trace(warehouse: Warehouse) -> DataFrame:
     """Every raw message, whether its insert appeared within an hour, and how long that took."""
     sent, inserted = F.col("appended_at"), F.col("inserted_at")
     transit = F.when(inserted - sent <= clock.seconds(DELIVERY_SECONDS), clock.millis_between(sent, inserted))
-    raw_messages = warehouse.read(TRACE).where(~F.col("is_insert"))
+    raw_messages = _match_inserts(warehouse.read(TRACE)).where(~F.col("is_insert"))
     return raw_messages.select(
         *schemas.TOPIC_POSITION, *_READING, transit.isNotNull().alias("delivered"), transit.alias("transit_ms")
     )

@@ -12,15 +12,10 @@ from beaconlake.jobs import rebuild, replica
 from beaconlake.layers import bronze, changes, envelopes, gold, messages, silver
 from beaconlake.sources.database import DatabaseTable
 from beaconlake.sources.topics import CONTINUOUS, Batching, Topic
-from beaconlake.sources.warehouse import Table, Warehouse, cached
+from beaconlake.sources.warehouse import Warehouse, cached
 from beaconlake.streaming.batches import consume, start
 
-ARCHIVE = Table(
-    "raw",
-    "message_archive",
-    schemas.TOPIC_POSITION | {"appended_at": "timestamp_ntz", "msg_value": "string", "archive_date": "date"},
-    partition_by="archive_date",
-)
+_ARCHIVED = schemas.TOPIC_POSITION | {"appended_at": "timestamp_ntz", "msg_value": "string", "archive_date": "date"}
 
 
 def forward(waiting: DataFrame, topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
@@ -31,11 +26,20 @@ def forward(waiting: DataFrame, topic: Topic, warehouse: Warehouse, batching: Ba
 def archive(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
     """Back up every raw record to a folder per day. The archive can be replayed as a ``FolderTopic``."""
     records = topic.read_stream(warehouse.spark, batching)
-    dated = records.withColumn("archive_date", F.col("appended_at").cast("date")).select(*ARCHIVE.columns)
-    writer = dated.writeStream.format("parquet").partitionBy(*ARCHIVE.folders).option("path", warehouse.path(ARCHIVE))
+    dated = records.withColumn("archive_date", F.col("appended_at").cast("date")).select(*_ARCHIVED)
+    writer = dated.writeStream.format("parquet").partitionBy("archive_date").option("path", archive_folder(warehouse))
     return start(writer, warehouse, "archive", batching)
 
 
+def archive_folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/raw/message_archive"
+
+
+def archived(warehouse: Warehouse) -> DataFrame:
+    """The raw records that have been backed up."""
+    return warehouse.spark.read.schema(schemas.ddl(_ARCHIVED)).parquet(archive_folder(warehouse))
+
+
 def _land_batch(warehouse: Warehouse, records: DataFrame, ingested_at: Column, load: str) -> DataFrame:
     is_unreadable = ~F.col("is_readable")
     # Only the quarantine needs the text, so the rest of it isn't cached.
@@ -57,21 +61,23 @@ def land(
     return consume(topic, warehouse, "land", batching, apply)
 
 
-def _ingest_batch(warehouse: Warehouse, records: DataFrame, load: str) -> DataFrame:
-    warehouse.append(bronze.QUARANTINE, bronze.unreadable(records), load)
-    return rebuild.load_bronze(warehouse, records, load)
+def ingest_batch(warehouse: Warehouse, records: DataFrame, load: str) -> DataFrame:
+    """Parse change records once, quarantine the unreadable, and return the others as Bronze stored them."""
+    with cached(bronze.parse_and_trim(records)) as parsed:
+        warehouse.append(bronze.QUARANTINE, bronze.unreadable(parsed), load)
+        return warehouse.append(bronze.TABLE, bronze.readable(parsed), load)
 
 
 def ingest_bronze(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
     """Append readable change records to Bronze, and quarantine the unreadable."""
-    return consume(topic, warehouse, "bronze", batching, partial(_ingest_batch, warehouse))
+    return consume(topic, warehouse, "bronze", batching, partial(ingest_batch, warehouse))
 
 
 def changes_to_gold(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
     """Keep Bronze, Silver and Gold current together, reading the change topic once and rebuilding nothing."""
 
     def apply(records: DataFrame, load: str) -> None:
-        rebuild.add_batch(warehouse, silver.from_bronze(_ingest_batch(warehouse, records, load)), load)
+        rebuild.add_batch(warehouse, silver.from_bronze(ingest_batch(warehouse, records, load)), load)
 
     return consume(topic, warehouse, "changes_to_gold", batching, apply)
 
@@ -89,7 +95,7 @@ def refresh_gold(topic: Topic, warehouse: Warehouse, batching: Batching = CONTIN
     """Add the change topic's readings to Gold. A late reading corrects its own day, and only that day."""
 
     def apply(records: DataFrame, load: str) -> None:
-        warehouse.merge(gold.TABLE, gold.from_silver(silver.from_topic(records)), gold.combine, load)
+        warehouse.append(gold.TABLE, gold.from_silver(silver.from_topic(records)), load)
 
     return consume(topic, warehouse, "gold", batching, apply)
 

@@ -1,8 +1,12 @@
-"""Live views of the fleet, fed by the change topic. Each has a stream that keeps a table, and a reader."""
+"""Live views of the fleet, fed by the change topic. Each has a stream that keeps a table, and a reader.
+
+A reading is written as the table's row for just that reading. The table's fold then reduces a batch before it is
+stored, just as it reduces the stored batches.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,10 +14,9 @@ from beaconlake import schemas
 from beaconlake.analytics.dashboard import LIVE_SECONDS
 from beaconlake.functions import clock, quality
 from beaconlake.layers import gold, silver
-from beaconlake.operators import measures
 from beaconlake.sources.topics import CONTINUOUS, Batching, Topic
 from beaconlake.sources.warehouse import Table, Warehouse, cached
-from beaconlake.streaming.batches import accumulate, consume, start
+from beaconlake.streaming.batches import consume
 
 SERIES_SECONDS = 5 * clock.MINUTE
 ALERT_MIN_READINGS = 5
@@ -22,7 +25,6 @@ SILENT_AFTER_SECONDS = 72 * clock.HOUR
 _STEP_SECONDS = 30
 _STEPS_PER_WINDOW = LIVE_SECONDS // _STEP_SECONDS
 _WINDOWS_PER_BLOCK = 40
-_DEVICE_BUCKETS = 8
 
 _SERIES_COLUMNS = {
     "device_id": "string",
@@ -35,12 +37,45 @@ _SERIES_COLUMNS = {
 }
 _SERIES_SUMS = {"latitude_sum": "double", "longitude_sum": "double", "lag_sum": "decimal(28,0)", "lag_count": "bigint"}
 
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _fold_series(rows: DataFrame) -> DataFrame:
+    windows = rows.groupBy("device_id", "window_start", "period")
+    means = {f"avg_{name}": F.col(f"{name}_sum") / F.col("reading_count") for name in ("latitude", "longitude")}
+    summed = windows.agg(*_sums("reading_count", "delayed_readings", *_SERIES_SUMS))
+    return summed.withColumns(means | {"avg_lag_seconds": gold.mean_lag()})
+
+
+def _fold_hours(rows: DataFrame) -> DataFrame:
+    hours, count = rows.groupBy("device_id", "hour_start", "period"), F.col("reading_count")
+    summed = hours.agg(*_sums("reading_count", "delayed_readings"), F.max("max_lag_seconds").alias("max_lag_seconds"))
+    return summed.withColumn("is_alert", (count >= ALERT_MIN_READINGS) & (2 * F.col("delayed_readings") > count))
+
+
+def _fold_presence(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("device_id", "block", "period").agg(F.bit_or("windows").alias("windows"))
+
+
+def _fold_arrivals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("first_window").agg(*_sums("live_count"))
+
+
+def _fold_positions(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("last_seen", *schemas.TOPIC_POSITION, "latitude", "longitude")).alias("newest")
+    devices = rows.groupBy("device_id").agg(newest, *_sums("reading_count"))
+    return devices.select("device_id", "newest.*", "reading_count")
+
+
 SERIES = Table(
     "live",
     "device_series",
     _SERIES_COLUMNS | _SERIES_SUMS | {"period": "bigint"},
     partition_by="period",
     sort_by=("device_id", "window_start"),
+    fold=_fold_series,
 )
 
 DEVICE_HOURS = Table(
@@ -57,6 +92,7 @@ DEVICE_HOURS = Table(
     },
     partition_by="period",
     sort_by=("is_alert",),
+    fold=_fold_hours,
 )
 
 PRESENCE = Table(
@@ -64,15 +100,10 @@ PRESENCE = Table(
     "device_presence",
     {"device_id": "string", "block": "bigint", "windows": "bigint", "period": "bigint"},
     partition_by="period",
+    fold=_fold_presence,
 )
 
-ACTIVITY = Table(
-    "live",
-    "activity",
-    {"window_end": "timestamp_ntz", "live_count": "bigint", "active_devices": "bigint", "week": "date"},
-    partition_by="week",
-    sort_by=("window_end",),
-)
+ARRIVALS = Table("live", "arrivals", {"first_window": "bigint", "live_count": "bigint"}, fold=_fold_arrivals)
 
 LAST_POSITIONS = Table(
     "live",
@@ -83,15 +114,15 @@ LAST_POSITIONS = Table(
         "latitude": "double",
         "longitude": "double",
         "reading_count": "bigint",
-        "bucket": "int",
+        **schemas.TOPIC_POSITION,
     },
-    partition_by="bucket",
-    sort_by=("device_id",),
+    fold=_fold_positions,
 )
 
 
-def _delayed() -> measures.Measure:
-    return measures.count(F.col("data_quality_severity") == quality.DELAYED)
+def _counts() -> dict[str, Column]:
+    is_delayed = F.col("data_quality_severity") == quality.DELAYED
+    return {"reading_count": F.lit(1), "delayed_readings": is_delayed.cast("int")}
 
 
 def _ingested_readings(records: DataFrame) -> DataFrame:
@@ -103,21 +134,14 @@ def feed_series(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINU
 
     def apply(records: DataFrame, load: str) -> None:
         window_start = clock.floor_to(F.col("event_timestamp"), SERIES_SECONDS)
-        readings = silver.from_topic(records).withColumn("window_start", window_start)
-        totals = {
-            "reading_count": measures.count(),
-            "latitude_sum": measures.total(F.col("latitude")),
-            "longitude_sum": measures.total(F.col("longitude")),
-            **gold.lag_measures(),
-            "delayed_readings": _delayed(),
+        single = {
+            "window_start": window_start,
+            "period": warehouse.period(window_start),
+            "latitude_sum": F.col("latitude"),
+            "longitude_sum": F.col("longitude"),
+            **{name: measure.value for name, measure in gold.lag_measures().items()},
         }
-        means = {
-            "avg_latitude": F.col("latitude_sum") / F.col("reading_count"),
-            "avg_longitude": F.col("longitude_sum") / F.col("reading_count"),
-            "avg_lag_seconds": gold.mean_lag(),
-        }
-        placed = readings.withColumn("period", warehouse.period(F.col("window_start")))
-        accumulate(warehouse, SERIES, placed, ["device_id", "window_start", "period"], totals, load, **means)
+        warehouse.append(SERIES, _fold_series(silver.from_topic(records).withColumns(single | _counts())), load)
 
     return consume(topic, warehouse, "series", batching, apply)
 
@@ -132,20 +156,15 @@ def watch_delays(topic: Topic, warehouse: Warehouse, batching: Batching = CONTIN
 
     Hours without an alert are kept too, since a late reading may raise one, just as it may take one back.
     """
-    count = F.col("reading_count")
-    is_alert = (count >= ALERT_MIN_READINGS) & (2 * F.col("delayed_readings") > count)
 
     def apply(records: DataFrame, load: str) -> None:
-        hourly = _ingested_readings(records).withColumn("hour_start", clock.floor_to(F.col("ingested_at"), clock.HOUR))
-        totals = {
-            "reading_count": measures.count(),
-            "delayed_readings": _delayed(),
-            "max_lag_seconds": measures.greatest(F.col("ingestion_lag_seconds")),
+        hour_start = clock.floor_to(F.col("ingested_at"), clock.HOUR)
+        single = {
+            "hour_start": hour_start,
+            "period": warehouse.period(hour_start),
+            "max_lag_seconds": F.col("ingestion_lag_seconds"),
         }
-        placed = hourly.withColumn("period", warehouse.period(F.col("hour_start")))
-        accumulate(
-            warehouse, DEVICE_HOURS, placed, ["device_id", "hour_start", "period"], totals, load, is_alert=is_alert
-        )
+        warehouse.append(DEVICE_HOURS, _fold_hours(_ingested_readings(records).withColumns(single | _counts())), load)
 
     return consume(topic, warehouse, "delays", batching, apply)
 
@@ -166,20 +185,8 @@ def count_activity(topic: Topic, warehouse: Warehouse, batching: Batching = CONT
     def apply(records: DataFrame, load: str) -> None:
         first_window = F.floor(clock.epoch_seconds(F.col("ingested_at")) / _STEP_SECONDS) + 1
         with cached(_ingested_readings(records).select("device_id", first_window.alias("first_window"))) as arrivals:
-            sightings = _as_window_bits(arrivals, warehouse)
-            seen = {"windows": measures.any_bits(F.col("windows"))}
-            accumulate(warehouse, PRESENCE, sightings, ["device_id", "block", "period"], seen, load)
-            blocks = sightings.select("block", "period").distinct()
-            presence = warehouse.read_touched(PRESENCE, blocks).join(blocks, "block", "left_semi")
-            counts = _readings_per_window(arrivals).unionByName(_devices_per_window(presence), allowMissingColumns=True)
-            ended = counts.withColumn("window_end", clock.from_epoch_seconds(F.col("window") * _STEP_SECONDS))
-            placed = ended.withColumn("week", clock.week_start(F.col("window_end").cast("date"))).dropna(subset="week")
-            # Readings are new in this batch and add up; devices are counted afresh and can only grow.
-            totals = {
-                "live_count": measures.total(F.col("live_count")),
-                "active_devices": measures.greatest(F.col("active_devices")),
-            }
-            accumulate(warehouse, ACTIVITY, placed, ["window_end", "week"], totals, load)
+            warehouse.append(PRESENCE, _fold_presence(_as_window_bits(arrivals, warehouse)), load)
+            warehouse.append(ARRIVALS, _fold_arrivals(arrivals.withColumn("live_count", F.lit(1))), load)
 
     return consume(topic, warehouse, "activity", batching, apply)
 
@@ -198,8 +205,7 @@ def _as_window_bits(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _readings_per_window(arrivals: DataFrame) -> DataFrame:
     first = F.col("first_window")
-    per_step = arrivals.groupBy(first).agg(F.count("*").alias("live_count"))
-    return per_step.select(F.explode(F.sequence(first, first + _STEPS_PER_WINDOW - 1)).alias("window"), "live_count")
+    return arrivals.select(F.explode(F.sequence(first, first + _STEPS_PER_WINDOW - 1)).alias("window"), "live_count")
 
 
 def _devices_per_window(presence: DataFrame) -> DataFrame:
@@ -208,32 +214,31 @@ def _devices_per_window(presence: DataFrame) -> DataFrame:
     return bits.where(F.getbit("windows", "bit") == 1).groupBy(window).agg(F.count("*").alias("active_devices"))
 
 
-def live_activity(warehouse: Warehouse) -> DataFrame:
-    """Readings and distinct devices ingested in the five minutes before each ``window_end``."""
-    return warehouse.read(ACTIVITY).drop("week")
+def live_activity(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
+    """Readings and distinct devices ingested in the five minutes before each ``window_end``, from ``since`` on."""
+    presence, window_end = warehouse.read(PRESENCE), clock.from_epoch_seconds(F.col("window") * _STEP_SECONDS)
+    wanted = window_end.isNotNull()
+    if since is not None:
+        first_block_start = clock.floor_to(clock.at(since), _WINDOWS_PER_BLOCK * _STEP_SECONDS)
+        presence = presence.where(F.col("period") >= warehouse.period(first_block_start))
+        wanted = window_end >= clock.at(since)
+    readings = _readings_per_window(warehouse.read(ARRIVALS))
+    counts = readings.unionByName(_devices_per_window(presence), allowMissingColumns=True).where(wanted)
+    return counts.groupBy(window_end.alias("window_end")).agg(*_sums("live_count", "active_devices"))
 
 
 def track_positions(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
-    """Keep each device's newest position. The state is one row per device, so Spark's state store holds it."""
-    readings = silver.from_topic(topic.read_stream(warehouse.spark, batching))
-    newest = F.max(F.struct("event_timestamp", *schemas.TOPIC_POSITION, "latitude", "longitude"))
-    devices = readings.groupBy("device_id").agg(
-        newest["event_timestamp"].alias("last_seen"),
-        newest["latitude"].alias("latitude"),
-        newest["longitude"].alias("longitude"),
-        F.count("*").alias("reading_count"),
-        F.pmod(F.hash("device_id"), F.lit(_DEVICE_BUCKETS)).alias("bucket"),
-    )
+    """Keep each device's newest position. A batch writes one row for each device that it has heard from."""
 
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "device_id", "left_anti").unionByName(changed)
+    def apply(records: DataFrame, load: str) -> None:
+        single = {"last_seen": F.col("event_timestamp"), "reading_count": F.lit(1)}
+        warehouse.append(LAST_POSITIONS, _fold_positions(silver.from_topic(records).withColumns(single)), load)
 
-    # A retried batch is merged again and not skipped: Spark commits its state only once the rows are read.
-    writer = devices.writeStream.foreachBatch(lambda changed, _: warehouse.merge(LAST_POSITIONS, changed, upsert))
-    return start(writer.outputMode("update"), warehouse, "positions", batching)
+    return consume(topic, warehouse, "positions", batching, apply)
 
 
 def last_positions(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
     """Each device's last position, and whether it has been silent for more than 72 hours before ``now``."""
     silent_before = (clock.now() if now is None else clock.at(now)) - clock.seconds(SILENT_AFTER_SECONDS)
-    return warehouse.read(LAST_POSITIONS).drop("bucket").withColumn("is_silent", F.col("last_seen") < silent_before)
+    positions = warehouse.read(LAST_POSITIONS).drop(*schemas.TOPIC_POSITION)
+    return positions.withColumn("is_silent", F.col("last_seen") < silent_before)

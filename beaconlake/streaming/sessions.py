@@ -1,7 +1,7 @@
 """Spells of activity per device: messages belong together until a pause of more than five minutes.
 
-Sessions are stored cut at midnight. A late message then rewrites one day however long its session is, and a
-device-day never holds more than 288 rows however many messages the device sends.
+Sessions are stored cut at midnight. A day can then be folded by itself however long its sessions are, and a load
+never holds more than 288 rows of a device-day however many messages the device sends.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,11 @@ from beaconlake.streaming.batches import consume
 
 GAP_SECONDS = 5 * clock.MINUTE
 
+
+def _join_close(spans: DataFrame, keys: Sequence[str] = ("device_id", "event_date")) -> DataFrame:
+    return merge_spans(spans, keys, GAP_SECONDS, message_count=measures.total(F.col("message_count")))
+
+
 TABLE = Table(
     "live",
     "device_sessions",
@@ -32,19 +37,13 @@ TABLE = Table(
     },
     partition_by="event_date",
     sort_by=("device_id", "started_at"),
+    fold=_join_close,
 )
 
 
-def _join_close(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return merge_spans(spans, keys, GAP_SECONDS, message_count=measures.total(F.col("message_count")))
-
-
 def track(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
     """Add the raw topic's messages to the stored sessions; a late one may extend a session or join two."""
 
-    def extend(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        return _join_close(stored.unionByName(spans), ["device_id", "event_date"])
-
     def apply(records: DataFrame, load: str) -> None:
         # Messages in one slot as long as the gap are always in one session, so they can be aggregated first.
         time = F.col("event_timestamp")
@@ -54,7 +53,7 @@ def track(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -
         spans = slots.agg(
             F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count("*").alias("message_count")
         )
-        warehouse.merge(TABLE, spans.select(*TABLE.columns), extend, load)
+        warehouse.append(TABLE, _join_close(spans), load)
 
     return consume(topic, warehouse, "sessions", batching, apply)
 

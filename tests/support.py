@@ -1,12 +1,13 @@
 """Reading results, comparing them, and running the plans' statements in DuckDB."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake import settings
@@ -100,6 +101,18 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def forget_batch(root: str, batch: int) -> None:
+    """Leave the checkpoint as if the stream had died just before recording that a batch was done."""
+    markers = list(Path(root).glob(f"checkpoints/*/commits/*{batch}*"))
+    assert markers
+    for marker in markers:
+        marker.unlink()
+
+
 def metres_between(start: Sequence[float], end: Sequence[float]) -> float:
     """The great-circle distance between two pairs of latitude and longitude."""
     north, east = (math.sin(math.radians(end[axis] - start[axis]) / 2) ** 2 for axis in (0, 1))

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.analytics.dashboard import Selection
-from beaconlake.jobs import rebuild, replica
-from beaconlake.jobs.refresh import refresh_dashboard
+from beaconlake.jobs import rebuild, replica, serving
+from beaconlake.jobs.refresh import refresh_dashboard, stored_panels
 from beaconlake.layers import bronze, gold, silver
 from beaconlake.plans import change_capture, ingestion, inputs, layers
 from beaconlake.sources import tables
 from beaconlake.sources.warehouse import Warehouse
-from tests.support import ask, assert_matches_sql, assert_same_rows, data_files, physical_plan, tuples
+from tests.support import ask, assert_matches_sql, assert_same_rows, data_files, physical_plan, rows_in, tuples
 
 
 def test_a_run_names_its_tables_in_sql_and_can_be_repeated(spark, odd_tables, warehouse):
@@ -67,15 +67,17 @@ def test_every_declared_test_can_fail(spark, odd_tables, warehouse):
     assert len(rebuild.run_data_tests(warehouse).failed) == 8
 
 
-def test_a_batch_rewrites_only_its_days_and_counts_once(spark, odd_tables, warehouse):
+def test_a_batch_writes_only_its_device_days_and_counts_once(spark, odd_tables, warehouse):
     readings = inputs.readings(spark, odd_tables)
     is_late = (F.col("event_date") == date(2026, 3, 16)) & (F.col("topic_partition") == 1)
     rebuild.add_batch(warehouse, readings.where(~is_late), "first")
     before = data_files(warehouse.path(gold.TABLE))
-    for _ in range(2):
-        rebuild.add_batch(warehouse, readings.where(is_late), "late")
+    rebuild.add_batch(warehouse, readings.where(is_late), "late")
+    after = data_files(warehouse.path(gold.TABLE))
+    assert before < after and {file.parent.name for file in after - before} == {"event_date=2026-03-16"}
+    assert rows_in(after - before) == readings.where(is_late).select(*gold.KEYS).distinct().count()
 
-    assert {file.parent.name for file in before - data_files(warehouse.path(gold.TABLE))} == {"event_date=2026-03-16"}
+    rebuild.add_batch(warehouse, readings.where(is_late), "late")
     assert_matches_sql(warehouse.read(silver.TABLE), "silver_build", odd_tables)
     assert_matches_sql(warehouse.read(gold.TABLE), "gold_build", odd_tables)
 
@@ -95,13 +97,6 @@ def test_merging_the_same_changes_again_leaves_the_replica_as_it_is(spark, odd_t
     assert_matches_sql(replica.live_rows(warehouse), "cdc_merge_into_table", odd_tables)
 
 
-def test_replica_blocks_are_contiguous_and_few_for_any_ids(spark):
-    scattered = spark.range(200_000).select(replica.id_block(F.xxhash64("id")))
-    assert scattered.distinct().count() < 7_000
-    newest_percent = spark.range(99 * 10**10, 10**12, 10**6).select(replica.id_block(F.col("id")))
-    assert newest_percent.distinct().count() < 12
-
-
 def test_rejects_are_stored_with_their_text(spark, odd_tables, warehouse):
     layers.silver_rejects(spark, odd_tables, warehouse.root)
     expected = ask(
@@ -113,14 +108,35 @@ def test_rejects_are_stored_with_their_text(spark, odd_tables, warehouse):
 def test_a_refresh_stores_every_panel_and_the_next_replaces_them(spark, odd_tables, warehouse):
     built = inputs.built_warehouse(spark, odd_tables, warehouse.root)
     now = datetime(2026, 3, 30, 18)
-    for panel, *_ in tuples(refresh_dashboard(built, now=now)):
-        assert_matches_sql(spark.read.parquet(f"{built.root}/dashboard/{panel}"), panel, odd_tables)
+    report, panels = refresh_dashboard(built, now=now), stored_panels(built)
+    for panel, *_ in tuples(report):
+        assert_matches_sql(panels[panel], panel, odd_tables)
 
     report = {panel: counts for panel, *counts in tuples(refresh_dashboard(built, Selection([]), now + timedelta(1)))}
     assert report["kpi_row"] == report["live_count"] == [1, 0]
     assert report["latest_events"] == report["quality_breakdown"] == [0, 0]
 
 
+def test_a_refresh_that_fails_leaves_all_the_earlier_panels(spark, small_tables, warehouse, monkeypatch):
+    built = inputs.built_warehouse(spark, small_tables, warehouse.root)
+    refresh_dashboard(built)
+    failing = serving.Panel(lambda request: request.days.select(F.raise_error("lost").cast("int").alias("n")))
+    monkeypatch.setitem(serving.PANELS, "latest_events", failing)
+    with pytest.raises(Exception, match="lost"):
+        refresh_dashboard(built, Selection([]))
+    assert_matches_sql(stored_panels(built)["kpi_row"], "kpi_row", small_tables)
+
+
+def test_panels_and_exports_are_served_from_the_stored_tables(spark, small_tables, warehouse):
+    built = inputs.built_warehouse(spark, small_tables, warehouse.root)
+    stored = [built.folders(table) for table in (silver.TABLE, gold.TABLE)]
+    for name in ("device_summary", "live_count", "export_gold_csv"):
+        assert_matches_sql(serving.serve(built, name, now=datetime(2026, 3, 30, 18)), name, small_tables)
+    one_day = serving.serve(built, "kpi_row", Selection(start=date(2026, 3, 5)))
+    assert "PartitionFilters: [isnotnull(event_date" in physical_plan(one_day)
+    assert [built.folders(table) for table in (silver.TABLE, gold.TABLE)] == stored
+
+
 def test_a_selection_prunes_the_stored_tables(spark, small_tables, warehouse):
     built = inputs.built_warehouse(spark, small_tables, warehouse.root)
     for table in (silver.TABLE, gold.TABLE):

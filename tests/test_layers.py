@@ -3,8 +3,11 @@
 import json
 import random
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
-from beaconlake.layers import bronze, envelopes, gold, silver
+from pyspark.sql import functions as F
+
+from beaconlake.layers import bronze, envelopes, gold, silver, usual_layout
 from beaconlake.plans import ingestion, inputs
 from beaconlake.sources import tables
 from tests import made_up
@@ -69,8 +72,13 @@ def test_the_pattern_and_the_parser_agree_on_damaged_envelopes(spark, tmp_path):
     values = row(12, "unit", -47.25, 0.5, NOON)
     update = envelope("u", values | {"id": 11}, values | {"firmware": "1.2"}, NOON)
     originals = [compact(update), compact({"payload": update}), compact(envelope("d", values, None, NOON))]
+    source = {"version": "2.7", "ts_ms": 5, "snapshot": "false", "sequence": '["1","2"]', "table": "t", "xmin": None}
+    originals.append(compact({"payload": update | {"source": source, "ts_us": 7, "transaction": None}}))
+    is_usual = (usual_layout.matched(usual_layout.capture(F.lit(text))) for text in originals)
+    assert all(spark.range(1).select(*is_usual).first())
     damaged = [text.replace("firmware", name) for text in originals for name in ("id", "latitude", "\\u0069d", "op")]
-    for _ in range(6_000):
+    damaged += [text.replace('},"op"', ',"table":"again"},"op"') for text in originals]
+    for _ in range(8_000):
         text = draw.choice(originals)
         at = draw.randrange(len(text) + 1)
         damaged.append(
@@ -109,6 +117,14 @@ def test_bronze_keeps_the_whole_json_value(spark, odd_tables):
         assert json.loads(kept["record_content"]) == json.loads(sent[kept["topic_partition"], kept["topic_offset"]])
 
 
+def test_bronze_keeps_what_a_variant_would_alter(spark, tmp_path):
+    values = ["1e999", "-1E-999", "1234567890" * 5, " 0." + "123" * 20, "[0,1.0000000000000000001e0]", '"\\ud800"', "9" * 37]
+    texts = [f'{{"n":{number},"latitude":{value}}}' for number, value in enumerate(values)]
+    kept = [each["record_content"] for each in records(ingestion.bronze_ingest(spark, topic_of(tmp_path, texts)))]
+    stored, sent = ([json.loads(text, parse_float=Decimal) for text in side] for side in (kept, texts))
+    assert sorted(stored, key=lambda value: value["n"]) == sent
+
+
 def test_forwarded_json_has_exactly_the_four_members(spark, odd_tables):
     for each in records(ingestion.forward_messages(spark, odd_tables)):
         members = {"deviceId": "device_id", "latitude": "latitude", "longitude": "longitude", "timestamp": "sent_at"}

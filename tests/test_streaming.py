@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -13,10 +14,10 @@ from beaconlake.sources.files import StorePath
 from beaconlake.sources.topics import DRAIN, Batching, FolderTopic
 from beaconlake.streaming import hops, monitors
 from tests import made_up
-from tests.support import assert_matches_sql, records, tuples
+from tests.support import assert_matches_sql, assert_same_rows, forget_batch, records, tuples
 
 PLANS = catalogue.plans()
-HOPS = ["forward_messages", "land_messages", "archive_raw_topic", "bronze_ingest", "messages_to_gold"]
+HOPS = ["forward_messages", "land_messages", "ingestion_run", "archive_raw_topic", "bronze_ingest", "messages_to_gold"]
 STREAMS = HOPS + [name for name in PLANS if name.startswith("stream_")]
 
 
@@ -42,14 +43,6 @@ def feed(tmp_path) -> Feed:
     return Feed(tmp_path / "inputs")
 
 
-def forget_batch(root: str, batch: int) -> None:
-    """Leave the checkpoint as if the stream had died just before recording that a batch was done."""
-    markers = list(Path(root).glob(f"checkpoints/*/commits/*{batch}*"))
-    assert markers
-    for marker in markers:
-        marker.unlink()
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_resumes_and_retries_without_losing_or_doubling(spark, feed, warehouse, name):
     for half in (0, 1):
@@ -59,22 +52,25 @@ def test_resumes_and_retries_without_losing_or_doubling(spark, feed, warehouse,
     assert_matches_sql(PLANS[name](spark, feed.data_dir, warehouse.root), name, feed.data_dir)
 
 
-@pytest.mark.parametrize("markers_written", range(4))
-def test_survives_dying_between_any_two_steps_of_a_batch(spark, feed, warehouse, monkeypatch, markers_written):
+@pytest.mark.parametrize("publishes", [False, True])
+@pytest.mark.parametrize("tables_done", range(2))
+def test_survives_dying_between_any_two_steps_of_a_batch(spark, feed, warehouse, monkeypatch, tables_done, publishes):
     plan = PLANS["stream_live_activity"]
     feed.deliver(0)
     plan(spark, feed.data_dir, warehouse.root)
     feed.deliver(1)
 
-    touch, written = StorePath.touch, []
+    move, published = StorePath.move_to, []
 
-    def failing_touch(path: StorePath) -> None:
-        if len(written) == markers_written:
+    def failing_move(draft: StorePath, version: StorePath) -> None:
+        is_fatal = len(published) == tables_done
+        if publishes or not is_fatal:
+            published.append(move(draft, version))
+        if is_fatal:
             raise OSError("the store is unreachable")
-        written.append(touch(path))
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="unreachable"):
-        patched.setattr(StorePath, "touch", failing_touch)
+        patched.setattr(StorePath, "move_to", failing_move)
         plan(spark, feed.data_dir, warehouse.root)
     assert_matches_sql(plan(spark, feed.data_dir, warehouse.root), "stream_live_activity", feed.data_dir)
 
@@ -96,6 +92,9 @@ def test_short_periods_give_the_same_result_but_cannot_be_changed(feed, warehous
         feed.deliver(half)
         monitors.count_activity(inputs.change_stream(feed.data_dir), fine, DRAIN).awaitTermination()
     assert_matches_sql(monitors.live_activity(fine), "stream_live_activity", feed.data_dir)
+    since = datetime(2026, 3, 22, 0, 1)
+    recent = [window for window in tuples(monitors.live_activity(fine)) if window[0] >= since]
+    assert_same_rows(tuples(monitors.live_activity(fine, since)), recent)
     with pytest.raises(ValueError, match="periods of 7000 seconds"):
         monitors.count_activity(inputs.change_stream(feed.data_dir), warehouse, DRAIN)
 
@@ -129,13 +128,21 @@ def test_bronze_quarantines_unreadable_records_but_not_tombstones(odd_tables, wa
 
 def test_the_archive_can_be_replayed_as_a_topic(odd_tables, warehouse):
     hops.archive(inputs.raw_stream(odd_tables), warehouse, DRAIN).awaitTermination()
-    days = {f"archive_date={day}" for (day,) in tuples(warehouse.read(hops.ARCHIVE).select("archive_date"))}
-    assert {folder.name for folder in Path(warehouse.path(hops.ARCHIVE)).glob("archive_date=*")} == days
+    days = {f"archive_date={day}" for (day,) in tuples(hops.archived(warehouse).select("archive_date"))}
+    assert {folder.name for folder in Path(hops.archive_folder(warehouse)).glob("archive_date=*")} == days
 
-    hops.land(FolderTopic(warehouse.path(hops.ARCHIVE)), warehouse, DRAIN).awaitTermination()
+    hops.land(FolderTopic(hops.archive_folder(warehouse)), warehouse, DRAIN).awaitTermination()
     assert_matches_sql(warehouse.read(messages.LANDED), "land_messages", odd_tables)
 
 
+def test_a_folder_is_read_in_batches_of_about_the_most_records(feed, warehouse):
+    for half in (0, 1):
+        feed.deliver(half)
+    stream = hops.archive(inputs.raw_stream(feed.data_dir), warehouse, Batching(max_records=100, drain=True))
+    stream.awaitTermination()
+    assert sum(progress.numInputRows > 0 for progress in stream.recentProgress) == 2
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, odd_tables, warehouse):
     stream = hops.refresh_gold(inputs.change_stream(odd_tables).in_batches(spark, 3), warehouse, DRAIN)
     stream.awaitTermination()
