@@ -9,18 +9,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.analytics.dashboard import Selection
-from beaconlake.jobs import rebuild
+from beaconlake.jobs import compaction, imports, intake, rebuild, serving
 from beaconlake.jobs.refresh import refresh_dashboard
+from beaconlake.layers import gold
 from beaconlake.plans import catalogue
 from beaconlake.session import build_session
-from beaconlake.sources.topics import Batching, FolderTopic, KafkaTopic
+from beaconlake.sources.database import DatabaseTable
+from beaconlake.sources.topics import Batching, FolderTopic, KafkaTopic, Topic
 from beaconlake.sources.warehouse import Warehouse
-from beaconlake.streaming import delivery, hops, monitors, sessions
+from beaconlake.streaming import buffer, delivery, hops, monitors, sessions
+from beaconlake.streaming.buffer import FlushLimits
 
 _STREAMS = {
     "land": hops.land,
     "archive": hops.archive,
     "bronze": hops.ingest_bronze,
+    "buffer": buffer.buffer_bronze,
     "silver": hops.append_silver,
     "gold": hops.refresh_gold,
     "replica": hops.replicate,
@@ -51,7 +55,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="beaconlake", description="Device telemetry jobs and reports on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="beaconlake",
+        description="Device telemetry jobs and reports on Spark.",
+        epilog="@FILE stands for the arguments in that file, one per line. Use it to keep credentials out of sight.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
     commands = parser.add_subparsers(required=True)
@@ -62,18 +71,23 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
+    ingest = on_warehouse("ingest", _ingest)
+    ingest.add_argument("waiting", help="the folder in which device messages arrive, as Parquet files")
+    ingest.add_argument("--only", choices=intake.BOTH_HOPS, help="run just this hop")
+    _add_stream_options(ingest)
     follow = on_warehouse("follow", _follow)
     follow.add_argument("stream", choices=_STREAMS)
-    follow.add_argument("topic", help="a folder of Parquet records or, with --servers, the name of a Kafka topic")
-    follow.add_argument("--servers", help="Kafka bootstrap servers")
-    follow.add_argument("--min-records", type=int, default=Batching.min_records)
-    follow.add_argument("--flush-seconds", type=int, default=Batching.flush_seconds)
-    follow.add_argument("--period-seconds", type=int, default=Warehouse.period_seconds, help="span of a partition")
-    follow.add_argument("--drain", action="store_true", help="stop once the waiting records are done")
+    _add_stream_options(follow)
     on_warehouse("rebuild", _rebuild)
-    refresh = on_warehouse("refresh", _refresh)
-    refresh.add_argument("--now", type=datetime.fromisoformat)
-    _add_selection(refresh)
+    on_warehouse("compact", _compact).add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
+    serve = on_warehouse("serve", _serve)
+    serve.add_argument("name", choices=serving.PANELS | serving.EXPORTS)
+    for viewing in (serve, on_warehouse("refresh", _refresh)):
+        viewing.add_argument("--now", type=datetime.fromisoformat, help="by default the clock")
+        _add_selection(viewing)
+    downloads = on_warehouse("import", _import)
+    downloads.add_argument("folder", help="the folder of CSV downloads")
+    downloads.add_argument("--load", default="all", help="a name under which loading again replaces these lines")
     on_warehouse("sql", _sql).add_argument("statement")
 
     plans = commands.add_parser("run", help="Run a plan over a folder of input tables.")
@@ -83,6 +97,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    settings = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    parser.add_argument("topic", help="a folder of Parquet records or, with --servers, the name of a Kafka topic")
+    parser.add_argument("--servers", help="Kafka bootstrap servers")
+    parser.add_argument("--kafka-option", **settings, help="such as kafka.security.protocol=SSL")
+    parser.add_argument("--database", help="the JDBC URL of a database in which messages also land")
+    parser.add_argument("--database-table", default="iot_events")
+    parser.add_argument("--database-option", **settings, help="such as user=loader")
+    _add_limits(parser)
+    parser.add_argument("--max-records", type=int, help="the most records in one batch")
+    parser.add_argument("--max-bytes", type=int, default=Batching.max_bytes, help="the most bytes in a folder's batch")
+    parser.add_argument("--period-seconds", type=int, default=Warehouse.period_seconds, help="span of a partition")
+    parser.add_argument("--drain", action="store_true", help="stop once the waiting records are done")
+
+
+def _add_limits(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--flush-records", "--min-records", type=int, default=FlushLimits.records)
+    parser.add_argument("--flush-bytes", type=int, default=FlushLimits.size_bytes)
+    parser.add_argument("--flush-seconds", type=int, default=FlushLimits.seconds)
+
+
 def _add_selection(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--devices", nargs="*", help="by default all")
     parser.add_argument("--start", type=date.fromisoformat)
@@ -93,34 +133,68 @@ def _add_plan(parser: argparse.ArgumentParser, plan: catalogue.Plan) -> None:
     parser.add_argument("data_dir")
     parser.set_defaults(command=_run, plan=plan)
     for name, parameter in inspect.signature(plan).parameters.items():
+        flag = f"--{name.replace('_', '-')}"
         if name == "selection":
             _add_selection(parser)
+        elif name == "limits":
+            _add_limits(parser)
         elif name == "root":
-            parser.add_argument("--root", help="keep the tables in this warehouse")
+            parser.add_argument(flag, help="keep the tables in this warehouse")
         elif name == "strict":
-            parser.add_argument("--strict", action="store_true", help="fail if a data test does")
+            parser.add_argument(flag, action="store_true", help="fail if a data test does")
+        elif name == "now":
+            parser.add_argument(flag, type=datetime.fromisoformat, help="by default the clock")
         elif isinstance(parameter.default, datetime):
-            parser.add_argument(f"--{name.replace('_', '-')}", type=datetime.fromisoformat, default=parameter.default)
+            parser.add_argument(flag, type=datetime.fromisoformat, default=parameter.default)
+        elif parameter.annotation is int:
+            parser.add_argument(flag, type=int, default=parameter.default)
 
 
 def _selection(options: argparse.Namespace) -> Selection:
     return Selection(options.devices, options.start, options.end)
 
 
+def _limits(options: argparse.Namespace) -> FlushLimits:
+    return FlushLimits(options.flush_records, options.flush_bytes, options.flush_seconds)
+
+
+def _batching(options: argparse.Namespace) -> Batching:
+    return Batching(options.flush_records, options.flush_seconds, options.max_records, options.max_bytes, options.drain)
+
+
+def _topic(options: argparse.Namespace) -> Topic:
+    if options.servers:
+        return KafkaTopic(options.servers, options.topic, dict(options.kafka_option))
+    return FolderTopic(options.topic)
+
+
+def _database(options: argparse.Namespace) -> DatabaseTable | None:
+    return options.database and DatabaseTable(options.database, options.database_table, dict(options.database_option))
+
+
+def _composed(function: Callable, options: argparse.Namespace) -> dict[str, object]:
+    """Those of a function's arguments that are put together from several options."""
+    makers = {"selection": _selection, "limits": _limits, "database": _database}
+    return {name: make(options) for name, make in makers.items() if name in inspect.signature(function).parameters}
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     parameters = inspect.signature(options.plan).parameters
-    arguments = {name: value for name, value in vars(options).items() if name in parameters}
-    if "selection" in parameters:
-        arguments["selection"] = _selection(options)
-    return options.plan(spark, **arguments)
+    plain = {name: value for name, value in vars(options).items() if name in parameters}
+    return options.plan(spark, **plain, **_composed(options.plan, options))
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Forward device messages to the raw topic and land them from there, resuming where each hop last stopped."""
+    warehouse = Warehouse(spark, options.root, period_seconds=options.period_seconds)
+    steps = [options.only] if options.only else intake.BOTH_HOPS
+    intake.run(warehouse, options.waiting, _topic(options), _database(options), steps, _batching(options))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a stream from a topic into the warehouse, resuming where it last stopped."""
-    topic = KafkaTopic(options.servers, options.topic) if options.servers else FolderTopic(options.topic)
-    batching = Batching(options.min_records, options.flush_seconds, drain=options.drain)
-    warehouse = Warehouse(spark, options.root, period_seconds=options.period_seconds)
-    _STREAMS[options.stream](topic, warehouse, batching).awaitTermination()
+    stream, warehouse = _STREAMS[options.stream], Warehouse(spark, options.root, period_seconds=options.period_seconds)
+    stream(_topic(options), warehouse, _batching(options), **_composed(stream, options)).awaitTermination()
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -130,11 +204,28 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return verdict.report
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge Bronze's small files and fold Gold's deltas. Stop the streams that write them first."""
+    warehouse = Warehouse.at(spark, options.root)
+    warehouse.settle(gold.TABLE)
+    return compaction.compact_bronze(warehouse, options.target_bytes)
+
+
+def _serve(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Serve one dashboard panel or CSV export from the stored Silver and Gold."""
+    return serving.serve(Warehouse.at(spark, options.root), options.name, _selection(options), options.now)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store every dashboard panel from the stored Silver and Gold."""
     return refresh_dashboard(Warehouse.at(spark, options.root), _selection(options), options.now)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a folder of CSV downloads, and report what became of each file."""
+    return imports.import_folder(Warehouse.at(spark, options.root), options.folder, options.load)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Query the stored Bronze, Silver and Gold by name."""
     rebuild.register_layers(Warehouse.at(spark, options.root))

@@ -1,4 +1,5 @@
 import re
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from beaconlake.cli import main
 from beaconlake.plans import catalogue
 from beaconlake.sources import tables
+from tests import made_up
 from tests.support import ask, records
 
 
@@ -30,6 +32,14 @@ def test_a_plan_takes_its_options_and_writes_its_result(spark, odd_tables, tmp_p
     assert records(spark.read.parquet(output)) == [{"live_count": expected}]
 
 
+def test_the_live_count_goes_by_the_clock(spark, tmp_path):
+    now, output = datetime.now(timezone.utc).replace(tzinfo=None), str(tmp_path / "result")
+    rows = [made_up.row(1, "a", 1.0, 1.0, now - timedelta(minutes=age)) for age in (1, 20)]
+    topic = made_up.as_topic([(now, made_up.compact(made_up.envelope("c", None, each, now))) for each in rows])
+    assert main(["--output", output, "run", "live_count", made_up.write_tables(tmp_path, cdc_topic=topic)], spark) == 0
+    assert records(spark.read.parquet(output)) == [{"live_count": 1}]
+
+
 def test_from_the_topic_to_sql_with_a_failed_test_in_the_exit_status(spark, odd_tables, tmp_path, capsys):
     root = str(tmp_path / "warehouse")
     assert main(["follow", root, "bronze", tables.location(odd_tables, "cdc_topic"), "--drain"], spark) == 0

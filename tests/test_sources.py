@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from beaconlake import schemas
+from beaconlake.cli import main
 from beaconlake.layers import messages
 from beaconlake.plans import inputs
-from beaconlake.sources import scratch
+from beaconlake.sources import scratch, tables
 from beaconlake.sources.database import DatabaseTable
 from beaconlake.sources.topics import CONTINUOUS, DRAIN, KafkaTopic, from_kafka_columns
 from beaconlake.streaming import hops
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 
 def test_kafka_is_read_at_a_hundred_records_or_ten_seconds():
@@ -57,6 +58,27 @@ def test_landing_in_a_database_completes_a_half_written_batch(spark, small_table
     assert_same_rows(tuples(database.read(spark)), tuples(landed.select(*schemas.OPERATIONAL_ROW)))
 
 
+def test_the_command_line_carries_messages_to_a_database(spark, small_tables, tmp_path, database_rows):
+    url, waiting = "jdbc:postgresql://db.example/fleet", tables.location(small_tables, "device_messages")
+    target = tmp_path / "target.txt"
+    target.write_text(f"--database={url}\n--database-table=events\n--database-option=password=made=up")
+    for _ in range(2):
+        assert main(["ingest", f"{tmp_path}/lake", waiting, f"{tmp_path}/topic", "--drain", f"@{target}"], spark) == 0
+    assert_matches_sql(DatabaseTable(url, "events").read(spark), "ingestion_run", small_tables)
+
+
+def test_the_command_line_passes_on_kafka_options_and_limits(spark, tmp_path, monkeypatch):
+    def refuse(topic, _spark, batching):
+        raise ConnectionError(topic.read_options(batching))
+
+    monkeypatch.setattr(KafkaTopic, "read_stream", refuse)
+    options = ["--servers=broker.example:9092", "--kafka-option=kafka.security.protocol=SSL", "--max-records=500"]
+    with pytest.raises(ConnectionError) as refusal:
+        main(["follow", str(tmp_path), "buffer", "changes", *options, "--flush-records=7"], spark)
+    wanted = {"kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "500", "minOffsetsPerTrigger": "7"}
+    assert refusal.value.args[0].items() >= wanted.items()
+
+
 def cluster_session(conf: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)

@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 
 from beaconlake.analytics.dashboard import Selection
+from beaconlake.cli import main
 from beaconlake.jobs import exports, imports
 from beaconlake.plans import spreadsheets
 from beaconlake.sources import csv_files, tables
+from tests import made_up
 from tests.support import ask, assert_same_rows, configured, records, tuples
 
 TEN = datetime(2026, 2, 1, 10)
@@ -89,6 +91,28 @@ def test_the_newest_gold_line_wins_in_any_order_of_loading(spark, odd_tables, wa
     ]
 
 
+def test_a_folder_of_mixed_downloads_is_loaded_once_and_reported(spark, tmp_path, warehouse):
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    for file in [*made_up.export_files(), {"file_name": "10 é (1).txt", "file_text": "\ufeff"}]:
+        (folder / file["file_name"]).write_bytes((file["file_text"] or "").encode())
+    assert main(["import", warehouse.root, str(folder)], spark) == 0
+    assert sorted(tuples(imports.import_folder(warehouse, str(folder)))) == [
+        ("01-events.csv", "event", 4, 6, 2, 8),
+        ("02-events.csv", "event", 4, 6, 2, 8),
+        ("03-summary.csv", "summary", 2, 1, 1, 5),
+        ("04-gold.csv", "gold", 3, 0, 2, None),
+        ("05-gold.csv", "gold", 2, 1, 1, 4),
+        ("06-other.csv", "unknown", 0, 0, 0, None),
+        ("07-header.csv", "event", 0, 0, 0, None),
+        ("08-empty.csv", "empty", 0, 0, 0, None),
+        ("09-null.csv", "empty", 0, 0, 0, None),
+        ("10 é (1).txt", "empty", 0, 0, 0, None),
+    ]
+    stored = (imports.EVENT_LINES, imports.SUMMARY_LINES, imports.GOLD_HISTORY, imports.QUARANTINE)
+    assert [warehouse.read(table).count() for table in stored] == [8, 2, 3, 14]
+
+
 def read_with_python(data_dir: str, layout: csv_files.Layout) -> list[tuple]:
     types = {"string": str, "bigint": int, "double": float, "date": date.fromisoformat}
     readers = [types.get(kind, datetime.fromisoformat) for kind in layout.columns.values()]
