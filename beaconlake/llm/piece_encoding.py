@@ -12,7 +12,7 @@ dictionary-coded blocks of documents:
 
 import pickle
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -32,11 +32,23 @@ from beaconlake.llm.piece_model import PieceModel
 # a bucket holds no more chunks than a partition does; with no more than this, a block's requests stay large.
 _TABLE_PARTITIONS = 1024
 
+_OUTPUT_TYPES = {"ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
+
 
 def encode(
-    documents: DataFrame, model: PieceModel, *, add_begin: bool = True, add_end: bool = True, block_bytes: int = 8 << 20
+    documents: DataFrame,
+    model: PieceModel,
+    outputs: Sequence[str] = ("ids",),
+    *,
+    add_begin: bool = True,
+    add_end: bool = True,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """For each document: ``doc_id`` and ``ids``, exactly as the library encodes its whole text without sampling.
+    """Encode each whole text exactly as the library does without sampling. Returns ``doc_id`` and the ``outputs``:
+
+    - ``ids``, a list;
+    - ``packed_ids``, the same as little-endian unsigned 32-bit numbers, the form in which token files hold them;
+    - ``decoded``, what ``decode`` gives for them, but without a second Python worker in every task.
 
     A null text is empty. Repeated rows and rows without an id are all returned. Further columns are ignored, and an
     empty table gives an empty one. ``documents`` is read twice and must give the same partitions both times; the job
@@ -60,25 +72,31 @@ def encode(
         return _answer(requests, model)
 
     def assemble(layout: pa.Table, answers: pa.Table) -> pa.Table:
-        return _assemble(layout, answers, model.id_type, [model.begin_id] * add_begin, [model.end_id] * add_end)
+        ids = _assemble(layout, answers, model.id_type, [model.begin_id] * add_begin, [model.end_id] * add_end)
+        forms = {"ids": lambda: ids, "packed_ids": lambda: _packed(ids), "decoded": lambda: _decoded(ids, model)}
+        return pa.table({"doc_id": layout["doc_ids"][0].values} | {name: forms[name]() for name in outputs})
 
     layouts = texts.mapInArrow(lay_out, f"block string, doc_ids array<{id_type}>, layout binary")
     requests = texts.mapInArrow(ask, "block string, bucket long, chunks binary")
     answers = requests.groupBy("bucket").applyInArrow(answer, "block string, bucket long, ids binary")
     by_block = layouts.groupBy("block").cogroup(answers.groupBy("block"))
-    return by_block.applyInArrow(assemble, f"doc_id {id_type}, ids array<int>")
+    columns = [f"doc_id {id_type}", *(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)]
+    return by_block.applyInArrow(assemble, ", ".join(columns))
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
     """The text that the library decodes from a list of ids; null for a null list."""
+    return F.arrow_udf(lambda lists: _decoded(lists, model), "string")(ids)
+
+
+def _decoded(lists: pa.ListArray, model: PieceModel) -> pa.StringArray:
+    processor = model.processor()
+    texts = (processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists)
+    return pa.array(texts, pa.string(), size=len(lists))
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = model.processor()
-        for lists in batches:
-            texts = (processor.decode(one.values.to_numpy().tolist()) if one.is_valid else None for one in lists)
-            yield pa.array(texts, pa.string(), size=len(lists))
 
-    return F.arrow_udf(apply, "string")(ids)
+def _packed(lists: pa.ListArray) -> pa.BinaryArray:
+    return pa.array((ids.values.to_numpy().astype("<u4").tobytes() for ids in lists), pa.binary(), size=len(lists))
 
 
 @dataclass(frozen=True)
@@ -137,8 +155,8 @@ def _answer(requests: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[p
         yield batch.select(["block", "bucket"]).append_column("ids", pa.array(packets, pa.binary()))
 
 
-def _assemble(layout: pa.Table, answers: pa.Table, id_type: np.dtype, begin: list[int], end: list[int]) -> pa.Table:
-    """Give each position of one block the ids of its chunk."""
+def _assemble(layout: pa.Table, answers: pa.Table, id_type: np.dtype, begin: list[int], end: list[int]) -> pa.ListArray:
+    """The ids of each document of one block, in which every position takes those of its chunk."""
     counts, planes = _unpack(layout["layout"][0]) if len(layout) else (None, None)
     if counts is None or (counts.any() and not len(answers)):
         raise RuntimeError("The documents differed between two reads. Store them before encoding them.")
@@ -153,8 +171,7 @@ def _assemble(layout: pa.Table, answers: pa.Table, id_type: np.dtype, begin: lis
     offsets = arrays.bounds([len(entry) for entry in entries]) // id_type.itemsize
     dictionary = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(entries), id_type).astype(np.int32))
     positions = dictionary.take(codes)
-    ids = pa.ListArray.from_arrays(positions.offsets.take(arrays.bounds(counts + 2)), positions.values)
-    return pa.table({"doc_id": layout["doc_ids"][0].values, "ids": ids})
+    return pa.ListArray.from_arrays(positions.offsets.take(arrays.bounds(counts + 2)), positions.values)
 
 
 def _pack(value: object) -> bytes:

@@ -1,9 +1,7 @@
 """Each corpus operator with production parameters, over a whole table of a data folder."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,18 +114,12 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        digests = (hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists)
-        return pa.array(digests, pa.string(), size=len(lists))
-
-    model = piece_model(tokenizer_dir)
-    return piece_encoding.encode(spread(table(spark, data_dir, "documents")), model).select(
+    documents = spread(table(spark, data_dir, "documents"))
+    return piece_encoding.encode(documents, piece_model(tokenizer_dir), ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(piece_encoding.decode("ids", model), 256).alias("decoded_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -29,13 +29,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of each row, with a digest of the text that they decode to."""
-    model = queries.piece_model()
-    return piece_encoding.encode(queries.spread(docs), model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(piece_encoding.decode("ids", model), 256).alias("decoded_sha256"),
-    )
+    encoded = piece_encoding.encode(queries.spread(docs), queries.piece_model(), ["ids", "decoded"])
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
