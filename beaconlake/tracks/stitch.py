@@ -20,7 +20,7 @@ from beaconlake.layers.fixes import (
     leg_seconds,
     legs,
 )
-from beaconlake.operators import proximity
+from beaconlake.operators import measures, proximity
 from beaconlake.operators.components import COMPONENT, with_component
 from beaconlake.operators.joins import Lookup, with_group_totals
 from beaconlake.sources.scratch import materialize
@@ -67,16 +67,18 @@ def stitch(fixes: DataFrame, max_beats: int = MAX_BEATS) -> DataFrame:
 def _id_kinds(fixes: DataFrame) -> DataFrame:
     off_beat = F.abs(leg_seconds() - BEAT_SECONDS) > BEAT_TOLERANCE_SECONDS
     time, is_split = F.col("event_timestamp"), F.col("jumps") >= _JUMPS_PER_SPELL
-    spells = legs(fixes).rows.groupBy("device_id", F.floor(clock.epoch_seconds(time) / _SPELL_SECONDS)).agg(
-        F.count_if(off_beat & is_impossible(leg_metres(), leg_seconds())).alias("jumps"),
-        F.count("*").alias("fixes"),
-        *(F.min(time).alias("since"), F.max(time).alias("until"), F.min("id").alias("id")),
-    )
-    days = spells.groupBy("device_id", F.col("since").cast("date")).agg(
-        F.sum(F.when(is_split, F.col("fixes"))).alias("split_fixes"),
-        F.sum("fixes").alias("fixes"),
-        *(F.min("since").alias("since"), F.max("until").alias("until"), F.min("id").alias("id")),
-    )
+    extent = {
+        "fixes": measures.count(),
+        "since": measures.least(time),
+        "until": measures.greatest(time),
+        "id": measures.least(F.col("id")),
+    }
+    jumps = measures.count(off_beat & is_impossible(leg_metres(), leg_seconds()))
+    timed = legs(fixes).rows.withColumns({"day": time.cast("date"), "spell": clock.floor_to(time, _SPELL_SECONDS)})
+    spells = measures.summarize(timed, ["device_id", "day", "spell"], extent | {"jumps": jumps})
+    split = measures.total(F.when(is_split, F.col("fixes")))
+    judged = spells.withColumn("split_fixes", split.value)
+    days = measures.merge(judged, ["device_id", "day"], extent | {"split_fixes": split})
     recurs = F.count("split_fixes") >= F.greatest(F.lit(_SHARED_MIN_DAYS), _SHARED_MIN_DAY_SHARE * F.count("*"))
     prevails = 2 * F.sum("split_fixes") > F.sum("fixes")
     kind = F.when(F.min("since") == F.max("until"), ONE_OFF).when(recurs | prevails, SHARED).otherwise(OWN)
@@ -88,7 +90,8 @@ def _links(sightings: DataFrame, max_beats: int) -> DataFrame:
     steady = materialize(_best_pairs(sightings, sightings, 1), "steady-links")
     if max_beats == 1:
         return steady
-    heads, tails = (sightings.join(steady.select(end).toDF("sighting"), "sighting", "anti") for end in ("later", "earlier"))
+    heads = sightings.join(steady, F.col("sighting") == F.col("later"), "left_anti")
+    tails = sightings.join(steady, F.col("sighting") == F.col("earlier"), "left_anti")
     return steady.unionByName(_best_pairs(heads, tails, max_beats))
 
 
