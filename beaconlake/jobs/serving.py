@@ -11,10 +11,7 @@ from beaconlake.analytics import dashboard
 from beaconlake.analytics.dashboard import EVERYTHING, Selection
 from beaconlake.jobs import exports
 from beaconlake.layers import gold, silver
-from beaconlake.sources.warehouse import Warehouse
-
-# Longer lists of dates would prune little, and aren't collected.
-_MOST_LISTED_DAYS = 1_000
+from beaconlake.sources.warehouse import Warehouse, touched_partitions
 
 
 @dataclass(frozen=True)
@@ -33,9 +30,8 @@ class Request:
 
     def readings_for(self, dates: DataFrame) -> DataFrame:
         """Silver without the partitions that a panel which needs only these ``dates`` would read in vain."""
-        day = F.col("event_date").cast("string")
-        listed = [value for (value,) in dates.select(day).distinct().take(_MOST_LISTED_DAYS + 1)]
-        return self.readings.where(day.isin(listed)) if len(listed) <= _MOST_LISTED_DAYS else self.readings
+        listed = touched_partitions(silver.TABLE, dates)
+        return self.readings if listed is None else self.readings.where(F.col("event_date").cast("string").isin(listed))
 
 
 @dataclass(frozen=True)

@@ -57,7 +57,7 @@ def stream_live_activity(spark: SparkSession, data_dir: str, root: str | None =
     """Count the readings and devices of the last five minutes, every 30 seconds."""
     warehouse = Warehouse.at(spark, root)
     monitors.count_activity(inputs.change_stream(data_dir), warehouse, DRAIN).awaitTermination()
-    return monitors.live_activity(warehouse)
+    return warehouse.replace(monitors.ACTIVITY, monitors.live_activity(warehouse))
 
 
 def stream_last_position(spark: SparkSession, data_dir: str, root: str | None = None, now: datetime = NOW) -> DataFrame:
@@ -92,4 +92,4 @@ def stream_delivery_trace(spark: SparkSession, data_dir: str, root: str | None =
     """Follow each raw message to its insert on the change topic, to find lost and slow ones."""
     warehouse = Warehouse.at(spark, root)
     delivery.trace(inputs.raw_stream(data_dir), inputs.change_stream(data_dir), warehouse, DRAIN).awaitTermination()
-    return delivery.delivery_trace(warehouse)
+    return delivery.store_trace(warehouse)

@@ -32,6 +32,8 @@ _FAN_IN = 8
 _TINY_BYTES = 1 << 17
 # Larger parts gain nothing from being merged, unless their rows update each other.
 _AMPLE_BYTES = 4 << 30
+# A longer list of partitions would prune little, and isn't collected.
+_MOST_LISTED_PARTITIONS = 1_000
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def touched_partitions(table: Table, rows: DataFrame) -> list[str] | None:
+    """The partitions of ``table`` in which ``rows`` fall, as its folders spell them; None if they are very many."""
+    values = rows.select(F.col(table.partition_by).cast("string")).distinct().take(_MOST_LISTED_PARTITIONS + 1)
+    return [value for (value,) in values] if len(values) <= _MOST_LISTED_PARTITIONS else None
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables and stream checkpoints under ``root``.
@@ -125,6 +133,15 @@ class Warehouse:
             raise FileNotFoundError(f"there is no table at {self.path(table)}")
         return self.read(table)
 
+    def read_touched(self, table: Table, rows: DataFrame) -> DataFrame:
+        """At least the partitions in which ``rows`` fall. Unless those are very many, no others' files are listed."""
+        parts = self._manifest(table).parts
+        if not parts or (values := touched_partitions(table, rows)) is None:
+            return self._rows(table, parts)
+        wanted = {f"{table.partition_by}={value}" for value in values}
+        narrowed = (replace(part, without=[*part.without, *self._partitions(table, part) - wanted]) for part in parts)
+        return self._rows(table, list(narrowed))
+
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table now."""
         return [self._folder(table, part.name) for part in self._manifest(table).parts]
@@ -174,7 +191,9 @@ class Warehouse:
     def is_settled(self, table: Table) -> bool:
         return not _has_deltas(table, self._manifest(table).parts)
 
-    def rewrite(self, table: Table, values: Collection[str], rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+    def rewrite(
+        self, table: Table, values: Collection[str], rows: DataFrame, check: Callable[[DataFrame], None]
+    ) -> None:
         """Store the partitions with these ``values`` anew, with a file for each task's share of their ``rows``.
 
         ``check`` is given the new files' rows, and can raise an error to leave the table as it is.

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Devices deliver readings days late and none may be dropped, so no job sets a watermark, and no state can be given
-up. It lives in tables instead of Spark's state store. A batch reads none of it: it appends its own rows in a form
-that can be merged, and readers fold them.
+up. It lives in tables instead of Spark's state store. A batch rewrites none of it: it appends its own rows in a
+form that can be merged, and readers fold them.
 """

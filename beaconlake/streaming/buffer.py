@@ -39,7 +39,8 @@ _BLOCK = ["topic_partition", "block"]
 
 def _latest_state(loads: DataFrame) -> DataFrame:
     """A load is listed by every batch that finds it open. It only grows, and then closes."""
-    state = F.struct("record_count", F.col("flush_reason") != OPEN, "last_offset", "opened_at", "size_bytes", "flush_reason")
+    is_closed = F.col("flush_reason") != OPEN
+    state = F.struct("record_count", is_closed, "last_offset", "opened_at", "size_bytes", "flush_reason")
     latest = loads.groupBy("topic_partition", "first_offset").agg(F.max(state).alias("state"))
     return latest.select("topic_partition", "first_offset", "state.*")
 

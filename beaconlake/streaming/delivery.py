@@ -11,7 +11,7 @@ from beaconlake.operators import measures
 from beaconlake.operators.timeline import Timeline
 from beaconlake.sources.tables import spread
 from beaconlake.sources.topics import CONTINUOUS, Batching, Topic
-from beaconlake.sources.warehouse import Table, Warehouse
+from beaconlake.sources.warehouse import Table, Warehouse, cached
 from beaconlake.streaming.batches import consume, loading, start
 
 DELIVERY_SECONDS = clock.HOUR
@@ -19,27 +19,38 @@ DELIVERY_SECONDS = clock.HOUR
 _READING = {"device_id": "string", "event_timestamp": "timestamp_ntz"}
 _MESSAGE = _READING | {"latitude": "double", "longitude": "double"}
 
-DISTINCT_MESSAGES = Table(
-    "clean", "distinct_messages", _MESSAGE | {"period": "bigint"}, partition_by="period", fold=DataFrame.distinct
-)
+DISTINCT_MESSAGES = Table("clean", "distinct_messages", _MESSAGE | {"period": "bigint"}, partition_by="period")
 
 # A row is a sighting of a raw message or of an insert.
-TRACE = Table(
+SIGHTINGS = Table(
     "live",
-    "delivery_trace",
+    "delivery_sightings",
     schemas.TOPIC_POSITION | _READING | {"appended_at": "timestamp_ntz", "is_insert": "boolean", "period": "bigint"},
     partition_by="period",
     sort_by=("is_insert",),
 )
 
+_OUTCOME = {"delivered": "boolean", "transit_ms": "bigint"}
+TRACE = Table("live", "delivery_trace", schemas.TOPIC_POSITION | _READING | _OUTCOME)
+
 
 def deduplicate(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
-    """Keep each distinct raw message once, however long after the first its copies come."""
+    """Append each distinct raw message once, however long after the first its copies come.
+
+    Copies have the same event time, so the table's partitions for those times are all the memory needed. They are
+    first cut down to the batch's own messages, which for a small batch takes a scan but no shuffle.
+    """
 
     def apply(records: DataFrame, load: str) -> None:
+        if warehouse.has_load(DISTINCT_MESSAGES, load):
+            return
         distinct = messages.identified(records).select(*_MESSAGE).distinct()
-        placed = distinct.withColumn("period", warehouse.period(F.col("event_timestamp")))
-        warehouse.append(DISTINCT_MESSAGES, placed, load)
+        # In a struct, null coordinates equal each other.
+        message = F.struct(*_MESSAGE).alias("message")
+        with cached(distinct.select(message, warehouse.period(F.col("event_timestamp")).alias("period"))) as batch:
+            seen = warehouse.read_touched(DISTINCT_MESSAGES, batch).select(message).join(batch, "message", "left_semi")
+            unseen = batch.join(seen, "message", "left_anti")
+            warehouse.append(DISTINCT_MESSAGES, unseen.select("message.*", "period"), load)
 
     return consume(topic, warehouse, "deduplicate", batching, apply)
 
@@ -57,7 +68,7 @@ def _match_inserts(sightings: DataFrame) -> DataFrame:
 
 
 def trace(raw: Topic, changes: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:
-    """Match raw messages with their inserts. Both are stored, so either topic may run ahead of the other."""
+    """Record raw messages and inserts for ``store_trace`` to match. Either topic may run ahead of the other."""
 
     def apply(records: DataFrame, load: str) -> None:
         is_insert = F.col("is_insert")
@@ -66,18 +77,20 @@ def trace(raw: Topic, changes: Topic, warehouse: Warehouse, batching: Batching =
         inserts = captured.where(F.col("cdc_operation") == envelopes.INSERT).dropna(subset=list(_READING))
         columns = [*schemas.TOPIC_POSITION, *_READING, "appended_at", "is_insert"]
         both = sent.select(*columns).unionByName(inserts.select(*columns))
-        warehouse.append(TRACE, both.withColumn("period", warehouse.period(F.col("event_timestamp"))), load)
+        warehouse.append(SIGHTINGS, both.withColumn("period", warehouse.period(F.col("event_timestamp"))), load)
 
     sent, captured = (topic.read_stream(warehouse.spark, batching) for topic in (raw, changes))
     stream = sent.withColumn("is_insert", F.lit(False)).unionByName(captured.withColumn("is_insert", F.lit(True)))
     return start(loading(stream, "trace", apply), warehouse, "trace", batching)
 
 
-def delivery_trace(warehouse: Warehouse) -> DataFrame:
-    """Every raw message, whether its insert appeared within an hour, and how long that took."""
+def store_trace(warehouse: Warehouse) -> DataFrame:
+    """Store and return every raw message so far, whether its insert appeared within an hour, and how long it took.
+
+    Matching takes all sightings, so it runs at its own pace and not with every batch.
+    """
     sent, inserted = F.col("appended_at"), F.col("inserted_at")
     transit = F.when(inserted - sent <= clock.seconds(DELIVERY_SECONDS), clock.millis_between(sent, inserted))
-    raw_messages = _match_inserts(warehouse.read(TRACE)).where(~F.col("is_insert"))
-    return raw_messages.select(
-        *schemas.TOPIC_POSITION, *_READING, transit.isNotNull().alias("delivered"), transit.alias("transit_ms")
-    )
+    raw_messages = _match_inserts(warehouse.read(SIGHTINGS)).where(~F.col("is_insert"))
+    outcome = {"delivered": transit.isNotNull(), "transit_ms": transit}
+    return warehouse.replace(TRACE, raw_messages.withColumns(outcome))

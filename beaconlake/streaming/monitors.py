@@ -105,6 +105,11 @@ PRESENCE = Table(
 
 ARRIVALS = Table("live", "arrivals", {"first_window": "bigint", "live_count": "bigint"}, fold=_fold_arrivals)
 
+# The result of ``live_activity``, for viewers.
+ACTIVITY = Table(
+    "live", "activity", {"window_end": "timestamp_ntz", "live_count": "bigint", "active_devices": "bigint"}
+)
+
 LAST_POSITIONS = Table(
     "live",
     "last_positions",

@@ -13,9 +13,12 @@ from beaconlake.plans import catalogue
 from beaconlake.sources import tables
 from beaconlake.sources.manifest import Manifest
 from beaconlake.sources.warehouse import Table
+from beaconlake.streaming.delivery import DISTINCT_MESSAGES
 from tests.support import assert_matches_sql, assert_same_rows, data_files, physical_plan, records, rows_in, tuples
 
-TOTALS = Table("test", "totals", {"id": "bigint", "n": "bigint"}, fold=lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+TOTALS = Table(
+    "test", "totals", {"id": "bigint", "n": "bigint"}, fold=lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
+)
 
 
 def ones(spark, count):
@@ -49,17 +52,9 @@ def test_a_second_writer_is_noticed(spark, warehouse):
     assert warehouse.read(TOTALS).count() == 2
 
 
-@pytest.mark.parametrize(
-    ("name", "topic"),
-    [
-        ("stream_cdc_replica", "cdc_topic"),
-        ("stream_gold_refresh", "cdc_topic"),
-        ("stream_last_position", "cdc_topic"),
-        ("stream_dedup_messages", "raw_topic"),
-    ],
-)
-def test_a_small_batch_writes_only_its_own_rows_and_reads_no_others(spark, medium_tables, tmp_path, warehouse, name, topic):
-    everything, folder = pq.read_table(tables.location(medium_tables, topic)), tmp_path / f"{topic}.parquet"
+@pytest.mark.parametrize("name", ["stream_cdc_replica", "stream_gold_refresh", "stream_last_position"])
+def test_a_small_batch_writes_only_its_own_rows_and_reads_no_others(spark, medium_tables, tmp_path, warehouse, name):
+    everything, folder = pq.read_table(tables.location(medium_tables, "cdc_topic")), tmp_path / "cdc_topic.parquet"
     folder.mkdir()
     pq.write_table(everything[:-100], folder / "0.parquet")
     catalogue.plans()[name](spark, str(tmp_path), warehouse.root)
@@ -73,6 +68,15 @@ def test_a_small_batch_writes_only_its_own_rows_and_reads_no_others(spark, mediu
     assert 0 < rows_in(data_files(warehouse.root) - set(before)) <= 100
 
 
+def test_deduplication_lists_only_the_periods_that_a_batch_touches(spark, small_tables, warehouse):
+    catalogue.plans()["stream_dedup_messages"](spark, small_tables, warehouse.root)
+    stored = warehouse.read(DISTINCT_MESSAGES)
+    period = stored.first().period
+    listed = warehouse.read_touched(DISTINCT_MESSAGES, stored.where(F.col("period") == period)).inputFiles()
+    assert {Path(file).parent.name for file in listed} == {f"period={period}"}
+    assert len(listed) < len(stored.inputFiles())
+
+
 @pytest.fixture
 def scattered(spark, odd_tables, warehouse):
     """A Bronze of two loads in several files each, and a third with a date of its own."""
