@@ -120,10 +120,10 @@ def gold_panels(gold: DataFrame, selections: DataFrame) -> DataFrame:
         "device_summary": (dashboard.device_figures(days, key), "device_id", "readings", *figures),
         "worst_offenders": (worst, "device_id", "delayed", "on_time_pct"),
     }
-    shaped = (
-        rows.select(key, F.lit(name), F.col(item).cast("string"), count, *more).toDF(key, "panel", "item", "readings", *more)
-        for name, (rows, item, count, *more) in panels.items()
-    )
+    shaped = []
+    for name, (rows, item, count, *more) in panels.items():
+        common = {"panel": F.lit(name), "item": F.col(item).cast("string"), "readings": F.col(count)}
+        shaped.append(rows.withColumns(common).select(key, *common, *more))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), shaped)
 
 

@@ -16,7 +16,9 @@ from beaconlake.sources.warehouse import Table, Warehouse
 _DASHBOARD = Table("dashboard", "panels", {})
 
 
-def refresh_dashboard(warehouse: Warehouse, selection: Selection = EVERYTHING, now: datetime | None = None) -> DataFrame:
+def refresh_dashboard(
+    warehouse: Warehouse, selection: Selection = EVERYTHING, now: datetime | None = None
+) -> DataFrame:
     """Replace the stored panels, and report how many rows each has and how many readings they cover.
 
     Every panel shows the same state of Silver and Gold, and viewers get either all the new panels or all the old.

@@ -59,8 +59,9 @@ def _changed_rows(change_records: DataFrame) -> DataFrame:
 def _first_unused_id(known: DataFrame, count: int) -> int:
     """The first of ``count`` consecutive unused ids: the last of the widest gap, which a serial would reach last."""
     used = known.dropna(subset="id").groupBy(F.shiftright("id", _RANGE_SHIFT)).agg(F.min("id"), F.max("id")).collect()
-    lows, highs = sorted(low for _, low, _ in used), sorted(high for _, _, high in used)
-    width, end = max((above - below - 1, above) for below, above in zip([-(2**63), *highs], [*lows, 2**63], strict=True))
+    gap_starts = [-(2**63), *sorted(highest + 1 for _, _, highest in used)]
+    gap_ends = [*sorted(lowest for _, lowest, _ in used), 2**63]
+    width, end = max((end - start, end) for start, end in zip(gap_starts, gap_ends, strict=True))
     if width < count:
         raise DataQualityError(f"there are no {count} consecutive ids left to give to the restored rows")
     return end - count

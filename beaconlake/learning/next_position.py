@@ -79,7 +79,8 @@ def _with_history(fixes: DataFrame) -> DataFrame:
 
     def if_witness(other: Column) -> Column:
         metres, seconds = _span(other, F.struct(*COLUMNS))
-        return F.when((metres > 0) & (seconds > 0) & (seconds <= HISTORY_SECONDS) & ~is_impossible(metres, seconds), other)
+        is_recent = (seconds > 0) & (seconds <= HISTORY_SECONDS)
+        return F.when(is_recent & (metres > 0) & ~is_impossible(metres, seconds), other)
 
     believable = F.when(F.col("witness").isNotNull(), F.struct(*ORDER, "latitude", "longitude", "witness"))
     return (

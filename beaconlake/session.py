@@ -26,7 +26,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``. Only a session in one process may do without, and gets a temporary one."""
+    """The session's ``spark.checkpoint.dir``. One that runs in a single process may do with a temporary folder."""
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured.rstrip("/")

@@ -42,7 +42,7 @@ class Manifest:
         beyond = 1
         while empty._file(beyond).exists():
             beyond *= 2
-        newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda tried: not empty._file(tried).exists()) - 1
+        newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda tried: not empty._file(tried).exists())
         if not newest:
             return empty
         return cls(spark, folder, newest, tuple(Part(**part) for part in json.loads(empty._file(newest).read_text())))

@@ -112,7 +112,8 @@ class FolderTopic:
         records = batching.max_records and self.read(spark).count()
         if not records:
             return batching.max_bytes
-        return min(batching.max_bytes, math.ceil(batching.max_records * StorePath(spark, self.path).size_bytes() / records))
+        record_bytes = StorePath(spark, self.path).size_bytes() / records
+        return min(batching.max_bytes, math.ceil(batching.max_records * record_bytes))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All the records that the folder holds now."""

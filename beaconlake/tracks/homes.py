@@ -53,7 +53,8 @@ def _solve_by_cells(fixes: DataFrame) -> DataFrame:
 
     def offset(guess: Column, number: Column) -> Column:
         north, east = (F.col(name) - guess[name] for name in ("latitude", "longitude"))
-        return F.struct(F.hypot(north, east).alias("distance"), F.struct(number, *_polar_cell(north, east)).alias("cell"))
+        cell = F.struct(number, *_polar_cell(north, east))
+        return F.struct(F.hypot(north, east).alias("distance"), cell.alias("cell"))
 
     fixes = materialize(fixes, "large-devices")
     means = materialize(fixes.groupBy("device_id").agg(*_centroid()), "means")

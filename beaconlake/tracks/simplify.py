@@ -81,8 +81,8 @@ def _outline(pieces: pa.Table, starts: np.ndarray) -> pa.Table:
         if not wanted[start]:
             own = points[start : start + size]
             ends = (pieces[name][start].as_py() for name in ("first", "last"))
-            farthest = _distances(own, *(np.array([complex(end["longitude"], end["latitude"])]) for end in ends)).argmax()
-            wanted[start + np.array([farthest, *_hull(own)])] = True
+            chord_ends = (np.array([complex(end["longitude"], end["latitude"])]) for end in ends)
+            wanted[start + np.array([_distances(own, *chord_ends).argmax(), *_hull(own)])] = True
     return pieces.filter(wanted)
 
 

@@ -24,7 +24,8 @@ def test_either_hop_runs_alone_and_a_lost_row_is_noticed(spark, odd_tables, ware
     waiting, topic = tables.location(odd_tables, "device_messages"), intake.local_topic(warehouse)
     assert intake.run(warehouse, waiting, topic, steps=[intake.FORWARD]).isEmpty()
     table = intake.run(warehouse, waiting, topic, steps=[intake.LAND])
-    assert [(table.select("id").dropna().distinct().count(),)] == ask(odd_tables, "SELECT count(*) FROM device_messages")
+    [(sent,)] = ask(odd_tables, "SELECT count(*) FROM device_messages")
+    assert table.select("id").dropna().distinct().count() == sent
     with pytest.raises(DataQualityError, match="2 messages"):
         intake.require_landed(topic.read(spark), table.orderBy("id").offset(2))
 

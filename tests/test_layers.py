@@ -118,7 +118,8 @@ def test_bronze_keeps_the_whole_json_value(spark, odd_tables):
 
 
 def test_bronze_keeps_what_a_variant_would_alter(spark, tmp_path):
-    values = ["1e999", "-1E-999", "1234567890" * 5, " 0." + "123" * 20, "[0,1.0000000000000000001e0]", '"\\ud800"', "9" * 37]
+    values = ["1e999", "-1E-999", "1234567890" * 5, " 0." + "123" * 20, "9" * 37]
+    values += ["[0,1.0000000000000000001e0]", '"\\ud800"']
     texts = [f'{{"n":{number},"latitude":{value}}}' for number, value in enumerate(values)]
     kept = [each["record_content"] for each in records(ingestion.bronze_ingest(spark, topic_of(tmp_path, texts)))]
     stored, sent = ([json.loads(text, parse_float=Decimal) for text in side] for side in (kept, texts))

@@ -108,9 +108,10 @@ def test_the_forecast_beats_repeating_last_week(spark, history):
 def test_a_weekly_peak_is_forecast_in_full_and_a_single_flood_not_at_all(spark, tmp_path):
     peak_hour, flood_hour = 30, 100 - 168
     counts = {hour: 200 if hour % 168 == peak_hour else 900 if hour == flood_hour else 5 for hour in range(-3 * 168, 0)}
-    rows = [row(0, "a", 1.0, 1.0, CUTOFF + timedelta(hours=hour)) for hour, count in counts.items() for _ in range(count)]
+    rows = [row(0, "a", 1.0, 1.0, CUTOFF + timedelta(hours=hour)) for hour, n in counts.items() for _ in range(n)]
     week = sorted(tuples(predictions.reading_volume_forecast(spark, made_up.write_tables(tmp_path, iot_events=rows))))
-    assert [forecast for *_, forecast in week] == pytest.approx([200 if hour == peak_hour else 5 for hour in range(168)])
+    expected = [200 if hour == peak_hour else 5 for hour in range(168)]
+    assert [forecast for *_, forecast in week] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("stray_share", [0, 1 / 3])

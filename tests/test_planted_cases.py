@@ -41,7 +41,7 @@ def test_every_stall_is_reported_but_no_snapshot_or_redelivery(spark, tmp_path):
         (6, "c", 5_000, 10),
         (6, "c", 5_000, 900_000),
     ]
-    changes = [envelope(op, None, row(row_id, "a", 1.0, 1.0, NOON), at(second), wait) for row_id, op, second, wait in waits]
+    changes = [envelope(op, None, row(n, "a", 1.0, 1.0, NOON), at(second), wait) for n, op, second, wait in waits]
     assert sorted(tuples(audits.capture_stalls(spark, change_topic(tmp_path, changes)))) == [
         (at(0), at(300), 2, 300_000),
         (at(1_000), at(1_061), 1, 61_000),

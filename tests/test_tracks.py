@@ -177,7 +177,7 @@ def test_stitching_splits_the_shared_id_of_a_mixed_fleet_and_no_other(spark, tmp
     def shift(device: str, day: int, second: int, latitude: float, degrees_per_beat: float = 0.001) -> list[tuple]:
         start = START + timedelta(days=day, seconds=second)
         beats = [beat for beat in range(30) if beat not in (11, 12)]
-        return [(device, latitude + beat * degrees_per_beat, 20.0, start + timedelta(seconds=30 * beat)) for beat in beats]
+        return [(device, latitude + n * degrees_per_beat, 20.0, start + timedelta(seconds=30 * n)) for n in beats]
 
     fixes = shift("clock jump", 1, 13, 10.5)
     for day in range(4):
