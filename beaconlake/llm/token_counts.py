@@ -79,11 +79,12 @@ def length_histogram(documents: DataFrame, length: Column, by: Sequence[str] = (
         longer_documents=here,
         longer_tokens=here * n_tokens,
     )
+    truncated = F.col("total_tokens") - F.col("longer_tokens") + n_tokens * F.col("longer_documents")
     return summed.select(
         *(F.col("_group")[name].alias(name) for name in by),
         *("n_tokens", "documents", "longer_documents", "longer_tokens", "total_documents", "total_tokens"),
         (_fitting() / F.col("total_documents")).alias("quantile"),
-        (F.col("total_tokens") - F.col("longer_tokens") + n_tokens * F.col("longer_documents")).alias("truncated_tokens"),
+        truncated.alias("truncated_tokens"),
     )
 
 

@@ -2,12 +2,17 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. Each result is stored as
 Parquet under ``spark.checkpoint.dir``, so that losing an executor never repeats an earlier stage.
+
+    spark-submit corpus_pipeline.py <data folder> <new output folder>
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.llm import piece_encoding, queries, simhash, toxicity
+from beaconlake.session import build_session
 from beaconlake.sources.scratch import materialize
 
 
@@ -48,3 +53,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    data_folder, output_folder = sys.argv[1:]
+    run(build_session(), data_folder).write.parquet(output_folder)

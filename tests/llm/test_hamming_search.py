@@ -53,7 +53,8 @@ def test_sign_codes(spark):
 
 def test_empty_tables_give_no_neighbours(spark):
     nothing, something = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(1, b"a")], SCHEMA)
-    assert tuples(hamming_search.nearest(nothing, something)) == tuples(hamming_search.nearest(something, nothing)) == []
+    assert tuples(hamming_search.nearest(nothing, something)) == []
+    assert tuples(hamming_search.nearest(something, nothing)) == []
 
 
 def test_the_query_has_full_recall(spark, small_tables):

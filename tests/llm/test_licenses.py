@@ -78,7 +78,8 @@ def test_own_templates_and_coverage(spark):
 
 
 def test_odd_and_empty_tables_have_no_notices(odd_documents, no_documents):
-    assert_same_rows(tuples(licenses.scan(odd_documents)), [(row[0], None, None, None, []) for row in corpus.odd_rows()])
+    expected = [(row[0], None, None, None, []) for row in corpus.odd_rows()]
+    assert_same_rows(tuples(licenses.scan(odd_documents)), expected)
     assert tuples(licenses.scan(no_documents)) == []
 
 

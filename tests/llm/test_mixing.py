@@ -20,8 +20,9 @@ def reshared(sizes, weights, budget, epochs=3):
     targets = {source: 0.0 for source in sizes if not weights[source]}
     while open_sources := sizes.keys() - targets.keys():
         level = (budget - sum(targets.values())) / sum(weights[source] for source in open_sources)
-        capped = {source: epochs * sizes[source] for source in open_sources if level * weights[source] > epochs * sizes[source]}
-        targets |= capped or {source: level * weights[source] for source in open_sources}
+        shares = {source: level * weights[source] for source in open_sources}
+        capped = {source: epochs * sizes[source] for source in open_sources if shares[source] > epochs * sizes[source]}
+        targets |= capped or shares
     return targets
 
 

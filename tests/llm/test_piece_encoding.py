@@ -1,8 +1,8 @@
-import hashlib
 import random
 import struct
 import uuid
 from dataclasses import replace
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -57,8 +57,9 @@ def test_a_bucket_segments_each_chunk_once(model, monkeypatch):
 
 def test_documents_that_change_between_reads_fail_the_job(spark, model):
     fresh_text = F.udf(lambda: uuid.uuid4().hex, "string").asNondeterministic()
+    changing = spark.range(3).select(F.col("id").alias("doc_id"), fresh_text().alias("text"))
     with pytest.raises(PythonException, match="differed between two reads"):
-        piece_encoding.encode(spark.range(3).select(F.col("id").alias("doc_id"), fresh_text().alias("text")), model).collect()
+        piece_encoding.encode(changing, model).collect()
 
 
 def test_empty_tables_null_texts_and_null_ids(spark, model, no_documents):
@@ -71,7 +72,7 @@ def test_empty_tables_null_texts_and_null_ids(spark, model, no_documents):
 def test_the_query_round_trips_every_text(spark, model, small_tables):
     rows = tuples(queries.table(spark, small_tables, "documents").select("doc_id", "text"))
     expected = [
-        (doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())))
+        (doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(text.encode()).hexdigest())
         for (doc_id, text), ids in zip(rows, library_ids(model, [text for _, text in rows]), strict=True)
     ]
     assert_same_rows(tuples(queries.piece_round_trip(spark, small_tables)), expected)

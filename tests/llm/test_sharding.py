@@ -26,7 +26,8 @@ def test_shards_get_keys_in_proportion_to_their_weights(spark):
 )
 def test_changing_one_shard_moves_only_what_it_gains_or_loses(spark, new_weights, column, share):
     moved = sharding.moves(spark.range(40_000), "id", [1, 1, 1, 1], new_weights)
-    assert dict(tuples(moved.groupBy(column).count())) == pytest.approx({len(new_weights) - 1: share * 40_000}, rel=0.05)
+    counts = dict(tuples(moved.groupBy(column).count()))
+    assert counts == pytest.approx({len(new_weights) - 1: share * 40_000}, rel=0.05)
 
 
 def test_slots_depend_on_neither_partitions_nor_the_type_of_the_key(spark):

@@ -36,7 +36,9 @@ def test_odd_documents_match_the_definition(odd_documents):
     assert_same_rows(tuples(simhash.near_duplicates(odd_documents)), expected)
 
 
-@pytest.mark.parametrize(("distance", "segments", "block_rows"), [(4, None, 16_384), (4, 2, 40), (6, 5, 25), (0, 3, 50)])
+@pytest.mark.parametrize(
+    ("distance", "segments", "block_rows"), [(4, None, 16_384), (4, 2, 40), (6, 5, 25), (0, 3, 50)]
+)
 def test_links_connect_what_all_pairs_connect(spark, distance, segments, block_rows):
     rng = random.Random(distance)
 

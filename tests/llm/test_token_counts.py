@@ -17,7 +17,8 @@ def other_library_lengths(tokenizer_dir, texts):
 
 
 def test_lengths_equal_those_of_another_library(spark, tokenizer_dir):
-    blanks = ["a" + "\n" * 1_200_001 + "b", "a" + "\n " * 6_000 + "b" + "\n" * 12_000, "\x1c" * 11_000 + "\n" * 10_000 + "'s"]
+    blanks = ["a" + "\n" * 1_200_001 + "b", "a" + "\n " * 6_000 + "b" + "\n" * 12_000]
+    blanks.append("\x1c" * 11_000 + "\n" * 10_000 + "'s")
     texts = [row[1] for row in corpus.odd_rows()] + blanks
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
     length = token_counts.encoded_length("text", os.path.join(tokenizer_dir, queries.BYTE_BPE_FILE))

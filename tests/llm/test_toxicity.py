@@ -57,7 +57,7 @@ def test_gradients_match_finite_differences():
 
 def test_fitting_respects_its_bounds_and_ignores_partitions(spark, monkeypatch):
     samples = []
-    monkeypatch.setattr(text_cnn, "train", lambda texts, labels, _: samples.append(list(zip(texts, labels, strict=True))))
+    monkeypatch.setattr(text_cnn, "train", lambda texts, labels, _: samples.append([*zip(texts, labels, strict=True)]))
     texts, labels = examples(4, 400)
     documents = corpus.documents(spark, [(n, text, "en", "web") for n, text in enumerate(texts)])
     known = spark.createDataFrame([*enumerate(labels), (None, 1), (1, None), (0, 0)], LABELS)
