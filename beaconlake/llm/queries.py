@@ -112,17 +112,22 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     return PieceModel.load(_tokenizer_file(tokenizer_dir, PIECE_MODEL_FILE))
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
-    documents = spread(table(spark, data_dir, "documents"))
-    return piece_encoding.encode(documents, piece_model(tokenizer_dir), ["packed_ids", "decoded"]).select(
+def encoded_with_digests(documents: DataFrame, model: PieceModel, *outputs: str) -> DataFrame:
+    """Each document's ``outputs``, its number of ids, and digests of the ids and of the text decoded from them."""
+    return piece_encoding.encode(spread(documents), model, ["packed_ids", "decoded", *outputs]).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *outputs,
     )
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document encoded with SentencePiece and decoded again, as a count and two digests."""
+    return encoded_with_digests(table(spark, data_dir, "documents"), piece_model(tokenizer_dir))
+
+
 def planned_mix(documents: DataFrame) -> mixing.Mix:
     """A mix of as many words as the documents have, in which the sources, sorted by name, weigh 5, 2, 1, 5, ..."""
 

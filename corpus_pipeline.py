@@ -9,9 +9,8 @@ Parquet under ``spark.checkpoint.dir``, so that losing an executor never repeats
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from beaconlake.llm import piece_encoding, queries, simhash, toxicity
+from beaconlake.llm import queries, simhash, toxicity
 from beaconlake.session import build_session
 from beaconlake.sources.scratch import materialize
 
@@ -33,10 +32,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of each row, with a digest of the text that they decode to."""
-    encoded = piece_encoding.encode(queries.spread(docs), queries.piece_model(), ["ids", "decoded"])
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
+    """The SentencePiece ids of each row, with digests of them and of the text that they decode to."""
+    return queries.encoded_with_digests(docs, queries.piece_model(), "ids")
 
 
 STAGES = [
