@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.llm import multi_index
+from beaconlake.llm import frames, multi_index
 from beaconlake.operators import ranking
 from beaconlake.sources.scratch import materialize_measured
 
@@ -54,11 +54,14 @@ def nearest(
     shards = max(math.ceil(n_rows / shard_rows), rows.sparkSession.sparkContext.defaultParallelism)
     blocks = max(math.ceil(n_queries / query_rows), 1)
 
+    cell = ("width", "shard", "block")
+
     def dealt(codes: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         parted = codes.withColumns({"width": F.length("code"), own: F.pmod(F.hash("serial"), F.lit(own_count))})
-        return parted.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+        copied = parted.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+        # A search costs far more than its bytes suggest, so Spark mustn't merge cells by their size.
+        return copied.repartition(frames.shuffle_partitions(codes), *cell)
 
-    cell = ("width", "shard", "block")
     query_type, row_type = dict(asked.dtypes)["query_id"], dict(indexed.dtypes)["vec_id"]
     found = (
         dealt(asked, "block", blocks, "shard", shards)
