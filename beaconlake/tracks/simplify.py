@@ -4,6 +4,7 @@ A track that is too long for one task keeps the very same fixes, and is only eve
 runs in passes. In each, a task gets the fixes near both ends of an open stretch, and of the blocks in between only
 their *outlines*: the convex hull, beyond which nothing can lie, and the fix farthest from the stretch's chord. The
 task recurses for as long as that decides every step, and leaves the stretches where it doesn't to the next pass.
+Like the algorithm itself, this takes quadratic time on a track that loses only one fix at each level.
 """
 
 from functools import partial, reduce
@@ -22,8 +23,6 @@ TOLERANCE_DEGREES = 0.0002
 
 _TRACK = ["device_id", "event_date"]
 _PLACE = ["position", "longitude", "latitude"]
-# Rounding may let a fix inside a hull seem this much farther away than its corners.
-_ROUNDING_DEGREES = 1e-11
 
 
 def simplify(fixes: DataFrame, tolerance: float = TOLERANCE_DEGREES, block_rows: int = 25_000) -> DataFrame:
@@ -110,7 +109,7 @@ def _recurse(
     """
     first, last = starts, starts + groups.sizes(starts, len(points)) - 1
     kept, open_until = np.zeros(len(points), bool), np.full(len(points), -1)
-    allowance, later_allowance = np.zeros(len(points)), is_outline * _ROUNDING_DEGREES
+    is_below_top = False
     while len(first):
         kept[first] = kept[last] = True
         is_blind = is_outline[first] | is_outline[last]
@@ -118,23 +117,21 @@ def _recurse(
         searched = ~is_blind & (last - first > 1)
         first, last = first[searched], last[searched]
 
-        farthest, distance = _farthest(points, allowance, first, last)
-        is_unsure = (distance > tolerance) & (allowance[farthest] > 0)
+        farthest, distance = _farthest(points, first, last)
+        is_unsure = (distance > tolerance) & is_outline[farthest] & is_below_top
         open_until[first[is_unsure]] = last[is_unsure]
         splits = (distance > tolerance) & ~is_unsure
         first, last = np.append(first[splits], farthest[splits]), np.append(farthest[splits], last[splits])
-        allowance = later_allowance
+        is_below_top = True
     return kept, open_until
 
 
-def _farthest(
-    points: np.ndarray, allowance: np.ndarray, first: np.ndarray, last: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _farthest(points: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each stretch, the first inner point farthest from the segment between its ends, and how far that is."""
     counts = last - first - 1
     offsets = np.cumsum(counts) - counts
     inner = np.arange(counts.sum()) + np.repeat(first + 1 - offsets, counts)
-    distance = _distances(points[inner], *(np.repeat(points[end], counts) for end in (first, last))) + allowance[inner]
+    distance = _distances(points[inner], *(np.repeat(points[end], counts) for end in (first, last)))
     greatest = np.maximum.reduceat(distance, offsets)
     contenders = np.where(distance == np.repeat(greatest, counts), inner, len(points))
     return np.minimum.reduceat(contenders, offsets), greatest

@@ -109,6 +109,12 @@ def test_long_tracks_keep_the_same_fixes_however_they_are_split(spark, tmp_path)
         assert_same_rows(tuples(simplify.simplify(fixes, block_rows=5_000).select("device_id", "id")), expected)
 
 
+def test_ties_with_an_outline_go_to_the_earlier_fix(strained, tmp_path):
+    places = [(10.0, 10.0), (10.0, 11.0), (11.0, 10.0)] * 200
+    kept = simplify.simplify(inputs.position_fixes(strained, one_device(tmp_path, places)), block_rows=100)
+    assert sorted(fix["id"] for fix in records(kept)) == douglas_peucker(np.array(places) @ [1j, 1])
+
+
 def test_simplifying_copes_with_a_widening_zigzag(spark, tmp_path):
     zigzag = [(10 + (-1) ** number * number * 1e-4, 10 + number * 1e-3) for number in range(20_000)]
     assert assert_shape_is_kept(spark, one_device(tmp_path, zigzag)) > 19_990
