@@ -28,11 +28,15 @@ class Part:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of the table in ``folder``. Version 0 is that of a table which was never written."""
+    """One version of the table in ``folder``. Version 0 is that of a table which was never written.
+
+    ``generation`` counts how often the table was replaced as a whole.
+    """
 
     spark: SparkSession
     folder: str
     version: int = 0
+    generation: int = 0
     parts: tuple[Part, ...] = ()
 
     @classmethod
@@ -45,7 +49,12 @@ class Manifest:
         newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda tried: not empty._file(tried).exists())
         if not newest:
             return empty
-        return cls(spark, folder, newest, tuple(Part(**part) for part in json.loads(empty._file(newest).read_text())))
+        stored = json.loads(empty._file(newest).read_text())
+        return cls(spark, folder, newest, stored["generation"], tuple(Part(**part) for part in stored["parts"]))
+
+    def merged_mark(self, load: str) -> StorePath:
+        """Remembers a load whose rows have moved to another part. It is set before they move."""
+        return StorePath(self.spark, f"{self.folder}/_merged/{self.generation}/{load}")
 
     def new_part_name(self) -> str:
         return f"v{self.version + 1}-{uuid.uuid4().hex[:8]}"
@@ -53,7 +62,8 @@ class Manifest:
     def publish(self, parts: Iterable[Part]) -> "Manifest":
         """Make ``parts`` the table. This fails if another writer has published since this version was read."""
         following = replace(self, version=self.version + 1, parts=tuple(parts))
-        self._file(following.version).write_once(json.dumps([asdict(part) for part in following.parts]))
+        stored = {"generation": self.generation, "parts": [asdict(part) for part in following.parts]}
+        self._file(following.version).write_once(json.dumps(stored))
         return following
 
     def _file(self, version: int) -> StorePath:

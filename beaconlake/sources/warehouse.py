@@ -121,7 +121,8 @@ class Warehouse:
         return self._manifest(table).version > 0
 
     def has_load(self, table: Table, load: str) -> bool:
-        return any(part.load == load for part in self._manifest(table).parts) or self._merged_mark(table, load).exists()
+        manifest = self._manifest(table)
+        return any(part.load == load for part in manifest.parts) or manifest.merged_mark(load).exists()
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, empty if it was never written. Later writes don't change the result."""
@@ -166,7 +167,7 @@ class Warehouse:
         manifest = self._claimed(table)
         name = manifest.new_part_name()
         yield self._folder(table, name)
-        manifest.publish([self._measured(table, name, _checked(load))])
+        replace(manifest, generation=manifest.generation + 1).publish([self._measured(table, name, _checked(load))])
 
     def append(self, table: Table, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Add ``rows`` as one load, and return them as stored. The rows of a table that folds must come folded.
@@ -176,7 +177,7 @@ class Warehouse:
         """
         manifest = self._claimed(table)
         part = self._store(table, manifest, _arranged(table, rows), _checked(load or uuid.uuid4().hex))
-        if not self._merged_mark(table, part.load).exists():
+        if not manifest.merged_mark(part.load).exists():
             manifest = manifest.publish([*(other for other in manifest.parts if other.load != part.load), part])
         while pile := _pile(table, manifest.parts):
             manifest = self._merge(table, manifest, pile)
@@ -205,7 +206,7 @@ class Warehouse:
         for part in manifest.parts:
             held = self._partitions(table, part)
             if held & rewritten:
-                self._merged_mark(table, part.load).touch()
+                manifest.merged_mark(part.load).touch()
             if held - rewritten:
                 parts.append(replace(part, without=sorted({*part.without, *(held & rewritten)})))
         manifest.publish(parts)
@@ -250,10 +251,6 @@ class Warehouse:
     def _folder(self, table: Table, part_name: str) -> str:
         return f"{self.path(table)}/{_PART}={part_name}"
 
-    def _merged_mark(self, table: Table, load: str) -> StorePath:
-        """Remembers a load whose rows have moved to another part. It is set before they move."""
-        return StorePath(self.spark, f"{self.path(table)}/_merged/{load}")
-
     def _partitions(self, table: Table, part: Part) -> set[str]:
         names = StorePath(self.spark, self._folder(table, part.name)).names()
         return {name for name in names if name.startswith(f"{table.partition_by}=")} - set(part.without)
@@ -270,7 +267,7 @@ class Warehouse:
         rows = self._rows(table, pile)
         merged = self._store(table, manifest, _arranged(replace(table, in_order=False), rows), _MERGED)
         for part in pile:
-            self._merged_mark(table, part.load).touch()
+            manifest.merged_mark(part.load).touch()
         return manifest.publish([*(part for part in manifest.parts if part not in pile), merged])
 
     def _rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:

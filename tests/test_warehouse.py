@@ -43,6 +43,10 @@ def test_loads_are_merged_as_they_pile_up_and_still_count_once(spark, warehouse)
     assert "Exchange" not in physical_plan(warehouse.read(TOTALS))
     assert dict(tuples(spark.table(warehouse.register(TOTALS)).where("id < 3"))) == {0: 10, 1: 10, 2: 1}
 
+    warehouse.replace(TOTALS, ones(spark, 1))
+    warehouse.append(TOTALS, ones(spark, 2), "batch-0")
+    assert dict(tuples(warehouse.read(TOTALS))) == {0: 2, 1: 1}
+
 
 def test_a_second_writer_is_noticed(spark, warehouse):
     stale = Manifest.current(spark, warehouse.path(TOTALS))
