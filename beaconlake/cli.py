@@ -213,7 +213,10 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Serve one dashboard panel or CSV export from the stored Silver and Gold."""
-    return serving.serve(Warehouse.at(spark, options.root), options.name, _selection(options), options.now)
+    served = serving.serve(Warehouse.at(spark, options.root), options.name, _selection(options), options.now)
+    if options.name in serving.EXPORTS:
+        print("The files are in", served.inputFiles()[0].rpartition("/")[0])
+    return served
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

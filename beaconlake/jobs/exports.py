@@ -1,4 +1,4 @@
-"""CSV exports, under ``<root>/exports``. Each replaces the last, and returns its rows as read back."""
+"""CSV exports, under ``<root>/exports``. Each gets a new folder, succeeds the last, and is read back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from beaconlake.operators.timeline import number_rows
 from beaconlake.sources import csv_files
 from beaconlake.sources.csv_files import ROW_INDEX, Layout
 from beaconlake.sources.scratch import materialize
-from beaconlake.sources.warehouse import Warehouse
+from beaconlake.sources.warehouse import Table, Warehouse
 
 LAYER = "exports"
 
@@ -40,9 +40,14 @@ SUMMARY = Layout(
 GOLD = Layout(gold.COLUMNS, time_separator=" ", required=(*gold.KEYS, "reading_count"))
 
 
+def current_folder(warehouse: Warehouse, name: str) -> str | None:
+    """Where the latest export of ``gold``, ``events`` or ``device_summary`` lies."""
+    return next(iter(warehouse.folders(Table(LAYER, name, {}))), None)
+
+
 def _export(warehouse: Warehouse, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
-    folder = warehouse.claim(LAYER, name)
-    csv_files.write(rows, layout, folder)
+    with warehouse.replacing(Table(LAYER, name, layout.columns)) as folder:
+        csv_files.write(rows, layout, folder)
     return csv_files.read(warehouse.spark, layout, folder)
 
 

@@ -42,15 +42,14 @@ class Layout:
 
 
 def write(rows: DataFrame, layout: Layout, folder: str) -> None:
-    """Write one file per partition, in place of an earlier export. Files in name order keep the row order.
+    """Write one file per partition to a new folder. Files in name order keep the row order.
 
     Null is an empty field and the empty string is ``""``. Spark spells an unnamed column in the header as it
     does the empty string, so the two trade places on the way into the writer, and so do their spellings.
     """
     texts = (csv_text.render(F.col(name), kind, layout.time_separator) for name, kind in layout.columns.items())
     swapped = rows.select(*(F.when(text.isNull(), "").when(text != "", text) for text in texts))
-    writer = swapped.toDF(*layout.titles).write.mode("overwrite")
-    writer.options(**_DIALECT, emptyValue="", nullValue='""').csv(folder)
+    swapped.toDF(*layout.titles).write.options(**_DIALECT, emptyValue="", nullValue='""').csv(folder)
 
 
 def read(spark: SparkSession, layout: Layout, folder: str) -> DataFrame:

@@ -49,3 +49,6 @@ def test_from_the_topic_to_sql_with_a_failed_test_in_the_exit_status(spark, odd_
     assert main(["sql", root, "SELECT sum(reading_count) FROM analytics.gold_daily_device_metrics"], spark) == 0
     [(expected,)] = ask(odd_tables, "SELECT count(*) FROM readings")
     assert f"|{expected} " in capsys.readouterr().out
+
+    assert main(["serve", root, "export_gold_csv", "--devices"], spark) == 0
+    assert f"{root}/exports/gold/" in capsys.readouterr().out

@@ -21,7 +21,7 @@ SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def exported_lines(warehouse, name: str, header: str) -> list[list[str]]:
     lines = []
-    for file in sorted(Path(warehouse.root, exports.LAYER, name).glob("*.csv")):
+    for file in sorted(Path(exports.current_folder(warehouse, name)).glob("*.csv")):
         with file.open(encoding="utf-8", newline="") as text:
             assert text.readline() == f"{header}\n"
             lines += csv.reader(text)
@@ -51,7 +51,8 @@ def test_exported_events_import_as_they_were(spark, small_tables, warehouse):
     lines = exported_lines(warehouse, "events", ",".join(exports.EVENTS.titles))
     assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}", line[1]) for line in lines)
 
-    imported = imports.import_events(warehouse, csv_files.read_texts(spark, f"{warehouse.root}/exports/events"))
+    files = csv_files.read_texts(spark, exports.current_folder(warehouse, "events"))
+    imported = imports.import_events(warehouse, files)
     assert_same_rows(tuples(imported.select(*exported.columns).fillna({"device_id": ""})), tuples(exported))
 
 
