@@ -16,8 +16,3 @@ def fence(rows: DataFrame) -> DataFrame:
     fence still reach the scan.
     """
     return rows.withColumn("_fence", F.expr(_ALWAYS)).where("_fence").drop("_fence")
-
-
-def pin(rows: DataFrame) -> DataFrame:
-    """Like ``fence``, but the projection stays in generated code, where its inputs needn't be written into rows."""
-    return rows.withColumn("_pin", F.spark_partition_id() >= 0).where("_pin").drop("_pin")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from beaconlake import settings
 from beaconlake.operators import groups, measures
-from beaconlake.operators.fence import fence, pin
+from beaconlake.operators.fence import fence
 from beaconlake.operators.joins import row_bytes
 from beaconlake.operators.measures import Measure, Measures
 
@@ -170,7 +170,9 @@ def _locate(rows: DataFrame, row: Column, most_cuts: int) -> DataFrame:
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(SLICE) + (1 << bit)
         rows = rows.withColumn(SLICE, F.when(F.get(_CUTS, further - 1) < row, further).otherwise(F.col(SLICE)))
-    return pin(rows.drop(_CUTS))
+    # The optimizer can't trace a column through a generator. It would otherwise inline the steps into every filter
+    # and join on the slice, and each step triples that expression.
+    return rows.drop(_CUTS).withColumn(SLICE, F.explode(F.array(SLICE)))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int) -> DataFrame:

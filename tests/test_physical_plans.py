@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from beaconlake import settings
 from beaconlake.layers import gold, silver
+from beaconlake.operators import measures
+from beaconlake.operators.timeline import Timeline
 from beaconlake.plans import catalogue, fleet, geography, panels
 from beaconlake.sources import tables
 from tests.support import configured, physical_plan
@@ -45,6 +48,13 @@ def test_no_array_of_cuts_leaves_generated_code(strained, small_tables):
     assert not re.search(r"_cuts#\d+[,\]]", searches[0])
 
 
+def test_a_key_with_very_many_cuts_is_planned_promptly(spark):
+    with configured(spark, {settings.SLICE_ROWS.key: "2"}):
+        timeline = Timeline.of(spark.range(40_000).selectExpr("id", "id % 1 AS device"), ["device"], ["id"])
+        rows = timeline.with_previous().with_preceding(earlier=measures.count()).rows
+        assert rows.where("previous.id = id - 1 AND earlier = id").count() == 39_999
+
+
 def test_the_fix_filter_reaches_the_scan(spark, small_tables):
     assert re.search(r"PushedFilters: \[[^\]]*latitude", physical_plan(geography.daily_distance(spark, small_tables)))
 
