@@ -168,26 +168,31 @@ def _join_blocks(pair: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
 
     links, forest = np.zeros(len(pair), np.int64), arrays.Forest(len(pair))
     for left, right in _close_tiles(spots, first, second, epsilon):
-        rows, columns = np.nonzero(unit[left] @ unit[right].T >= min_cosine)
-        once = rows + left.start < columns + right.start
-        earlier, later = rows[once] + left.start, columns[once] + right.start
-        np.add.at(links, earlier, copies[later])
-        np.add.at(links, later, copies[earlier])
-        forest.link(earlier, later)
+        linked = unit[left] @ unit[right].T >= min_cosine
+        if left == right:
+            linked = np.triu(linked, 1)
+        links[left] += linked @ copies[right]
+        links[right] += copies[left] @ linked
+        rows, columns = np.nonzero(linked & (forest.root[left, None] != forest.root[right]))
+        forest.link(left.start + rows, right.start + columns)
     return pa.table({"node": pair["node"], "root": pair["node"].take(forest.root), "links": links}).filter(links > 0)
 
 
 def _close_tiles(spots: np.ndarray, left: slice, right: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:
-    """Halve two intervals until they are short, leaving out those that are provably distant."""
+    """Halve two intervals until they are short, leaving out those whose boxes, or else spots, are too far apart."""
     gaps = np.maximum(spots[left].min(0) - spots[right].max(0), spots[right].min(0) - spots[left].max(0))
     if left.start > right.start or np.linalg.norm(gaps.clip(min=0)) > epsilon:
         return
     parts = [(left_part, right_part) for left_part in _halves(left) for right_part in _halves(right)]
-    if len(parts) == 1:
-        yield left, right
-    else:
+    if len(parts) > 1:
         for part in parts:
             yield from _close_tiles(spots, *part, epsilon)
+    elif _least_squared_distance(spots[left], spots[right]) <= epsilon**2:
+        yield left, right
+
+
+def _least_squared_distance(left: np.ndarray, right: np.ndarray) -> float:
+    return (((-2 * left) @ right.T + (right**2).sum(axis=1)).min(axis=1) + (left**2).sum(axis=1)).min()
 
 
 def _halves(interval: slice) -> list[slice]:
