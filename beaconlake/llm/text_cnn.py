@@ -128,7 +128,8 @@ def train(texts: Sequence[str], labels: Sequence[int], training: Training) -> Te
         return model
 
     examples = [model.look_up([text])[0] for text in texts]
-    vocabulary = np.unique(np.concatenate(examples).view(np.int64)).view(np.int32).reshape(-1, 2)
+    distinct = {word for words in examples for word in words.view(np.int64).ravel().tolist()}
+    vocabulary = np.array(sorted(distinct), np.int64).view(np.int32).reshape(-1, 2)
     optimizer = _Adam([model.filters, model.filter_bias, model.weights, model.bias])
     for step in range(training.steps):
         batch = random.integers(len(texts), size=training.batch_texts)

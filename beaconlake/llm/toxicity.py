@@ -35,20 +35,27 @@ def fit(
     of which each label may take half. Null labels and ids are ignored, and of conflicting labels 1 wins. Without
     examples of both labels every text gets the same score, which is 0 unless all examples are toxic.
     """
-    known = _known(labels).withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
-    clean, toxic = (known.where(F.col("toxic") == label).orderBy("draw").limit(sample_rows // 2) for label in (0, 1))
+    sample = _sample(documents, labels, sample_rows // 2, sample_bytes // 2, training.seed)
+    examples = sorted((text.decode(errors="replace"), toxic) for text, toxic in sample.toLocalIterator())
+    return text_cnn.train([text for text, _ in examples], [toxic for _, toxic in examples], training)
+
+
+def _sample(documents: DataFrame, labels: DataFrame, rows_each: int, bytes_each: int, seed: int) -> DataFrame:
+    known = _known(labels).withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    clean, toxic = (known.where(F.col("toxic") == label).orderBy("draw").limit(rows_each) for label in (0, 1))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id").groupBy("toxic", "text").count()
-    in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("text", F.lit(training.seed)))
-    sized = drawn.withColumn("used", F.sum(F.length("text")).over(in_turn))
-    sample = sized.where(F.col("used") <= sample_bytes // 2).select("toxic", "text").toArrow()
-    sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
-    return text_cnn.train(_decoded(sample["text"].to_pylist()), sample["toxic"].to_pylist(), training)
+    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id").select("text", "toxic").distinct()
+    used = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text", F.lit(seed))))
+    return drawn.withColumn("used", used).where(F.col("used") <= bytes_each).drop("used")
 
 
 def score(model: TextCnn, text: Column | str) -> Column:
     """The probability that a whole text is toxic. A null text scores like an empty one."""
-    return frames.text_function(text, lambda: lambda texts: pa.array(model.scores(_decoded(texts))), "double")
+
+    def kernel(texts: list[bytes]) -> pa.Array:
+        return pa.array(model.scores([whole.decode(errors="replace") for whole in texts]))
+
+    return frames.text_function(text, lambda: kernel, "double")
 
 
 def calibrate(scores: DataFrame, labels: DataFrame, miss_cost: float = 1.0) -> DataFrame:
@@ -103,7 +110,3 @@ def _known(labels: DataFrame) -> DataFrame:
     toxic = F.col("toxic").cast("int")
     usable = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1))
     return usable.groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
-
-
-def _decoded(texts: list[bytes]) -> list[str]:
-    return [text.decode(errors="replace") for text in texts]
