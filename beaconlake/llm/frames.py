@@ -92,7 +92,8 @@ def with_verdict(documents: DataFrame, verdicts: DataFrame, verdict: Column) ->
     """
     key, value, turn = (unused_name(documents, stem) for stem in ("_key", "_verdict", "_turn"))
     chosen = verdicts.select(F.col("key").alias(key), verdict.alias(value))
-    joined = documents.withColumn(key, document_key()).join(chosen, key)
+    # With keys of exactly one type the join needs no cast, and the window can use its partitions as they are.
+    joined = documents.withColumn(key, document_key().cast(chosen.schema[key].dataType)).join(chosen, key)
     details = [documents[index] for index, name in enumerate(documents.columns) if name != "text"]
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct(*details).cast("string")))
     return joined.withColumn(turn, F.row_number().over(repeats)).where(F.col(turn) == 1).drop(key, turn), value

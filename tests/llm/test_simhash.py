@@ -7,7 +7,7 @@ import xxhash
 
 from beaconlake.llm import queries, simhash
 from tests.llm import corpus
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def plain_fingerprint(text, width=4):
@@ -72,6 +72,7 @@ def test_one_document_of_each_component_stays_with_its_columns(odd_documents):
     first = {smallest for _, _, smallest in plain_classes(corpus.odd_rows())}
     kept = simhash.drop_near_duplicates(odd_documents)
     assert kept.schema == odd_documents.schema
+    assert "hashpartitioning(cast(" not in physical_plan(kept)
     assert_same_rows(tuples(kept), [row for row in set(tuples(odd_documents)) if row[0] in first])
 
 
