@@ -28,7 +28,8 @@ _SPACE, _NOT_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _LONG_RUN = 10_000
 _LONG_BLANK = re.compile(f"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN},}})(?!{_NOT_SPACE})")
 
-_LANE_LENGTHS = 4096
+# Consecutive lengths whose suffix sums one task works out.
+_LANE_LENGTHS = 128
 
 
 def encoded_length(text: Column | str, ranks_file: str) -> Column:
