@@ -26,6 +26,8 @@ _STEP_CANDIDATES = 200
 # Lattice points that look up their source together, and slots that are ranked together.
 _BAND_POINTS = 1 << 10
 _LANE_SLOTS = 1 << 14
+# Tokens of the mix whose texts one task puts in order.
+_STRETCH_TOKENS = 1 << 22
 
 
 def word_count(text: Column | str) -> Column:
@@ -49,30 +51,40 @@ class Mix:
 
     ``sizes`` has each document's ``doc_id``, ``source`` and ``size``, and ``sources`` each source's ``weight``,
     ``source_size`` and ``target``. ``pieces`` is the mix itself: at ``place`` in the block of ``slot`` stand
-    ``length`` tokens of a document, from its token ``start``.
+    ``length`` tokens of a document, from its token ``start``. There are ``slots`` blocks of up to ``block_tokens``.
     """
 
     sizes: DataFrame
     sources: Lookup
     pieces: DataFrame
+    slots: int
+    block_tokens: int
 
     def uptake(self) -> DataFrame:
         """Each document with its source's size and target, and the tokens ``taken`` from it, repeats counted."""
-        return self._uptake().select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
+        used = self.pieces.groupBy("key").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
+        described = self.sources.attach_to(self.sizes.drop("source"), ["origin"])
+        taken = described.join(used, "key", "left").fillna({"taken": 0})
+        return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
     def resample(self, documents: DataFrame) -> DataFrame:
-        """The planned ``documents`` with all their columns, each as many times as the mix takes it.
+        """The planned ``documents`` with all their columns, as often and in the order that the mix takes them.
 
-        Texts stay whole: the one document at which a source reaches its target counts if half of it is taken.
+        Texts stay whole: a document stands where its first token does, and the one at which a source reaches its
+        target counts if half of it is taken. Each partition is a stretch of the schedule, and so a mix in itself.
         """
-        taken = self._uptake().where(F.col("taken") > 0)
-        rows, copies = frames.with_verdict(documents, taken, F.round(F.col("taken") / F.col("size")).cast("int"))
-        return rows.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies)
+        turn = F.min(F.struct("slot", "place")).alias("turn")
+        visits = self.pieces.groupBy("key", "size", "epoch").agg(turn, F.sum("length").alias("taken"))
+        counted = visits.where(2 * F.col("taken") >= F.col("size"))
+        turns = counted.groupBy("key").agg(F.collect_list("turn").alias("one_per_epoch"))
+        rows, order = frames.with_verdict(documents, turns, F.col("one_per_epoch"))
 
-    def _uptake(self) -> DataFrame:
-        used = self.pieces.groupBy("key").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
-        described = self.sources.attach_to(self.sizes.drop("source"), ["origin"])
-        return described.join(used, "key", "left").fillna({"taken": 0})
+        # Blocks are of one size, so even stretches are known without the sampling pass of a global sort.
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        stretches = max(cores, math.ceil(self.slots * self.block_tokens / _STRETCH_TOKENS))
+        stretch = F.floor(F.col(order)["slot"] / (self.slots // stretches + 1)).cast("int")
+        repeated = rows.withColumn(order, F.explode(order))
+        return repeated.repartitionById(stretches, stretch).sortWithinPartitions(order).drop(order)
 
 
 def plan(
@@ -105,9 +117,10 @@ def plan(
 
     sources = Lookup.of(_with_blocks(_targets(sizes, weighting, share, max_epochs), block_tokens), "sources")
     pieces = _pieces(sources.attach_to(sizes.drop("source"), ["origin"]), block_tokens, seed)
-    scheduled = _schedule(sources.rows).join(pieces, ["stream", "block"])
-    columns = ("slot", "place", "source", "doc_id", "epoch", "start", "length", "key")
-    return Mix(sizes, sources, scheduled.select(*columns))
+    slots = sources.rows.agg(F.sum("blocks")).first()[0] or 0
+    scheduled = _schedule(sources.rows, slots).join(pieces, ["stream", "block"])
+    columns = ("slot", "place", "source", "doc_id", "size", "epoch", "start", "length", "key")
+    return Mix(sizes, sources, scheduled.select(*columns), slots, block_tokens)
 
 
 def _targets(sizes: DataFrame, weighting: Weighting, share: float, max_epochs: int) -> DataFrame:
@@ -158,9 +171,8 @@ def golden_step(points: int) -> int:
     return min(coprime, key=lambda step: (roughness(step), abs(step - ideal)))
 
 
-def _schedule(sources: DataFrame) -> DataFrame:
+def _schedule(sources: DataFrame, slots: int) -> DataFrame:
     """Every ``slot``, with the ``stream`` of its source and its rank among that source's slots as ``block``."""
-    slots = sources.agg(F.sum("blocks")).first()[0] or 0
     point = (F.col("slot").cast("decimal(19, 0)") * golden_step(slots) % max(slots, 1)).cast("long")
     lanes = max(1, min(frames.shuffle_partitions(sources), slots // _LANE_SLOTS))
     points = sources.sparkSession.range(slots, numPartitions=lanes).toDF("slot").withColumn("point", point)

@@ -42,6 +42,7 @@ def encode(
     *,
     add_begin: bool = True,
     add_end: bool = True,
+    order: Sequence[str] = (),
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Encode each whole text exactly as the library does without sampling. Returns ``doc_id`` and the ``outputs``:
@@ -52,13 +53,14 @@ def encode(
 
     A null text is empty. Repeated rows and rows without an id are all returned. Further columns are ignored, and an
     empty table gives an empty one. ``documents`` is read twice and must give the same partitions both times; the job
-    fails if it doesn't. A task works on ``block_bytes`` of text at a time, or on one longer document.
+    fails if it doesn't. A task works on ``block_bytes`` of text at a time, or on one longer document. Such a
+    block holds rows that follow each other in a partition by the columns in ``order``, and they leave it in that order.
     """
     if (add_begin and model.begin_id < 0) or (add_end and model.end_id < 0):
         raise ValueError("the model has no begin or end id to add")
     # Sorted, a partition falls into the same blocks in both passes and in every retry.
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    texts = texts.sortWithinPartitions("doc_id", "text")
+    texts = texts.sortWithinPartitions(*order, "doc_id", "text")
     buckets = min(max(texts.rdd.getNumPartitions(), frames.shuffle_partitions(texts)), _TABLE_PARTITIONS)
     id_type = dict(texts.dtypes)["doc_id"]
 

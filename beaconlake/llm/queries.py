@@ -1,6 +1,7 @@
 """Each corpus operator with production parameters, over a whole table of a data folder."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,9 +113,11 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     return PieceModel.load(_tokenizer_file(tokenizer_dir, PIECE_MODEL_FILE))
 
 
-def encoded_with_digests(documents: DataFrame, model: PieceModel, *outputs: str) -> DataFrame:
+def encoded_with_digests(
+    documents: DataFrame, model: PieceModel, *outputs: str, order: Sequence[str] = ()
+) -> DataFrame:
     """Each document's ``outputs``, its number of ids, and digests of the ids and of the text decoded from them."""
-    return piece_encoding.encode(spread(documents), model, ["packed_ids", "decoded", *outputs]).select(
+    return piece_encoding.encode(spread(documents), model, ["packed_ids", "decoded", *outputs], order=order).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),

@@ -9,6 +9,7 @@ Parquet under ``spark.checkpoint.dir``, so that losing an executor never repeats
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beaconlake.llm import queries, simhash, toxicity
 from beaconlake.session import build_session
@@ -26,14 +27,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as many times as the mix takes it: up to three times, or not at all."""
+    """The documents in the order of the schedule, each as often as it is taken: up to three times, or not at all."""
     docs = queries.spread(docs)
     return queries.planned_mix(docs).resample(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of each row, with digests of them and of the text that they decode to."""
-    return queries.encoded_with_digests(docs, queries.piece_model(), "ids")
+    """The SentencePiece ids of each row, with digests of them and of the text that they decode to.
+
+    Rows are encoded in the order in which they are stored, so sources stay interleaved and repeats stay apart.
+    """
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("turn"))
+    return queries.encoded_with_digests(numbered, queries.piece_model(), "ids", order=["turn"])
 
 
 STAGES = [

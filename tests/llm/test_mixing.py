@@ -85,6 +85,17 @@ def test_every_prefix_has_the_target_proportions(pieces):
         assert np.abs(np.cumsum(own - own.mean())).max() < 4
 
 
+def test_resampled_documents_come_in_the_order_of_the_schedule(mix, documents, pieces):
+    taken = Counter()
+    for piece in pieces:
+        taken[piece["doc_id"], piece["size"], piece["epoch"]] += piece["length"]
+    expected = [doc_id for (doc_id, size, _), length in taken.items() if 2 * length >= size]
+    rows = tuples(mix.resample(documents).select("doc_id", F.spark_partition_id()))
+    assert [doc_id for doc_id, _ in rows] == expected
+    stretches = Counter(partition for _, partition in rows)
+    assert len(stretches) > 1 and max(stretches.values()) < 1.3 * min(stretches.values())
+
+
 def test_the_step_visits_every_point():
     assert all(math.gcd(mixing.golden_step(points), points) == 1 for points in [*range(300), 510_510, 10**12])
     assert mixing.golden_step(832_040) == 514_229
