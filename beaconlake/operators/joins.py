@@ -75,9 +75,14 @@ class Lookup:
         stored, measured = materialize_measured(rows, label, size=F.sum(row_bytes(rows)))
         return cls(stored, measured["size"] or 0)
 
+    @property
+    def fits(self) -> bool:
+        """Whether the rows are small enough to broadcast."""
+        return self.size_bytes <= settings.broadcast_bytes(self.rows)
+
     def attach_to(self, crowded: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join of ``crowded`` with these rows."""
-        if self.size_bytes <= settings.broadcast_bytes(crowded):
+        if self.fits:
             return crowded.join(F.broadcast(self.rows), list(keys), how)
         return salted_join(crowded, self.rows, keys, how)
 
