@@ -175,14 +175,17 @@ def _initial(
 
     Max pooling passes a gradient to only a few words of a text, so from a random start it memorizes rare words
     instead of finding the telling ones. Each embedding therefore starts in proportion to the evidence for its bucket.
+    Buckets are dealt to the axes in turn, and each filter starts by reading one axis. Different telling words thus win
+    different filters and add up, while a single ambiguous word stays weak.
     """
     buckets, evidence = _evidence(texts, labels)
     widths = np.repeat(training.widths, training.filters_per_width)
     in_window = (np.arange(widths.max())[:, None] < widths)[..., None]
-    first_axis = np.eye(training.dimensions)[0]
-    embeddings = np.append(evidence, 0)[:, None] * random.normal(first_axis, 0.1, (len(buckets) + 1, len(first_axis)))
-    filters = random.normal(first_axis, 0.1, (*in_window.shape[:2], len(first_axis))) * in_window / widths[:, None]
-    layers = embeddings, filters, np.zeros(len(widths)), np.full(len(widths), 10 / len(widths)), np.full(1, -3)
+    axes, evidence = np.eye(training.dimensions), np.append(evidence, 0)
+    rank = np.argsort(np.argsort(-evidence, kind="stable"))
+    embeddings = evidence[:, None] * random.normal(axes[rank % len(axes)], 0.1)
+    taps = random.normal(axes[np.arange(len(widths)) % len(axes)], 0.1, (*in_window.shape[:2], len(axes)))
+    layers = embeddings, taps * in_window / widths[:, None], np.zeros(len(widths)), np.ones(len(widths)), np.full(1, -3)
     return TextCnn(pd.Index(buckets), *(layer.astype(np.float32) for layer in layers)), in_window
 
 

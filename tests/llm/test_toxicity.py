@@ -37,11 +37,27 @@ def test_an_insult_counts_anywhere_in_a_long_text_and_only_there(model):
     assert scores == pytest.approx([model.scores([text])[0] for text in texts], abs=1e-5)
 
 
+def test_several_ambiguous_words_count_for_more_than_one():
+    rng = random.Random(6)
+    ambiguous = [f"{n:02}rude" for n in range(40)]  # Made up, and also found singly in clean texts.
+    labels = np.arange(2_000) % 5 == 0
+    counts = [rng.randint(3, 5) if label else int(rng.random() < 0.15) for label in labels]
+    texts = [
+        " ".join(f"{word} {corpus.prose(rng, 60 // (count + 1))}" for word in ["", *rng.sample(ambiguous, count)])
+        for count in counts
+    ]
+    model = text_cnn.train(texts[:1_000], labels[:1_000], text_cnn.Training())
+    assert np.mean((model.scores(texts[1_000:]) >= 0.5) == labels[1_000:]) >= 0.98
+
+
 def test_gradients_match_finite_differences():
     texts, labels = examples(3, 30)
     trained = text_cnn.train(texts, labels, replace(QUICK, steps=5))
     layers = ("filters", "filter_bias", "weights", "bias")
     model = replace(trained, **{name: getattr(trained, name).astype(float) for name in ("embeddings", *layers)})
+    # Zero embeddings and zero taps let windows tie in the pooling, and at a tie the loss has no slope to compare with.
+    for layer in (model.embeddings, model.filters):
+        layer += np.random.default_rng(1).normal(0, 0.01, layer.shape)
     winners, by_vector, *slopes = text_cnn.gradients(model, *model.look_up(texts), np.array(labels))
     by_embedding = np.zeros_like(model.embeddings)
     np.add.at(by_embedding, winners, by_vector[..., None, :])
