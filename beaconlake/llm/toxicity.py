@@ -84,26 +84,37 @@ def judge(documents: DataFrame, labels: DataFrame, model: TextCnn | None = None)
     without labels has the threshold 0.5. A score on the threshold rejects. Repeated rows and rows without an id are
     all returned. Further columns are ignored, and an empty table gives an empty one.
     """
-    return _verdicts(documents, labels, model).drop("key")
+    scores = materialize(_scores(documents, model or fit(documents, labels)), "toxicity")
+    judged = _with_threshold(scores, calibrate(scores, labels), "threshold")
+    return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
-    """The rows that ``judge`` doesn't reject, with all their columns."""
-    key = frames.unused_name(documents, "_key")
-    rejected = _verdicts(documents, labels, model).where("rejected").select(F.struct("key", "lang").alias(key))
-    keyed = documents.withColumn(key, F.struct(frames.document_key().alias("key"), "lang"))
-    return keyed.join(rejected.distinct(), key, "left_anti").drop(key)
+    """The rows that ``judge`` doesn't reject, with all their columns.
+
+    A first pass sets the thresholds, so that the second can judge each text where it is read and shuffle none. The
+    first scores only the labelled texts if their ids can be broadcast, and otherwise all.
+    """
+    model = model or fit(documents, labels)
+    known = Lookup.of(_known(labels), "labels")
+    labelled = documents.join(F.broadcast(known.rows), "doc_id", "left_semi") if known.fits else documents
+    threshold = frames.unused_name(documents, "_threshold")
+    limited = _with_threshold(documents, calibrate(_scores(labelled, model), known.rows), threshold)
+    return limited.where(score(model, "text") < F.col(threshold)).drop(threshold)
+
+
+def _scores(documents: DataFrame, model: TextCnn) -> DataFrame:
+    return documents.select("doc_id", "lang", score(model, "text").alias("score"))
 
 
-def _verdicts(documents: DataFrame, labels: DataFrame, model: TextCnn | None) -> DataFrame:
-    scored = score(model or fit(documents, labels), "text").alias("score")
-    scores = materialize(documents.select(frames.document_key().alias("key"), "doc_id", "lang", scored), "toxicity")
+def _with_threshold(rows: DataFrame, thresholds: DataFrame, name: str) -> DataFrame:
+    """Add the threshold of each row's language under that ``name``."""
+    key = frames.unused_name(rows, "_language")
     # Wrapped in a struct, a null language equals itself in the join.
-    language = F.struct("lang").alias("language")
-    thresholds = Lookup.of(calibrate(scores, labels).select(language, "threshold"), "thresholds")
-    judged = thresholds.attach_to(scores.select("*", language), ["language"], "left")
-    threshold = F.coalesce("threshold", F.lit(_NEUTRAL_THRESHOLD))
-    return judged.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold}).drop("language")
+    language = F.struct("lang").alias(key)
+    by_language = Lookup.of(thresholds.select(language, F.col("threshold").alias(name)), "thresholds")
+    joined = by_language.attach_to(rows.select("*", language), [key], "left")
+    return joined.withColumn(name, F.coalesce(name, F.lit(_NEUTRAL_THRESHOLD))).drop(key)
 
 
 def _known(labels: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ CLASHING = (
     "key", "_key", "_verdict", "_turn", "_place", "_carry", "_group", "component", "component_id", "fingerprint",
     "score", "threshold", "rejected", "size", "taken", "block", "bucket", "ids", "n_tokens", "documents", "notices",
     "license", "node", "pool", "host", "path", "rule", "verdict", "features", "probability", "serial", "rank",
+    "_threshold", "_language", "turn",
 )
 
 _SYLLABLES = ("ba", "de", "fi", "go", "ku", "la", "me", "ni", "po", "ré", "sü", "ta")

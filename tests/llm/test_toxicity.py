@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.llm import queries, text_cnn, toxicity
 from tests.llm import corpus
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, configured, physical_plan, records, tuples
 
 LABELS = "doc_id long, toxic int"
 QUICK = text_cnn.Training(steps=150)
@@ -100,6 +100,22 @@ def test_only_toxic_rows_go_from_odd_documents(spark, model, odd_documents):
     assert_same_rows(tuples(kept), tuples(odd_documents))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10mb", "1kb"])
+def test_filtering_follows_the_calibrated_verdicts_and_shuffles_no_text(spark, model, broadcast_limit):
+    texts, toxic = examples(7, 200)
+    rows = [(n, text, ("en", "strict", None)[n % 3], "web") for n, text in enumerate(texts)]
+    documents = corpus.documents(spark, rows)
+    labels = spark.createDataFrame([(n, int(toxic[n] or lang == "strict")) for n, _, lang, _ in rows[:150]], LABELS)
+    wary = replace(model, bias=model.bias + 2)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        verdicts = records(toxicity.judge(documents, labels, wary))
+        kept = toxicity.drop_toxic(documents, labels, wary)
+        assert_same_rows(tuples(kept.select("doc_id")), [(row["doc_id"],) for row in verdicts if not row["rejected"]])
+        assert "hashpartitioning" not in physical_plan(kept)
+    assert kept.schema == documents.schema
+    assert any(row["rejected"] and row["score"] < 0.5 for row in verdicts)
+
+
 def test_without_labels_nothing_is_rejected(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([], LABELS)
     expected = [(doc_id, lang, 0.0, 0.5, False) for doc_id, _, lang, _ in corpus.odd_rows()]
