@@ -59,12 +59,14 @@ def near_duplicates(
     copies = rows.where(F.col("node").isNotNull()).groupBy("pool", "node", "embedding")
     points = materialize(copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "points")
 
-    ordered, last_block = _in_grid_order(points, _principal_axes(points, axes, sample_rows), epsilon, block_rows)
+    basis = _principal_axes(points, axes, sample_rows)
+    ordered, last_block = _in_grid_order(points, basis, epsilon, block_rows)
     pairs = _close_blocks(ordered, last_block, epsilon)
     members = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    by_pair = members.join(ordered, ["pool", "block"]).groupBy("pool", "left", "right")
+    # A block travels once for each of its partners, and projecting it again costs less than sending its spots along.
+    by_pair = members.join(ordered.drop("spot"), ["pool", "block"]).groupBy("pool", "left", "right")
     found = by_pair.applyInArrow(
-        lambda pair: _join_blocks(pair, min_cosine, epsilon), "node binary, root binary, links long"
+        lambda pair: _join_blocks(pair, basis, min_cosine, epsilon), "node binary, root binary, links long"
     )
     found = materialize(found, "links")
 
@@ -96,13 +98,18 @@ def _with_nodes(embeddings: DataFrame, group: Column) -> DataFrame:
     return embeddings.select("vec_id", "embedding", pool.alias("pool"), node.alias("node"))
 
 
-def _unit_rows(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """The vectors at unit length, and then cut or filled with zeros to ``width``, which lengthens no distance."""
+def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
+    """The vectors at unit length, the shorter ones filled with zeros."""
     sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(sizes.max(initial=1), width or 0)))
+    matrix = np.zeros((len(vectors), sizes.max(initial=1)))
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _spots(unit: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Projections on the axes. Components that only the vectors or the axes have drop out, lengthening no distance."""
+    return unit[:, : len(basis)] @ basis[: unit.shape[1]]
 
 
 def _principal_axes(points: DataFrame, axes: int, sample_rows: int) -> np.ndarray:
@@ -117,7 +124,7 @@ def _in_grid_order(points: DataFrame, basis: np.ndarray, epsilon: float, block_r
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
-        spots = _unit_rows(vectors, len(basis)) @ basis
+        spots = _spots(_unit_rows(vectors), basis)
         return pa.FixedSizeListArray.from_arrays(spots.ravel(), spots.shape[1]).cast(pa.list_(pa.float64()))
 
     projected = points.withColumn("spot", project("embedding")).drop("first_id")
@@ -157,11 +164,11 @@ def _close_blocks(ordered: DataFrame, last_block: int, epsilon: float) -> DataFr
     return pairs
 
 
-def _join_blocks(pair: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
+def _join_blocks(pair: pa.Table, basis: np.ndarray, min_cosine: float, epsilon: float) -> pa.Table:
     """Join one or two blocks. A linked point gets one row, with its number of links and a point it can reach."""
     pair = pair.sort_by("position")
     unit = _unit_rows(pair["embedding"].combine_chunks())
-    spots = np.column_stack([axis.to_numpy() for axis in pair["spot"].flatten()])
+    spots = _spots(unit, basis)
     blocks, copies = pair["block"].to_numpy(), pair["copies"].to_numpy()
     first = slice(0, int(np.count_nonzero(blocks == blocks[0])))
     second = first if first.stop == len(pair) else slice(first.stop, len(pair))
