@@ -76,3 +76,10 @@ def test_the_query_round_trips_every_text(spark, model, small_tables):
         for (doc_id, text), ids in zip(rows, library_ids(model, [text for _, text in rows]), strict=True)
     ]
     assert_same_rows(tuples(queries.piece_round_trip(spark, small_tables)), expected)
+
+
+def test_a_block_keeps_the_order_that_is_asked_for(spark, model):
+    rows = [(n % 7, f"text {n % 7}", n * 8 % 21) for n in range(21)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, turn long").coalesce(1)
+    encoded = piece_encoding.encode(documents, model, ["decoded"], order=["turn"])
+    assert tuples(encoded) == [row[:2] for row in sorted(rows, key=lambda row: row[2])]
