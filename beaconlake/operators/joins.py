@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake import settings
+from beaconlake.operators.columns import hashable, named, unused_name
 from beaconlake.sources.scratch import materialize_measured
 
 # The list of crowded keys is broadcast as 64-bit hashes with a count, so this bounds it to some megabytes.
@@ -30,13 +31,14 @@ def salted_join(
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     block_rows = block_rows or 4 * settings.SLICE_ROWS.of(crowded)
     stride = max(1, block_rows // _PROBES_PER_BLOCK)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    key_hash, blocks, salt = (unused_name(crowded, stem, other) for stem in ("_key_hash", "_blocks", "_salt"))
+    hashed_key = F.xxhash64(*keys).alias(key_hash)
     sizes = (
-        crowded.where(F.xxhash64(*crowded.columns) % stride == 0)
-        .groupBy(key_hash)
-        .agg(F.floor(F.count("*") * stride / block_rows).cast("int").alias("_blocks"))
-        .where(F.col("_blocks") > 1)
-        .orderBy(F.desc("_blocks"))
+        crowded.where(F.xxhash64(*hashable(crowded)) % stride == 0)
+        .groupBy(hashed_key)
+        .agg(F.floor(F.count("*") * stride / block_rows).cast("int").alias(blocks))
+        .where(F.col(blocks) > 1)
+        .orderBy(F.desc(blocks))
         .limit(_MAX_CROWDED_KEYS)
         .toArrow()
     )
@@ -44,21 +46,21 @@ def salted_join(
         return crowded.join(other.hint("merge"), list(keys), how)
 
     known_sizes = F.broadcast(crowded.sparkSession.createDataFrame(sizes))
-    blocks = F.coalesce("_blocks", F.lit(1))
+    block_count = F.coalesce(blocks, F.lit(1))
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        sized = rows.select("*", key_hash).join(known_sizes, "_key_hash", "left")
-        return sized.select(*rows.columns, salt.alias("_salt"))
+    def salted(rows: DataFrame, block: Column) -> DataFrame:
+        sized = rows.select("*", hashed_key).join(known_sizes, key_hash, "left")
+        return sized.withColumn(salt, block).drop(key_hash, blocks)
 
-    dealt = salted(crowded, F.pmod(F.hash(*crowded.columns), blocks))
-    copied = salted(other, F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    dealt = salted(crowded, F.pmod(F.hash(*hashable(crowded)), block_count))
+    copied = salted(other, F.explode(F.sequence(F.lit(0), block_count - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each row takes."""
     variable = [name for name, kind in rows.dtypes if kind.startswith(_VARIABLE_WIDTH)]
-    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable)
+    lengths = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in variable)
     return sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
 
 

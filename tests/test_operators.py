@@ -89,6 +89,16 @@ def test_a_salted_join_is_the_plain_join(skewed, how):
     assert_same_rows(tuples(salted), tuples(skewed.join(other, "key", how)))
 
 
+def test_a_salted_join_keeps_columns_of_any_name_and_type(skewed):
+    extras = {"a.b": "id", "c`d": "id", "_SALT": "id", "tags": "map(id, value)", "raw": "parse_json(string(id))"}
+    crowded = skewed.withColumns({name: F.expr(value) for name, value in extras.items()})
+    other = skewed.sparkSession.createDataFrame([("hot", 1, 2)], "key string, _blocks int, _key_hash int")
+    salted, plain = salted_join(crowded, other, ["key"], "left"), crowded.join(other, "key", "left")
+    assert salted.dtypes == plain.dtypes
+    assert_same_rows(*(tuples(joined.select(F.struct("*").cast("string"))) for joined in (salted, plain)))
+    assert Lookup.of(crowded, "awkward").rows.dtypes == crowded.dtypes
+
+
 @pytest.mark.parametrize(("width", "fits"), [(1, True), (1_000, False)])
 def test_a_lookup_is_broadcast_only_if_it_fits(skewed, width, fits):
     notes = skewed.select("key", F.repeat("key", width).alias("note")).distinct()
