@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.llm import arrays
+from beaconlake.operators.columns import named, unused_name
 from beaconlake.operators.components import COMPONENT, with_component
 from beaconlake.operators.joins import with_group_totals
 from beaconlake.sources.scratch import materialize
@@ -34,14 +35,6 @@ def text_function(text: Column | str, make_kernel: Callable[[], TextKernel], ret
     return F.arrow_udf(apply, returns)(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -94,6 +87,6 @@ def with_verdict(documents: DataFrame, verdicts: DataFrame, verdict: Column) ->
     chosen = verdicts.select(F.col("key").alias(key), verdict.alias(value))
     # With keys of exactly one type the join needs no cast, and the window can use its partitions as they are.
     joined = documents.withColumn(key, document_key().cast(chosen.schema[key].dataType)).join(chosen, key)
-    details = [documents[index] for index, name in enumerate(documents.columns) if name != "text"]
+    details = [named(name) for name in documents.columns if name != "text"]
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct(*details).cast("string")))
     return joined.withColumn(turn, F.row_number().over(repeats)).where(F.col(turn) == 1).drop(key, turn), value

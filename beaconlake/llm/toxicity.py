@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from beaconlake.llm import frames, text_cnn
 from beaconlake.llm.text_cnn import TextCnn, Training
 from beaconlake.operators import ranking
+from beaconlake.operators.columns import unused_name
 from beaconlake.operators.joins import Lookup
 from beaconlake.sources.scratch import materialize
 
@@ -98,7 +99,7 @@ def drop_toxic(documents: DataFrame, labels: DataFrame, model: TextCnn | None =
     model = model or fit(documents, labels)
     known = Lookup.of(_known(labels), "labels")
     labelled = documents.join(F.broadcast(known.rows), "doc_id", "left_semi") if known.fits else documents
-    threshold = frames.unused_name(documents, "_threshold")
+    threshold = unused_name(documents, "_threshold")
     limited = _with_threshold(documents, calibrate(_scores(labelled, model), known.rows), threshold)
     return limited.where(score(model, "text") < F.col(threshold)).drop(threshold)
 
@@ -109,7 +110,7 @@ def _scores(documents: DataFrame, model: TextCnn) -> DataFrame:
 
 def _with_threshold(rows: DataFrame, thresholds: DataFrame, name: str) -> DataFrame:
     """Add the threshold of each row's language under that ``name``."""
-    key = frames.unused_name(rows, "_language")
+    key = unused_name(rows, "_language")
     # Wrapped in a struct, a null language equals itself in the join.
     language = F.struct("lang").alias(key)
     by_language = Lookup.of(thresholds.select(language, F.col("threshold").alias(name)), "thresholds")
