@@ -4,7 +4,7 @@ A corpus has far fewer different words than words. Each distinct marked word is
 back to the positions where it stands. A row per position would shuffle many times the corpus, so the join works on
 dictionary-coded blocks of documents:
 
-1. A block is reduced to its distinct chunks and its *layout*, the dictionary code of every position.
+1. One pass over the texts reduces each block to its distinct chunks and its *layout*, the code of every position.
 2. The distinct chunks are dealt by hash to the buckets of the chunk table. A bucket segments a chunk when it first
    sees it, and answers each block with the ids of the chunks that it sent.
 3. Answers and layout meet again by block, and every position takes the ids of its code.
@@ -24,15 +24,21 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
 from beaconlake.llm import arrays, frames
 from beaconlake.llm.piece_model import PieceModel
+from beaconlake.operators.columns import named
+from beaconlake.operators.fence import fence
 
 # The input partitions that share one chunk table, and the most buckets it has. With a bucket or more per partition,
 # a bucket holds no more chunks than a partition does; with no more than this, a block's requests stay large.
 _TABLE_PARTITIONS = 1024
 
-_OUTPUT_TYPES = {"ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
+# Ids that leave a task in one Arrow batch.
+_BATCH_IDS = 1 << 18
+
+_OUTPUT_TYPES = {"ids": ArrayType(IntegerType()), "packed_ids": BinaryType(), "decoded": StringType()}
 
 
 def encode(
@@ -40,35 +46,39 @@ def encode(
     model: PieceModel,
     outputs: Sequence[str] = ("ids",),
     *,
+    keep: Sequence[str] = (),
     add_begin: bool = True,
     add_end: bool = True,
     order: Sequence[str] = (),
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Encode each whole text exactly as the library does without sampling. Returns ``doc_id`` and the ``outputs``:
+    """Encode each whole text exactly as the library does without sampling.
+
+    Returns ``doc_id``, the further columns named in ``keep``, and the ``outputs``:
 
     - ``ids``, a list;
     - ``packed_ids``, the same as little-endian unsigned 32-bit numbers, the form in which token files hold them;
     - ``decoded``, what ``decode`` gives for them, but without a second Python worker in every task.
 
-    A null text is empty. Repeated rows and rows without an id are all returned. Further columns are ignored, and an
-    empty table gives an empty one. ``documents`` is read twice and must give the same partitions both times; the job
-    fails if it doesn't. A task works on ``block_bytes`` of text at a time, or on one longer document. Such a
-    block holds rows that follow each other in a partition by the columns in ``order``, and they leave it in that order.
+    A null text is empty. Repeated rows and rows without an id are all returned. Other columns are ignored, and an
+    empty table gives an empty one. A partition that Spark has to read again, as after losing an executor, must have
+    the same rows; the job fails rather than mix up two reads. A task works on ``block_bytes`` of text at a time, or
+    on one longer document. Such a block holds rows that follow each other in a partition by the columns in
+    ``order``, and they leave it in that order.
     """
     if (add_begin and model.begin_id < 0) or (add_end and model.end_id < 0):
         raise ValueError("the model has no begin or end id to add")
-    # Sorted, a partition falls into the same blocks in both passes and in every retry.
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    texts = texts.sortWithinPartitions(*order, "doc_id", "text")
+    if taken := {name.lower() for name in keep} & {"doc_id", *outputs}:
+        raise ValueError(f"the result has its own columns called {sorted(taken)}")
+    kept = F.struct("doc_id", *map(named, keep)).alias("kept")
+    # Sorted, a partition falls into the same blocks in every retry.
+    in_order = documents.sortWithinPartitions(*order, "doc_id", "text")
+    texts = in_order.select(kept, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     buckets = min(max(texts.rdd.getNumPartitions(), frames.shuffle_partitions(texts)), _TABLE_PARTITIONS)
-    id_type = dict(texts.dtypes)["doc_id"]
-
-    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (block.layout() for block in _blocks(batches, model, buckets, block_bytes))
+    kept_type = texts.schema["kept"].dataType
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (block.requests() for block in _blocks(batches, model, buckets, block_bytes))
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (block.packets() for block in _blocks(batches, model, buckets, block_bytes))
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer(requests, model)
@@ -76,14 +86,20 @@ def encode(
     def assemble(layout: pa.Table, answers: pa.Table) -> pa.Table:
         ids = _assemble(layout, answers, model.id_type, [model.begin_id] * add_begin, [model.end_id] * add_end)
         forms = {"ids": lambda: ids, "packed_ids": lambda: _packed(ids), "decoded": lambda: _decoded(ids, model)}
-        return pa.table({"doc_id": layout["doc_ids"][0].values} | {name: forms[name]() for name in outputs})
-
-    layouts = texts.mapInArrow(lay_out, f"block string, doc_ids array<{id_type}>, layout binary")
-    requests = texts.mapInArrow(ask, "block string, bucket long, chunks binary")
-    answers = requests.groupBy("bucket").applyInArrow(answer, "block string, bucket long, ids binary")
-    by_block = layouts.groupBy("block").cogroup(answers.groupBy("block"))
-    columns = [f"doc_id {id_type}", *(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs)]
-    return by_block.applyInArrow(assemble, ", ".join(columns))
+        rows = pa.RecordBatch.from_struct_array(layout["kept"][0].values)
+        for name in outputs:
+            rows = rows.append_column(name, forms[name]())
+        return pa.Table.from_batches([rows[run] for run in arrays.runs(ids.value_lengths().to_numpy(), _BATCH_IDS)])
+
+    packet_type = StructType.fromDDL("block string, bucket long, packet binary").add("kept", ArrayType(kept_type))
+    address = F.coalesce(F.col("bucket").cast("string"), "block")
+    # Behind the fence both kinds of packet are picked from the same shuffle, and so from one pass over the texts.
+    packets = fence(texts.mapInArrow(split, packet_type).withColumn("address", address).repartition("address"))
+    layouts, requests = packets.where(F.col("bucket").isNull()), packets.where(F.col("bucket").isNotNull())
+    answers = requests.groupBy("address").applyInArrow(answer, "address string, bucket long, ids binary")
+    by_block = layouts.groupBy("address").cogroup(answers.groupBy("address"))
+    results = [StructField(name, _OUTPUT_TYPES[name]) for name in outputs]
+    return by_block.applyInArrow(assemble, StructType([*kept_type, *results]))
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -106,22 +122,26 @@ class _Block:
     """Consecutive documents, with ``counts`` chunks each. ``codes`` index the distinct ``chunks``, sorted by bucket."""
 
     name: str
-    doc_ids: pa.Array
+    kept: pa.StructArray
     counts: np.ndarray
     codes: np.ndarray
     chunks: np.ndarray
     buckets: np.ndarray
 
-    def layout(self) -> pa.RecordBatch:
+    def packets(self) -> pa.RecordBatch:
+        """A row without a bucket for the layout and the kept columns, and then one with each bucket's chunks."""
         # Byte by byte, the codes' high bytes compress to almost nothing.
         planes = self.codes.view(np.uint8).reshape(-1, 4).T.copy()
-        doc_ids = pa.ListArray.from_arrays([0, len(self.doc_ids)], self.doc_ids)
-        return pa.record_batch({"block": [self.name], "doc_ids": doc_ids, "layout": [_pack((self.counts, planes))]})
-
-    def requests(self) -> pa.RecordBatch:
         buckets, starts = np.unique(self.buckets, return_index=True)
-        packets = pa.array([_pack(part.tolist()) for part in np.split(self.chunks, starts)[1:]], pa.binary())
-        return pa.record_batch({"block": pa.repeat(self.name, len(buckets)), "bucket": buckets, "chunks": packets})
+        requests = [_pack(part.tolist()) for part in np.split(self.chunks, starts)[1:]]
+        return pa.record_batch(
+            {
+                "block": pa.repeat(self.name, 1 + len(requests)),
+                "bucket": pa.array([None, *buckets], pa.int64()),
+                "packet": [_pack((self.counts, planes)), *requests],
+                "kept": pa.ListArray.from_arrays([0] + [len(self.kept)] * (1 + len(requests)), self.kept),
+            }
+        )
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], model: PieceModel, buckets: int, block_bytes: int) -> Iterator[_Block]:
@@ -139,7 +159,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], model: PieceModel, buckets: int,
         codes = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
         # With a hash of the dictionary in its name, a block can't be given the answers meant for another.
         name = f"{partition}-{number}-{xxhash.xxh64_hexdigest(b''.join(distinct))}"
-        yield _Block(name, part["doc_id"], counts, codes, distinct[order], bucket[order])
+        yield _Block(name, part["kept"], counts, codes, distinct[order], bucket[order])
 
 
 def _answer(requests: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
@@ -153,13 +173,14 @@ def _answer(requests: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[p
         return [table[chunk] for chunk in chunks]
 
     for batch in requests:
-        packets = [_pack(look_up(_unpack(chunks))) for chunks in batch["chunks"]]
-        yield batch.select(["block", "bucket"]).append_column("ids", pa.array(packets, pa.binary()))
+        packets = [_pack(look_up(_unpack(chunks))) for chunks in batch["packet"]]
+        ids = pa.array(packets, pa.binary())
+        yield pa.record_batch({"address": batch["block"], "bucket": batch["bucket"], "ids": ids})
 
 
 def _assemble(layout: pa.Table, answers: pa.Table, id_type: np.dtype, begin: list[int], end: list[int]) -> pa.ListArray:
     """The ids of each document of one block, in which every position takes those of its chunk."""
-    counts, planes = _unpack(layout["layout"][0]) if len(layout) else (None, None)
+    counts, planes = _unpack(layout["packet"][0]) if len(layout) else (None, None)
     if counts is None or (counts.any() and not len(answers)):
         raise RuntimeError("The documents differed between two reads. Store them before encoding them.")
     codes = planes.T.copy().view(np.int32).ravel()

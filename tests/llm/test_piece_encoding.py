@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beaconlake.llm import piece_encoding, queries
 from beaconlake.llm.piece_model import PieceModel
 from tests.llm import corpus
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, configured, tuples
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ def test_a_bucket_segments_each_chunk_once(model, monkeypatch):
     segmented, segment = [], model.segmenter()
     monkeypatch.setattr(PieceModel, "segmenter", lambda _: lambda chunks: segmented.extend(chunks) or segment(chunks))
     packets = [piece_encoding._pack(chunks) for chunks in ([b" a", b" b"], [b" b", b" c"], [b" a"])]
-    requests = pa.record_batch({"block": ["x", "y", "z"], "bucket": [0, 0, 0], "chunks": packets})
+    requests = pa.record_batch({"block": ["x", "y", "z"], "bucket": [0, 0, 0], "packet": packets})
     assert sum(map(len, piece_encoding._answer(iter([requests[:1], requests[1:]]), model))) == 3
     assert segmented == [b" a", b" b", b" c"]
 
@@ -58,10 +58,33 @@ def test_a_bucket_segments_each_chunk_once(model, monkeypatch):
 def test_documents_that_change_between_reads_fail_the_job(spark, model):
     fresh_text = F.udf(lambda: uuid.uuid4().hex, "string").asNondeterministic()
     changing = spark.range(3).select(F.col("id").alias("doc_id"), fresh_text().alias("text"))
-    with pytest.raises(PythonException, match="differed between two reads"):
+    read_twice = configured(spark, {"spark.sql.exchange.reuse": "false"})
+    with read_twice, pytest.raises(PythonException, match="differed between two reads"):
         piece_encoding.encode(changing, model).collect()
 
 
+def test_every_text_is_read_once(spark, model):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    documents = spark.createDataFrame([(n, f"text {n}") for n in range(50)], "doc_id long, text string")
+    assert len(tuples(piece_encoding.encode(documents.mapInArrow(counted, documents.schema), model))) == 50
+    assert seen.value == 50
+
+
+def test_kept_columns_stay_with_their_rows(spark, model):
+    rows = [(n % 3, f"text {n % 2}", None if n % 4 else f"day {n}", [n, None]) for n in range(30)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, `crawl.date` string, marks array<int>")
+    encoded = piece_encoding.encode(documents, model, ["decoded"], keep=["crawl.date", "marks"], block_bytes=20)
+    assert sorted(map(repr, tuples(encoded))) == sorted(repr((n, *kept, text)) for n, text, *kept in rows)
+    with pytest.raises(ValueError, match="its own columns"):
+        piece_encoding.encode(documents.withColumn("IDS", F.lit(0)), model, keep=["IDS"])
+
+
 def test_empty_tables_null_texts_and_null_ids(spark, model, no_documents):
     assert tuples(piece_encoding.encode(no_documents, model)) == []
     assert tuples(piece_encoding.encode(corpus.documents(spark, [(None,) * 4]), model)) == [(None, [1, 2])]
