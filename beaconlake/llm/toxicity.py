@@ -1,9 +1,13 @@
 """Toxicity scores from a convolutional text classifier, with a rejection threshold calibrated for each language.
 
 The network is fitted on a bounded sample of the labelled documents and sees nothing but text. It then scores every
-whole document in one pass, and the thresholds are set from the scores of all labelled documents.
+whole document in one pass, and the thresholds are set from the scores of all labelled documents. A network is too
+sure of the texts that it learned from, so those count with their scores from networks that were fitted without them.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +24,15 @@ _NEUTRAL_THRESHOLD = 0.5
 # Thresholds are multiples of 1 / _STEPS, and moving one by 0.1 from the neutral one has to save a whole error.
 _STEPS = 100
 _ERRORS_PER_SHIFT = 10.0
+_CALIBRATION_FOLDS = 3
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted network, and the ``out_of_fold`` score of each text that it learned from, by the text's hash."""
+
+    network: TextCnn
+    out_of_fold: Mapping[int, float] = field(default_factory=dict)
 
 
 def fit(
@@ -29,7 +42,7 @@ def fit(
     sample_rows: int = 8_000,
     sample_bytes: int = 24 << 20,
     training: Training = _DEFAULT_TRAINING,
-) -> TextCnn:
+) -> Classifier:
     """Fit the classifier on the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     It learns from a repeatable random sample of at most ``sample_rows`` different texts and ``sample_bytes`` of text,
@@ -37,8 +50,18 @@ def fit(
     examples of both labels every text gets the same score, which is 0 unless all examples are toxic.
     """
     sample = _sample(documents, labels, sample_rows // 2, sample_bytes // 2, training.seed)
-    examples = sorted((text.decode(errors="replace"), toxic) for text, toxic in sample.toLocalIterator())
-    return text_cnn.train([text for text, _ in examples], [toxic for _, toxic in examples], training)
+    hashed = sample.select("text", "toxic", _text_hash()).toLocalIterator()
+    examples = sorted((text.decode(errors="replace"), toxic, text_hash) for text, toxic, text_hash in hashed)
+
+    def trained_without(left_out: Mapping[int, str]) -> TextCnn:
+        used = [(text, toxic) for text, toxic, text_hash in examples if text_hash not in left_out]
+        return text_cnn.train([text for text, _ in used], [toxic for _, toxic in used], training)
+
+    out_of_fold = {}
+    for fold in range(_CALIBRATION_FOLDS):
+        if texts := {text_hash: text for text, _, text_hash in examples if text_hash % _CALIBRATION_FOLDS == fold}:
+            out_of_fold.update(zip(texts, trained_without(texts).scores(list(texts.values())).tolist(), strict=True))
+    return Classifier(trained_without({}), out_of_fold)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, rows_each: int, bytes_each: int, seed: int) -> DataFrame:
@@ -50,11 +73,11 @@ def _sample(documents: DataFrame, labels: DataFrame, rows_each: int, bytes_each:
     return drawn.withColumn("used", used).where(F.col("used") <= bytes_each).drop("used")
 
 
-def score(model: TextCnn, text: Column | str) -> Column:
+def score(model: Classifier, text: Column | str) -> Column:
     """The probability that a whole text is toxic. A null text scores like an empty one."""
 
     def kernel(texts: list[bytes]) -> pa.Array:
-        return pa.array(model.scores([whole.decode(errors="replace") for whole in texts]))
+        return pa.array(model.network.scores([whole.decode(errors="replace") for whole in texts]))
 
     return frames.text_function(text, lambda: kernel, "double")
 
@@ -78,19 +101,20 @@ def calibrate(scores: DataFrame, labels: DataFrame, miss_cost: float = 1.0) -> D
     return ranking.top_per_group(costs, ["lang"], [cost, F.desc("threshold")], 1, "rank").select("lang", "threshold")
 
 
-def judge(documents: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
+def judge(documents: DataFrame, labels: DataFrame, model: Classifier | None = None) -> DataFrame:
     """For each document: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and whether it's ``rejected``.
 
     The ``model`` is fitted with the defaults unless one is given. Null is a language like any other, and a language
     without labels has the threshold 0.5. A score on the threshold rejects. Repeated rows and rows without an id are
     all returned. Further columns are ignored, and an empty table gives an empty one.
     """
-    scores = materialize(_scores(documents, model or fit(documents, labels)), "toxicity")
-    judged = _with_threshold(scores, calibrate(scores, labels), "threshold")
+    model = model or fit(documents, labels)
+    scores = materialize(_scores(documents, model), "toxicity")
+    judged = _with_threshold(scores.drop("text_hash"), calibrate(_as_if_unseen(scores, model), labels), "threshold")
     return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
-def drop_toxic(documents: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
+def drop_toxic(documents: DataFrame, labels: DataFrame, model: Classifier | None = None) -> DataFrame:
     """The rows that ``judge`` doesn't reject, with all their columns.
 
     A first pass sets the thresholds, so that the second can judge each text where it is read and shuffle none. The
@@ -100,12 +124,23 @@ def drop_toxic(documents: DataFrame, labels: DataFrame, model: TextCnn | None =
     known = Lookup.of(_known(labels), "labels")
     labelled = documents.join(F.broadcast(known.rows), "doc_id", "left_semi") if known.fits else documents
     threshold = unused_name(documents, "_threshold")
-    limited = _with_threshold(documents, calibrate(_scores(labelled, model), known.rows), threshold)
+    thresholds = calibrate(_as_if_unseen(_scores(labelled, model), model), known.rows)
+    limited = _with_threshold(documents, thresholds, threshold)
     return limited.where(score(model, "text") < F.col(threshold)).drop(threshold)
 
 
-def _scores(documents: DataFrame, model: TextCnn) -> DataFrame:
-    return documents.select("doc_id", "lang", score(model, "text").alias("score"))
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("text_hash")
+
+
+def _scores(documents: DataFrame, model: Classifier) -> DataFrame:
+    return documents.select("doc_id", "lang", score(model, "text").alias("score"), _text_hash())
+
+
+def _as_if_unseen(scores: DataFrame, model: Classifier) -> DataFrame:
+    """Give the texts of the training sample, which bounds their number, their out-of-fold scores."""
+    unseen = scores.sparkSession.createDataFrame(list(model.out_of_fold.items()), "text_hash long, unseen double")
+    return scores.join(F.broadcast(unseen), "text_hash", "left").withColumn("score", F.coalesce("unseen", "score"))
 
 
 def _with_threshold(rows: DataFrame, thresholds: DataFrame, name: str) -> DataFrame:

@@ -71,20 +71,43 @@ def test_gradients_match_finite_differences():
         assert loss(name, change) - loss(name, -change) == pytest.approx(2 * (slope * change).sum(), rel=1e-3)
 
 
+class Memorizer:
+    """Stands in for a network that knows its examples by heart and is timid about other insults."""
+
+    def __init__(self, texts, labels, training):
+        self.examples = list(zip(texts, labels, strict=True))
+
+    def scores(self, texts):
+        known = dict(self.examples)
+        return np.array([known.get(text, 0.305 * any(map(text.count, corpus.INSULTS))) for text in texts], float)
+
+
 def test_fitting_respects_its_bounds_and_ignores_partitions(spark, monkeypatch):
-    samples = []
-    monkeypatch.setattr(text_cnn, "train", lambda texts, labels, _: samples.append([*zip(texts, labels, strict=True)]))
+    monkeypatch.setattr(text_cnn, "train", Memorizer)
     texts, labels = examples(4, 400)
     documents = corpus.documents(spark, [(n, text, "en", "web") for n, text in enumerate(texts)])
     known = spark.createDataFrame([*enumerate(labels), (None, 1), (1, None), (0, 0)], LABELS)
-    toxicity.fit(documents, known, sample_rows=60)
-    toxicity.fit(documents.repartition(7), known.repartition(3), sample_rows=60)
-    toxicity.fit(documents, known, sample_bytes=10_000)
+    samples = [
+        toxicity.fit(documents, known, sample_rows=60).network.examples,
+        toxicity.fit(documents.repartition(7), known.repartition(3), sample_rows=60).network.examples,
+        toxicity.fit(documents, known, sample_bytes=10_000).network.examples,
+    ]
     assert samples[0] == samples[1] and len(samples[0]) == 60
     assert 5_000 < sum(len(text.encode()) for text, _ in samples[2]) <= 10_000
     assert set(samples[0] + samples[2]) <= set(zip(texts, labels, strict=True))
 
 
+def test_thresholds_are_not_misled_by_texts_learned_by_heart(spark, monkeypatch):
+    monkeypatch.setattr(text_cnn, "train", Memorizer)
+    texts, toxic = examples(8, 300)
+    documents = corpus.documents(spark, [(n, text, "en", "web") for n, text in enumerate(texts)])
+    labels = spark.createDataFrame(list(enumerate(toxic[:200])), LABELS)
+    judged = toxicity.judge(documents, labels).select("doc_id", "threshold", "rejected")
+    assert_same_rows(tuples(judged), [(n, 0.3, bool(label)) for n, label in enumerate(toxic)])
+    kept = toxicity.drop_toxic(documents, labels).select("doc_id")
+    assert_same_rows(tuples(kept), [(n,) for n, label in enumerate(toxic) if not label])
+
+
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     typical = {"harsh": (0.705, 0.9), "mild": (0.1, 0.305), None: (0.1, 0.9)}
     rows = [(lang, scores[label], label) for lang, scores in typical.items() for label in (0, 1) for _ in range(20)]
@@ -96,7 +119,8 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
 def test_only_toxic_rows_go_from_odd_documents(spark, model, odd_documents):
     insult = corpus.insulting(random.Random(5), 30)
     toxic = corpus.documents(spark, [(900, insult, None, None), (None, insult, "en", "web"), (4, insult, "xx", "web")])
-    kept = toxicity.drop_toxic(odd_documents.union(toxic), spark.createDataFrame([(900, 1), (5, 0)], LABELS), model)
+    labels = spark.createDataFrame([(900, 1), (5, 0)], LABELS)
+    kept = toxicity.drop_toxic(odd_documents.union(toxic), labels, toxicity.Classifier(model))
     assert_same_rows(tuples(kept), tuples(odd_documents))
 
 
@@ -106,7 +130,7 @@ def test_filtering_follows_the_calibrated_verdicts_and_shuffles_no_text(spark, m
     rows = [(n, text, ("en", "strict", None)[n % 3], "web") for n, text in enumerate(texts)]
     documents = corpus.documents(spark, rows)
     labels = spark.createDataFrame([(n, int(toxic[n] or lang == "strict")) for n, _, lang, _ in rows[:150]], LABELS)
-    wary = replace(model, bias=model.bias + 2)
+    wary = toxicity.Classifier(replace(model, bias=model.bias + 2))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         verdicts = records(toxicity.judge(documents, labels, wary))
         kept = toxicity.drop_toxic(documents, labels, wary)
