@@ -26,6 +26,9 @@ from beaconlake.sources.scratch import materialize, materialize_measured
 # The parts into which Spark splits an interval, and the length at which tasks stop splitting and multiply.
 _FAN_OUT = 16
 _TILE_ROWS = 256
+# The rows that make a block worth a task, and the most that its vectors and spots may take in double precision.
+_SMALL_BLOCK_ROWS = 4096
+_BLOCK_BYTES = 32 << 20
 # Widens epsilon, so that rounding never skips a pair that lies on the threshold.
 _SLACK = 1e-6
 
@@ -37,7 +40,7 @@ def near_duplicates(
     *,
     axes: int = 16,
     sample_rows: int = 2048,
-    block_rows: int = 4096,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """For each row with ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -50,14 +53,17 @@ def near_duplicates(
     component has no other. Further columns are ignored, and an empty table gives an empty one.
 
     The grid has ``axes`` dimensions, fitted on at most ``sample_rows`` vectors, and a task joins two blocks of
-    ``block_rows`` at a time. These three affect only the speed.
+    ``block_rows`` at a time, by default as many as suit the table. These three affect only the speed.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError(f"a cosine lies between -1 and 1, not at {min_cosine}")
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
     rows = _with_nodes(embeddings, F.col(group) if group else F.lit(0))
     copies = rows.where(F.col("node").isNotNull()).groupBy("pool", "node", "embedding")
-    points = materialize(copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "points")
+    merged = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    points, measured = materialize_measured(merged, "points", count=F.count("*"), width=F.max(F.size("embedding")))
+    tasks = max(frames.shuffle_partitions(points), points.sparkSession.sparkContext.defaultParallelism)
+    block_rows = block_rows or _block_rows(measured["count"] or 0, (measured["width"] or 0) + axes, tasks)
 
     basis = _principal_axes(points, axes, sample_rows)
     ordered, last_block = _in_grid_order(points, basis, epsilon, block_rows)
@@ -98,6 +104,11 @@ def _with_nodes(embeddings: DataFrame, group: Column) -> DataFrame:
     return embeddings.select("vec_id", "embedding", pool.alias("pool"), node.alias("node"))
 
 
+def _block_rows(points: int, numbers_each: int, tasks: int) -> int:
+    """The largest blocks that fit in memory and leave work for all tasks: twice the size is half the shuffle."""
+    return max(1, min(_BLOCK_BYTES // (8 * numbers_each), max(_SMALL_BLOCK_ROWS, points // tasks)))
+
+
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     """The vectors at unit length, the shorter ones filled with zeros."""
     sizes = vectors.value_lengths().to_numpy()

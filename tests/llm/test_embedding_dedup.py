@@ -70,5 +70,11 @@ def test_distant_tiles_are_never_multiplied():
     assert len(list(embedding_dedup._close_tiles(line, whole, whole, 1.5))) == 32 + 31
 
 
+def test_blocks_grow_with_the_table_until_they_fill_their_memory():
+    grown = [embedding_dedup._block_rows(points, 64, 1_000) for points in (0, 10**6, 10**7, 10**10)]
+    assert grown == [4_096, 4_096, 10_000, 65_536]
+    assert [embedding_dedup._block_rows(10**10, width, 1_000) for width in (16_384, 10**7)] == [256, 1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert tuples(embedding_dedup.near_duplicates(spark.createDataFrame([], SCHEMA))) == []
