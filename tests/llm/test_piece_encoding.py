@@ -63,17 +63,23 @@ def test_documents_that_change_between_reads_fail_the_job(spark, model):
         piece_encoding.encode(changing, model).collect()
 
 
-def test_every_text_is_read_once(spark, model):
+def test_texts_are_read_once_and_again_only_if_their_shuffle_is_lost(spark, model):
     seen = spark.sparkContext.accumulator(0)
 
-    def counted(batches):
+    def in_any_order(batches):
         for batch in batches:
             seen.add(len(batch))
-            yield batch
-
-    documents = spark.createDataFrame([(n, f"text {n}") for n in range(50)], "doc_id long, text string")
-    assert len(tuples(piece_encoding.encode(documents.mapInArrow(counted, documents.schema), model))) == 50
-    assert seen.value == 50
+            yield batch.take(random.Random().sample(range(len(batch)), len(batch)))
+
+    texts = [f"text {n}" for n in range(50)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    watched = documents.mapInArrow(in_any_order, documents.schema)
+    encoded = piece_encoding.encode(watched, model, block_bytes=30)
+    context = spark.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId() + 1
+    assert (sorted(encoded.collect()), seen.value) == (list(enumerate(library_ids(model, texts))), 50)
+    context.env().mapOutputTracker().unregisterAllMapAndMergeOutput(first_shuffle)
+    assert (sorted(encoded.collect()), seen.value) == (list(enumerate(library_ids(model, texts))), 100)
 
 
 def test_kept_columns_stay_with_their_rows(spark, model):
