@@ -114,15 +114,17 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
 
 
 def encoded_with_digests(
-    documents: DataFrame, model: PieceModel, *outputs: str, order: Sequence[str] = ()
+    documents: DataFrame, model: PieceModel, *outputs: str, keep: Sequence[str] = (), order: Sequence[str] = ()
 ) -> DataFrame:
     """Each document's ``outputs``, its number of ids, and digests of the ids and of the text decoded from them."""
-    return piece_encoding.encode(spread(documents), model, ["packed_ids", "decoded", *outputs], order=order).select(
+    forms = ["packed_ids", "decoded", *outputs]
+    return piece_encoding.encode(spread(documents), model, forms, keep=keep, order=order).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         *outputs,
+        *keep,
     )
 
 

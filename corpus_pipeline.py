@@ -33,12 +33,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of each row, with digests of them and of the text that they decode to.
+    """The SentencePiece ids of each row, digests of them and of their decoded text, and its language and source.
 
     Rows are encoded in the order in which they are stored, so sources stay interleaved and repeats stay apart.
     """
-    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("turn"))
-    return queries.encoded_with_digests(numbered, queries.piece_model(), "ids", order=["turn"])
+    numbered = docs.select("doc_id", "text", "lang", "source", F.monotonically_increasing_id().alias("turn"))
+    return queries.encoded_with_digests(numbered, queries.piece_model(), "ids", keep=["lang", "source"], order=["turn"])
 
 
 STAGES = [

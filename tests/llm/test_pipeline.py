@@ -36,6 +36,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     processor = queries.piece_model().processor()
     expected = [(row["doc_id"], processor.encode(row["text"], add_bos=True, add_eos=True)) for row in mixed]
     assert_same_rows([(row["doc_id"], row["ids"]) for row in encoded], expected)
+    assert_same_rows(*(tuples(result.select("doc_id", "lang", "source")) for result in results[-2:]))
     assert sum(row["doc_id"] == after["doc_id"] for row, after in pairwise(encoded)) < len(encoded) / 20
 
 
