@@ -45,11 +45,6 @@ def readable(parsed: DataFrame) -> DataFrame:
     return kept.withColumns(added).select(*TABLE.columns)
 
 
-def unreadable(parsed: DataFrame) -> DataFrame:
-    """The records that have a value which isn't one JSON object. Tombstones are normal and not among them."""
-    return parsed.where(F.col("record_content").isNull() & F.col("msg_value").isNotNull()).select(*QUARANTINE.columns)
-
-
 def parse_and_trim(records: DataFrame) -> DataFrame:
     """Like ``parse``, but ``msg_value`` stays only where the variant doesn't say all that it does."""
     text = F.col("msg_value")
@@ -62,6 +57,17 @@ def from_topic(records: DataFrame) -> DataFrame:
     return readable(parse_and_trim(records))
 
 
+def with_unreadable(records: DataFrame) -> DataFrame:
+    """The rows of Bronze and of its quarantine, with the columns of both. Tombstones are normal and in neither.
+
+    Only the unreadable records, whose value isn't one JSON object, have a ``msg_value``.
+    """
+    text, is_readable = F.col("msg_value"), F.col("record_content").isNotNull()
+    texts = {"original_text": F.when(is_readable, text), "msg_value": F.when(~is_readable, text)}
+    parsed = parse_and_trim(records.where(text.isNotNull()))
+    return parsed.withColumns(texts | {"append_date": F.col("appended_at").cast("date")})
+
+
 def from_rows(rows: DataFrame, operation: str, captured_at: Column) -> DataFrame:
     """One envelope for each operational row. Rows that came through no topic have no position."""
     position = (

@@ -177,11 +177,32 @@ class Warehouse:
         """
         manifest = self._claimed(table)
         part = self._store(table, manifest, _arranged(table, rows), _checked(load or uuid.uuid4().hex))
-        if not manifest.merged_mark(part.load).exists():
-            manifest = manifest.publish([*(other for other in manifest.parts if other.load != part.load), part])
-        while pile := _pile(table, manifest.parts):
-            manifest = self._merge(table, manifest, pile)
-        return self._rows(table, [part])
+        return self._add(table, manifest, part)
+
+    def append_split(self, table: Table, rejects: Table, rows: DataFrame, is_reject: Column, load: str) -> DataFrame:
+        """Like ``append``, but the rows that meet ``is_reject`` go to ``rejects``. ``rows`` has the columns of both.
+
+        One pass writes both tables, so costly rows are neither cached nor computed twice. The rejects are written as
+        one more partition of ``table``, whose folder then becomes their part.
+        """
+        if table.partition_by is None or rejects.partition_by is not None:
+            raise ValueError(f"{table.name} has to be partitioned, and {rejects.name} must not be")
+        load, manifest, rejects_manifest = _checked(load), self._claimed(table), self._claimed(rejects)
+        name, rejects_name = manifest.new_part_name(), rejects_manifest.new_part_name()
+
+        # Left under ``table`` by a writer that died, the extra partition would break the table in the catalog.
+        draft = self._folder(rejects, rejects_manifest.new_part_name())
+        both = _arranged(replace(table, columns={**table.columns, **rejects.columns}), rows)
+        partition = F.when(is_reject, rejects_name).otherwise(F.col(table.partition_by).cast("string"))
+        _write(table, both.withColumn(table.partition_by, partition), draft)
+
+        rejected = StorePath(self.spark, f"{draft}/{table.partition_by}={rejects_name}")
+        rejected.make_folder()
+        rejected.move_to(StorePath(self.spark, self._folder(rejects, rejects_name)))
+        StorePath(self.spark, self.path(table)).make_folder()
+        StorePath(self.spark, draft).move_to(StorePath(self.spark, self._folder(table, name)))
+        self._add(rejects, rejects_manifest, self._measured(rejects, rejects_name, load))
+        return self._add(table, manifest, self._measured(table, name, load))
 
     def settle(self, table: Table) -> None:
         """Fold all deltas of a table into one part, which can be read without a shuffle."""
@@ -263,6 +284,13 @@ class Warehouse:
         _write(table, rows, self._folder(table, name))
         return self._measured(table, name, load)
 
+    def _add(self, table: Table, manifest: Manifest, part: Part) -> DataFrame:
+        if not manifest.merged_mark(part.load).exists():
+            manifest = manifest.publish([*(other for other in manifest.parts if other.load != part.load), part])
+        while pile := _pile(table, manifest.parts):
+            manifest = self._merge(table, manifest, pile)
+        return self._rows(table, [part])
+
     def _merge(self, table: Table, manifest: Manifest, pile: Sequence[Part]) -> Manifest:
         rows = self._rows(table, pile)
         merged = self._store(table, manifest, _arranged(replace(table, in_order=False), rows), _MERGED)

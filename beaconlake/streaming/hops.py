@@ -63,9 +63,8 @@ def land(
 
 def ingest_batch(warehouse: Warehouse, records: DataFrame, load: str) -> DataFrame:
     """Parse change records once, quarantine the unreadable, and return the others as Bronze stored them."""
-    with cached(bronze.parse_and_trim(records)) as parsed:
-        warehouse.append(bronze.QUARANTINE, bronze.unreadable(parsed), load)
-        return warehouse.append(bronze.TABLE, bronze.readable(parsed), load)
+    parsed, is_unreadable = bronze.with_unreadable(records), F.col("record_content").isNull()
+    return warehouse.append_split(bronze.TABLE, bronze.QUARANTINE, parsed, is_unreadable, load)
 
 
 def ingest_bronze(topic: Topic, warehouse: Warehouse, batching: Batching = CONTINUOUS) -> StreamingQuery:

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake import settings
 from beaconlake.plans import sql
+from beaconlake.sources.manifest import Manifest, Part
 
 INPUT_TABLES = ("cdc_topic", "raw_topic", "iot_events", "device_messages", "export_files", "dashboard_selections")
 
@@ -91,6 +93,20 @@ def configured(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def caches_at_publishing(spark: SparkSession) -> Iterator[list[int]]:
+    """Lists, for each write that takes effect in the block, how many new caches the session holds at that moment."""
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    publish, before, counts = Manifest.publish, set(held()), []
+
+    def counting(manifest: Manifest, parts: Iterable[Part]) -> Manifest:
+        counts.append(len(set(held()) - before))
+        return publish(manifest, parts)
+
+    with patch.object(Manifest, "publish", counting):
+        yield counts
+
+
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as shown:
         frame.explain()

@@ -14,7 +14,7 @@ from beaconlake.sources.files import StorePath
 from beaconlake.sources.topics import DRAIN, Batching, FolderTopic
 from beaconlake.streaming import hops, monitors
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, forget_batch, records, tuples
+from tests.support import ask, assert_matches_sql, assert_same_rows, caches_at_publishing, forget_batch, records, tuples
 
 PLANS = catalogue.plans()
 HOPS = ["forward_messages", "land_messages", "ingestion_run", "archive_raw_topic", "bronze_ingest", "messages_to_gold"]
@@ -126,6 +126,44 @@ def test_bronze_quarantines_unreadable_records_but_not_tombstones(odd_tables, wa
     assert {each["msg_value"] for each in records(warehouse.read(bronze.QUARANTINE))} == set(made_up.UNREADABLE)
 
 
+def test_bronze_reads_a_batch_once_and_caches_none_of_it(spark, odd_tables, warehouse):
+    with caches_at_publishing(spark) as caches:
+        stream = hops.ingest_bronze(inputs.change_stream(odd_tables), warehouse, DRAIN)
+        stream.awaitTermination()
+    assert caches == [0, 0]
+    [(sent,)] = ask(odd_tables, "SELECT count(*) FROM cdc_topic")
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == sent
+
+
+# The damaged values are made up for the test.
+@pytest.mark.parametrize("good, bad", [([], []), (["{}"], []), ([], ["{"]), (["{}", "{}", '{"a":1e999}'], ["", ""])])
+def test_a_batch_is_split_by_its_values_alone(spark, tmp_path, warehouse, good, bad):
+    topic = [{"topic_partition": 1, "msg_key": "k", "msg_value": value} for value in [*good, None, *bad]]
+    listed = PLANS["bronze_ingest"](spark, made_up.write_tables(tmp_path, cdc_topic=topic), warehouse.root)
+    assert sorted(each["record_content"] for each in records(listed)) == sorted(good)
+    unplaced = {"topic_offset": None, "appended_at": None}
+    assert records(warehouse.read(bronze.QUARANTINE)) == [each | unplaced for each in topic if each["msg_value"] in bad]
+
+
+@pytest.mark.parametrize("moves_done", range(4))
+def test_bronze_and_its_quarantine_survive_dying_at_any_move(spark, odd_tables, warehouse, monkeypatch, moves_done):
+    move, moved = StorePath.move_to, []
+
+    def failing_move(draft: StorePath, target: StorePath) -> None:
+        if len(moved) == moves_done:
+            raise OSError("the store is unreachable")
+        moved.append(move(draft, target))
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="unreachable"):
+        patched.setattr(StorePath, "move_to", failing_move)
+        PLANS["bronze_ingest"](spark, odd_tables, warehouse.root)
+    listed = PLANS["bronze_ingest"](spark, odd_tables, warehouse.root)
+    assert_matches_sql(listed, "bronze_ingest", odd_tables)
+    [(with_value,)] = ask(odd_tables, "SELECT count(msg_value) FROM cdc_topic")
+    stored, refused = (spark.table(warehouse.register(table)).count() for table in (bronze.TABLE, bronze.QUARANTINE))
+    assert stored == listed.count() == with_value - refused
+
+
 def test_the_archive_can_be_replayed_as_a_topic(odd_tables, warehouse):
     hops.archive(inputs.raw_stream(odd_tables), warehouse, DRAIN).awaitTermination()
     days = {f"archive_date={day}" for (day,) in tuples(hops.archived(warehouse).select("archive_date"))}
