@@ -15,7 +15,7 @@ from beaconlake.sources import tables
 from beaconlake.streaming.buffer import FlushLimits
 from tests import made_up
 from tests.made_up import compact, envelope, row
-from tests.support import ask, assert_same_rows, configured, forget_batch, records, tuples
+from tests.support import ask, assert_same_rows, caches_at_publishing, configured, forget_batch, records, tuples
 
 NOON = datetime(2026, 3, 25, 12)
 
@@ -59,6 +59,17 @@ def test_loads_of_the_sample_topic(spark, medium_tables):
     assert_same_rows(tuples(ingestion.buffered_sink_loads(spark, medium_tables)), expected)
 
 
+def test_buffering_fills_bronze_and_its_quarantine_without_a_cache(spark, odd_tables, warehouse):
+    with caches_at_publishing(spark) as caches:
+        loads = tuples(ingestion.buffered_sink_loads(spark, odd_tables, warehouse.root))
+    assert set(caches) == {0}
+    topic = change_records(odd_tables)
+    assert_same_rows(loads, buffered_one_by_one(topic, FlushLimits()))
+    refused = [each["msg_value"] for each in records(warehouse.read(bronze.QUARANTINE))]
+    assert set(refused) == set(made_up.UNREADABLE)
+    assert warehouse.read(bronze.TABLE).count() + len(refused) == sum(value is not None for *_, value in topic)
+
+
 def test_blocks_batches_and_retries_change_no_load(spark, tmp_path, warehouse):
     draw, time, topic = random.Random(0), NOON, []
     for offset in range(1_500):
