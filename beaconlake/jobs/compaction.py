compact_bronze: read each Bronze file once

Symptom: Compaction scanned Bronze six times: to copy it, to report on it, twice to count files and twice for checksums.
Evidence: For a topic of 1,448,340 records the job read 9,955,464 rows in 10 file scans and 21 stages, and rendered each record as JSON three times.
Fix: Count files from the folder listing, and take the old and new checksums in the passes that copy and report; a mismatch is recounted before it stops the swap.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1598 -> 1451 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.70 GB, longest task 33 -> 40 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7914 -> 6542 s, shuffle 19.25 -> 19.25 GB, spill 0.00 -> 0.00 GB, read 30.10 -> 17.70 GB, longest task 58 -> 55 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1574 -> 1330 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.69 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,10 +1,13 @@
 """Merging the small files that frequent flushes leave in Bronze, date by date and without changing a record."""
 
 import math
+from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from beaconlake import schemas
@@ -17,54 +20,100 @@ from beaconlake.sources.warehouse import Warehouse
 TARGET_BYTES = 128_000_000
 
 _DATE = bronze.TABLE.partition_by
+_HASH = "record_hash"
+
+
+@dataclass(frozen=True)
+class _Tallied:
+    """Records with their hashes. The first job that reads ``rows`` also takes their count and checksum."""
+
+    rows: DataFrame
+    tally: Observation
+
+    @classmethod
+    def of(cls, records: DataFrame) -> "_Tallied":
+        tally = Observation()
+        return cls(records.withColumn(_HASH, _record_hash()).observe(tally, *_totals()), tally)
+
+    def totals(self) -> dict:
+        try:
+            return self.tally.get
+        except Py4JJavaError:
+            # Spark keeps no tally from a job whose result turned out empty.
+            return self.recount()
+
+    def recount(self) -> dict:
+        return self.rows.agg(*_totals()).first().asDict()
 
 
 def compact_bronze(warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """Rewrite the dates that have more files than their size calls for, and report on every date.
 
     The new files take the place of the old at one stroke, and only once they are found to hold the same records.
+    Each file is read once: an old one to be copied, a new one for the report, and both are tallied on the way.
     """
     stored = warehouse.read_existing(bronze.TABLE)
-    before = materialize(_files_per_date(stored).toDF(_DATE, "files_before", "bytes_before"), "bronze-files")
+    before = _files_per_date(warehouse).toDF(_DATE, "files_before", "bytes_before")
     # One row per date on which the broker ran.
     sizes = before.withColumn(_DATE, F.col(_DATE).cast("string")).collect()
     wanted = {day: needed for day, files, size in sizes if files > (needed := math.ceil(size / target_bytes))}
+    is_scattered = F.col(_DATE).cast("string").isin(list(wanted))
+    contents = _contents(stored.where(~is_scattered))
     if wanted:
-        scattered = stored.where(F.col(_DATE).cast("string").isin(list(wanted)))
-        warehouse.rewrite(bronze.TABLE, wanted, _in_files(scattered, wanted), partial(_require_same, scattered))
+        old = _Tallied.of(stored.where(is_scattered))
+        merged = warehouse.rewrite(bronze.TABLE, wanted, _in_files(old.rows, wanted), partial(_checked_contents, old))
+        contents = contents.unionByName(merged)
+
+    after = _files_per_date(warehouse).select(_DATE, F.col("files").alias("files_after"))
+    return contents.join(before, _DATE).join(after, _DATE)
 
-    compacted = warehouse.read(bronze.TABLE)
-    contents = envelopes.from_bronze(compacted).groupBy(_DATE).agg(
+
+def _files_per_date(warehouse: Warehouse) -> DataFrame:
+    sizes = warehouse.partition_sizes(bronze.TABLE)
+    listed = pa.Table.from_pylist(
+        [{_DATE: day, "files": files, "bytes": size} for day, (files, size) in sizes.items()],
+        pa.schema({_DATE: pa.string(), "files": pa.int64(), "bytes": pa.int64()}),
+    )
+    return warehouse.spark.createDataFrame(listed).withColumn(_DATE, F.col(_DATE).cast("date"))
+
+
+def _contents(records: DataFrame) -> DataFrame:
+    return envelopes.from_bronze(records).groupBy(_DATE).agg(
         F.count("*").alias("record_count"),
         F.count_if(silver.is_reading()).alias("reading_count"),
         F.countDistinct("device_id").alias("device_count"),
     )
-    after = _files_per_date(compacted).select(_DATE, F.col("files").alias("files_after"))
-    return contents.join(before, _DATE).join(after, _DATE)
-
-
-def _files_per_date(stored: DataFrame) -> DataFrame:
-    files = stored.select(_DATE, "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy(_DATE).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
 def _record_hash() -> Column:
     return F.xxhash64(F.to_json(F.struct(*bronze.TABLE.columns)))
 
 
+def _totals() -> list[Column]:
+    return [F.count("*").alias("records"), F.sum(F.col(_HASH).cast("decimal(20, 0)")).alias("checksum")]
+
+
 def _in_files(records: DataFrame, wanted: dict[str, int]) -> DataFrame:
-    """One task for each file that is wanted."""
+    """One task for each file that is wanted. Records are dealt by the hash that they come with."""
     firsts = accumulate(wanted.values(), initial=0)
     plan = records.sparkSession.createDataFrame(
         list(zip(wanted, wanted.values(), firsts, strict=False)), f"{_DATE} string, files int, first_file int"
     )
     planned = Lookup.of(plan.withColumn(_DATE, F.col(_DATE).cast("date")), "files").attach_to(records, [_DATE])
-    file = F.col("first_file") + F.pmod(F.hash(*schemas.TOPIC_POSITION, F.to_json("record_content")), "files")
+    file = F.col("first_file") + F.pmod(_HASH, "files").cast("int")
     dealt = planned.withColumn("file", file).repartitionById(sum(wanted.values()), "file")
     return dealt.sortWithinPartitions(_DATE, *schemas.TOPIC_POSITION).select(*bronze.TABLE.columns)
 
 
-def _require_same(old: DataFrame, new: DataFrame) -> None:
-    checksum = F.sum(_record_hash().cast("decimal(20, 0)"))
-    if old.agg(F.count("*"), checksum).first() != new.agg(F.count("*"), checksum).first():
+def _checked_contents(old: _Tallied, written: DataFrame) -> DataFrame:
+    """What the new files hold on each date, provided that they hold the records of the old."""
+    new = _Tallied.of(written)
+    contents = materialize(_contents(new.rows), "bronze-contents")
+    _require_same(old, new)
+    return contents
+
+
+def _require_same(old: _Tallied, new: _Tallied) -> None:
+    # A task that Spark ran twice is tallied twice, so only a recount proves a difference.
+    if old.totals() != new.totals() and old.recount() != new.recount():
         raise DataQualityError("the compacted files differ from the old ones, which stay in use")

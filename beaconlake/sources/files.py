@@ -32,6 +32,11 @@ class StorePath:
         """The size of this file, or of all files under this folder."""
         return self._store.getContentSummary(self._path).getLength()
 
+    def data_file_sizes(self) -> list[int]:
+        """The size of each file in this folder, apart from the hidden ones that Spark's readers skip."""
+        entries = self._store.listStatus(self._path)
+        return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+
     def read_text(self) -> str:
         stream = self._store.open(self._path)
         try:

@@ -26,6 +26,8 @@ _PART = "part"
 _FULL_LOAD = "full"
 # The load of a part that was made from other parts. No load of a caller's can have this name.
 _MERGED = "(merged)"
+# How Spark spells null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Parts are merged once this many are within this factor of each other in size. All tiny parts count as alike.
 _FAN_IN = 8
@@ -147,6 +149,17 @@ class Warehouse:
         """The folders that hold the table now."""
         return [self._folder(table, part.name) for part in self._manifest(table).parts]
 
+    def partition_sizes(self, table: Table) -> dict[str, tuple[int, int]]:
+        """The number and total size of the data files of each partition that has a value. No file is opened."""
+        totals = {}
+        for part in self._manifest(table).parts:
+            for name in self._partitions(table, part):
+                if (value := name.partition("=")[2]) != _NULL_PARTITION:
+                    sizes = StorePath(self.spark, f"{self._folder(table, part.name)}/{name}").data_file_sizes()
+                    files, size_bytes = totals.get(value, (0, 0))
+                    totals[value] = (files + len(sizes), size_bytes + sum(sizes))
+        return totals
+
     def retired_folders(self, table: Table) -> list[str]:
         """The folders that the table no longer needs. They may be expired once the readers at work have ended."""
         version, needed = self._manifest(table).version, set(self.folders(table))
@@ -214,15 +227,15 @@ class Warehouse:
         return not _has_deltas(table, self._manifest(table).parts)
 
     def rewrite(
-        self, table: Table, values: Collection[str], rows: DataFrame, check: Callable[[DataFrame], None]
-    ) -> None:
+        self, table: Table, values: Collection[str], rows: DataFrame, check: Callable[[DataFrame], DataFrame | None]
+    ) -> DataFrame | None:
         """Store the partitions with these ``values`` anew, with a file for each task's share of their ``rows``.
 
-        ``check`` is given the new files' rows, and can raise an error to leave the table as it is.
+        ``check`` is given the new files' rows, and can raise an error to leave the table as it is. Returns its result.
         """
         manifest = self._claimed(table)
         fresh = self._store(table, manifest, rows, _MERGED)
-        check(self._rows(table, [fresh]))
+        checked = check(self._rows(table, [fresh]))
         rewritten, parts = {f"{table.partition_by}={value}" for value in values}, [fresh]
         for part in manifest.parts:
             held = self._partitions(table, part)
@@ -231,6 +244,7 @@ class Warehouse:
             if held - rewritten:
                 parts.append(replace(part, without=sorted({*part.without, *(held & rewritten)})))
         manifest.publish(parts)
+        return checked
 
     def register(self, table: Table) -> str:
         """Make the table, as it is now, queryable in SQL as ``layer.name``, and return that name."""

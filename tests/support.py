@@ -1,9 +1,11 @@
 """Reading results, comparing them, and running the plans' statements in DuckDB."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from itertools import takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -107,6 +109,25 @@ def caches_at_publishing(spark: SparkSession) -> Iterator[list[int]]:
         yield counts
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends, has the ``tasks`` that Spark ran in it, their ``rows_read`` and ``rows_shuffled``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        store, no_quantiles = context.statusStore(), spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = store.stageList(None, False, False, no_quantiles, None)
+        return (newest_first.apply(index) for index in range(newest_first.size()))
+
+    work, last = Counter(), next((stage.stageId() for stage in stages()), -1)
+    yield work
+    for stage in takewhile(lambda stage: stage.stageId() > last, stages()):
+        work.update(
+            tasks=stage.numCompleteTasks(), rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords()
+        )
+
+
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as shown:
         frame.explain()

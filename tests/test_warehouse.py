@@ -1,12 +1,14 @@
 """A batch costs what it holds, deltas are folded and merged, and every change takes effect whole or not at all."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from beaconlake import schemas
 from beaconlake.jobs import compaction, rebuild
 from beaconlake.layers import bronze
 from beaconlake.plans import catalogue
@@ -14,7 +16,17 @@ from beaconlake.sources import tables
 from beaconlake.sources.manifest import Manifest
 from beaconlake.sources.warehouse import Table
 from beaconlake.streaming.delivery import DISTINCT_MESSAGES
-from tests.support import assert_matches_sql, assert_same_rows, data_files, physical_plan, records, rows_in, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    data_files,
+    physical_plan,
+    records,
+    rows_in,
+    tuples,
+    work_done,
+)
 
 TOTALS = Table(
     "test", "totals", {"id": "bigint", "n": "bigint"}, fold=lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
@@ -113,3 +125,58 @@ def test_a_compaction_that_loses_records_changes_nothing(scattered, monkeypatch)
     with pytest.raises(rebuild.DataQualityError, match="differ"):
         compaction.compact_bronze(scattered)
     assert scattered.folders(bronze.TABLE) == folders
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda rows: rows.withColumn("msg_key", F.lit("other")),
+        lambda rows: rows.withColumn("record_content", F.parse_json(F.lit("{}"))),
+        lambda rows: rows.union(rows),
+        lambda rows: rows.limit(0),
+    ],
+    ids=["key", "content", "doubled", "emptied"],
+)
+def test_a_compaction_that_alters_records_changes_nothing(scattered, monkeypatch, damage):
+    folders = scattered.folders(bronze.TABLE)
+    monkeypatch.setattr(compaction, "_in_files", lambda rows, _: damage(rows))
+    with pytest.raises(rebuild.DataQualityError, match="differ"):
+        compaction.compact_bronze(scattered)
+    assert scattered.folders(bronze.TABLE) == folders
+
+
+def test_compaction_reads_each_file_once(spark, odd_tables, scattered):
+    stored = scattered.read(bronze.TABLE).count()
+    with work_done(spark) as merging:
+        assert_matches_sql(compaction.compact_bronze(scattered), "compact_bronze", odd_tables)
+    with work_done(spark) as already_compact:
+        assert_matches_sql(compaction.compact_bronze(scattered), "compact_bronze", odd_tables)
+    assert stored < merging["rows_read"] < 2.2 * stored
+    assert already_compact["rows_read"] == stored
+
+
+def test_a_wrong_tally_does_not_stop_a_sound_compaction(odd_tables, scattered, monkeypatch):
+    tallies = iter([{"records": 2}, {"records": 1}])
+    monkeypatch.setattr(Observation, "get", property(lambda _: next(tallies)))
+    monkeypatch.setattr(compaction, "_in_files", lambda rows, _: rows.coalesce(1))
+    assert_matches_sql(compaction.compact_bronze(scattered), "compact_bronze", odd_tables)
+
+
+def test_compaction_needs_no_broadcast(spark, odd_tables, scattered):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(compaction.compact_bronze(scattered), "compact_bronze", odd_tables)
+
+
+def test_compaction_keeps_copies_nulls_and_undated_records(spark, warehouse):
+    # The records are made up for this test.
+    noon = datetime(2026, 3, 1, 12)
+    topic = [(0, 1, noon, "k", '{"after":{"device_id":"a"}}'), (None, None, noon, None, "{}"), (0, 2, None, "", "{}")]
+    for load in ("first", "copy"):
+        rebuild.load_bronze(warehouse, spark.createDataFrame(topic, schemas.ddl(schemas.TOPIC_RECORD)), load)
+    listed = tuples(bronze.listing(warehouse.read(bronze.TABLE)))
+    dated = [file for file in data_files(warehouse.root) if file.parent.name == "append_date=2026-03-01"]
+    dated[0].with_name("_note").write_text("not data")
+
+    report = tuples(compaction.compact_bronze(warehouse))
+    assert report == [(noon.date(), 4, 0, 1, len(dated), sum(file.stat().st_size for file in dated), 1)]
+    assert_same_rows(tuples(bronze.listing(warehouse.read(bronze.TABLE))), listed)
