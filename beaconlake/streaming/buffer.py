buffered_sink_loads: number records without rereading them

Symptom: Each batch's records were read six times, and shuffled into blocks twice over.
Evidence: For 1,448,340 records the job read 9,633,329 rows in 17 stages; numbering took three scans of the topic, and its stored result was scanned and shuffled once for each of two passes.
Fix: Count records per span of offsets, store and accumulate only those counts, and rank records within their span; both passes now share one shuffle into blocks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 869 -> 856 s, shuffle 0.86 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.21 GB, longest task 41 -> 44 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3761 -> 3496 s, shuffle 5.13 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 20.70 -> 13.28 GB, longest task 64 -> 67 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 938 -> 815 s, shuffle 0.86 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.21 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +34,7 @@ _RUN = {
     "size_bytes": "bigint",
 }
 _LOAD = _RUN | {"flush_reason": "string"}
+_SPAN = ["topic_partition", "span"]
 _BLOCK = ["topic_partition", "block"]
 
 
@@ -90,21 +91,38 @@ def cut_loads(records: DataFrame, open_loads: DataFrame, limits: FlushLimits) ->
         F.lit(1).alias("record_count"),
         F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("size_bytes"),
     )
-    ordered = Timeline.of(single.unionByName(open_loads), ["topic_partition"], ["first_offset"])
-    numbered = materialize(ordered.with_preceding(position=measures.count()).rows.fillna({"position": 0}), "runs")
+    numbered = _numbered(single.unionByName(open_loads))
 
     # A block also sees the records after it that a load of its own can reach.
     length, position = max(settings.SLICE_ROWS.of(records), limits.records), F.col("position")
     own, earlier = F.floor(position / length), F.floor(F.greatest(position - limits.records, F.lit(0)) / length)
     seen = numbered.withColumn("block", F.explode(F.sequence(earlier, own)))
 
+    # Both passes take the same rows and columns of ``seen``, so Spark computes and shuffles it once.
     block_key = "topic_partition bigint, block bigint"
     exits = groups.map_groups(
         seen, _BLOCK, ["position"], partial(_exits, limits=limits, length=length), f"{block_key}, exits array<bigint>"
     )
     entries = groups.map_groups(exits, ["topic_partition"], ["block"], _entries, f"{block_key}, entry bigint")
+    # There is one entry per block. Left alone, Spark would broadcast a small batch's records and shuffle them again.
+    entered = seen.join(entries.hint("shuffle_hash"), _BLOCK)
     walk = partial(_loads, limits=limits, length=length)
-    return groups.map_groups(seen.join(entries, _BLOCK), _BLOCK, ["position"], walk, schemas.ddl(_LOAD))
+    return groups.map_groups(entered, _BLOCK, ["position"], walk, schemas.ddl(_LOAD))
+
+
+def _numbered(runs: DataFrame) -> DataFrame:
+    """Add ``position``, the number of earlier runs in the partition.
+
+    Runs are ranked within their span of offsets. What lies before a span is worked out from one count per span.
+    """
+    # A null offset sorts first.
+    span = F.floor(F.coalesce("first_offset", F.lit(-(2**63))) / settings.SLICE_ROWS.of(runs))
+    spanned = runs.withColumn("span", span)
+    sizes = materialize(measures.summarize(spanned, _SPAN, {"runs": measures.count()}), "spans")
+    starts = Timeline.of(sizes, ["topic_partition"], ["span"]).with_preceding(start=measures.total(F.col("runs"))).rows
+    ranked = spanned.withColumn("rank", F.row_number().over(Window.partitionBy(*_SPAN).orderBy("first_offset")))
+    position = F.coalesce("start", F.lit(0)) + F.col("rank") - 1
+    return ranked.join(starts, _SPAN).select(*_RUN, position.alias("position"))
 
 
 def _sums_before(runs: pa.Table, name: str) -> np.ndarray:

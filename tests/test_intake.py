@@ -12,12 +12,22 @@ from beaconlake.jobs.rebuild import DataQualityError
 from beaconlake.layers import bronze
 from beaconlake.plans import ingestion
 from beaconlake.sources import tables
-from beaconlake.streaming.buffer import FlushLimits
+from beaconlake.streaming.buffer import OPEN_LOADS, FlushLimits, cut_loads
 from tests import made_up
 from tests.made_up import compact, envelope, row
-from tests.support import ask, assert_same_rows, caches_at_publishing, configured, forget_batch, records, tuples
+from tests.support import (
+    ask,
+    assert_same_rows,
+    caches_at_publishing,
+    configured,
+    forget_batch,
+    records,
+    tuples,
+    work_done,
+)
 
 NOON = datetime(2026, 3, 25, 12)
+UNKEYED = "topic_partition bigint, topic_offset bigint, appended_at timestamp_ntz, msg_value string"
 
 
 def test_either_hop_runs_alone_and_a_lost_row_is_noticed(spark, odd_tables, warehouse):
@@ -91,6 +101,36 @@ def test_blocks_batches_and_retries_change_no_load(spark, tmp_path, warehouse):
     assert warehouse.read(bronze.TABLE).count() == sum(record["msg_value"] not in (None, "junk") for record in topic)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_cutting_loads_reads_and_shuffles_a_record_only_twice(spark, medium_tables, warehouse, broadcast_limit):
+    topic, expected = tables.topic(spark, medium_tables, "cdc_topic"), change_records(medium_tables)
+    conf = {settings.SLICE_ROWS.key: "200", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    limits = FlushLimits(records=5)
+    with configured(spark, conf), work_done(spark) as work:
+        loads = tuples(cut_loads(topic, warehouse.read(OPEN_LOADS), limits))
+    assert_same_rows(loads, buffered_one_by_one(expected, limits))
+    assert len(expected) <= work["rows_read"] < 2.2 * len(expected)
+    assert work["rows_shuffled"] < 2.2 * len(expected)
+
+
+def test_loads_are_cut_alike_across_wide_gaps_copies_and_extreme_offsets(spark, warehouse):
+    offsets = [-(2**63), -5, -1, *range(12), *[7] * 9, *range(100, 90_000, 997), 2**63 - 2, 2**63 - 1]
+    topic = [(0, offset, NOON + timedelta(seconds=offset % 7), [None, "", "é"][offset % 3]) for offset in offsets]
+    rows = spark.createDataFrame(topic, UNKEYED)
+    limits = FlushLimits(records=3, size_bytes=4, seconds=4)
+    with configured(spark, {settings.SLICE_ROWS.key: "4"}):
+        loads = tuples(cut_loads(rows, warehouse.read(OPEN_LOADS), limits))
+    assert_same_rows(loads, buffered_one_by_one(topic, limits))
+
+
+def test_a_null_offset_comes_first_and_a_null_partition_has_no_loads(spark, warehouse):
+    topic = [(0, 5, NOON, "a"), (0, None, NOON, "bb"), (0, -9, NOON, None), (None, 1, NOON, "c")]
+    rows, no_open_loads = spark.createDataFrame(topic, UNKEYED), warehouse.read(OPEN_LOADS)
+    loads = tuples(cut_loads(rows, no_open_loads, FlushLimits(records=2)))
+    assert_same_rows(loads, [(0, None, -9, NOON, 2, 2, "count"), (0, 5, 5, NOON, 1, 1, "open")])
+    assert cut_loads(rows.limit(0), no_open_loads, FlushLimits()).isEmpty()
+
+
 def test_a_replay_restores_only_what_was_never_stored_and_only_once(spark, tmp_path, warehouse):
     ids = {"stored": 2**63 - 1, "deleted": -1, "corrected": 0, "captured": -(2**63)}
     rows = {device: row(row_id, device, 1.0, 2.0, NOON) for device, row_id in ids.items()}
