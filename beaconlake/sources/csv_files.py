import_download_folder: keep a file's lines together

Symptom: Shuffle grew faster than the folder: 1.6 MB for 400 files, 21.7 MB for 4,000 files with 11 times the text.
Evidence: Lines were dealt to tasks one by one, so they compressed badly and per-file counts hardly combined; the report's first shuffle grew from 5,851 to 108,782 rows.
Fix: Deal lines in slices of their file, so a short file stays in one task and a long one is still spread; the three single-layout imports share this.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 581 -> 377 s, shuffle 0.26 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.65 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 1610 -> 871 s, shuffle 1.55 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.97 GB, longest task 17 -> 30 s, peak JVM execution memory of a task 178 -> 178 MB; with hot keys, at 1 GB of input CPU 449 -> 391 s, shuffle 0.26 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.65 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconlake import schemas
+from beaconlake import schemas, settings
 from beaconlake.functions import csv_text
 from beaconlake.operators.fence import fence
 
@@ -82,8 +82,10 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     header, line, fields = ",".join(layout.titles), F.col("line"), F.col("_fields")
     matching = files.where(layout.heads(F.col("file_text")))
     lines = matching.select("file_name", F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "line"))
-    # Parsing a line costs far more than moving it, and one file may hold much of the data.
-    dealt = lines.where((F.col("index") > 0) & ~line.isin("", header)).repartition("file_name", "index")
+    # Parsing a line costs far more than moving it, and one file may hold much of the data. Lines move in slices of
+    # their file: dealt one by one, they would leave later aggregates less to combine the more tasks there are.
+    file_slice = F.floor(F.col("index") / settings.SLICE_ROWS.of(files))
+    dealt = lines.where((F.col("index") > 0) & ~line.isin("", header)).repartition("file_name", file_slice)
     data = dealt.select(
         "file_name",
         (F.col("index") + 1).alias("line_number"),

@@ -6,7 +6,9 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from beaconlake import schemas, settings
 from beaconlake.analytics.dashboard import Selection
 from beaconlake.cli import main
 from beaconlake.jobs import exports, imports
@@ -114,6 +116,30 @@ def test_a_folder_of_mixed_downloads_is_loaded_once_and_reported(spark, tmp_path
     assert [warehouse.read(table).count() for table in stored] == [8, 2, 3, 14]
 
 
+def event_file(lines: int) -> str:
+    return "\n".join([",".join(exports.EVENTS.titles), *["a,2026-02-01T10:00:00,1.0,2.0,0,,c"] * lines])
+
+
+def test_the_lines_of_a_file_are_parsed_together_unless_it_is_long(spark):
+    texts = [("long", event_file(1_000)), *((f"short-{number}", event_file(30)) for number in range(10))]
+    files = spark.createDataFrame(texts, schemas.ddl(schemas.EXPORT_FILE))
+    with configured(spark, SEVERAL_FILES | {settings.SLICE_ROWS.key: "50"}):
+        lines = csv_files.parse_lines(files, exports.EVENTS).withColumn("task", F.spark_partition_id())
+        tasks = dict(tuples(lines.groupBy("file_name").agg(F.countDistinct("task"))))
+    assert tasks.pop("long") > 2
+    assert set(tasks.values()) == {1}
+
+
+def test_slices_keep_every_line_of_repeated_and_nameless_files(spark):
+    text = f"{event_file(2)}\r\n\r\nbroken\n{event_file(1)}"
+    texts = [("twice", text), ("twice", text), (None, text), ("null", None), ("empty", "")]
+    files = spark.createDataFrame(texts, schemas.ddl(schemas.EXPORT_FILE))
+    with configured(spark, {settings.SLICE_ROWS.key: "2"}):
+        lines = tuples(csv_files.parse_lines(files, exports.EVENTS).select("file_name", "line_number", "problem"))
+    expected = [(2, None), (3, None), (5, "wrong fields"), (7, None)]
+    assert_same_rows(lines, [(name, *line) for name in ("twice", "twice", None) for line in expected])
+
+
 def read_with_python(data_dir: str, layout: csv_files.Layout) -> list[tuple]:
     types = {"string": str, "bigint": int, "double": float, "date": date.fromisoformat}
     readers = [types.get(kind, datetime.fromisoformat) for kind in layout.columns.values()]
