import_download_folder: read many small downloads per task

Symptom: Most of the import's CPU time went on tasks that held only a few kilobytes each.
Evidence: Spark counts 4 MB for opening a file, so 4,000 downloads took two scans of about 960 tasks, and their stored copy four scans of 241.
Fix: Count 128 kB per file while the folder is read, then restore the session's setting; the byte limit of a task still applies.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 581 -> 377 s, shuffle 0.26 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.65 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 1610 -> 871 s, shuffle 1.55 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.97 GB, longest task 17 -> 30 s, peak JVM execution memory of a task 178 -> 178 MB; with hot keys, at 1 GB of input CPU 449 -> 391 s, shuffle 0.26 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.65 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -4,9 +4,11 @@ A file's header tells its layout, so every job can be given the same mixed pile.
 table with their place and the reason.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.functions import quality
@@ -18,6 +20,10 @@ from beaconlake.sources.warehouse import Table, Warehouse
 
 _ORIGIN = {"file_name": "string", "line_number": "int"}
 
+# Spark fills tasks as if every file had 4 MB more, so one of 128 MB gets only 32 downloads of a few kilobytes each.
+# At this cost per file it gets about a thousand.
+_OPEN_COST, _DOWNLOAD_OPEN_COST = "spark.sql.files.openCostInBytes", "128k"
+
 
 def _last_saved_wins(lines: DataFrame) -> DataFrame:
     values = (name for name in gold.COLUMNS if name not in gold.KEYS)
@@ -75,12 +81,24 @@ def import_gold_history(warehouse: Warehouse, files: DataFrame, load: str = "all
     return warehouse.read(GOLD_HISTORY).drop("line_number")
 
 
+@contextmanager
+def _small_files_packed(spark: SparkSession) -> Iterator[None]:
+    """Have the scans that run in the block give each task many small files, within the usual limit on its bytes."""
+    earlier = spark.conf.get(_OPEN_COST)
+    spark.conf.set(_OPEN_COST, _DOWNLOAD_OPEN_COST)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_COST, earlier)
+
+
 def import_folder(warehouse: Warehouse, folder: str, load: str = "all") -> DataFrame:
     """Load a folder of mixed downloads, each file into the table of its layout, and report on every file.
 
     Loading it again under the same name changes nothing. Give another folder another ``load`` to keep both.
     """
-    files, text = materialize(csv_files.read_texts(warehouse.spark, folder), "downloads"), F.col("file_text")
+    with _small_files_packed(warehouse.spark):
+        files, text = materialize(csv_files.read_texts(warehouse.spark, folder), "downloads"), F.col("file_text")
     loaded = (_load(warehouse, files, kind, load)[0].select(*_ORIGIN, "device_id", "problem") for kind in _KINDS)
     is_good = F.col("problem").isNull()
     outcomes = reduce(DataFrame.union, loaded).groupBy("file_name").agg(

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from beaconlake import schemas, settings
@@ -15,7 +16,7 @@ from beaconlake.jobs import exports, imports
 from beaconlake.plans import spreadsheets
 from beaconlake.sources import csv_files, tables
 from tests import made_up
-from tests.support import ask, assert_same_rows, configured, records, tuples
+from tests.support import ask, assert_same_rows, configured, records, tuples, work_done
 
 TEN = datetime(2026, 2, 1, 10)
 SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -140,6 +141,25 @@ def test_slices_keep_every_line_of_repeated_and_nameless_files(spark):
     assert_same_rows(lines, [(name, *line) for name in ("twice", "twice", None) for line in expected])
 
 
+def test_many_small_downloads_share_few_tasks(spark, tmp_path, warehouse):
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    for number in range(400):
+        (folder / f"{number}.csv").write_text(event_file(2) if number else "")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "16m"}), work_done(spark) as work:
+        report = tuples(imports.import_folder(warehouse, str(folder)))
+    loaded = [(f"{number}.csv", "event", 2, 0, 1, None) for number in range(1, 400)]
+    assert_same_rows(report, [("0.csv", "empty", 0, 0, 0, None), *loaded])
+    assert 0 < work["tasks"] < 100
+
+
+def test_a_failed_folder_import_leaves_the_session_as_it_was(spark, tmp_path, warehouse):
+    with configured(spark, {"spark.sql.files.openCostInBytes": "3m"}):
+        with pytest.raises(AnalysisException):
+            imports.import_folder(warehouse, str(tmp_path / "missing"))
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "3m"
+
+
 def read_with_python(data_dir: str, layout: csv_files.Layout) -> list[tuple]:
     types = {"string": str, "bigint": int, "double": float, "date": date.fromisoformat}
     readers = [types.get(kind, datetime.fromisoformat) for kind in layout.columns.values()]
