import_download_folder: shuffle only long files for parsing

Symptom: Shuffle still grew faster than the folder: 1.24 MB for 400 files, 15.9 MB for 4,000 files with 11 times the text.
Evidence: 9.3 of the 15.9 MB were raw lines in three shuffles that only moved each short file, whole, to another task.
Fix: Mark files with more than one slice of lines while the folder is read, spread only those, and parse the others in the task that reads them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 581 -> 377 s, shuffle 0.26 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.65 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 1610 -> 871 s, shuffle 1.55 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.97 GB, longest task 17 -> 30 s, peak JVM execution memory of a task 178 -> 178 MB; with hot keys, at 1 GB of input CPU 449 -> 391 s, shuffle 0.26 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.65 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -4,9 +4,9 @@ A file's header tells its layout, so every job can be given the same mixed pile.
 table with their place and the reason.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from beaconlake.functions import quality
 from beaconlake.jobs.exports import EVENTS, GOLD, SUMMARY
 from beaconlake.layers import gold
 from beaconlake.sources import csv_files
-from beaconlake.sources.scratch import materialize
+from beaconlake.sources.scratch import materialize, materialize_measured
 from beaconlake.sources.warehouse import Table, Warehouse
 
 _ORIGIN = {"file_name": "string", "line_number": "int"}
@@ -51,10 +51,16 @@ _KINDS = {
 }
 
 
-def _load(warehouse: Warehouse, files: DataFrame, kind: str, load: str) -> tuple[DataFrame, DataFrame]:
+def _load(
+    warehouse: Warehouse,
+    files: DataFrame,
+    kind: str,
+    load: str,
+    parse: Callable[[DataFrame, csv_files.Layout], DataFrame] = csv_files.parse_lines,
+) -> tuple[DataFrame, DataFrame]:
     """Load the files of one kind. Returns all their data lines, and the good ones as they were stored."""
     layout, table, prepare = _KINDS[kind]
-    lines = materialize(csv_files.parse_lines(files, layout), "lines")
+    lines = materialize(parse(files, layout), "lines")
     warehouse.append(QUARANTINE, lines.where(F.col("problem").isNotNull()), f"{kind}-{load}")
     # History is added to, whereas lines take the place of an earlier load of the same name.
     stored = warehouse.append(table, prepare(lines.where(F.col("problem").isNull())), None if table.fold else load)
@@ -92,14 +98,22 @@ def _small_files_packed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_OPEN_COST, earlier)
 
 
+def _parse_downloads(files: DataFrame, layout: csv_files.Layout, any_long: bool) -> DataFrame:
+    """Spread only the long files over tasks. A shuffle would just move a short one, whole, to another task."""
+    lines = csv_files.parse_lines(files.where(~F.col("is_long")), layout, spread=False)
+    return lines.unionByName(csv_files.parse_lines(files.where("is_long"), layout)) if any_long else lines
+
+
 def import_folder(warehouse: Warehouse, folder: str, load: str = "all") -> DataFrame:
     """Load a folder of mixed downloads, each file into the table of its layout, and report on every file.
 
     Loading it again under the same name changes nothing. Give another folder another ``load`` to keep both.
     """
     with _small_files_packed(warehouse.spark):
-        files, text = materialize(csv_files.read_texts(warehouse.spark, folder), "downloads"), F.col("file_text")
-    loaded = (_load(warehouse, files, kind, load)[0].select(*_ORIGIN, "device_id", "problem") for kind in _KINDS)
+        texts = csv_files.with_is_long(csv_files.read_texts(warehouse.spark, folder))
+        files, measured = materialize_measured(texts, "downloads", long_files=F.count_if("is_long"))
+    parse, text = partial(_parse_downloads, any_long=measured["long_files"] > 0), F.col("file_text")
+    loaded = (_load(warehouse, files, kind, load, parse)[0].select(*_ORIGIN, "device_id", "problem") for kind in _KINDS)
     is_good = F.col("problem").isNull()
     outcomes = reduce(DataFrame.union, loaded).groupBy("file_name").agg(
         F.count_if(is_good).alias("good_lines"),

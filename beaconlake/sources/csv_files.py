@@ -73,19 +73,27 @@ def read_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.unionByName(empty.withColumn("file_text", F.lit("")))
 
 
-def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
+def with_is_long(files: DataFrame) -> DataFrame:
+    """Add ``is_long``: whether a file has more than one slice of lines, so that ``parse_lines`` can spread it."""
+    first_slice = F.substring_index("file_text", "\n", settings.SLICE_ROWS.of(files))
+    return files.withColumn("is_long", ~first_slice.eqNullSafe(F.col("file_text")))
+
+
+def parse_lines(files: DataFrame, layout: Layout, spread: bool = True) -> DataFrame:
     """One row per data line of the files whose header is that of ``layout``.
 
     Beside ``file_name``, ``line_number``, ``line`` and the typed columns is ``problem``, null for a good line.
     Blank lines and repeats of the header aren't data, but count in the numbering.
+    Without ``spread`` nothing is shuffled, and a file is parsed by the task that reads it.
     """
     header, line, fields = ",".join(layout.titles), F.col("line"), F.col("_fields")
     matching = files.where(layout.heads(F.col("file_text")))
     lines = matching.select("file_name", F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "line"))
+    lines = lines.where((F.col("index") > 0) & ~line.isin("", header))
     # Parsing a line costs far more than moving it, and one file may hold much of the data. Lines move in slices of
     # their file: dealt one by one, they would leave later aggregates less to combine the more tasks there are.
     file_slice = F.floor(F.col("index") / settings.SLICE_ROWS.of(files))
-    dealt = lines.where((F.col("index") > 0) & ~line.isin("", header)).repartition("file_name", file_slice)
+    dealt = lines.repartition("file_name", file_slice) if spread else lines
     data = dealt.select(
         "file_name",
         (F.col("index") + 1).alias("line_number"),

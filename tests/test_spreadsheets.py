@@ -153,6 +153,40 @@ def test_many_small_downloads_share_few_tasks(spark, tmp_path, warehouse):
     assert 0 < work["tasks"] < 100
 
 
+@pytest.mark.parametrize("long_lines", [0, 1_000])
+def test_a_folder_import_shuffles_only_the_lines_of_long_files(spark, tmp_path, warehouse, long_lines):
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    lengths = {"long.csv": long_lines} | {f"short-{number}.csv": 150 for number in range(10)}
+    for name, lines in lengths.items():
+        (folder / name).write_text(event_file(lines))
+    with configured(spark, {settings.SLICE_ROWS.key: "200"}), work_done(spark) as work:
+        report = tuples(imports.import_folder(warehouse, str(folder)))
+    assert_same_rows(report, [(name, "event", lines, 0, min(lines, 1), None) for name, lines in lengths.items()])
+    assert long_lines <= work["rows_shuffled"] < long_lines + 150
+
+
+@pytest.mark.parametrize("slice_rows", ["6", "7"])
+def test_odd_downloads_load_alike_as_long_and_as_short_files(spark, tmp_path, warehouse, slice_rows):
+    # The damaged file is made up for this test. It has seven lines.
+    text = f"\ufeff{event_file(2)}\r\n\r\n".encode() + b"bro\xffken\n" + event_file(1).encode()
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    for name, content in {"first": text, "copy": text, "empty": b"", "blank": b"\n" * 9}.items():
+        (folder / name).write_bytes(content)
+    with configured(spark, {settings.SLICE_ROWS.key: slice_rows}):
+        report = tuples(imports.import_folder(warehouse, str(folder)))
+    loaded = [(name, "event", 3, 1, 1, 5) for name in ("first", "copy")]
+    assert_same_rows(report, [*loaded, ("empty", "empty", 0, 0, 0, None), ("blank", "unknown", 0, 0, 0, None)])
+    assert [warehouse.read(table).count() for table in (imports.EVENT_LINES, imports.QUARANTINE)] == [6, 2]
+
+
+def test_an_empty_folder_gives_an_empty_report(tmp_path, warehouse):
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    assert tuples(imports.import_folder(warehouse, str(folder))) == []
+
+
 def test_a_failed_folder_import_leaves_the_session_as_it_was(spark, tmp_path, warehouse):
     with configured(spark, {"spark.sql.files.openCostInBytes": "3m"}):
         with pytest.raises(AnalysisException):
